@@ -28,6 +28,7 @@ from gamewatch.plans import (
     network_training,
     rate_rule,
 )
+from gamewatch.plans.inputs import Tables
 from gamewatch.session import build_session
 
 JOB_MODULES = (
@@ -78,9 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder with the input tables as NAME.parquet")
         for option in _options_of(job):
             _add_option(command, option)
-        command.add_argument("--master", help="Spark master URL, unless run by spark-submit")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
-        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+        _add_common_options(command)
     return parser
 
 
@@ -90,10 +89,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gamewatch").setLevel(logging.INFO)
 
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(arguments.conf))
+    source = Tables(arguments.data_dir, dict(arguments.table))
     options = {o.name: getattr(arguments, o.name) for o in _options_of(arguments.job)}
     try:
-        result = arguments.job(spark, arguments.data_dir, **options)
+        result = arguments.job(spark, source, **options)
     except GamewatchError as error:
         print(f"gamewatch: {error}", file=sys.stderr)
         return 1
@@ -122,3 +122,20 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         help=f"{OPTION_HELP.get(option.name, '')} (default: %(default)s)",
         **behaviour,
     )
+
+
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("options of every job").add_argument
+    pairs = {"type": _pair, "action": "append", "default": []}
+    add("--table", metavar="NAME=LOCATION", help="an input table outside the folder", **pairs)
+    add("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
+    add("--master", help="Spark master URL, unless run by spark-submit")
+    add("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    add("--show", type=int, default=20, metavar="N", help="rows to print if it is not saved")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value

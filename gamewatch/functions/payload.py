@@ -4,10 +4,14 @@
 after the object. Parsing to ``VARIANT`` keeps each value's JSON type, so it can be checked.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 
+from gamewatch.functions.numeric import sql_name
+
 # An ISO 8601 date and time with an optional fraction, then Z or an offset.
 ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
@@ -17,17 +21,20 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | ~text.rlike(r"(?U)\S")
 
 
-def json_object(text: Column) -> Column:
-    """The fields of ``text`` as ``map<string, variant>``; null unless it is one JSON object.
+def json_fields(text: Column, names: Sequence[str]) -> Column:
+    """The named fields of ``text`` as a struct of variants; null unless it is one JSON object.
 
     The parser stops after the first complete value and would overlook whatever follows. So the
     text is parsed inside an array that ends with the text's own hash: only a single whole value
-    leaves that hash as the second and last element.
+    leaves that hash as the second and last element. An object that repeats a key is ambiguous,
+    and counts as no object.
     """
-    end_mark = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == end_mark
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "map<string, variant>"))
+    end_mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    elements = F.try_parse_json(wrapped)
+    is_whole = F.try_variant_get(elements, "$[1]", "bigint") == end_mark
+    fields = ", ".join(f"{sql_name(name)}: variant" for name in names)
+    return F.when(is_whole, F.try_variant_get(elements, "$[0]", f"struct<{fields}>"))
 
 
 def is_given(value: Column) -> Column:

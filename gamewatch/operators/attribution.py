@@ -19,14 +19,14 @@ from gamewatch.operators.features import (
     market_features,
     merge_tallies,
     peak_minutes,
-    player_features,
+    player_minutes_with_top_rate,
     tally,
     with_minute,
 )
 from gamewatch.operators.joins import join_lookup
 from gamewatch.operators.rates import BAN_THRESHOLD
 from gamewatch.operators.verdicts import ANOMALY, verdicts
-from gamewatch.schema import ITEM_MINUTE, PLAYER_MINUTE, RATE_KEY
+from gamewatch.schema import ITEM_MINUTE, RATE_KEY
 from gamewatch.sources.scratch import materialize
 
 
@@ -86,8 +86,8 @@ def event_type_mix(events: DataFrame, model: ClusterModel) -> DataFrame:
     )
     # Event types are an open set, so the totals, one per cluster, are joined and not windowed.
     totals = mix.groupBy("centroid_id").agg(F.sum("event_count").alias("cluster_events"))
-    share = F.col("event_count") / F.col("cluster_events")
-    return mix.join(F.broadcast(totals), "centroid_id").select(*mix.columns, share.alias("cluster_share"))
+    share = (F.col("event_count") / F.col("cluster_events")).alias("cluster_share")
+    return mix.join(F.broadcast(totals), "centroid_id").select(*mix.columns, share)
 
 
 def risk_board(
@@ -96,26 +96,20 @@ def risk_board(
     """Every known player with the findings of all three detectors, from one scan of the events."""
     tallies = materialize(item_player_tallies(events))
     per_item = merge_tallies(tallies.where(F.isnotnull("player_id")), RATE_KEY)
-
-    by_rule = per_item.groupBy("player_id").agg(
+    players = peak_minutes(
+        player_minutes_with_top_rate(per_item),
         F.sum("transaction_count").alias("event_count"),
-        (F.max("transaction_count") > threshold).alias("rule_flag"),
-    )
-    by_cluster = _bot_like_players(tallies, clusters).select(
-        "player_id", F.lit(True).alias("cluster_flag")
-    )
-    peaks = peak_minutes(player_features(merge_tallies(per_item, PLAYER_MINUTE)))
-    by_network = verdicts(peaks, network).select(
-        "player_id", (F.col("verdict") == ANOMALY).alias("network_flag")
-    )
-
-    flags = [F.col(flag).cast("int") for flag in ("rule_flag", "cluster_flag", "network_flag")]
-    return (
-        by_rule.join(by_cluster, "player_id", "left")
-        .join(by_network, "player_id")
-        .fillna({"cluster_flag": False})
-        .withColumn("flag_count", sum(flags))
+        F.max("top_rate").alias("top_rate"),
     )
+    bots = _bot_like_players(tallies, clusters).select("player_id", "item_minutes")
+    findings = verdicts(players, network).join(bots, "player_id", "left")
+    flags = {
+        "rule_flag": F.col("top_rate") > threshold,
+        "cluster_flag": F.isnotnull("item_minutes"),
+        "network_flag": F.col("verdict") == ANOMALY,
+    }
+    flag_count = sum(flag.cast("int") for flag in flags.values()).alias("flag_count")
+    return findings.withColumns(flags).select("player_id", "event_count", *flags, flag_count)
 
 
 def _bot_like_players(tallies: DataFrame, model: ClusterModel) -> DataFrame:

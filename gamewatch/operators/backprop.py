@@ -1,11 +1,14 @@
 """The arithmetic that a training task does on its own rows.
 
-A network's parameters are one flat row, so tasks can hand them to Spark to be summed. Several
-rows can be stacked: tiny matrices cost NumPy about the same alone or stacked, which makes trying
-several initialisations at once nearly free.
+A network's parameters are one flat vector, so tasks can hand them to Spark to be averaged. Any
+leading axes stack networks: matrices this small cost NumPy more in calls than in arithmetic, so
+stepping many networks at once is far cheaper than stepping them in turn.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -26,15 +29,15 @@ class Architecture:
     @property
     def parameter_count(self) -> int:
         """The number of weights and biases of one network."""
-        return sum((a + 1) * b for a, b in zip(self.widths, self.widths[1:]))
+        return sum((inputs + 1) * outputs for inputs, outputs in pairwise(self.widths))
 
     def layers(self, networks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Writable views of each layer's weights and biases within the stacked ``networks``."""
+        """Writable views of each layer's weights (input by output) and its row of biases."""
         views, start = [], 0
-        for inputs, outputs in zip(self.widths, self.widths[1:]):
+        for inputs, outputs in pairwise(self.widths):
             end = start + (inputs + 1) * outputs
-            block = networks[:, start:end].reshape(-1, inputs + 1, outputs)
-            views.append((block[:, :inputs], block[:, inputs:]))
+            block = networks[..., start:end].reshape(*networks.shape[:-1], inputs + 1, outputs)
+            views.append((block[..., :inputs, :], block[..., inputs:, :]))
             start = end
         return views
 
@@ -54,27 +57,30 @@ class Architecture:
             signal = np.maximum(signal + bias, 0) if rectified else signal + bias
         return networks
 
-    def loss_and_gradient(self, networks: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each network's mean squared error in reproducing ``rows``, and its gradient."""
+    def loss_and_gradient(
+        self, networks: np.ndarray, batch: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each network's mean squared error on ``batch`` (feature by row), and its gradient."""
         layers = self.layers(networks)
-        signals = [rows]
+        signals = [batch]
         for (weights, bias), rectified in zip(layers, self.rectified):
-            total = signals[-1] @ weights + bias
-            signals.append(np.maximum(total, 0) if rectified else total)
+            total = weights.mT @ signals[-1]
+            total += bias.mT
+            signals.append(np.maximum(total, 0.0, out=total) if rectified else total)
 
-        error = signals[-1] - rows
-        slope, gradients = error * (2 / rows.size), []
+        error, values = signals[-1] - batch, batch.shape[-2] * batch.shape[-1]
+        slope, gradients = error * (2 / values), []
         for depth in reversed(range(len(layers))):
             if self.rectified[depth]:
-                slope *= signals[depth + 1] > 0
-            gradients += [np.ones(len(rows)) @ slope, signals[depth].mT @ slope]
-            slope = slope @ layers[depth][0].mT
-        gradient = np.hstack([part.reshape(len(networks), -1) for part in reversed(gradients)])
-        return np.einsum("nrf,nrf->n", error, error) / rows.size, gradient
+                slope *= signals[depth + 1] > 0.0
+            gradients += [np.add.reduce(slope, axis=-1), signals[depth] @ slope.mT]
+            if depth:
+                slope = layers[depth][0] @ slope
+        flat = [part.reshape(*networks.shape[:-1], -1) for part in reversed(gradients)]
+        return np.einsum("...fr,...fr", error, error) / values, np.concatenate(flat, axis=-1)
 
 
-@dataclass(frozen=True)
-class Adam:
+class Adam(NamedTuple):
     """Stacked networks with the optimiser's moments after ``steps`` updates."""
 
     networks: np.ndarray
@@ -83,15 +89,19 @@ class Adam:
     steps: float
 
     @classmethod
-    def start(cls, networks: np.ndarray) -> "Adam":
+    def start(cls, networks: np.ndarray) -> Self:
         """The state before any update."""
         return cls(networks, np.zeros_like(networks), np.zeros_like(networks), 0)
 
-    def update(self, gradient: np.ndarray) -> "Adam":
+    def update(self, gradient: np.ndarray) -> Self:
         """The state after one step against ``gradient``."""
         steps = self.steps + 1
         first = FIRST_DECAY * self.first + (1 - FIRST_DECAY) * gradient
         second = SECOND_DECAY * self.second + (1 - SECOND_DECAY) * gradient**2
-        direction = first / (1 - FIRST_DECAY**steps)
+        rate = LEARNING_RATE / (1 - FIRST_DECAY**steps)
         damping = np.sqrt(second / (1 - SECOND_DECAY**steps)) + EPSILON
-        return Adam(self.networks - LEARNING_RATE * direction / damping, first, second, steps)
+        return Adam(self.networks - rate * first / damping, first, second, steps)
+
+    def restack(self, change: Callable[[np.ndarray], np.ndarray]) -> Self:
+        """The state with ``change`` applied to the networks and to both moments."""
+        return Adam(change(self.networks), change(self.first), change(self.second), self.steps)

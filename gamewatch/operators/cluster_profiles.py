@@ -14,7 +14,7 @@ from gamewatch.operators.ranking import highest_first
 from gamewatch.operators.rates import RATE
 from gamewatch.operators.scaling import feature_matrix
 from gamewatch.schema import FEATURES
-from gamewatch.sources.tables import small_table
+from gamewatch.sources.literals import small_table
 
 # For each feature, its column in a profile and the decimals shown.
 PROFILE_COLUMNS = {

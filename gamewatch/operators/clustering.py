@@ -5,21 +5,22 @@ assignment needs no join or shuffle and works on streams too.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.functions.numeric import sql_double, sql_name
-from gamewatch.functions.structs import computed_once
+from gamewatch.functions.structs import as_rows
 from gamewatch.models import Cluster, ClusterModel
 from gamewatch.operators.quantiles import quantiles
 from gamewatch.operators.ranking import highest_first, top_rows
 from gamewatch.operators.scaling import standardize
 from gamewatch.operators.sketches import approx_quantiles
 from gamewatch.schema import ITEM_MINUTE
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
-from gamewatch.sources.tables import small_table
 
 # The share of rows expected to be anomalies.
 CONTAMINATION = 0.05
@@ -35,32 +36,43 @@ def assign_clusters(df: DataFrame, model: ClusterModel) -> DataFrame:
     """
     if not model.clusters:
         return df.selectExpr("*", "bigint(NULL) AS centroid_id", "double(NULL) AS distance")
-
-    squares = [f"_square_{place}" for place in range(len(model.clusters))]
-    definitions = [
-        f"{_squared_distance_sql(model, cluster)} AS {square}"
-        for cluster, square in zip(model.clusters, squares)
-    ]
-    least = f"least({', '.join(squares)})" if len(squares) > 1 else squares[0]
-    cases = " ".join(f"WHEN {square} THEN {id_}L" for square, id_ in zip(squares, model.ids))
-    nearest = {"centroid_id": F.expr(f"CASE _least {cases} END"), "distance": F.sqrt("_least")}
+    return assign_under_each(df, [model]).drop("model_index")
+
+
+def assign_under_each(df: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    """``assign_clusters`` for models that share a scaler: each row once per ``model_index``."""
+    squares, nearest = [], []
+    for index, model in enumerate(models):
+        names = [f"_square_{index}_{place}" for place in range(len(model.clusters))]
+        squares += [f"{_square_sql(model, c)} AS {name}" for c, name in zip(model.clusters, names)]
+        least = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+        cases = " ".join(f"WHEN {name} THEN {id_}L" for name, id_ in zip(names, model.ids))
+        nearest += [f"CASE {least} {cases} END AS _id_{index}", f"sqrt({least}) AS _gap_{index}"]
+    assignments = as_rows(
+        {"model_index": F.lit(i), "centroid_id": F.col(f"_id_{i}"), "distance": F.col(f"_gap_{i}")}
+        for i in range(len(models))
+    )
     return (
-        standardize(df, model.scaler, prefix="_z_")
-        .selectExpr("*", *definitions)
-        .selectExpr("*", f"{least} AS _least")
-        .select(*df.columns, computed_once(nearest))
+        standardize(df, models[0].scaler, prefix="_z_")
+        .selectExpr("*", *squares)
+        .selectExpr("*", *nearest)
+        .select(*df.columns, assignments)
     )
 
 
-def member_statistics(assigned: DataFrame, *extra) -> dict[int, Row]:
-    """Per cluster with members: ``size``, ``spread``, ``mean_square`` and ``extra`` aggregates."""
+def member_measures() -> list[Column]:
+    """Aggregates over assigned rows: their ``size``, ``spread`` and ``mean_square``."""
     distance = F.col("distance")
-    statistics = assigned.groupBy("centroid_id").agg(
+    return [
         F.count("*").alias("size"),
         F.avg(distance).alias("spread"),
         F.avg(distance * distance).alias("mean_square"),
-        *extra,
-    )
+    ]
+
+
+def member_statistics(assigned: DataFrame, *extra: Column) -> dict[int, Row]:
+    """Per cluster with members: the ``member_measures`` and ``extra`` aggregates."""
+    statistics = assigned.groupBy("centroid_id").agg(*member_measures(), *extra)
     return {row.centroid_id: row for row in statistics.collect()}
 
 
@@ -81,18 +93,22 @@ def measure_clusters(assigned: DataFrame, model: ClusterModel) -> ClusterModel:
     return with_statistics(model, member_statistics(assigned))
 
 
-def evaluate_clusters(df: DataFrame, model: ClusterModel) -> DataFrame:
-    """One row on how well ``model`` fits ``df``; for both measures lower is better."""
-    fit = measure_clusters(assign_clusters(df, model), model)
-    quality = (fit.davies_bouldin_index(), fit.mean_squared_distance())
+def quality_table(spark: SparkSession, measured: ClusterModel) -> DataFrame:
+    """One row on how well a model fits the rows it was measured on; lower is better."""
+    quality = (measured.davies_bouldin_index(), measured.mean_squared_distance())
     return small_table(
-        df.sparkSession,
-        [(fit.member_count, len(fit.occupied), *quality)],
+        spark,
+        [(measured.member_count, len(measured.occupied), *quality)],
         "row_count bigint, cluster_count int, davies_bouldin_index double, "
         "mean_squared_distance double",
     )
 
 
+def evaluate_clusters(df: DataFrame, model: ClusterModel) -> DataFrame:
+    """The ``quality_table`` of ``model`` on the rows of ``df``."""
+    return quality_table(df.sparkSession, measure_clusters(assign_clusters(df, model), model))
+
+
 def score_distances(df: DataFrame, model: ClusterModel) -> DataFrame:
     """Assign clusters and add ``normalized_distance``, the distance in radii of the cluster.
 
@@ -131,7 +147,7 @@ def detect_anomalies(
     return scored.withColumns({"cutoff": limit, "is_anomaly": F.col("normalized_distance") > limit})
 
 
-def farthest_rows(scored: DataFrame, n: int = 20, keys=ITEM_MINUTE) -> DataFrame:
+def farthest_rows(scored: DataFrame, n: int = 20, keys: Sequence[str] = ITEM_MINUTE) -> DataFrame:
     """The ``n`` rows with the largest normalised distance, flagged or not, ranked from 1."""
     return top_rows(scored, n, highest_first("normalized_distance", keys), "anomaly_rank")
 
@@ -141,7 +157,7 @@ def cluster_members(assigned: DataFrame, cluster: Cluster | None) -> DataFrame:
     return assigned.where(F.col("centroid_id") == cluster.id if cluster else F.lit(False))
 
 
-def _squared_distance_sql(model: ClusterModel, cluster: Cluster) -> str:
+def _square_sql(model: ClusterModel, cluster: Cluster) -> str:
     offsets = [
         f"({sql_name('_z_' + feature)} - {sql_double(coordinate)})"
         for feature, coordinate in zip(model.features, model.scaler.standardize(cluster.centroid))

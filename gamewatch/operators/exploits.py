@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamewatch.models import SERVING_SCALER
-from gamewatch.operators.features import item_player_tallies, market_features
+from gamewatch.operators.features import item_player_tallies, market_features, tally, with_minute
 from gamewatch.operators.joins import join_lookup
 from gamewatch.operators.quantiles import grouped_quantiles
 from gamewatch.operators.ranking import best_row
@@ -65,30 +65,30 @@ def solo_runs(
 def quantity_spikes(events: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Item-minutes that move over ``factor`` times the item's median volume, and who moved most.
 
-    The median is the yardstick because the spikes themselves would drag a mean upwards.
+    The median is the yardstick because the spikes themselves would drag a mean upwards. Players
+    are looked up for the spikes alone, which keeps their ids out of the large shuffle.
     """
-    counted = events.dropna(subset=["item_id", "event_timestamp", "quantity"])
-    top = best_row(
-        "total_quantity", "player_id", ["player_id", "total_quantity"], F.isnotnull("player_id")
-    )
+    counted = with_minute(events.dropna(subset=["item_id", "event_timestamp", "quantity"]))
     volumes = materialize(
-        item_player_tallies(counted)
-        .groupBy(*ITEM_MINUTE)
-        .agg(F.sum("total_quantity").alias("volume"), top.alias("top"))
+        tally(counted, ITEM_MINUTE).select(*ITEM_MINUTE, "transaction_count", "total_quantity")
     )
-    medians = grouped_quantiles(volumes, ["item_id"], "volume", {"median_quantity": 0.5})
-    median = F.col("median_quantity")
+    volume, median = F.col("total_quantity"), F.col("median_quantity")
+    medians = grouped_quantiles(volumes, ["item_id"], "total_quantity", {"median_quantity": 0.5})
     usual = materialize(medians.where(median > 0))
+    compared = join_lookup(volumes, usual, ["item_id"], row_count="value_count")
+    spikes = materialize(compared.where(volume > factor * median))
+
+    spike = [*ITEM_MINUTE, "total_quantity", "median_quantity"]
+    top = best_row("moved", "player_id", ["player_id", "moved"], F.isnotnull("player_id"))
     return (
-        join_lookup(volumes, usual, ["item_id"], row_count="value_count")
-        .where(F.col("volume") > factor * median)
-        .select(
-            *ITEM_MINUTE,
-            F.col("volume").alias("total_quantity"),
-            median,
-            (F.col("volume") / median).alias("volume_ratio"),
-            F.col("top.player_id").alias("top_player_id"),
-            F.col("top.total_quantity").alias("top_player_quantity"),
+        join_lookup(counted, spikes, ITEM_MINUTE, row_count="transaction_count")
+        .groupBy(*spike, "player_id")
+        .agg(F.sum("quantity").alias("moved"))
+        .groupBy(*spike)
+        .agg(
+            (volume / median).alias("volume_ratio"),
+            top["player_id"].alias("top_player_id"),
+            top["moved"].alias("top_player_quantity"),
         )
     )
 

@@ -10,8 +10,8 @@ from gamewatch.functions.numeric import equal_width_bin
 from gamewatch.operators.joins import fill_grid
 from gamewatch.operators.quantiles import quantiles
 from gamewatch.operators.ranking import highest_first, top_rows
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
-from gamewatch.sources.tables import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -106,7 +106,9 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     return fill_grid(grid, counts, ["row_count"])
 
 
-def density_grid(df: DataFrame, x: str, y: str, bins: int = 50, by: Sequence[str] = ()) -> DataFrame:
+def density_grid(
+    df: DataFrame, x: str, y: str, bins: int = 50, by: Sequence[str] = ()
+) -> DataFrame:
     """Row counts per occupied cell (``x_bin``, ``y_bin``): a scatter plot of bounded size.
 
     All groups of ``by`` share the same axes. Rows that lack either value are left out.

@@ -122,7 +122,20 @@ def player_minute_stats(
     return player_features(tally(with_minute(own_events, grain), PLAYER_MINUTE))
 
 
-def peak_minutes(player_minutes: DataFrame) -> DataFrame:
-    """Each player's row with most actions; ties go to the earliest minute, the null one last."""
+def peak_minutes(player_minutes: DataFrame, *extra: Column) -> DataFrame:
+    """Each player's row with most actions, plus ``extra`` aggregates over all their rows.
+
+    Ties go to the earliest minute, the null one last.
+    """
     peak = best_row("transaction_count", "minute_window", ["minute_window", *FEATURES])
-    return player_minutes.groupBy("player_id").agg(peak.alias("peak")).select("player_id", "peak.*")
+    players = player_minutes.groupBy("player_id").agg(peak.alias("peak"), *extra)
+    return players.select("player_id", "peak.*", *players.columns[2:])
+
+
+def player_minutes_with_top_rate(rate_tallies: DataFrame) -> DataFrame:
+    """Tallies per player, item and minute as player vectors, with the fastest item's count."""
+    minutes = rate_tallies.groupBy(*PLAYER_MINUTE).agg(
+        *[F.sum(name).alias(name) for name in TALLY_SUMS],
+        F.max("transaction_count").alias("top_rate"),
+    )
+    return player_features(minutes)

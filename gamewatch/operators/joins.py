@@ -17,10 +17,12 @@ ROWS_PER_TASK = 2_000_000
 # Only the largest keys are split. Any other holds under 1/10,000 of the rows and joins whole.
 MAX_SPLIT_KEYS = 10_000
 
+_SLOT_BYTES = 16
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows, uncompressed, are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _as_bytes(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    limit = _broadcast_limit(df)
     if limit < 0:
         return False
     row_bytes = F.lit(8 * (len(df.columns) + 1))
@@ -79,15 +81,18 @@ def join_lookup(
     return join_null_safe(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """A superset of the rows with a wanted key, found without shuffling ``rows``.
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A superset of the rows whose key occurs in ``wanted``, found without shuffling ``rows``.
 
-    Few keys filter by broadcast. Many keys filter nothing, since the aggregation that follows
-    shuffles less than the join would.
+    Keys are hashed into as many slots as the broadcast threshold allows, and only the occupied
+    slots are broadcast. Few keys filter out almost every other row; very many filter nothing.
     """
-    if not fits_broadcast(wanted_keys):
+    slots = _broadcast_limit(rows) // _SLOT_BYTES
+    if slots < 2:
         return rows
-    return join_null_safe(rows, F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
+    occupied = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.withColumn("_slot", slot).join(occupied, "_slot", "left_semi").drop("_slot")
 
 
 def fill_grid(grid: DataFrame, cells: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -99,6 +104,7 @@ def fill_grid(grid: DataFrame, cells: DataFrame, counts: Sequence[str]) -> DataF
     return grid.join(F.broadcast(cells), keys, "left").fillna(0, list(counts))
 
 
-def _as_bytes(size: str) -> int:
+def _broadcast_limit(df: DataFrame) -> int:
+    size = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)

@@ -6,7 +6,7 @@ Rows with the same ``message_id`` are redeliveries of one message and equal in e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamewatch.functions.payload import is_blank, is_given, json_object, strict_value
+from gamewatch.functions.payload import is_blank, is_given, json_fields, strict_value
 from gamewatch.functions.structs import computed_once
 from gamewatch.functions.time import seconds_between, utc_date
 from gamewatch.operators.quantiles import grouped_quantiles
@@ -24,20 +24,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``malformed`` (not exactly one JSON object) or ``bad_field`` (an event field of the wrong type,
     the first of which is named). Absent, null and unknown fields are fine. No payload raises.
     """
-
-    def raw(name: str):
-        return F.try_element_at("_fields", F.lit(name))
-
-    fields = messages.select("*", computed_once({"_fields": json_object(F.col("payload"))}))
-    values = {field.name: strict_value(raw(field.name), field.dataType) for field in EVENT_SCHEMA}
-    bad_field = F.coalesce(*[F.when(F.isnull(c) & is_given(raw(c)), c) for c in EVENT_COLUMNS])
-    reason = (
-        F.when(is_blank(F.col("payload")), "empty")
-        .when(F.isnull("_fields"), "malformed")
-        .when(bad_field.isNotNull(), "bad_field")
-    )
+    fields = F.col("_fields")
+    values = {f.name: strict_value(fields[f.name], f.dataType) for f in EVENT_SCHEMA}
+    bad_field = F.coalesce(*[F.when(F.isnull(c) & is_given(fields[c]), c) for c in EVENT_COLUMNS])
+    unreadable = F.when(is_blank(F.col("payload")), "empty").otherwise("malformed")
+    reason = F.when(fields.isNull(), unreadable).when(bad_field.isNotNull(), "bad_field")
     return (
-        fields.select("*", computed_once(values))
+        messages.withColumn("_fields", json_fields(F.col("payload"), EVENT_COLUMNS))
+        .select("*", computed_once(values))
         .withColumns({"reason": reason, "field_name": bad_field})
         .drop("_fields")
     )

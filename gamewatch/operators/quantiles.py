@@ -78,14 +78,29 @@ def grouped_quantiles(
 ) -> DataFrame:
     """One row per group with values: its keys, ``value_count`` and a column per named level.
 
-    There may be any number of groups, and one of them may hold most of the rows.
+    There may be any number of groups, and one of them may hold most of the rows. Spark's own
+    ``percentile`` is used if no group has more than ``cell_limit`` distinct values.
     """
     _check_levels(levels.values())
+    values = _values(df, keys, column)
+    counted = materialize(values.groupBy(*keys, "_value").agg(F.count("*").alias("_rows")))
+    [most_values] = counted.groupBy(*keys).count().agg(F.max("count")).first()
+    if (most_values or 0) > cell_limit:
+        return _quantiles_by_cells(counted, keys, levels, cell_limit)
+    results = F.percentile("_value", [float(level) for level in levels.values()], F.col("_rows"))
+    return counted.groupBy(*keys).agg(
+        F.sum("_rows").alias("value_count"),
+        *[results[place].alias(name) for place, name in enumerate(levels)],
+    )
+
+
+def _quantiles_by_cells(
+    counted: DataFrame, keys: Sequence[str], levels: Mapping[str, float], cell_limit: int
+) -> DataFrame:
     value = F.col("_value")
-    counted = _values(df, keys, column).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     # _start is the rank of the first row in the stretch that the cells subdivide, and _total the
     # size of the group, which the first pass works out.
-    values = materialize(counted).withColumns(
+    values = counted.withColumns(
         {
             "_cell": _magnitude_cell(value),
             "_start": F.lit(0).cast("long"),

@@ -11,6 +11,15 @@ def highest_first(value: str, tie_breakers: Sequence[str]) -> list[Column]:
     return [F.desc(value), *map(F.asc_nulls_last, tie_breakers)]
 
 
+def sorted_once(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` in ``order``, for a selective filter on a large aggregate.
+
+    A distributed sort runs the stage before it twice, first to sample it. With a shuffle of the
+    few surviving rows in between, it is only those that are read twice.
+    """
+    return df.hint("rebalance").orderBy(*order)
+
+
 def top_rows(df: DataFrame, n: int, order: Sequence[Column], rank_column: str) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from 1 in a leading column.
 
@@ -20,7 +29,9 @@ def top_rows(df: DataFrame, n: int, order: Sequence[Column], rank_column: str) -
     return df.orderBy(*order).limit(n).select(rank, "*")
 
 
-def best_row(value: str, tie_breaker: str, columns: Sequence[str], where: Column | None = None):
+def best_row(
+    value: str, tie_breaker: str, columns: Sequence[str], where: Column | None = None
+) -> Column:
     """Aggregate: ``columns``, as a struct, of the group's row with the highest ``value``.
 
     Ties go to the smallest ``tie_breaker``, null last. With ``where`` only such rows compete, and

@@ -11,8 +11,8 @@ from gamewatch.operators.features import with_minute
 from gamewatch.operators.joins import fill_grid, join_lookup
 from gamewatch.operators.ranking import best_row, highest_first, top_rows
 from gamewatch.schema import EVENT_COLUMNS, RATE_KEY
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
-from gamewatch.sources.tables import small_table
 
 # Actions per minute: from the first value play counts as skilled, above the second as impossible.
 HIGH_SKILL_RATE = 1000
@@ -37,7 +37,8 @@ def rate_band(
     rate: Column, high_skill: int = HIGH_SKILL_RATE, threshold: int = BAN_THRESHOLD
 ) -> Column:
     """``ban`` above ``threshold``, ``high_skill`` from ``high_skill`` up to it, else ``normal``."""
-    return F.when(rate > threshold, "ban").when(rate >= high_skill, "high_skill").otherwise("normal")
+    allowed = F.when(rate >= high_skill, "high_skill").otherwise("normal")
+    return F.when(rate > threshold, "ban").otherwise(allowed)
 
 
 def top_suspects(

@@ -18,8 +18,8 @@ from gamewatch.functions.structs import as_rows, computed_once
 from gamewatch.models import Autoencoder, Layer, Scaler
 from gamewatch.operators.quantiles import quantiles
 from gamewatch.operators.scaling import feature_matrix, fit_scaler, standardize
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
-from gamewatch.sources.tables import small_table
 
 # A calibrated threshold leaves this share of the training errors at or below it.
 THRESHOLD_LEVEL = 0.99
@@ -42,7 +42,8 @@ def reconstruct(df: DataFrame, model: Autoencoder) -> DataFrame:
     vectors = standardize(df.fillna(0, list(model.features)), model.scaler)
     layered, units = vectors, [sql_name(f"z_{feature}") for feature in model.features]
     for number, layer in enumerate(model.layers, start=1):
-        outputs = {f"_unit_{number}_{j}": _unit_sql(layer, j, units) for j in range(len(layer.bias))}
+        width = len(layer.bias)
+        outputs = {f"_unit_{number}_{j}": _unit_sql(layer, j, units) for j in range(width)}
         layered = layered.selectExpr("*", *[f"{sql} AS {name}" for name, sql in outputs.items()])
         units = list(outputs)
     output = {f"reconstructed_{f}": F.col(unit) for f, unit in zip(model.features, units)}
@@ -67,7 +68,7 @@ def reconstruction_error(df: DataFrame, model: Autoencoder, column: str = "mse")
 
 
 def expected_values(df: DataFrame, model: Autoencoder, keys: Sequence[str]) -> DataFrame:
-    """Per row and feature: what was observed and what the network expected, raw and standardised."""
+    """Per row and feature: the observed and the expected value, raw and standardised."""
     per_feature = as_rows(
         {
             "feature": F.lit(feature),
@@ -87,7 +88,9 @@ def fit_input(history: DataFrame, features: Sequence[str]) -> tuple[DataFrame, S
     return matrix, fit_scaler(matrix, features)
 
 
-def calibrate(history: DataFrame, model: Autoencoder, level: float = THRESHOLD_LEVEL) -> Calibration:
+def calibrate(
+    history: DataFrame, model: Autoencoder, level: float = THRESHOLD_LEVEL
+) -> Calibration:
     """The errors of ``model`` on ``history``, with their exact ``level`` quantile as threshold."""
     errors = materialize(reconstruction_error(history, model).select("mse"))
     summary = errors.agg(F.count("*"), F.avg("mse"), F.max("mse")).first()

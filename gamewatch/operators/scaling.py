@@ -10,7 +10,7 @@ from gamewatch.functions.structs import as_rows
 from gamewatch.functions.time import utc_date
 from gamewatch.models import SERVING_SCALER, Scaler
 from gamewatch.schema import FEATURES
-from gamewatch.sources.tables import small_table
+from gamewatch.sources.literals import small_table
 
 
 def feature_matrix(

@@ -62,7 +62,7 @@ def item_player_estimates(events: DataFrame, sketch_bits: int = DISTINCT_SKETCH_
     """Estimated distinct players per item and UTC day, and over all days under a null day.
 
     A theta sketch keeps the smallest hashes that it has seen, so neither repeats nor the order of
-    the rows change it. The overall figure merges the daily sketches instead of reading the log again.
+    the rows change it. The overall figure merges the daily sketches, without a second scan.
     """
     # The sketch ignores the empty string, which is a valid id; its hash is not ignored.
     player = F.when(F.isnotnull("player_id"), F.xxhash64("player_id"))
@@ -98,8 +98,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.002)
         *[F.count(column).alias(f"rows_{place}") for place, column in enumerate(columns)],
     )
     per_column = as_rows(
-        {"column_name": F.lit(c), "top": F.col(f"top_{place}"), "column_rows": F.col(f"rows_{place}")}
-        for place, c in enumerate(columns)
+        {"column_name": F.lit(c), "top": F.col(f"top_{i}"), "column_rows": F.col(f"rows_{i}")}
+        for i, c in enumerate(columns)
     )
     return (
         sketched.select(per_column)

@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ from gamewatch.operators.backprop import Adam, Architecture
 from gamewatch.operators.reconstruction import Calibration, calibrate, fit_input
 from gamewatch.operators.scaling import standardize
 from gamewatch.schema import FEATURES
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import cached
-from gamewatch.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +43,18 @@ BATCH_SIZE = 64
 MIN_SHARD_ROWS = 2_000
 MAX_SHARD_ROWS = 2_000_000
 
+# A large shard is split among replicas of the network that each train on at least this many rows.
+# Replicas step together, which is several times faster, and cannot drift far apart in one epoch.
+REPLICA_ROWS = 50_000
+
+# After this many steps it is clear which start is best, and the others are given up.
+TRIAL_STEPS = 5_000
+
 _GRADIENT_BLOCK_ROWS = 4096
 
+# A dead unit's moments decay towards subnormal doubles, on which arithmetic is very slow.
+_NEGLIGIBLE = 1e-100
+
 
 class TrainingRun(NamedTuple):
     """A trained model with its scaler and threshold, its errors, and the loss by epoch."""
@@ -74,16 +85,17 @@ def fit_autoencoder(
     shape = Architecture(widths, rectified=(True,) * len(hidden) + (False,))
     state = Adam.start(shape.initialize(starts, np.random.default_rng(seed)))
 
-    epoch_losses = {}
+    losses = np.zeros((starts, epochs))
     with cached(_shards(matrix, scaler)) as shards:
-        for epoch in range(1, epochs + 1):
-            epoch_losses[epoch], state = _run_epoch(shards, shape, state, batch_size, (seed, epoch))
-            log.info("%s, epoch %d: loss %.6f", name, epoch, epoch_losses[epoch].min())
-        final_losses, _ = _full_gradient(shards, shape, state.networks)
+        for epoch in range(epochs):
+            losses[:, epoch], state = _run_epoch(shards, shape, state, batch_size, (seed, epoch))
+            log.info("%s, epoch %d: loss %.6f", name, epoch + 1, losses[:, epoch].min())
+            if len(losses) > 1 and (state.steps >= TRIAL_STEPS or epoch + 1 == epochs):
+                best = [np.nanargmin(_full_gradient(shards, shape, state.networks)[0])]
+                state, losses = state.restack(itemgetter(best)), losses[best]
 
-    best = int(np.nanargmin(final_losses))
-    model = Autoencoder(name, _as_layers(shape, state.networks[best]), scaler)
-    return _calibrated(model, matrix, {e: float(loss[best]) for e, loss in epoch_losses.items()})
+    model = Autoencoder(name, _as_layers(shape, state.networks[0]), scaler)
+    return _calibrated(model, matrix, dict(enumerate(losses[0].tolist(), start=1)))
 
 
 def fine_tune(
@@ -100,7 +112,7 @@ def fine_tune(
         rectified=tuple(layer.activation == "relu" for layer in model.layers),
     )
     parameters = [np.ravel([*layer.weights, layer.bias]) for layer in model.layers]
-    state = Adam.start(np.concatenate(parameters)[None])
+    state = Adam.start(np.concatenate(parameters))
 
     losses = {}
     with cached(_shards(matrix, scaler)) as shards:
@@ -110,7 +122,8 @@ def fine_tune(
             log.info("%s, after %d updates: loss %.6f", name, done, losses[done])
             if done < updates:
                 state = state.update(gradient)
-    return _calibrated(Autoencoder(name, _as_layers(shape, state.networks[0]), scaler), matrix, losses)
+    tuned = Autoencoder(name, _as_layers(shape, state.networks), scaler)
+    return _calibrated(tuned, matrix, losses)
 
 
 def loss_table(spark: SparkSession, losses: dict[int, float]) -> DataFrame:
@@ -121,7 +134,7 @@ def loss_table(spark: SparkSession, losses: dict[int, float]) -> DataFrame:
 def _prepare(history: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
     matrix, scaler = fit_input(history, features)
     if not scaler.training_rows:
-        raise EmptyHistoryError("there is no history to train on; check the source and the run time")
+        raise EmptyHistoryError("there is no history to train on; check the source and run time")
     return matrix, scaler
 
 
@@ -143,16 +156,20 @@ def _run_epoch(
 ) -> tuple[np.ndarray, Adam]:
     def train_on(rows: np.ndarray) -> list:
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        rows = rows[random.permutation(len(rows))]
-        state, loss_sum = start, 0.0
-        for first in range(0, len(rows), batch_size):
-            batch = rows[first : first + batch_size]
+        replicas = max(len(rows) // REPLICA_ROWS, 1)
+        share = math.ceil(len(rows) / replicas)
+        # Axes: replica, start, feature, row. Wrapping around fills up the last replica's share.
+        dealt = rows[np.resize(random.permutation(len(rows)), (replicas, 1, share))].mT.copy()
+        state, loss_sum = start.restack(lambda stack: np.stack([stack] * replicas)), 0.0
+        for first in range(0, share, batch_size):
+            batch = dealt[..., first : first + batch_size]
             loss, gradient = shape.loss_and_gradient(state.networks, batch)
-            state, loss_sum = state.update(gradient), loss_sum + loss * len(batch)
-        return [loss_sum / len(rows), state.networks, state.first, state.second, state.steps]
+            state, loss_sum = state.update(gradient), loss_sum + loss * batch.shape[-1]
+        return [loss_sum.mean(axis=0) / share, *state.restack(lambda stack: stack.mean(axis=0))]
 
     loss, *stacks, steps = _mean_over_shards(shards, train_on)
-    return loss, Adam(*(stack.reshape(start.networks.shape) for stack in stacks), steps.item())
+    averaged = Adam(*(stack.reshape(start.networks.shape) for stack in stacks), steps.item())
+    return loss, averaged.restack(lambda stack: np.where(abs(stack) < _NEGLIGIBLE, 0.0, stack))
 
 
 def _full_gradient(
@@ -160,7 +177,7 @@ def _full_gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     def differentiate(rows: np.ndarray) -> list:
         blocks = np.array_split(rows, math.ceil(len(rows) / _GRADIENT_BLOCK_ROWS))
-        results = [shape.loss_and_gradient(networks, block) for block in blocks]
+        results = [shape.loss_and_gradient(networks, block.T) for block in blocks]
         sizes = [len(block) for block in blocks]
         return [np.average(part, axis=0, weights=sizes) for part in zip(*results)]
 
@@ -191,16 +208,16 @@ def _mean_over_shards(shards: DataFrame, work: Callable[[np.ndarray], list]) ->
         .groupBy("part", "place")
         .agg(F.sum(F.col("value") * F.col("rows")) / F.sum("rows"))
     )
-    parts, _, values = np.array(sorted(means.collect())).T
+    parts, _, values = np.array(sorted(map(tuple, means.collect()))).T
     return [values[parts == part] for part in np.unique(parts)]
 
 
 def _as_layers(shape: Architecture, network: np.ndarray) -> tuple[Layer, ...]:
     return tuple(
         Layer(
-            weights=tuple(map(tuple, weights[0].tolist())),
+            weights=tuple(map(tuple, weights.tolist())),
             bias=tuple(bias.ravel().tolist()),
             activation="relu" if rectified else "linear",
         )
-        for (weights, bias), rectified in zip(shape.layers(network[None]), shape.rectified)
+        for (weights, bias), rectified in zip(shape.layers(network), shape.rectified)
     )

@@ -1,5 +1,6 @@
 """Verdicts on behaviour vectors, and the reports that explain and cross-check them."""
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +9,9 @@ from pyspark.sql import functions as F
 from gamewatch.functions.numeric import round_half_even
 from gamewatch.models import Autoencoder
 from gamewatch.operators.features import (
-    TALLY_SUMS,
     peak_minutes,
-    player_features,
     player_minute_stats,
+    player_minutes_with_top_rate,
     tally,
     with_minute,
 )
@@ -24,8 +24,8 @@ from gamewatch.operators.reconstruction import (
     squared_error,
 )
 from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
-from gamewatch.sources.tables import small_table
 
 ANOMALY, NORMAL, NOT_FOUND = "ANOMALY", "NORMAL", "NOT_FOUND"
 
@@ -80,14 +80,16 @@ def answer_lookups(lookups: DataFrame, events: DataFrame, model: Autoencoder) ->
     asked about.
     """
     asked = lookups.groupBy("player_id").agg(F.count("*").alias("times_asked"))
-    judged = investigate_players(narrow_to(events, asked.select("player_id")), model)
+    judged = investigate_players(narrow_to(events, lookups, ["player_id"]), model)
     answers = materialize(judged.join(asked, "player_id"))
     answered = join_lookup(lookups, answers, ["player_id"], "left", row_count="times_asked")
     return answered.drop("times_asked").fillna({"verdict": NOT_FOUND})
 
 
-def explain_anomalies(vectors: DataFrame, model: Autoencoder, keys=PLAYER_MINUTE) -> DataFrame:
-    """The anomalous vectors, each with the feature that is reconstructed worst (ties: the first)."""
+def explain_anomalies(
+    vectors: DataFrame, model: Autoencoder, keys: Sequence[str] = PLAYER_MINUTE
+) -> DataFrame:
+    """The anomalous vectors, each with its worst reconstructed feature (ties: the first)."""
     largest = F.greatest(*map(squared_error, model.features))
     candidates = [
         F.when(
@@ -116,7 +118,7 @@ def compare_versions(vectors: DataFrame, first: Autoencoder, second: Autoencoder
     pairs = scored.groupBy(
         verdict_of("mse_v1", first.threshold).alias("verdict_v1"),
         verdict_of("mse_v2", second.threshold).alias("verdict_v2"),
-    ).agg(*_head_counts(), F.avg("mse_v1").alias("mean_mse_v1"), F.avg("mse_v2").alias("mean_mse_v2"))
+    ).agg(*_head_counts(), *[F.avg(mse).alias(f"mean_{mse}") for mse in ("mse_v1", "mse_v2")])
     all_pairs = product([ANOMALY, NORMAL], repeat=2)
     grid = small_table(vectors.sparkSession, all_pairs, "verdict_v1 string, verdict_v2 string")
     return fill_grid(grid, pairs, ["player_minutes", "players"])
@@ -128,11 +130,9 @@ def compare_with_rate_rule(events: DataFrame, model: Autoencoder) -> DataFrame:
     A player-minute's band is that of its fastest item.
     """
     per_item = tally(with_minute(events.where(F.isnotnull("player_id"))), RATE_KEY)
-    minutes = per_item.groupBy(*PLAYER_MINUTE).agg(
-        *[F.sum(name).alias(name) for name in TALLY_SUMS],
-        rate_band(F.max("transaction_count")).alias("band"),
-    )
-    cells = verdicts(player_features(minutes), model).groupBy("band", "verdict").agg(*_head_counts())
+    judged = verdicts(player_minutes_with_top_rate(per_item), model)
+    band = rate_band(F.col("top_rate")).alias("band")
+    cells = judged.groupBy(band, "verdict").agg(*_head_counts())
     all_cells = product(["normal", "high_skill", "ban"], [ANOMALY, NORMAL])
     grid = small_table(events.sparkSession, all_cells, "band string, verdict string")
     return fill_grid(grid, cells, ["player_minutes", "players"])

@@ -1,6 +1,6 @@
 """Whole jobs, from the input tables to stored results.
 
-Every public function of a job module takes ``(spark, data_dir)`` and keyword options, and returns
+Every public function of a job module takes ``(spark, source)`` and keyword options, and returns
 a DataFrame; each is also a command of ``python -m gamewatch``. Beside each module, ``*_sql.py``
 restates its results in plain DuckDB SQL, which the tests compare with the Spark jobs.
 """

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from gamewatch.operators import explore
 from gamewatch.operators.attribution import cluster_events, highest_volume_cluster
 from gamewatch.operators.cluster_profiles import summarize_clusters
-from gamewatch.operators.clustering import assign_clusters, cluster_members, evaluate_clusters
+from gamewatch.operators.clustering import (
+    assign_clusters,
+    cluster_members,
+    evaluate_clusters,
+    quality_table,
+)
 from gamewatch.operators.features import game_minute_stats, tally, with_minute
 from gamewatch.operators.kmeans import CLUSTER_COUNT, fit_kmeans
-from gamewatch.plans.inputs import ACTIVITY_MODEL, GameData
+from gamewatch.plans.inputs import ACTIVITY_MODEL, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import ACTIVITY_FEATURES, CATEGORY_COLUMNS
 from gamewatch.sources.scratch import materialize
@@ -17,16 +22,16 @@ from gamewatch.sources.scratch import materialize
 PREDICTIONS_TABLE = "minute_cluster_predictions"
 
 
-def minute_quantity_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
+def minute_quantity_histogram(spark: SparkSession, source: Source, *, bins: int = 50) -> DataFrame:
     """Show how the volume per minute is distributed, in bins of equal width."""
-    minutes = tally(with_minute(GameData(spark, data_dir).events()), ["minute_window"])
+    minutes = tally(with_minute(GameData(spark, source).events()), ["minute_window"])
     histogram = explore.histogram(minutes, "total_quantity", bins)
     return histogram.withColumnRenamed("row_count", "minute_count")
 
 
 def activity_cluster_study(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     k: int = CLUSTER_COUNT,
     seed: int = 42,
@@ -37,53 +42,59 @@ def activity_cluster_study(
     The model is stored, and its quality and a summary of each cluster are written as reports.
     """
     workspace = Workspace(spark, output_dir)
-    minutes = materialize(_minutes(GameData(spark, data_dir).events()))
+    minutes = materialize(_minutes(GameData(spark, source).events()))
     fitted = fit_kmeans(minutes, ACTIVITY_FEATURES, k, seed=seed)
     model = workspace.save_model(fitted, ACTIVITY_MODEL)
-    workspace.report(evaluate_clusters(minutes, model), "activity_model_quality")
+    workspace.report(quality_table(spark, model), "activity_model_quality")
     predictions = workspace.save_table(assign_clusters(minutes, model), PREDICTIONS_TABLE)
     workspace.report(summarize_clusters(predictions, ACTIVITY_FEATURES), "activity_clusters")
     return predictions
 
 
 def minute_cluster_predictions(
-    spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = ACTIVITY_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Save each minute's cluster under a stored activity model."""
-    predictions = _assigned_minutes(GameData(spark, data_dir), model)
+    predictions = _assigned_minutes(GameData(spark, source), model)
     return Workspace(spark, output_dir).save_table(predictions, PREDICTIONS_TABLE)
 
 
 def cluster_evaluation(
-    spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL
+    spark: SparkSession, source: Source, *, model: str = ACTIVITY_MODEL
 ) -> DataFrame:
     """Measure how well a stored activity model fits the log."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     quality = evaluate_clusters(_minutes(data.events()), data.cluster_model(model))
     return quality.withColumnRenamed("row_count", "minute_count")
 
 
-def cluster_summary(spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL) -> DataFrame:
+def cluster_summary(
+    spark: SparkSession, source: Source, *, model: str = ACTIVITY_MODEL
+) -> DataFrame:
     """Describe the volume and the player count of each activity cluster's minutes."""
-    assigned = materialize(_assigned_minutes(GameData(spark, data_dir), model))
+    assigned = materialize(_assigned_minutes(GameData(spark, source), model))
     summary = summarize_clusters(assigned, ACTIVITY_FEATURES)
     return summary.withColumnRenamed("member_count", "minute_count")
 
 
 def cluster_density_grid(
-    spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL, bins: int = 50
+    spark: SparkSession, source: Source, *, model: str = ACTIVITY_MODEL, bins: int = 50
 ) -> DataFrame:
     """Count each activity cluster's minutes on a grid of volume against players, for plotting."""
-    assigned = _assigned_minutes(GameData(spark, data_dir), model)
+    assigned = _assigned_minutes(GameData(spark, source), model)
     grid = explore.density_grid(assigned, *ACTIVITY_FEATURES, bins, by=["centroid_id"])
     return grid.toDF("centroid_id", "quantity_bin", "players_bin", "minute_count")
 
 
 def outlier_cluster_events(
-    spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL
+    spark: SparkSession, source: Source, *, model: str = ACTIVITY_MODEL
 ) -> DataFrame:
     """Fetch every raw event from the minutes of the activity cluster with the highest volume."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     events, clusters = data.events(), data.cluster_model(model)
     assigned = materialize(assign_clusters(_minutes(events), clusters))
     outlier = highest_volume_cluster(assigned, clusters)
@@ -91,29 +102,29 @@ def outlier_cluster_events(
 
 
 def outlier_value_counts(
-    spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL
+    spark: SparkSession, source: Source, *, model: str = ACTIVITY_MODEL
 ) -> DataFrame:
     """Count the highest-volume cluster's events by player, by item and by kind of action."""
-    events = outlier_cluster_events(spark, data_dir, model=model)
+    events = outlier_cluster_events(spark, source, model=model)
     return explore.value_counts(events, CATEGORY_COLUMNS)
 
 
 def outlier_quantity_summary(
-    spark: SparkSession, data_dir: str, *, model: str = ACTIVITY_MODEL
+    spark: SparkSession, source: Source, *, model: str = ACTIVITY_MODEL
 ) -> DataFrame:
     """Describe the quantities of the highest-volume cluster's events, beside those of all."""
 
     def describe(population: str, events: DataFrame) -> DataFrame:
         return explore.describe_column(events).select(F.lit(population).alias("population"), "*")
 
-    outliers = materialize(outlier_cluster_events(spark, data_dir, model=model).select("quantity"))
-    everything = GameData(spark, data_dir).events()
+    outliers = materialize(outlier_cluster_events(spark, source, model=model).select("quantity"))
+    everything = GameData(spark, source).events()
     return describe("outlier", outliers).unionByName(describe("all", everything))
 
 
 def outlier_cluster_drilldown(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = ACTIVITY_MODEL,
     top: int = 5,
@@ -124,7 +135,7 @@ def outlier_cluster_drilldown(
     The minutes' clusters are saved as a table, and the value counts and the quantity summary of
     the cluster's events are written as reports.
     """
-    data, workspace = GameData(spark, data_dir), Workspace(spark, output_dir)
+    data, workspace = GameData(spark, source), Workspace(spark, output_dir)
     all_events, clusters = data.events(), data.cluster_model(model)
     assigned = assign_clusters(_minutes(all_events), clusters)
     predictions = workspace.save_table(assigned, PREDICTIONS_TABLE)

@@ -43,7 +43,8 @@ MINUTE_CLUSTER_PREDICTIONS_SQL = f"{_WITH_CLUSTERS} SELECT * FROM assigned"
 CLUSTER_EVALUATION_SQL = f"""{_WITH_CLUSTERS},
     spread AS (
         FROM coordinates
-        JOIN (SELECT centroid_id, avg(distance) AS s FROM assigned GROUP BY ALL) USING (centroid_id)),
+        JOIN (SELECT centroid_id, avg(distance) AS s FROM assigned GROUP BY ALL)
+        USING (centroid_id)),
     pairs AS (
         SELECT a.centroid_id AS id, b.centroid_id AS other, any_value(a.s + b.s)
                / sqrt(sum(pow((a.numerical_value - b.numerical_value) / a.std, 2))) AS overlap

@@ -7,14 +7,14 @@ from gamewatch.operators import attribution, cluster_profiles, clustering
 from gamewatch.operators.clustering import CONTAMINATION, assign_clusters
 from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.rates import BAN_THRESHOLD, top_suspects
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.sources.scratch import materialize
 
 
 def analyst_briefing(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = BEHAVIOR_MODEL,
     threshold: int = BAN_THRESHOLD,
@@ -23,9 +23,9 @@ def analyst_briefing(
 ) -> DataFrame:
     """Tell who was caught and why: the highest banned rates beside the normal cluster's rate.
 
-    The suspects and the clusters' rates are also written as JSON reports, for chat and ticket tools.
+    The suspects and the clusters' rates are also written as JSON, for chat and ticket tools.
     """
-    data, workspace = GameData(spark, data_dir), Workspace(spark, output_dir)
+    data, workspace = GameData(spark, source), Workspace(spark, output_dir)
     measured = _measured_model(data, model)
     suspects = materialize(top_suspects(data.events(), threshold, top))
     briefing = cluster_profiles.explain_suspects(suspects, measured)
@@ -38,79 +38,79 @@ def analyst_briefing(
 
 
 def centroid_profile_roles(
-    spark: SparkSession, data_dir: str, *, model: str = BEHAVIOR_MODEL
+    spark: SparkSession, source: Source, *, model: str = BEHAVIOR_MODEL
 ) -> DataFrame:
     """Profile the clusters, busiest first, marking the normal, bot-like and highest-volume one."""
-    return cluster_profiles.cluster_roles(spark, _measured_model(GameData(spark, data_dir), model))
+    return cluster_profiles.cluster_roles(spark, _measured_model(GameData(spark, source), model))
 
 
 def distance_anomalies(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = BEHAVIOR_MODEL,
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Score every item-minute by its distance from its cluster, and flag the farthest share."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     features = item_minute_stats(data.events())
     scored = clustering.detect_anomalies(features, data.cluster_model(model), contamination)
     return scored.drop("cutoff")
 
 
 def top_anomalies(
-    spark: SparkSession, data_dir: str, *, model: str = BEHAVIOR_MODEL, top: int = 20
+    spark: SparkSession, source: Source, *, model: str = BEHAVIOR_MODEL, top: int = 20
 ) -> DataFrame:
     """Rank the item-minutes farthest from their cluster, where unknown exploits show first."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     scored = clustering.score_distances(item_minute_stats(data.events()), data.cluster_model(model))
     return clustering.farthest_rows(scored, top).drop("distance")
 
 
 def normal_cluster_baseline(
-    spark: SparkSession, data_dir: str, *, model: str = BEHAVIOR_MODEL
+    spark: SparkSession, source: Source, *, model: str = BEHAVIOR_MODEL
 ) -> DataFrame:
     """Derive a serving baseline from the normal cluster's members, instead of estimating one."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     assigned = assign_clusters(item_minute_stats(data.events()), data.cluster_model(model))
     return cluster_profiles.normal_baseline(assigned)
 
 
 def daily_cluster_drift(
-    spark: SparkSession, data_dir: str, *, model: str = BEHAVIOR_MODEL
+    spark: SparkSession, source: Source, *, model: str = BEHAVIOR_MODEL
 ) -> DataFrame:
     """Track each cluster's share and tightness by day, to see when the model needs retraining."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     clusters = data.cluster_model(model)
     assigned = assign_clusters(item_minute_stats(data.events()), clusters)
     return cluster_profiles.cluster_drift(assigned, clusters)
 
 
 def bot_cluster_players(
-    spark: SparkSession, data_dir: str, *, model: str = BEHAVIOR_MODEL
+    spark: SparkSession, source: Source, *, model: str = BEHAVIOR_MODEL
 ) -> DataFrame:
     """Name the players who acted in the item-minutes of the bot-like cluster."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return attribution.bot_like_players(data.events(), data.cluster_model(model))
 
 
 def anomaly_player_attribution(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = BEHAVIOR_MODEL,
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """Name the players who acted in the item-minutes that are flagged as anomalies."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return attribution.anomalous_players(data.events(), data.cluster_model(model), contamination)
 
 
 def cluster_event_type_mix(
-    spark: SparkSession, data_dir: str, *, model: str = BEHAVIOR_MODEL
+    spark: SparkSession, source: Source, *, model: str = BEHAVIOR_MODEL
 ) -> DataFrame:
     """Show which kinds of action make up each cluster, so that it can be given a name."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return attribution.event_type_mix(data.events(), data.cluster_model(model))
 
 

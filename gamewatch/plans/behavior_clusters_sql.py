@@ -28,8 +28,8 @@ _WITH_CLUSTERS = f"""
         SELECT * EXCLUDE (radius),
                distance / CASE WHEN radius < 1e-12 THEN 1 ELSE radius END AS normalized_distance
         FROM assigned
-        JOIN (SELECT centroid_id, sqrt(avg(distance * distance)) AS radius FROM assigned GROUP BY ALL)
-        USING (centroid_id)),
+        JOIN (SELECT centroid_id, sqrt(avg(distance * distance)) AS radius
+              FROM assigned GROUP BY ALL) USING (centroid_id)),
     flagged AS (
         SELECT *, normalized_distance
                   > (SELECT quantile_cont(normalized_distance, 0.95) FROM scored) AS is_anomaly
@@ -53,7 +53,8 @@ ANALYST_BRIEFING_SQL = f"""{_WITH_CLUSTERS}
 CENTROID_PROFILE_ROLES_SQL = f"""{_WITH_CLUSTERS}
     SELECT centroid_id, members AS member_count, round(rate, 1) AS avg_transactions_per_min,
            round(players, 1) AS avg_unique_players, round(volume) AS avg_quantity,
-           round(price, 2) AS avg_price, centroid_id IN (SELECT centroid_id FROM normal) AS is_normal,
+           round(price, 2) AS avg_price,
+           centroid_id IN (SELECT centroid_id FROM normal) AS is_normal,
            row_number() OVER (ORDER BY volume DESC, centroid_id) = 1 AS is_volume_outlier,
            centroid_id IN (SELECT centroid_id FROM bot_like) AS is_bot_like
     FROM clusters"""
@@ -62,7 +63,8 @@ DISTANCE_ANOMALIES_SQL = f"{_WITH_CLUSTERS} SELECT * FROM flagged"
 
 TOP_ANOMALIES_SQL = f"""{_WITH_CLUSTERS}
     SELECT row_number() OVER (ORDER BY normalized_distance DESC, item_id NULLS LAST,
-                              location_id NULLS LAST, minute_window NULLS LAST)::INT AS anomaly_rank,
+                              location_id NULLS LAST, minute_window NULLS LAST)::INT
+               AS anomaly_rank,
            * EXCLUDE (distance)
     FROM scored QUALIFY anomaly_rank <= 20"""
 
@@ -98,6 +100,7 @@ ANOMALY_PLAYER_ATTRIBUTION_SQL = f"""{_WITH_CLUSTERS}
     FROM clustered_events WHERE player_id IS NOT NULL AND is_anomaly GROUP BY ALL"""
 
 CLUSTER_EVENT_TYPE_MIX_SQL = f"""{_WITH_CLUSTERS}
-    SELECT centroid_id, event_type, count(*) AS event_count, sum(quantity)::BIGINT AS total_quantity,
+    SELECT centroid_id, event_type, count(*) AS event_count,
+           sum(quantity)::BIGINT AS total_quantity,
            count(*) / sum(count(*)) OVER (PARTITION BY centroid_id) AS cluster_share
     FROM clustered_events GROUP BY centroid_id, event_type"""

@@ -7,16 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamewatch.models import SERVING_SCALER, SERVING_THRESHOLD, Autoencoder
+from gamewatch.models import SERVING_SCALER, SERVING_THRESHOLD
 from gamewatch.operators.history import training_history
 from gamewatch.operators.training import EPOCHS, fit_autoencoder
 from gamewatch.operators.verdicts import investigate_players, verdicts
 from gamewatch.plans.feature_store import item_minute_feature_store
-from gamewatch.plans.inputs import CANDIDATE_NETWORK, NETWORK, RUN_TIME, GameData
+from gamewatch.plans.inputs import CANDIDATE_NETWORK, NETWORK, RUN_TIME, GameData, Source
 from gamewatch.plans.network_training import ITEM_AUTOENCODER
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE
-from gamewatch.sources.tables import small_table
+from gamewatch.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ SERVING_NAME = "player_screening"
 
 def deploy_model(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     serving_name: str = SERVING_NAME,
@@ -37,7 +37,7 @@ def deploy_model(
     Returns the version's id and the address that scoring jobs take as their ``model``. With
     ``serving_preset`` the version gets the fixed player baseline and threshold in place of its own.
     """
-    network = GameData(spark, data_dir).network(model)
+    network = GameData(spark, source).network(model)
     if serving_preset:
         network = replace(network, scaler=SERVING_SCALER, threshold=SERVING_THRESHOLD)
     registry = Workspace(spark, output_dir).registry
@@ -49,7 +49,7 @@ def deploy_model(
 
 def model_deployment(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     models: tuple[str, ...] = (NETWORK, CANDIDATE_NETWORK),
     serving_name: str = SERVING_NAME,
@@ -59,16 +59,16 @@ def model_deployment(
     workspace = Workspace(spark, output_dir)
     for model in models:
         deploy_model(
-            spark, data_dir, model=model, serving_name=serving_name, output_dir=workspace.root
+            spark, source, model=model, serving_name=serving_name, output_dir=workspace.root
         )
     served = workspace.registry.served_model(serving_name)
-    judged = verdicts(GameData(spark, data_dir).requests(), served)
+    judged = verdicts(GameData(spark, source).requests(), served)
     return judged.select("request_id", F.lit(served.name).alias("model_name"), "mse", "verdict")
 
 
 def train_deploy_investigate(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     as_of: datetime = RUN_TIME,
     epochs: int = EPOCHS,
@@ -82,12 +82,13 @@ def train_deploy_investigate(
     ``autoencoder_training``, ``deploy_model`` and ``all_player_verdicts``.
     """
     workspace = Workspace(spark, output_dir)
-    history = training_history(item_minute_feature_store(spark, data_dir), as_of)
-    workspace.save_training_run(fit_autoencoder(history, ITEM_AUTOENCODER, epochs=epochs, seed=seed))
+    history = training_history(item_minute_feature_store(spark, source), as_of)
+    run = fit_autoencoder(history, ITEM_AUTOENCODER, epochs=epochs, seed=seed)
+    workspace.save_training_run(run)
 
     exported = workspace.model_path(ITEM_AUTOENCODER)
-    deploy_model(spark, data_dir, model=exported, serving_preset=True, output_dir=workspace.root)
+    deploy_model(spark, source, model=exported, serving_preset=True, output_dir=workspace.root)
 
     served = workspace.registry.served_model(SERVING_NAME)
-    judged = investigate_players(GameData(spark, data_dir).events(), served)
+    judged = investigate_players(GameData(spark, source).events(), served)
     return judged.select(*PLAYER_MINUTE, "apm", "volume", "avg_price", "mse", "verdict")

@@ -9,35 +9,37 @@ from gamewatch.operators import sketches
 from gamewatch.operators.clustering import CONTAMINATION, detect_anomalies
 from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.reconstruction import fit_input, reconstruction_error
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData, Source
 from gamewatch.schema import CATEGORY_COLUMNS, ITEM_MINUTE
 
 
-def approx_unique_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_players(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many players touched each item, per day and (under a null day) overall."""
-    return sketches.item_player_estimates(GameData(spark, data_dir).events())
+    return sketches.item_player_estimates(GameData(spark, source).events())
 
 
-def approx_quantity_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_quantity_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each item's usual quantity per event, with estimated quartiles."""
-    return sketches.item_quantity_quartiles(GameData(spark, data_dir).events())
+    return sketches.item_quantity_quartiles(GameData(spark, source).events())
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str, *, share: float = 0.002) -> DataFrame:
+def approx_frequent_values(
+    spark: SparkSession, source: Source, *, share: float = 0.002
+) -> DataFrame:
     """Spot the players, items and kinds of action that make up a notable share of the log."""
-    return sketches.frequent_values(GameData(spark, data_dir).events(), CATEGORY_COLUMNS, share)
+    return sketches.frequent_values(GameData(spark, source).events(), CATEGORY_COLUMNS, share)
 
 
 def approx_error_thresholds(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     as_of: datetime = RUN_TIME,
     percents: tuple[int, ...] = (50, 90, 95, 99),
 ) -> DataFrame:
     """Estimate percentiles of a stored autoencoder's errors on history, as candidate thresholds."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     network = data.network(model)
     matrix, scaler = fit_input(item_minute_stats(data.history_events(as_of)), network.features)
     errors = reconstruction_error(matrix, replace(network, scaler=scaler))
@@ -47,13 +49,13 @@ def approx_error_thresholds(
 
 def approx_distance_anomalies(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = BEHAVIOR_MODEL,
     contamination: float = CONTAMINATION,
 ) -> DataFrame:
     """List the item-minutes farthest from their cluster, under an estimated cutoff."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     features = item_minute_stats(data.events())
     scored = detect_anomalies(features, data.cluster_model(model), contamination, exact=False)
     anomalies = scored.where("is_anomaly")

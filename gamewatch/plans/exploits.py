@@ -4,30 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.operators import exploits
 from gamewatch.operators.exploits import DUMP_PRICE, MIN_RUN_MINUTES, NORMAL_RATE, SPIKE_FACTOR
-from gamewatch.plans.inputs import GameData
+from gamewatch.plans.inputs import GameData, Source
 
 
 def bot_farm_runs(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     normal_rate: float = NORMAL_RATE,
     min_minutes: int = MIN_RUN_MINUTES,
 ) -> DataFrame:
     """Find bot farms: one account alone on one item at one place, fast, minute after minute."""
-    return exploits.solo_runs(GameData(spark, data_dir).events(), normal_rate, min_minutes)
+    return exploits.solo_runs(GameData(spark, source).events(), normal_rate, min_minutes)
 
 
-def volume_spikes(spark: SparkSession, data_dir: str, *, factor: float = SPIKE_FACTOR) -> DataFrame:
+def volume_spikes(
+    spark: SparkSession, source: Source, *, factor: float = SPIKE_FACTOR
+) -> DataFrame:
     """Find likely duplication: minutes with many times an item's usual volume, and who moved it."""
-    return exploits.quantity_spikes(GameData(spark, data_dir).events(), factor)
+    return exploits.quantity_spikes(GameData(spark, source).events(), factor)
 
 
-def price_dumps(spark: SparkSession, data_dir: str, *, dump_price: float = DUMP_PRICE) -> DataFrame:
+def price_dumps(
+    spark: SparkSession, source: Source, *, dump_price: float = DUMP_PRICE
+) -> DataFrame:
     """Find signs of real-money trading: valuable items that change hands for next to nothing."""
-    return exploits.underpriced_transfers(GameData(spark, data_dir).events(), dump_price)
+    return exploits.underpriced_transfers(GameData(spark, source).events(), dump_price)
 
 
-def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Tell healthy markets from those that a single player makes up."""
-    return exploits.market_shares(GameData(spark, data_dir).events())
+    return exploits.market_shares(GameData(spark, source).events())

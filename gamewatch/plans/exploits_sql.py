@@ -58,7 +58,8 @@ MARKET_CONCENTRATION_SQL = f"""
     WITH known AS (
         FROM game_events
         WHERE item_id IS NOT NULL AND location_id IS NOT NULL AND player_id IS NOT NULL),
-    by_player AS (SELECT item_id, location_id, player_id, count(*) AS events FROM known GROUP BY ALL),
+    by_player AS (
+        SELECT item_id, location_id, player_id, count(*) AS events FROM known GROUP BY ALL),
     by_minute AS (
         SELECT item_id, location_id, {MINUTE} AS minute_window, count(DISTINCT player_id) AS players
         FROM known GROUP BY ALL)

@@ -13,7 +13,7 @@ from gamewatch.operators.features import (
     peak_minutes,
     player_minute_stats,
 )
-from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, GameData
+from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.sources.catalog import register_view
 from gamewatch.sources.json_records import read_json_records, write_json_records
@@ -24,48 +24,48 @@ FEATURE_VIEW = "item_minute_features"
 
 
 def item_minute_feature_store(
-    spark: SparkSession, data_dir: str, *, view: str = FEATURE_VIEW
+    spark: SparkSession, source: Source, *, view: str = FEATURE_VIEW
 ) -> DataFrame:
     """Publish each item's behaviour per place and minute as a view; both models start from it."""
-    return register_view(item_minute_stats(GameData(spark, data_dir).events()), view)
+    return register_view(item_minute_stats(GameData(spark, source).events()), view)
 
 
 def item_features_by_grain(
-    spark: SparkSession, data_dir: str, *, grains: tuple[str, ...] = ("hour", "day")
+    spark: SparkSession, source: Source, *, grains: tuple[str, ...] = ("hour", "day")
 ) -> DataFrame:
     """Compute item behaviour over longer windows, where exploits too slow for a minute show."""
-    return item_stats_by_grain(GameData(spark, data_dir).events(), grains)
+    return item_stats_by_grain(GameData(spark, source).events(), grains)
 
 
-def minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Build the game-wide series of volume, active players and mean price, in time order."""
-    return game_minute_stats(GameData(spark, data_dir).events()).orderBy("minute_window")
+    return game_minute_stats(GameData(spark, source).events()).orderBy("minute_window")
 
 
 def player_minute_features(
-    spark: SparkSession, data_dir: str, *, player_id: str | None = None
+    spark: SparkSession, source: Source, *, player_id: str | None = None
 ) -> DataFrame:
     """Compute the behaviour vector of every player, or of one, in each active minute."""
-    return player_minute_stats(GameData(spark, data_dir).events(), player_id)
+    return player_minute_stats(GameData(spark, source).events(), player_id)
 
 
 def player_peak_minutes(
-    spark: SparkSession, data_dir: str, *, player_id: str | None = None
+    spark: SparkSession, source: Source, *, player_id: str | None = None
 ) -> DataFrame:
     """Find the busiest minute ever of every player, or of one, with its behaviour vector."""
-    return peak_minutes(player_minute_features(spark, data_dir, player_id=player_id))
+    return peak_minutes(player_minute_features(spark, source, player_id=player_id))
 
 
-def player_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_item_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Total what each player moved of each item over the whole log."""
-    return player_item_volumes(GameData(spark, data_dir).events())
+    return player_item_volumes(GameData(spark, source).events())
 
 
 def feature_json_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the item features as JSON lines, and return the lines as they read back."""
-    features = item_minute_stats(GameData(spark, data_dir).events())
+    features = item_minute_stats(GameData(spark, source).events())
     path = Workspace(spark, output_dir).path("exports", FEATURE_VIEW)
     write_json_records(features, path)
     return read_json_records(spark, path, features.schema)
@@ -73,7 +73,7 @@ def feature_json_export(
 
 def feature_store_backfill(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     rebuild: tuple[date, ...] = (),
     days_per_step: int = DAYS_PER_STEP,
@@ -84,7 +84,7 @@ def feature_store_backfill(
     Each day is checked against the log before it is recorded as finished.
     """
     table = DailyFeatureTable(spark, Workspace(spark, output_dir).path("daily_features"))
-    table.backfill(GameData(spark, data_dir).events(), rebuild, days_per_step)
+    table.backfill(GameData(spark, source).events(), rebuild, days_per_step)
     by_day = table.read().groupBy("feature_day")
     return by_day.agg(
         F.count("*").alias("feature_rows"),
@@ -97,7 +97,7 @@ def feature_store_backfill(
 
 def feature_store_late_merge(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     deliveries: tuple[str, ...] = (EVENT_LOG, LATE_DELIVERY),
     output_dir: str | None = None,
@@ -106,7 +106,7 @@ def feature_store_late_merge(
 
     Returns the whole table, with what the last delivery did to each row.
     """
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     store = FeatureStore(spark, Workspace(spark, output_dir).path("merged_features"))
     for delivery in deliveries:
         store.apply(delivery, data.events(delivery))
@@ -115,7 +115,7 @@ def feature_store_late_merge(
 
 def player_peak_late_upsert(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     deliveries: tuple[str, ...] = (EVENT_LOG, LATE_DELIVERY),
     output_dir: str | None = None,
@@ -124,7 +124,7 @@ def player_peak_late_upsert(
 
     Returns the whole table, with what the last delivery did to each row.
     """
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     store = PlayerPeakStore(spark, Workspace(spark, output_dir).path("player_peaks"))
     for delivery in deliveries:
         store.apply(delivery, data.events(delivery))

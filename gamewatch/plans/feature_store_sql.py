@@ -12,7 +12,8 @@ from gamewatch.plans.shared_sql import (
 ITEM_MINUTE_FEATURE_STORE_SQL = f"SELECT * FROM {item_minutes()}"
 
 ITEM_FEATURES_BY_GRAIN_SQL = f"""
-    SELECT 'hour' AS grain, * RENAME (minute_window AS window_start) FROM {item_minutes(grain="hour")}
+    SELECT 'hour' AS grain, * RENAME (minute_window AS window_start)
+    FROM {item_minutes(grain="hour")}
     UNION ALL
     SELECT 'day', * FROM {item_minutes(grain="day")}"""
 

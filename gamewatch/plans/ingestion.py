@@ -3,23 +3,29 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gamewatch.operators.explore import profile_columns
 from gamewatch.operators.features import events_between
 from gamewatch.operators.messages import LATENESS_SECONDS, daily_delays, rejected_messages
-from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, MESSAGE_FEED, RUN_TIME, GameData
+from gamewatch.plans.inputs import (
+    EVENT_LOG,
+    LATE_DELIVERY,
+    MESSAGE_FEED,
+    RUN_TIME,
+    GameData,
+    Source,
+)
 from gamewatch.plans.workspace import Workspace
-from gamewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from gamewatch.sources.deliveries import DeliveryTable
-from gamewatch.sources.tables import check_schema, open_table
+from gamewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA, check_schema
+from gamewatch.sources.tables import open_table
+from gamewatch.stores.event_log import EventLog
 from gamewatch.stores.feed import MessageStore
 from gamewatch.streaming.ingest import ingest_events
 
 
 def ingest_event_messages(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     interval: str | None = None,
     checkpoint_dir: str | None = None,
@@ -31,65 +37,57 @@ def ingest_event_messages(
     table.
     """
     workspace = Workspace(spark, output_dir)
-    source, sink = GameData(spark, data_dir).path(MESSAGE_FEED), workspace.path("ingested")
+    feed, sink = GameData(spark, source).location(MESSAGE_FEED), workspace.path("ingested")
     checkpoint = checkpoint_dir or workspace.checkpoint("ingested")
-    ingest_events(spark, source, sink, checkpoint, interval).awaitTermination()
+    ingest_events(spark, feed, sink, checkpoint, interval).awaitTermination()
     return MessageStore(spark, sink).events.read().select("message_id", *EVENT_COLUMNS)
 
 
 def message_quarantine(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Save the messages that cannot become events, so that their producers can be fixed."""
-    rejected = rejected_messages(GameData(spark, data_dir).messages())
+    rejected = rejected_messages(GameData(spark, source).messages())
     return Workspace(spark, output_dir).save_table(rejected, "message_quarantine")
 
 
 def ingest_delay_report(
-    spark: SparkSession, data_dir: str, *, lateness_seconds: int = LATENESS_SECONDS
+    spark: SparkSession, source: Source, *, lateness_seconds: int = LATENESS_SECONDS
 ) -> DataFrame:
     """Show per day how late events reach the broker, and so how long streams should wait."""
-    return daily_delays(GameData(spark, data_dir).messages(), lateness_seconds)
+    return daily_delays(GameData(spark, source).messages(), lateness_seconds)
 
 
 def event_log_load(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
-    deliveries: tuple[str, ...] = (EVENT_LOG, LATE_DELIVERY),
+    deliveries: tuple[str, ...] = (EVENT_LOG, LATE_DELIVERY, LATE_DELIVERY),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load deliveries of events into one table stored by day, and summarise each day of it.
 
-    Events have no id, so it is deliveries that count once: one that is loaded already is skipped,
-    which also makes it safe to run the job again after a stop.
+    A delivery that is loaded already is skipped, whether a sender offers it twice, as the default
+    list does, or the job runs again after a stop. Other jobs can take the table as their log.
     """
-    data = GameData(spark, data_dir)
-    path = Workspace(spark, output_dir).path("event_log")
-    table = DeliveryTable(spark, path, EVENT_SCHEMA, dated_by="event_timestamp")
+    data = GameData(spark, source)
+    event_log = EventLog(spark, Workspace(spark, output_dir).path("event_log"))
     for delivery in deliveries:
-        table.commit(delivery, data.events(delivery))
-    by_day = table.read().groupBy("event_day")
-    return by_day.agg(
-        F.count("*").alias("event_count"),
-        F.count_distinct("player_id").alias("unique_players"),
-        F.sum("quantity").alias("total_quantity"),
-        F.min("event_timestamp").alias("first_event"),
-        F.max("event_timestamp").alias("last_event"),
-    )
-
-
-def event_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+        event_log.apply(delivery, data.events(delivery))
+    return event_log.daily_summary()
+
+
+def event_schema_profile(spark: SparkSession, source: Source) -> DataFrame:
     """List the event log's columns and types, with how complete and how varied each one is."""
-    source = GameData(spark, data_dir).path(EVENT_LOG)
-    stored = open_table(spark, source)
-    check_schema(stored, EVENT_SCHEMA, source)
+    location = GameData(spark, source).location(EVENT_LOG)
+    stored = open_table(spark, location)
+    check_schema(stored, EVENT_SCHEMA, location)
     return profile_columns(stored)
 
 
 def event_window_extract(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     minutes: int = 1000,
     end: datetime = RUN_TIME,
@@ -97,5 +95,6 @@ def event_window_extract(
 ) -> DataFrame:
     """Save the events of the last whole clock minutes before a given time, for exploration."""
     end = end.replace(second=0, microsecond=0)
-    events = events_between(GameData(spark, data_dir).events(), end - timedelta(minutes=minutes), end)
+    start = end - timedelta(minutes=minutes)
+    events = events_between(GameData(spark, source).events(), start, end)
     return Workspace(spark, output_dir).save_table(events, "event_extract")

@@ -1,5 +1,7 @@
-"""Where jobs find their input: one Parquet table per name in a data folder."""
+"""Where jobs find their input tables and stored models."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,8 @@ from gamewatch.sources.tables import is_path, read_events, read_stream, read_tab
 EVENT_LOG = "game_events"
 LATE_DELIVERY = "late_events"
 MESSAGE_FEED = "event_messages"
+REQUESTS = "score_requests"
+LOOKUPS = "player_lookups"
 
 # The stored models that scoring jobs use unless they are given another.
 BEHAVIOR_MODEL = "item_behavior"
@@ -28,20 +32,36 @@ CANDIDATE_NETWORK = "autoencoder_v2"
 RUN_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 
 
+@dataclass(frozen=True)
+class Tables:
+    """The input tables: each is ``<folder>/<name>.parquet`` unless ``elsewhere`` locates it.
+
+    A location is a Parquet path, a catalog table or view, or a table that a loading job wrote.
+    """
+
+    folder: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
+
+
+# What a job reads from: a data folder, or ``Tables`` if some tables lie outside it.
+Source = str | Tables
+
+
 class GameData:
-    """The tables ``<data_dir>/<name>.parquet``, each checked against its schema when read."""
+    """The tables of a source, each checked against its schema when read."""
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source) -> None:
         self._spark = spark
-        self._data_dir = data_dir
+        self._tables = source if isinstance(source, Tables) else Tables(source)
 
-    def path(self, table: str) -> str:
-        """The location of one table, which may be a file or a folder of files."""
-        return join_path(self._data_dir, f"{table}.parquet")
+    def location(self, table: str) -> str:
+        """Where one table is."""
+        in_folder = join_path(self._tables.folder, f"{table}.parquet")
+        return self._tables.elsewhere.get(table, in_folder)
 
     def events(self, table: str = EVENT_LOG) -> DataFrame:
         """The event log, or another delivery of events."""
-        return read_events(self._spark, self.path(table))
+        return read_events(self._spark, self.location(table))
 
     def history_events(self, as_of: datetime) -> DataFrame:
         """The events of the minutes that a model trained at ``as_of`` may learn from."""
@@ -49,27 +69,27 @@ class GameData:
 
     def event_stream(self) -> DataFrame:
         """The event log as a stream of arriving files."""
-        return read_stream(self._spark, self.path(EVENT_LOG), EVENT_SCHEMA)
+        return read_stream(self._spark, self.location(EVENT_LOG), EVENT_SCHEMA)
 
     def messages(self) -> DataFrame:
         """The broker's raw feed, redeliveries included."""
-        return read_table(self._spark, self.path(MESSAGE_FEED), MESSAGE_SCHEMA)
+        return read_table(self._spark, self.location(MESSAGE_FEED), MESSAGE_SCHEMA)
 
     def message_stream(self) -> DataFrame:
         """The broker's raw feed as a stream."""
-        return read_stream(self._spark, self.path(MESSAGE_FEED), MESSAGE_SCHEMA)
+        return read_stream(self._spark, self.location(MESSAGE_FEED), MESSAGE_SCHEMA)
 
     def requests(self) -> DataFrame:
         """The submitted behaviour vectors, once each: a retry repeats its request's whole row."""
-        return read_table(self._spark, self.path("score_requests"), REQUEST_SCHEMA).distinct()
+        return read_table(self._spark, self.location(REQUESTS), REQUEST_SCHEMA).distinct()
 
     def request_stream(self) -> DataFrame:
         """The submitted behaviour vectors as a stream, retries included."""
-        return read_stream(self._spark, self.path("score_requests"), REQUEST_SCHEMA)
+        return read_stream(self._spark, self.location(REQUESTS), REQUEST_SCHEMA)
 
     def lookups(self) -> DataFrame:
         """The players that game masters asked about, as typed."""
-        return read_table(self._spark, self.path("player_lookups"), LOOKUP_SCHEMA)
+        return read_table(self._spark, self.location(LOOKUPS), LOOKUP_SCHEMA)
 
     def cluster_model(self, model: str) -> ClusterModel:
         """A cluster model by its name in the model tables, or by the folder it was saved in."""
@@ -89,4 +109,4 @@ class GameData:
         return model_tables.autoencoder_from_table(layers, model)
 
     def _model_table(self, table: str, columns: str) -> DataFrame:
-        return read_table(self._spark, self.path(table), StructType.fromDDL(columns))
+        return read_table(self._spark, self.location(table), StructType.fromDDL(columns))

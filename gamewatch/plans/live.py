@@ -12,32 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from gamewatch.operators.cluster_profiles import centroid_moves
 from gamewatch.operators.messages import LATENESS_SECONDS
 from gamewatch.operators.rates import BAN_THRESHOLD, RATE
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, GameData
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
+from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.stores.feed import FeedSeriesStore, ResponseStore
 from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, PlayerPeakStore
 from gamewatch.streaming.centroids import HALF_LIFE, AdaptiveClusters
 from gamewatch.streaming.sinks import read_appended, start_appending, start_deliveries
-from gamewatch.streaming.windows import stream_item_stats, stream_verdicts
+from gamewatch.streaming.windows import stream_item_stats, stream_verdicts, stream_violations
 
 
 def stream_item_features(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lateness_seconds: int = LATENESS_SECONDS,
     interval: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Append each item's behaviour vector to a feature table once its minute has closed."""
-    features = stream_item_stats(GameData(spark, data_dir).event_stream(), lateness_seconds)
+    features = stream_item_stats(GameData(spark, source).event_stream(), lateness_seconds)
     return _LiveOutput(spark, output_dir, "live_features", interval).append(features)
 
 
 def stream_player_verdicts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     lateness_seconds: int = LATENESS_SECONDS,
@@ -45,7 +46,7 @@ def stream_player_verdicts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Judge each player's every minute with a stored autoencoder once the minute has closed."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     judged = stream_verdicts(data.event_stream(), data.network(model), lateness_seconds)
     rows = judged.select(*PLAYER_MINUTE, "apm", "volume", "anomaly_score", "verdict")
     return _LiveOutput(spark, output_dir, "live_verdicts", interval).append(rows)
@@ -53,22 +54,34 @@ def stream_player_verdicts(
 
 def stream_rate_alerts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     threshold: int = BAN_THRESHOLD,
+    lateness_seconds: int | None = None,
     interval: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Raise an alert in the micro-batch in which a rate gets too high, and keep its count current."""
-    output = _LiveOutput(spark, output_dir, "live_alerts", interval)
-    store = BanListStore(spark, output.path, threshold)
-    output.deliver(_timed_events(spark, data_dir), store.apply)
-    return store.read().select(*RATE_KEY, RATE)
+    """Raise an alert as soon as a rate gets too high, and keep its count current.
+
+    Every event counts, however late. With ``lateness_seconds`` later ones are dropped; in return
+    the counts live in streaming state, and a micro-batch reads nothing but its own events.
+    """
+    events = _timed_events(spark, source)
+    if lateness_seconds is None:
+        output = _LiveOutput(spark, output_dir, "live_alerts", interval)
+        alerts = BanListStore(spark, output.path, threshold)
+        output.deliver(events, alerts.apply)
+    else:
+        output = _LiveOutput(spark, output_dir, "live_recent_alerts", interval)
+        violations = stream_violations(events, threshold, lateness_seconds)
+        alerts = DeliveryTable(spark, output.path, violations.schema.toNullable(), key=RATE_KEY)
+        output.deliver(violations, alerts.commit, "update")
+    return alerts.read().select(*RATE_KEY, RATE)
 
 
 def stream_cluster_scoring(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = BEHAVIOR_MODEL,
     interval: str | None = None,
@@ -76,31 +89,35 @@ def stream_cluster_scoring(
 ) -> DataFrame:
     """Keep each item-minute's cluster current, rescoring it whenever more of its events arrive."""
     output = _LiveOutput(spark, output_dir, "live_cluster_scores", interval)
-    store = ClusterScoreStore(spark, output.path, GameData(spark, data_dir).cluster_model(model))
-    output.deliver(_timed_events(spark, data_dir), store.apply)
+    store = ClusterScoreStore(spark, output.path, GameData(spark, source).cluster_model(model))
+    output.deliver(_timed_events(spark, source), store.apply)
     return store.read().drop("merge_status")
 
 
 def stream_player_peaks(
-    spark: SparkSession, data_dir: str, *, interval: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    interval: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each player's busiest minute current, so that a lookup need not scan the log."""
     output = _LiveOutput(spark, output_dir, "live_player_peaks", interval)
     store = PlayerPeakStore(spark, output.path)
-    output.deliver(_timed_events(spark, data_dir), store.apply)
+    output.deliver(_timed_events(spark, source), store.apply)
     return store.read().drop("unique_players", "merge_status")
 
 
 def stream_request_scoring(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     interval: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Answer a stream of scoring requests, each once however often it is retried."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     output = _LiveOutput(spark, output_dir, "live_responses", interval)
     store = ResponseStore(spark, output.path, data.network(model))
     output.deliver(data.request_stream(), store.apply)
@@ -109,7 +126,7 @@ def stream_request_scoring(
 
 def stream_feed_minute_totals(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     lateness_seconds: int = LATENESS_SECONDS,
     interval: str | None = None,
@@ -118,13 +135,13 @@ def stream_feed_minute_totals(
     """Build the game-wide minute series straight from the feed, counting late messages apart."""
     output = _LiveOutput(spark, output_dir, "live_minute_totals", interval)
     store = FeedSeriesStore(spark, output.path, lateness_seconds)
-    output.deliver(GameData(spark, data_dir).message_stream(), store.apply)
+    output.deliver(GameData(spark, source).message_stream(), store.apply)
     return store.series.read().drop("merge_status")
 
 
 def stream_centroid_updates(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = BEHAVIOR_MODEL,
     half_life_days: float = HALF_LIFE.days,
@@ -136,7 +153,7 @@ def stream_centroid_updates(
 
     Returns each centroid as it is now, the item-minutes it has absorbed and how far it has moved.
     """
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     start = data.cluster_model(model)
     output = _LiveOutput(spark, output_dir, "live_clusters", interval)
     clusters = AdaptiveClusters(spark, output.path, start, timedelta(days=half_life_days))
@@ -159,9 +176,11 @@ class _LiveOutput:
         start_appending(stream, self.path, self._checkpoint, self._interval).awaitTermination()
         return read_appended(stream.sparkSession, self.path, stream.schema)
 
-    def deliver(self, stream: DataFrame, apply: Callable[[str, DataFrame], object]) -> None:
-        start_deliveries(stream, apply, self._checkpoint, self._interval).awaitTermination()
+    def deliver(
+        self, stream: DataFrame, apply: Callable[[str, DataFrame], object], mode: str = "append"
+    ) -> None:
+        start_deliveries(stream, apply, self._checkpoint, self._interval, mode).awaitTermination()
 
 
-def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GameData(spark, data_dir).event_stream().where("event_timestamp IS NOT NULL")
+def _timed_events(spark: SparkSession, source: Source) -> DataFrame:
+    return GameData(spark, source).event_stream().where("event_timestamp IS NOT NULL")

@@ -22,7 +22,8 @@ STREAM_PLAYER_VERDICTS_SQL = f"""
 
 STREAM_RATE_ALERTS_SQL = f"SELECT * FROM ({BAN_LIST_SQL}) WHERE minute_window IS NOT NULL"
 
-STREAM_CLUSTER_SCORING_SQL = f"SELECT * FROM {ASSIGNED_ITEM_MINUTES} WHERE minute_window IS NOT NULL"
+STREAM_CLUSTER_SCORING_SQL = f"""
+    SELECT * FROM {ASSIGNED_ITEM_MINUTES} WHERE minute_window IS NOT NULL"""
 
 STREAM_PLAYER_PEAKS_SQL = f"""
     SELECT * EXCLUDE (unique_players)

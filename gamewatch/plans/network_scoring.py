@@ -10,23 +10,23 @@ from gamewatch.operators.rates import BAN_THRESHOLD
 from gamewatch.operators.reconstruction import expected_values
 from gamewatch.operators.scaling import scaler_drift
 from gamewatch.operators.verdicts import VERDICT_RECORD
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, CANDIDATE_NETWORK, NETWORK, GameData
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, CANDIDATE_NETWORK, NETWORK, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE
-from gamewatch.sources.tables import small_table
+from gamewatch.sources.literals import small_table
 
 _PLAYER_VERDICT = (*PLAYER_MINUTE, "apm", "volume", "apm_ratio", "anomaly_score", "verdict")
 
 
-def all_player_verdicts(spark: SparkSession, data_dir: str, *, model: str = NETWORK) -> DataFrame:
+def all_player_verdicts(spark: SparkSession, source: Source, *, model: str = NETWORK) -> DataFrame:
     """Screen the whole player base by judging each player's busiest minute."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return verdicts.investigate_players(data.events(), data.network(model)).select(*_PLAYER_VERDICT)
 
 
 def player_lookup_verdicts(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     player_id: str | None = None,
@@ -36,7 +36,7 @@ def player_lookup_verdicts(
 
     Each answer is also written as a nested JSON record, with the baseline to compare it to.
     """
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     network, events = data.network(model), data.events()
     if player_id is None:
         lookups = data.lookups().select("lookup_id", "player_id")
@@ -50,10 +50,10 @@ def player_lookup_verdicts(
 
 
 def request_verdicts(
-    spark: SparkSession, data_dir: str, *, model: str = NETWORK, output_dir: str | None = None
+    spark: SparkSession, source: Source, *, model: str = NETWORK, output_dir: str | None = None
 ) -> DataFrame:
     """Judge every submitted vector. Verdicts are saved as nested records and returned flat."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     judged = verdicts.verdicts(data.requests(), data.network(model))
     records = judged.select("request_id", *VERDICT_RECORD)
     saved = Workspace(spark, output_dir).save_table(records, "request_verdicts")
@@ -68,47 +68,49 @@ def request_verdicts(
     )
 
 
-def request_reconstruction(spark: SparkSession, data_dir: str, *, model: str = NETWORK) -> DataFrame:
+def request_reconstruction(
+    spark: SparkSession, source: Source, *, model: str = NETWORK
+) -> DataFrame:
     """Show for each submitted vector what the autoencoder expected of each feature."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return expected_values(data.requests(), data.network(model), ["request_id"])
 
 
 def anomaly_driver_features(
-    spark: SparkSession, data_dir: str, *, model: str = NETWORK
+    spark: SparkSession, source: Source, *, model: str = NETWORK
 ) -> DataFrame:
     """Explain each anomalous player-minute by the feature that contributes most to its error."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return verdicts.explain_anomalies(player_minute_stats(data.events()), data.network(model))
 
 
 def model_version_comparison(
-    spark: SparkSession, data_dir: str, *, model: str = NETWORK, candidate: str = CANDIDATE_NETWORK
+    spark: SparkSession, source: Source, *, model: str = NETWORK, candidate: str = CANDIDATE_NETWORK
 ) -> DataFrame:
     """Count the verdicts on player-minutes that deploying a candidate autoencoder would change."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     vectors = player_minute_stats(data.events())
     return verdicts.compare_versions(vectors, data.network(model), data.network(candidate))
 
 
-def serving_scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_scaler_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Check day by day how far players' behaviour lies from the serving preset."""
-    drift = scaler_drift(player_minute_stats(GameData(spark, data_dir).events()))
+    drift = scaler_drift(player_minute_stats(GameData(spark, source).events()))
     player_minutes = F.col("row_count").alias("player_minutes")
     return drift.select(
         "event_day", "feature", player_minutes, "mean", "std", "mean_shift", "std_ratio"
     )
 
 
-def rule_model_agreement(spark: SparkSession, data_dir: str, *, model: str = NETWORK) -> DataFrame:
+def rule_model_agreement(spark: SparkSession, source: Source, *, model: str = NETWORK) -> DataFrame:
     """Cross rate bands with verdicts, to see what each of the two detectors misses."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     return verdicts.compare_with_rate_rule(data.events(), data.network(model))
 
 
 def player_risk_board(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     cluster_model: str = BEHAVIOR_MODEL,
     network: str = NETWORK,
@@ -116,7 +118,7 @@ def player_risk_board(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save one list of all players with what the rule, the clusters and the network each found."""
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     models = data.cluster_model(cluster_model), data.network(network)
     board = risk_board(data.events(), *models, threshold)
     return Workspace(spark, output_dir).save_table(board, "player_risk_board")

@@ -39,7 +39,8 @@ ANOMALY_DRIVER_FEATURES_SQL = f"""
            x[worst] AS driver_value, {SERVING_MEANS}[worst] AS baseline_value,
            squares[worst] / list_sum(squares) AS driver_share
     FROM (
-        SELECT *, list_position(squares, list_max(squares)) AS worst FROM {judged(player_minutes())})
+        SELECT *, list_position(squares, list_max(squares)) AS worst
+        FROM {judged(player_minutes())})
     WHERE mse > 10"""
 
 MODEL_VERSION_COMPARISON_SQL = f"""
@@ -73,7 +74,8 @@ RULE_MODEL_AGREEMENT_SQL = f"""
         SELECT a.player_id, band, verdict
         FROM {judged(player_minutes())} a
         JOIN (SELECT player_id, minute_window, arg_max(band, actions_per_minute) AS band
-              FROM ({RATE_BANDS_SQL}) GROUP BY ALL) b ON {same("a", "b", "player_id, minute_window")}
+              FROM ({RATE_BANDS_SQL}) GROUP BY ALL) b
+          ON {same("a", "b", "player_id, minute_window")}
     ) USING (band, verdict)
     GROUP BY ALL"""
 

@@ -16,47 +16,53 @@ from gamewatch.operators.history import held_out, history_end, repeatable_sample
 from gamewatch.operators.reconstruction import recalibrate, reconstruction_error, weight_table
 from gamewatch.operators.training import EPOCHS, fine_tune, fit_autoencoder, loss_table
 from gamewatch.operators.verdicts import verdicts
-from gamewatch.plans.inputs import NETWORK, RUN_TIME, GameData
+from gamewatch.plans.inputs import NETWORK, RUN_TIME, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import FEATURES, ITEM_MINUTE, PLAYER_MINUTE
+from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
-from gamewatch.sources.tables import small_table
 
 ITEM_AUTOENCODER = "item_autoencoder"
 
 
 def feature_scaler(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: datetime = RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit and store each feature's mean and deviation over history; no history gives no rows."""
-    scaler = scaling.fit_scaler(scaling.feature_matrix(_history(spark, data_dir, as_of)))
+    scaler = scaling.fit_scaler(scaling.feature_matrix(_history(spark, source, as_of)))
     if not scaler.training_rows:
         return scaling.scaler_table(spark, scaler).limit(0)
     stored = Workspace(spark, output_dir).save_model(scaler, "feature_scaler")
     return scaling.scaler_table(spark, stored)
 
 
-def training_matrix(spark: SparkSession, data_dir: str, *, as_of: datetime = RUN_TIME) -> DataFrame:
+def training_matrix(
+    spark: SparkSession, source: Source, *, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Show history as a network sees it: missing values as 0, then standardised."""
-    matrix = materialize(scaling.feature_matrix(_history(spark, data_dir, as_of)))
+    matrix = materialize(scaling.feature_matrix(_history(spark, source, as_of)))
     return scaling.standardize(matrix, scaling.fit_scaler(matrix)).drop(*FEATURES)
 
 
 def training_history_sample(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     as_of: datetime = RUN_TIME,
     size: int = 100_000,
     seed: int = 42,
 ) -> DataFrame:
     """Draw a repeatable, uniform sample of history for quick experiments."""
-    return repeatable_sample(_history(spark, data_dir, as_of), ITEM_MINUTE, size, seed)
+    return repeatable_sample(_history(spark, source, as_of), ITEM_MINUTE, size, seed)
 
 
 def autoencoder_training(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     as_of: datetime = RUN_TIME,
     epochs: int = EPOCHS,
@@ -68,7 +74,7 @@ def autoencoder_training(
 
     Returns one row per weight and bias of the stored copy, beside the errors that it reached.
     """
-    run = fit_autoencoder(_history(spark, data_dir, as_of), name, epochs=epochs, seed=seed)
+    run = fit_autoencoder(_history(spark, source, as_of), name, epochs=epochs, seed=seed)
     model = Workspace(spark, output_dir).save_training_run(run)
     return weight_table(spark, model).withColumns(
         {
@@ -81,7 +87,7 @@ def autoencoder_training(
 
 def autoencoder_fine_tuning(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     as_of: datetime = RUN_TIME,
@@ -92,9 +98,9 @@ def autoencoder_fine_tuning(
 
     Returns the loss before and after each update; without history, no rows.
     """
-    start = GameData(spark, data_dir).network(model)
+    start = GameData(spark, source).network(model)
     try:
-        run = fine_tune(_history(spark, data_dir, as_of), start, f"{start.name}_tuned", updates)
+        run = fine_tune(_history(spark, source, as_of), start, f"{start.name}_tuned", updates)
     except EmptyHistoryError:
         return loss_table(spark, {})
     workspace = Workspace(spark, output_dir)
@@ -104,15 +110,15 @@ def autoencoder_fine_tuning(
 
 def error_threshold(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model: str = NETWORK,
     as_of: datetime = RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Set a stored autoencoder's scaler and threshold from history, and store it with them."""
-    network = GameData(spark, data_dir).network(model)
-    calibrated, errors = recalibrate(_history(spark, data_dir, as_of), network)
+    network = GameData(spark, source).network(model)
+    calibrated, errors = recalibrate(_history(spark, source, as_of), network)
     if errors.history_rows:
         Workspace(spark, output_dir).save_model(calibrated, calibrated.name)
     columns = "history_rows bigint, mean_mse double, max_mse double, threshold double"
@@ -120,11 +126,11 @@ def error_threshold(
 
 
 def holdout_anomalies(
-    spark: SparkSession, data_dir: str, *, model: str = NETWORK, as_of: datetime = RUN_TIME
+    spark: SparkSession, source: Source, *, model: str = NETWORK, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Flag the held-out item-minutes whose error exceeds a threshold set on history alone."""
-    data = GameData(spark, data_dir)
-    calibrated, errors = recalibrate(_history(spark, data_dir, as_of), data.network(model))
+    data = GameData(spark, source)
+    calibrated, errors = recalibrate(_history(spark, source, as_of), data.network(model))
     latest = item_minute_stats(held_out(data.events(), as_of, time_column="event_timestamp"))
     scored = reconstruction_error(latest, calibrated).select(
         *ITEM_MINUTE,
@@ -137,7 +143,7 @@ def holdout_anomalies(
 
 def player_autoencoder_anomalies(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     as_of: datetime = RUN_TIME,
     epochs: int = EPOCHS,
@@ -148,7 +154,7 @@ def player_autoencoder_anomalies(
 
     Training and scoring then share one kind of row, one scaler and one threshold.
     """
-    events = GameData(spark, data_dir).events().where(F.isnotnull("event_timestamp"))
+    events = GameData(spark, source).events().where(F.isnotnull("event_timestamp"))
     is_history = F.col("minute_window") < instant(history_end(as_of))
     vectors = materialize(player_minute_stats(events)).withColumn("is_history", is_history)
     run = fit_autoencoder(vectors.where(is_history), "player_autoencoder", epochs=epochs, seed=seed)
@@ -156,5 +162,5 @@ def player_autoencoder_anomalies(
     return judged.select(*PLAYER_MINUTE, "is_history", "mse", "threshold", "verdict")
 
 
-def _history(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return item_minute_stats(GameData(spark, data_dir).history_events(as_of))
+def _history(spark: SparkSession, source: Source, as_of: datetime) -> DataFrame:
+    return item_minute_stats(GameData(spark, source).history_events(as_of))

@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.operators import rates
-from gamewatch.operators.ranking import highest_first
+from gamewatch.operators.ranking import highest_first, sorted_once
 from gamewatch.operators.rates import BAN_THRESHOLD, HIGH_SKILL_RATE, RATE
 from gamewatch.operators.rolling import rolling_rate_peaks
-from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, GameData
+from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import RATE_KEY
 from gamewatch.stores.incremental import BanListStore
 
 
-def ban_list(spark: SparkSession, data_dir: str, *, threshold: int = BAN_THRESHOLD) -> DataFrame:
+def ban_list(spark: SparkSession, source: Source, *, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """List each player, item and minute with more actions than a human can make, highest first."""
-    violations = rates.rate_violations(GameData(spark, data_dir).events(), threshold)
-    return violations.orderBy(*highest_first(RATE, RATE_KEY))
+    violations = rates.rate_violations(GameData(spark, source).events(), threshold)
+    return sorted_once(violations, highest_first(RATE, RATE_KEY))
 
 
 def ban_list_late_upsert(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     threshold: int = BAN_THRESHOLD,
     deliveries: tuple[str, ...] = (EVENT_LOG, LATE_DELIVERY),
@@ -31,7 +31,7 @@ def ban_list_late_upsert(
 
     Returns the whole list, with what the last delivery did to each row.
     """
-    data = GameData(spark, data_dir)
+    data = GameData(spark, source)
     store = BanListStore(spark, Workspace(spark, output_dir).path("ban_list"), threshold)
     for delivery in deliveries:
         store.apply(delivery, data.events(delivery))
@@ -40,66 +40,66 @@ def ban_list_late_upsert(
 
 def rate_bands(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     high_skill: int = HIGH_SKILL_RATE,
     threshold: int = BAN_THRESHOLD,
 ) -> DataFrame:
     """Label every rate as normal, as skilled but allowed, or as bannable."""
     band = rates.rate_band(F.col(RATE), high_skill, threshold)
-    return _all_rates(spark, data_dir).withColumn("band", band)
+    return _all_rates(spark, source).withColumn("band", band)
 
 
 def ban_evidence_events(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     threshold: int = BAN_THRESHOLD,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save the raw events behind every entry of the ban list, for appeals."""
-    evidence = rates.violation_events(GameData(spark, data_dir).events(), threshold)
+    evidence = rates.violation_events(GameData(spark, source).events(), threshold)
     return Workspace(spark, output_dir).save_table(evidence, "ban_evidence")
 
 
 def banned_player_summary(
-    spark: SparkSession, data_dir: str, *, threshold: int = BAN_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
     """Condense the ban list to one case per player."""
-    return rates.offender_summary(_all_rates(spark, data_dir), threshold)
+    return rates.offender_summary(_all_rates(spark, source), threshold)
 
 
 def ban_repeat_audit(
-    spark: SparkSession, data_dir: str, *, threshold: int = BAN_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
     """Check that each ban still stands when an event that was logged twice counts once."""
-    return rates.audit_repeats(GameData(spark, data_dir).events(), threshold)
+    return rates.audit_repeats(GameData(spark, source).events(), threshold)
 
 
 def rate_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, step: int = 100, steps: int = 50
+    spark: SparkSession, source: Source, *, step: int = 100, steps: int = 50
 ) -> DataFrame:
     """Show how many rates, players and events each candidate threshold would flag."""
-    return rates.threshold_sweep(_all_rates(spark, data_dir), step, steps)
+    return rates.threshold_sweep(_all_rates(spark, source), step, steps)
 
 
 def rolling_rate_evasion(
-    spark: SparkSession, data_dir: str, *, threshold: int = BAN_THRESHOLD
+    spark: SparkSession, source: Source, *, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
     """Find players who are too fast in any 60 seconds, and tell whether the rule misses them."""
-    return rolling_rate_peaks(GameData(spark, data_dir).events(), threshold)
+    return rolling_rate_peaks(GameData(spark, source).events(), threshold)
 
 
 def daily_detection_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     high_skill: int = HIGH_SKILL_RATE,
     threshold: int = BAN_THRESHOLD,
 ) -> DataFrame:
     """Report for each day whom the rule caught, beside that day's activity."""
-    return rates.daily_detections(_all_rates(spark, data_dir), high_skill, threshold)
+    return rates.daily_detections(_all_rates(spark, source), high_skill, threshold)
 
 
-def _all_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.action_rates(GameData(spark, data_dir).events())
+def _all_rates(spark: SparkSession, source: Source) -> DataFrame:
+    return rates.action_rates(GameData(spark, source).events())

@@ -41,7 +41,8 @@ BAN_REPEAT_AUDIT_SQL = f"""
            banned.actions_per_minute - distinct_actions AS repeated_actions,
            distinct_actions > 2000 AS still_banned
     FROM ({BAN_LIST_SQL}) banned
-    JOIN {rates("(SELECT DISTINCT * FROM game_events)")} once ON {same("banned", "once", _RATE_KEY)}"""
+    JOIN {rates("(SELECT DISTINCT * FROM game_events)")} once
+      ON {same("banned", "once", _RATE_KEY)}"""
 
 RATE_THRESHOLD_SWEEP_SQL = f"""
     SELECT threshold::INT AS threshold, count(actions_per_minute) AS flagged_rates,

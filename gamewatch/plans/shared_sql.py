@@ -46,7 +46,8 @@ def peaks(events: str = "game_events") -> str:
     return f"""(
         FROM {player_minutes(events)}
         QUALIFY row_number() OVER (
-            PARTITION BY player_id ORDER BY transaction_count DESC, minute_window NULLS LAST) = 1)"""
+            PARTITION BY player_id ORDER BY transaction_count DESC, minute_window NULLS LAST
+        ) = 1)"""
 
 
 def rates(events: str = "game_events") -> str:
@@ -76,14 +77,16 @@ def nearest_centroid(rows: str, model: str, features: str) -> str:
 def with_vector(rows: str) -> str:
     """``rows`` with the list ``x`` of their features, null and NaN as 0."""
     return f"""(
-        SELECT *, [CASE WHEN NOT isnan(v) THEN v ELSE 0 END FOR v IN [{FEATURE_LIST}]::DOUBLE[]] AS x
+        SELECT *, [CASE WHEN NOT isnan(v) THEN v ELSE 0 END
+                   FOR v IN [{FEATURE_LIST}]::DOUBLE[]] AS x
         FROM {rows})"""
 
 
 def serving_scaled(rows: str) -> str:
     """``rows`` with ``x`` and with ``z``, which is ``x`` under the serving preset."""
     return f"""(
-        SELECT *, [(x[i] - {SERVING_MEANS}[i]) / ({SERVING_STDS}[i] + 1e-6) FOR i IN [1, 2, 3, 4]] AS z
+        SELECT *, [(x[i] - {SERVING_MEANS}[i]) / ({SERVING_STDS}[i] + 1e-6)
+                   FOR i IN [1, 2, 3, 4]] AS z
         FROM {with_vector(rows)})"""
 
 

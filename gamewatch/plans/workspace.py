@@ -51,9 +51,9 @@ class Workspace:
 
     def save_training_run(self, run: TrainingRun) -> Autoencoder:
         """Store a trained network under its name, and report its losses and its threshold."""
-        name = run.model.name
+        name, errors = run.model.name, run.calibration
         self.report(loss_table(self._spark, run.losses), f"{name}_losses")
-        log.info("%s: mean error %g, threshold %g", name, run.calibration.mean_mse, run.model.threshold)
+        log.info("%s: mean error %g, threshold %g", name, errors.mean_mse, errors.threshold)
         return self.save_model(run.model, name)
 
     def save_table(self, df: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """The input tables' columns, and the keys and features shared by all derived tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
+from gamewatch.errors import SourceError
+
 EVENT_SCHEMA = (
     StructType()
     .add("event_timestamp", TimestampType())
@@ -51,3 +54,22 @@ ACTIVITY_FEATURES = ("total_quantity", "unique_players")
 ITEM_MINUTE = ("item_id", "location_id", "minute_window")
 PLAYER_MINUTE = ("player_id", "minute_window")
 RATE_KEY = ("player_id", "item_id", "minute_window")
+
+
+def check_schema(df: DataFrame, schema: StructType, name: str = "the input") -> DataFrame:
+    """The columns of ``schema`` from ``df``, or a ``SourceError`` that lists every mismatch.
+
+    Nothing is cast: a column of another type means that the producer changed, and a silent
+    conversion would hide that.
+    """
+    found = dict(df.dtypes)
+    problems = []
+    for field in schema:
+        wanted = field.dataType.simpleString()
+        if field.name not in found:
+            problems.append(f"{field.name} is missing")
+        elif found[field.name] != wanted:
+            problems.append(f"{field.name} is {found[field.name]} instead of {wanted}")
+    if problems:
+        raise SourceError(f"{name} does not have the expected columns: {'; '.join(problems)}")
+    return df.select(*schema.names)

@@ -11,6 +11,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods. A wide network is faster with its code split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the call site of every column expression doubles the time it takes to build plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

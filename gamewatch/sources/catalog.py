@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamewatch.sources.tables import open_table, small_table
+from gamewatch.sources.literals import small_table
+from gamewatch.sources.tables import open_table
 
 
 def register_view(df: DataFrame, name: str) -> DataFrame:

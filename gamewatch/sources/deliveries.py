@@ -1,36 +1,40 @@
 """A Parquet table that takes each named delivery exactly once.
 
 A plain append cannot tell a rerun from new data, and exposes half a write after a crash. Here
-each delivery is written to a folder of its own, and counts only once a marker names that folder::
+each delivery is written to a folder of its own, and counts only once a manifest names that folder::
 
-    <table>/commit=000000002-9f2c41d7-late_events/event_day=2025-03-04/part-....parquet
-    <table>/_commits/000000002-9f2c41d7-late_events
+    <table>/commit=000000002-9f2c41d7/event_day=2025-03-04/part-....parquet
+    <table>/_manifest/000002.json
 
-Nothing is overwritten or removed, so a writer can stop anywhere and simply run again. A table
-has one writer at a time and any number of readers.
+Nothing is overwritten or removed, so a writer can stop anywhere and simply run again, and readers
+are never disturbed. Of two writers that race, the second fails rather than lose the first's rows.
 """
 
-import re
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 from datetime import date
+from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gamewatch.errors import SourceError
 from gamewatch.functions.time import utc_date
+from gamewatch.schema import check_schema
+from gamewatch.sources.documents import Document
 from gamewatch.sources.files import Folder, join_path
-from gamewatch.sources.tables import check_schema, small_table
+from gamewatch.sources.literals import small_table
+from gamewatch.sources.manifest import Commit, Manifest
 
-# Stands in for a delivery id in a commit that repeats, and so supersedes, all earlier ones.
-_SNAPSHOT = "_snapshot"
+# At this many commits the newest are folded into one, so that reads stay fast while a stream runs.
+MAX_COMMITS = 16
 
+_MANIFEST = "_manifest"
 
-def on_days(day: Column, days: Collection[date | None]) -> Column:
-    """True where ``day`` is one of ``days``; None stands for the rows without a day."""
-    dated = day.isin([value for value in days if value is not None])
-    return dated | day.isNull() if None in days else dated
+# The folder name under which Spark stores a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DeliveryTable:
@@ -50,27 +54,51 @@ class DeliveryTable:
         key: Sequence[str] = (),
         dated_by: str | None = None,
         day_column: str = "event_day",
+        max_commits: int = MAX_COMMITS,
     ) -> None:
+        if key and dated_by and dated_by not in key:
+            raise ValueError("dated_by must be part of the key, so that no row changes its day")
         self.schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self._spark = spark
         self._path = path
-        self._markers = Folder(spark, join_path(path, "_commits"))
-        self._key = tuple(key)
+        self._key = list(key)
         self._dated_by = dated_by
         self._day_column = day_column
-
-    def deliveries(self) -> list[str]:
-        """The ids of the committed deliveries, oldest first."""
-        return [name for name in map(_delivery_of, self._markers.names()) if name != _SNAPSHOT]
-
-    def commit(self, delivery_id: str, rows: DataFrame) -> bool:
-        """Add ``rows`` unless this delivery is in already. Returns whether anything was written."""
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", delivery_id, re.ASCII):
-            raise ValueError(f"use letters, digits, '_', '.' and '-' in the id {delivery_id!r}")
-        if delivery_id in self.deliveries():
+        self._max_commits = max_commits
+        self._document = Document(spark, join_path(path, _MANIFEST))
+        self._layout = {
+            "columns": self.schema.toDDL(),
+            "key": self._key,
+            "dated_by": dated_by,
+            "day_column": day_column,
+        }
+
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table that was written at ``path``, or None if that is not a delivery table."""
+        stored = Document(spark, join_path(path, _MANIFEST)).read()
+        return stored and cls(spark, path, **stored["layout"])
+
+    def manifest(self) -> Manifest:
+        """What has been committed so far."""
+        stored = self._document.read()
+        if stored and stored["layout"] != self._layout:
+            raise SourceError(f"{self._path} holds another kind of table: {stored['layout']}")
+        return Manifest.from_dict(stored["manifest"]) if stored else Manifest()
+
+    def commit(self, delivery_id: str, rows: DataFrame, gather_days: bool = True) -> bool:
+        """Add ``rows`` unless this delivery is in already. Returns whether anything was written.
+
+        Without ``gather_days`` nothing is shuffled, and each task writes a file per day it meets.
+        """
+        manifest = self.manifest()
+        if manifest.has(delivery_id):
             return False
         rows = check_schema(rows, self.schema, f"delivery {delivery_id}")
-        self._write(delivery_id, rows.withColumn("delivery_id", F.lit(delivery_id)))
+        if len(manifest.commits) >= self._max_commits:
+            manifest = self._fold(manifest, manifest.cheap_fold())
+        tagged = rows.withColumn("delivery_id", F.lit(delivery_id))
+        self._publish(manifest.adding(self._write(manifest, tagged, delivery_id, gather_days)))
         return True
 
     def commit_unseen(self, delivery_id: str, rows: DataFrame, id_column: str) -> bool:
@@ -80,7 +108,7 @@ class DeliveryTable:
         ``rows`` are searched however late a copy comes. ``rows`` is read twice.
         """
         unseen = rows.select(*self.schema.names).distinct()
-        if self.deliveries():
+        if self.manifest().commits:
             stored = self.read(self.days_of(rows)).select(id_column)
             unseen = unseen.join(stored, id_column, "left_anti")
         return self.commit(delivery_id, unseen)
@@ -90,57 +118,79 @@ class DeliveryTable:
         return [day for (day,) in rows.select(utc_date(self._dated_by)).distinct().collect()]
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The current rows, of all days or of the given ones."""
-        commits = self._live_commits()
-        if not self._key or len(commits) < 2:
-            return self._scan(commits, days).drop("commit")
-
-        # The first commit is the bulk of the table; only the changes after it are grouped.
-        base = self._scan(commits[:1], days).drop("commit").alias("base")
-        newest = F.max_by(F.struct(*base.columns), "commit").alias("row")
-        changes = self._scan(commits[1:], days).groupBy(*self._key).agg(newest).alias("changes")
-        same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changes.{c}")) for c in self._key]
-        return base.join(changes, same_key, "left_anti").unionByName(changes.select("row.*"))
+        """The current rows, of all days or of the given ones; no other day's files are listed."""
+        folders = days and {f"{self._day_column}={day or _NULL_PARTITION}" for day in days}
+        return self._current_rows(self.manifest().commits, folders)
 
     def read_delivery(self, delivery_id: str) -> DataFrame:
-        """The rows that one delivery brought."""
-        commits = [name for name in self._markers.names() if _delivery_of(name) == delivery_id]
-        return self._scan(commits).drop("commit")
+        """The rows that one delivery brought to a table without a key."""
+        commits = self.manifest().commits
+        own = [commit for commit in commits if commit.delivery_id == delivery_id]
+        return self._current_rows(own or commits).where(F.col("delivery_id") == delivery_id)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one commit, so that reads no longer open the earlier ones."""
-        if len(self._live_commits()) > 1:
-            self._write(_SNAPSHOT, self.read())
+        """Rewrite all current rows as one commit, which is the fastest form to read."""
+        manifest = self.manifest()
+        if len(manifest.commits) > 1:
+            self._fold(manifest, len(manifest.commits))
+
+    def _fold(self, manifest: Manifest, count: int) -> Manifest:
+        folded = self._write(manifest, self._current_rows(manifest.commits[-count:]))
+        return self._publish(manifest.folding(count, folded))
+
+    def _publish(self, manifest: Manifest) -> Manifest:
+        content = {"layout": self._layout, "manifest": asdict(manifest)}
+        self._document.write(content, after=manifest.revision - 1)
+        return manifest
+
+    def _write(
+        self, before: Manifest, rows: DataFrame, delivery_id: str | None = None, gather: bool = True
+    ) -> Commit:
+        name = f"commit={before.revision + 1:09d}-{uuid4().hex[:8]}"
+        folder = Folder(self._spark, join_path(self._path, name))
+        if not self._dated_by:
+            rows.write.parquet(folder.path)
+            return Commit(name, folder.size(), [], delivery_id)
+        rows = rows.withColumn(self._day_column, utc_date(self._dated_by))
+        if gather:
+            # Unlike a repartition, a rebalance splits a day that is too large for one task.
+            rows = rows.hint("rebalance", self._day_column)
+        rows.write.partitionBy(self._day_column).parquet(folder.path)
+        return Commit(name, folder.size(), folder.names(), delivery_id)
+
+    def _current_rows(
+        self, commits: list[Commit], days: Collection[str] | None = None
+    ) -> DataFrame:
+        if not self._key or len(commits) < 2:
+            return self._scan(commits, days).drop("commit")
 
-    def _write(self, delivery_id: str, rows: DataFrame) -> None:
-        commit = f"{len(self._markers.names()) + 1:09d}-{uuid4().hex[:8]}-{delivery_id}"
+        # The oldest commit is the bulk of the rows. Only what came after it is grouped, and only
+        # the days that changed meet those changes in a join.
+        oldest, *later = commits
+        settled, changed = [], None
         if self._dated_by:
-            # Gathering each day avoids a small file per task and day; large days are split again.
-            rows = rows.withColumn(self._day_column, utc_date(self._dated_by))
-            writer = rows.hint("rebalance", self._day_column).write.partitionBy(self._day_column)
-        else:
-            writer = rows.write
-        writer.parquet(self._folder_of(commit))
-        self._markers.create(commit)
+            wanted = {day for day in oldest.days if days is None or day in days}
+            changed = wanted & {day for commit in later for day in commit.days}
+            settled = wanted - changed
+        base = self._current_rows([oldest], changed).alias("base")
+        newest = F.max_by(F.struct(*base.columns), "commit").alias("row")
+        changes = self._scan(later, days).groupBy(*self._key).agg(newest).alias("changes")
+        same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changes.{c}")) for c in self._key]
+        rows = base.join(changes, same_key, "left_anti").unionByName(changes.select("row.*"))
+        return rows.unionByName(self._current_rows([oldest], settled)) if settled else rows
 
-    def _scan(self, commits: list[str], days: Collection[date | None] | None = None) -> DataFrame:
-        columns = f"{self.schema.toDDL()}, delivery_id string, commit string"
+    def _scan(self, commits: list[Commit], days: Collection[str] | None) -> DataFrame:
+        columns = f"{self._layout['columns']}, delivery_id string, commit string"
         if self._dated_by:
             columns += f", {self._day_column} date"
-        if not commits:
+            folders = [
+                join_path(self._path, commit.folder, day)
+                for commit in commits
+                for day in commit.days
+                if days is None or day in days
+            ]
+        else:
+            folders = [join_path(self._path, commit.folder) for commit in commits]
+        if not folders:
             return small_table(self._spark, [], columns)
-        reader = self._spark.read.schema(columns).option("basePath", self._path)
-        rows = reader.parquet(*map(self._folder_of, commits))
-        return rows if days is None else rows.where(on_days(F.col(self._day_column), days))
-
-    def _live_commits(self) -> list[str]:
-        commits = self._markers.names()
-        snapshots = [i for i, name in enumerate(commits) if _delivery_of(name) == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _folder_of(self, commit: str) -> str:
-        return join_path(self._path, f"commit={commit}")
-
-
-def _delivery_of(commit: str) -> str:
-    return commit.split("-", 2)[2]
+        return self._spark.read.schema(columns).option("basePath", self._path).parquet(*folders)

@@ -18,24 +18,35 @@ class Document:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._newest = 0
 
     def revisions(self) -> list[int]:
         """The revision numbers, ascending."""
         matches = (re.fullmatch(r"(\d+)\.json", name) for name in self._folder.names())
         return sorted(int(match[1]) for match in matches if match)
 
+    def newest(self) -> int:
+        """The highest revision number, or 0 if there is none.
+
+        A stream adds a revision per micro-batch, so the folder is listed only the first time.
+        """
+        self._newest = self._newest or max(self.revisions(), default=0)
+        while self._folder.has(_file_name(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
     def read(self, revision: int | None = None) -> Any:
         """The content of one revision, by default the newest; None if there is no such one."""
-        revisions = self.revisions()
-        if revision is None:
-            revision = max(revisions, default=None)
-        if revision not in revisions:
-            return None
-        return json.loads(self._folder.read(_file_name(revision)))
-
-    def write(self, content: Any) -> int:
-        """Make ``content`` the newest revision and return its number."""
-        revision = max(self.revisions(), default=0) + 1
+        name = _file_name(self.newest() if revision is None else revision)
+        return json.loads(self._folder.read(name)) if self._folder.has(name) else None
+
+    def write(self, content: Any, after: int | None = None) -> int:
+        """Make ``content`` the newest revision and return its number.
+
+        Content that was derived from the revision ``after`` must follow it directly. If another
+        writer got there first, ``FileExistsError`` is raised and their revision stands.
+        """
+        revision = (self.newest() if after is None else after) + 1
         self._folder.create(_file_name(revision), json.dumps(content, indent=1, allow_nan=False))
         return revision
 

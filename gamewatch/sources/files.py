@@ -1,10 +1,11 @@
-"""Small files on whatever storage Spark can reach: commit markers and model documents.
+"""Small files on whatever storage Spark can reach: table manifests and model documents.
 
 This is the only module that calls Hadoop's file system API. Data always goes through Spark.
 """
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +34,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._child(name))
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._fs.open(self._child(name))
@@ -49,7 +58,7 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(join_path(self.path, name))
 
     def temporary_subfolder(self, prefix: str) -> str:
@@ -59,5 +68,5 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return join_path(self.path, name)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(join_path(self.path, name))

@@ -35,7 +35,7 @@ def cluster_model_from_tables(scalers: DataFrame, centroids: DataFrame, name: st
     clusters = []
     for centroid_id, values in sorted(coordinates.items()):
         if set(values) != set(scaler.features):
-            raise ModelError(f"centroid {centroid_id} of {name!r} and its scaler differ in features")
+            raise ModelError(f"centroid {centroid_id} of {name!r} does not match its scaler")
         clusters.append(Cluster(centroid_id, tuple(values[f] for f in scaler.features)))
     return ClusterModel(scaler, tuple(clusters))
 

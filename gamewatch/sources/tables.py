@@ -1,82 +1,65 @@
-"""Input tables, read as batches or streams and checked against their declared schema."""
+"""Input tables, read as batches or streams and checked against their declared schema.
+
+A table's *location* is a Parquet file or folder, the folder of a delivery table, or the name of
+a table or view in the catalog.
+"""
 
 import re
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gamewatch.errors import SourceError
-from gamewatch.schema import EVENT_SCHEMA
+from gamewatch.schema import EVENT_SCHEMA, check_schema
+from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.files import Folder
 
 
-def is_path(source: str) -> bool:
-    """Whether ``source`` names a location rather than an entry of a catalog."""
-    return "/" in source or source.endswith(".parquet")
-
+def is_path(location: str) -> bool:
+    """Whether ``location`` is in a file system rather than in a catalog."""
+    return "/" in location or location.endswith(".parquet")
 
-def check_schema(df: DataFrame, schema: StructType, source: str = "the input") -> DataFrame:
-    """The columns of ``schema`` from ``df``, or a ``SourceError`` that lists every mismatch.
 
-    Nothing is cast: a column of another type means that the producer changed, and a silent
-    conversion would hide that.
-    """
-    found = dict(df.dtypes)
-    problems = []
-    for field in schema:
-        wanted = field.dataType.simpleString()
-        if field.name not in found:
-            problems.append(f"{field.name} is missing")
-        elif found[field.name] != wanted:
-            problems.append(f"{field.name} is {found[field.name]} instead of {wanted}")
-    if problems:
-        raise SourceError(f"{source} does not have the expected columns: {'; '.join(problems)}")
-    return df.select(*schema.names)
-
-
-def open_table(spark: SparkSession, source: str) -> DataFrame:
-    """A Parquet location or a catalog table, as it is stored."""
+def open_table(spark: SparkSession, location: str) -> DataFrame:
+    """A table as it is stored."""
     try:
-        return spark.read.parquet(source) if is_path(source) else spark.table(source)
+        if not is_path(location):
+            return spark.table(location)
+        deliveries = DeliveryTable.find(spark, location)
+        if deliveries:
+            return deliveries.read().select(*deliveries.schema.names)
+        return spark.read.parquet(location)
     except AnalysisException as error:
-        raise SourceError(f"cannot read {source}: {error.getMessage()}") from error
+        raise SourceError(f"cannot read {location}: {error.getMessage()}") from error
 
 
-def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """The checked columns of a Parquet location or a catalog table."""
-    return check_schema(open_table(spark, source), schema, source)
+def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` from a table, after checking that it has them."""
+    return check_schema(open_table(spark, location), schema, location)
 
 
-def read_events(spark: SparkSession, source: str) -> DataFrame:
-    """The seven event columns of a Parquet location or a catalog table."""
-    return read_table(spark, source, EVENT_SCHEMA)
+def read_events(spark: SparkSession, location: str) -> DataFrame:
+    """The seven event columns of a table."""
+    return read_table(spark, location, EVENT_SCHEMA)
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files at ``path`` as a stream; files already there are checked first.
+def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows arriving in a table, as a stream; files already there are checked first.
 
     Each micro-batch takes every file that has arrived, so one delivery is never split and its
     rows cannot be late relative to each other.
     """
-    folder = Folder(spark, path)
+    if not is_path(location):
+        read_table(spark, location, schema)
+        return spark.readStream.table(location).select(*schema.names)
+    if DeliveryTable.find(spark, location):
+        raise SourceError(f"{location} is a delivery table; stream from the files that feed it")
+
+    folder = Folder(spark, location)
     if folder.names() or not folder.exists():
-        read_table(spark, path, schema)
+        read_table(spark, location, schema)
     if not folder.exists():
         # The file source rejects a plain file, but takes a pattern that matches only that file.
-        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.schema(schema).parquet(path).select(*schema.names)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few rows, such as a model's parameters, as a table with the given DDL columns.
-
-    Going through Arrow makes them a literal relation, whose size the optimiser knows and whose
-    scan starts no Python worker.
-    """
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+        location = re.sub(r"[^/]+$", r"{\g<0>}", location)
+    return spark.readStream.schema(schema).parquet(location).select(*schema.names)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from gamewatch.errors import ReconciliationError
 from gamewatch.functions.time import instant, utc_date
 from gamewatch.operators.features import item_minute_stats
-from gamewatch.sources.deliveries import on_days
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import join_path
-from gamewatch.sources.tables import small_table
+from gamewatch.sources.literals import small_table
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +102,8 @@ class DailyFeatureTable:
         if not days:
             return small_table(self._spark, [], _COLUMNS)
         features = self._spark.read.schema(_COLUMNS).parquet(self._features_path)
-        return features.where(on_days(F.col("feature_day"), days))
+        is_listed = F.col("feature_day").isin([day for day in days if day is not None])
+        return features.where(is_listed | F.isnull("feature_day") if None in days else is_listed)
 
 
 def _happened_on(day: Day) -> Column:

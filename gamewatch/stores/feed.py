@@ -28,7 +28,7 @@ _REJECTED_MESSAGE = (
 
 
 class MessageStore:
-    """Each message exactly once: as a typed row in ``events``, or with a reason in ``quarantine``."""
+    """Each message exactly once: typed in ``events``, or with a reason in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.events = DeliveryTable(

@@ -35,7 +35,9 @@ _ITEM_MINUTE = "item_id bigint, location_id bigint, minute_window timestamp"
 _RATE_KEY = "player_id string, item_id bigint, minute_window timestamp"
 _PLAYER_MINUTE = "player_id string, minute_window timestamp"
 _SUMS = "transaction_count bigint, total_quantity bigint, price_sum double, price_count bigint"
-_FEATURES = "transaction_count bigint, total_quantity bigint, unique_players bigint, avg_price double"
+_FEATURES = (
+    "transaction_count bigint, total_quantity bigint, unique_players bigint, avg_price double"
+)
 
 
 class IncrementalStore(ABC):
@@ -67,15 +69,17 @@ class IncrementalStore(ABC):
 
     def apply(self, delivery_id: str, events: DataFrame) -> bool:
         """Merge a delivery in, or finish merging it. Returns False if it was merged already."""
-        if delivery_id in self._results.deliveries():
+        if self._results.manifest().has(delivery_id):
             return False
         self._tallies.commit(delivery_id, tally(with_minute(events), self._tally_key))
-        return self._results.commit(delivery_id, self._changes(self._totals(delivery_id)))
+        fresh = self._tallies.read_delivery(delivery_id)
+        changes = self._changes(self._totals(delivery_id, fresh), fresh)
+        return self._results.commit(delivery_id, changes)
 
     def read(self) -> DataFrame:
         """The current rows, with a ``merge_status`` that tells what the newest delivery did."""
-        newest = self._results.deliveries()[-1:]
-        status = F.when(F.col("delivery_id").isin(newest), F.col("merge_status"))
+        newest = self._results.manifest().newest_delivery
+        status = F.when(F.col("delivery_id") == newest, F.col("merge_status"))
         rows = self._results.read().withColumn("merge_status", status.otherwise("unchanged"))
         return rows.select(*self._results.schema.names)
 
@@ -85,18 +89,18 @@ class IncrementalStore(ABC):
         self._results.compact()
 
     @abstractmethod
-    def _changes(self, totals: DataFrame) -> DataFrame:
-        """The result rows to upsert, with their ``merge_status``, given ``_totals``."""
-
-    def _totals(self, delivery_id: str) -> DataFrame:
-        """Tallies over all deliveries for at least the touched keys; ``added`` is this one's count."""
-        fresh = self._tallies.read_delivery(delivery_id)
-        if self._tallies.deliveries() == [delivery_id]:
-            return fresh.select(*self._tallies.schema.names, F.col("transaction_count").alias("added"))
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The rows to upsert, with ``merge_status``, given ``_totals`` and the new tallies."""
+
+    def _totals(self, delivery_id: str, fresh: DataFrame) -> DataFrame:
+        """All deliveries' tallies for at least the touched keys; ``added`` is this one's count."""
+        count = F.col("transaction_count")
+        if self._tallies.manifest().delivery_count == 1:
+            return fresh.select(*self._tallies.schema.names, count.alias("added"))
         same_days = self._tallies.read(self._tallies.days_of(fresh))
-        related = narrow_to(same_days, fresh.select(*self.touched_key).distinct())
-        added = F.when(F.col("delivery_id") == delivery_id, F.col("transaction_count")).otherwise(0)
-        return merge_tallies(related.withColumn("added", added), self._tally_key, [*self._sums, "added"])
+        added = F.when(F.col("delivery_id") == delivery_id, count).otherwise(0)
+        related = narrow_to(same_days, fresh, self.touched_key).withColumn("added", added)
+        return merge_tallies(related, self._tally_key, [*self._sums, "added"])
 
 
 class FeatureStore(IncrementalStore):
@@ -107,7 +111,7 @@ class FeatureStore(IncrementalStore):
     result_columns = f"{_ITEM_MINUTE}, {_FEATURES}"
     results_by_day = True
 
-    def _changes(self, totals: DataFrame) -> DataFrame:
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         status = _merge_status(F.sum("added"), F.sum("transaction_count"))
         return market_features(totals, ITEM_MINUTE, status).dropna(subset="merge_status")
 
@@ -121,8 +125,8 @@ class ClusterScoreStore(FeatureStore):
         super().__init__(spark, path)
         self._model = model
 
-    def _changes(self, totals: DataFrame) -> DataFrame:
-        return assign_clusters(super()._changes(totals), self._model)
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
+        return assign_clusters(super()._changes(totals, fresh), self._model)
 
 
 class BanListStore(IncrementalStore):
@@ -141,7 +145,7 @@ class BanListStore(IncrementalStore):
         before = F.when(F.col("merge_status") == "unchanged", F.col(RATE))
         return super().read().withColumn("previous_actions", F.coalesce(before, "previous_actions"))
 
-    def _changes(self, totals: DataFrame) -> DataFrame:
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         rate = F.col("transaction_count")
         previous = rate - F.col("added")
         status = F.when(previous > self._threshold, "updated").otherwise("inserted")
@@ -158,7 +162,7 @@ class PlayerPeakStore(IncrementalStore):
     result_columns = f"{_PLAYER_MINUTE}, {_FEATURES}"
     result_key = ("player_id",)
 
-    def _changes(self, totals: DataFrame) -> DataFrame:
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         # Counts only grow, so the new peak is the stored one or a minute that was just touched.
         touched = totals.where(F.isnotnull("player_id") & (F.col("added") > 0))
         standing = F.struct(
@@ -174,7 +178,7 @@ class PlayerPeakStore(IncrementalStore):
         )
         return (
             peak_minutes(player_features(touched))
-            .join(stored, "player_id", "left")
+            .join(narrow_to(stored, fresh, ["player_id"]), "player_id", "left")
             .where(F.isnull("stored") | (standing < F.col("stored")))
             .withColumn("merge_status", status)
         )
@@ -190,7 +194,7 @@ class MinuteSeriesStore(IncrementalStore):
         "unique_players bigint, average_price_per_item double"
     )
 
-    def _changes(self, totals: DataFrame) -> DataFrame:
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         def on_time(column: str) -> Column:
             return F.when(~F.col("is_late"), F.col(column))
 

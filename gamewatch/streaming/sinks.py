@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gamewatch.sources.files import Folder
-from gamewatch.sources.tables import small_table
+from gamewatch.sources.literals import small_table
 
 
 def start_deliveries(
@@ -19,15 +19,22 @@ def start_deliveries(
     apply: Callable[[str, DataFrame], object],
     checkpoint: str,
     interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``apply`` as a delivery, whose id is the same if it is replayed."""
+    """Hand each micro-batch to ``apply`` as a delivery, whose id is the same if it is replayed.
+
+    ``apply`` returns False for a delivery that it has seen before and so left unread.
+    """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with every new checkpoint; the query id tells those runs apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(f"{query_id}.{batch_id}", batch)
+        if apply(f"{query_id}#{batch_id}", batch) is False:
+            # A stream saves its state only while the batch is read to the end.
+            batch.write.format("noop").mode("append").save()
 
-    return _writer(stream, checkpoint, interval).foreachBatch(deliver).start()
+    writer = _writer(stream, checkpoint, interval).outputMode(output_mode)
+    return writer.foreachBatch(deliver).start()
 
 
 def start_appending(
@@ -46,5 +53,4 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("append").trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint)
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)

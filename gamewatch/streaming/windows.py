@@ -1,18 +1,19 @@
-"""Per-minute results that are emitted once, when their minute has closed.
+"""Per-minute results kept in streaming state until their minute has closed.
 
 A minute closes when the newest event seen is ``lateness_seconds`` past its end. Events that
 arrive for it in a later micro-batch are dropped, and state is held only for the open minutes.
 Where every event must count however late it is, use ``gamewatch.stores.incremental`` instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamewatch.models import Autoencoder
 from gamewatch.operators.features import market_features, player_features, tally
 from gamewatch.operators.messages import LATENESS_SECONDS
+from gamewatch.operators.rates import BAN_THRESHOLD, RATE
 from gamewatch.operators.verdicts import verdicts
-from gamewatch.schema import FEATURES, ITEM_MINUTE, PLAYER_MINUTE
+from gamewatch.schema import FEATURES, ITEM_MINUTE, PLAYER_MINUTE, RATE_KEY
 
 
 def stream_item_stats(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -24,7 +25,7 @@ def stream_item_stats(events: DataFrame, lateness_seconds: int = LATENESS_SECOND
     market = ["item_id", "location_id"]
     tallies = _minute_tallies(events, [*market, "player_id"], lateness_seconds)
     vectors = market_features(tallies, ["window", *market])
-    return vectors.withColumn("minute_window", F.col("window.start")).select(*ITEM_MINUTE, *FEATURES)
+    return _with_minute(vectors).select(*ITEM_MINUTE, *FEATURES)
 
 
 def stream_player_stats(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
@@ -33,8 +34,7 @@ def stream_player_stats(events: DataFrame, lateness_seconds: int = LATENESS_SECO
     # id ahead of it, so they are dropped by a filter on an aggregate.
     is_known = (F.count("player_id") > 0).alias("is_known")
     tallies = _minute_tallies(events, ["player_id"], lateness_seconds, is_known).where("is_known")
-    vectors = player_features(tallies).withColumn("minute_window", F.col("window.start"))
-    return vectors.select(*PLAYER_MINUTE, *FEATURES)
+    return _with_minute(player_features(tallies)).select(*PLAYER_MINUTE, *FEATURES)
 
 
 def stream_verdicts(
@@ -44,6 +44,21 @@ def stream_verdicts(
     return verdicts(stream_player_stats(events, lateness_seconds), model)
 
 
-def _minute_tallies(events: DataFrame, keys: list[str], lateness_seconds: int, *extra) -> DataFrame:
+def stream_violations(
+    events: DataFrame, threshold: int = BAN_THRESHOLD, lateness_seconds: int = LATENESS_SECONDS
+) -> DataFrame:
+    """The rates above ``threshold``. In update mode each is emitted at once, and as it grows."""
+    rates = _with_minute(_minute_tallies(events, ["player_id", "item_id"], lateness_seconds))
+    rate = F.col("transaction_count")
+    return rates.where(rate > threshold).select(*RATE_KEY, rate.alias(RATE))
+
+
+def _with_minute(windowed: DataFrame) -> DataFrame:
+    return windowed.withColumn("minute_window", F.col("window.start"))
+
+
+def _minute_tallies(
+    events: DataFrame, keys: list[str], lateness_seconds: int, *extra: Column
+) -> DataFrame:
     watermarked = events.withWatermark("event_timestamp", f"{lateness_seconds} seconds")
     return tally(watermarked, [F.window("event_timestamp", "1 minute"), *keys], *extra)

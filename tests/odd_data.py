@@ -48,7 +48,7 @@ BROKEN_PAYLOADS = [
 
 
 def write_tables(folder: Path, models_from: str, **rows: list[tuple]) -> str:
-    """A data folder with the given rows, the other tables empty, and a copy of the stored models."""
+    """A data folder with the given rows, the other tables empty, and the stored models."""
     for name, schema in SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet" / "part-0.parquet", rows.get(name, []), schema)
     for path in Path(models_from).glob("model_*.parquet"):
