@@ -1,6 +1,8 @@
 """Turning structs into rows and columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,8 +10,7 @@ from pyspark.sql import functions as F
 
 def as_rows(rows: Iterable[Mapping[str, Column]]) -> Column:
     """Generator for ``select``: one output row per mapping, one column per mapping key."""
-    structs = [F.struct(*[value.alias(name) for name, value in row.items()]) for row in rows]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*map(_as_struct, rows)))
 
 
 def computed_once(columns: Mapping[str, Column]) -> Column:
@@ -20,3 +21,20 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     the pasted expression grows exponentially. Filters stop at a generator's output instead.
     """
     return as_rows([columns])
+
+
+def largest_part(parts: Sequence[tuple[Column, Mapping[str, Column]]]) -> Column:
+    """Of pairs of a size and fields: the fields of the largest (ties: the first) as a struct.
+
+    The struct ends with ``share``, that part's size over all sizes together.
+    """
+    sizes = [size for size, _ in parts]
+    largest = F.array_max(F.array(*sizes))
+    share = F.try_divide(largest, reduce(add, sizes))
+    return F.coalesce(
+        *[F.when(size == largest, _as_struct({**fields, "share": share})) for size, fields in parts]
+    )
+
+
+def _as_struct(fields: Mapping[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

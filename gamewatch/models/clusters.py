@@ -33,10 +33,12 @@ class ClusterModel:
     """Clusters in ascending order of id, with the scaler under which distances are taken.
 
     Ids carry no meaning, so roles are derived from coordinates and sizes. Ties go to the lowest id.
+    A calibrated model has a ``cutoff``: the distance, in radii, above which a row is an anomaly.
     """
 
     scaler: Scaler
     clusters: tuple[Cluster, ...]
+    cutoff: float | None = None
 
     def __post_init__(self) -> None:
         if list(self.ids) != sorted(set(self.ids)):
@@ -50,7 +52,7 @@ class ClusterModel:
     def from_dict(cls, fields: Mapping[str, Any]) -> Self:
         """The inverse of ``dataclasses.asdict`` after a trip through JSON."""
         clusters = [Cluster(**{**c, "centroid": tuple(c["centroid"])}) for c in fields["clusters"]]
-        return cls(Scaler.from_dict(fields["scaler"]), tuple(clusters))
+        return cls(Scaler.from_dict(fields["scaler"]), tuple(clusters), fields["cutoff"])
 
     @property
     def features(self) -> tuple[str, ...]:

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamewatch.models import Autoencoder, Cluster, ClusterModel
-from gamewatch.operators.clustering import (
-    CONTAMINATION,
-    assign_clusters,
-    cluster_members,
-    detect_anomalies,
-    measure_clusters,
-)
+from gamewatch.operators.anomalies import CONTAMINATION, detect_anomalies
+from gamewatch.operators.clustering import assign_clusters, cluster_members, measure_clusters
 from gamewatch.operators.features import (
     item_minute_stats,
     item_player_tallies,

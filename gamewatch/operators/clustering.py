@@ -1,4 +1,4 @@
-"""Scoring rows against a cluster model: nearest centroid, fit quality and distance anomalies.
+"""Scoring rows against a cluster model: the nearest centroid, and how well the model fits.
 
 Distances are Euclidean in the model's standard units. The centroids are inlined as literals, so
 assignment needs no join or shuffle and works on streams too.
@@ -14,18 +14,10 @@ from pyspark.sql import functions as F
 from gamewatch.functions.numeric import sql_double, sql_name
 from gamewatch.functions.structs import as_rows
 from gamewatch.models import Cluster, ClusterModel
-from gamewatch.operators.quantiles import quantiles
-from gamewatch.operators.ranking import highest_first, top_rows
 from gamewatch.operators.scaling import standardize
-from gamewatch.operators.sketches import approx_quantiles
-from gamewatch.schema import ITEM_MINUTE
 from gamewatch.sources.literals import small_table
-from gamewatch.sources.scratch import materialize
 
-# The share of rows expected to be anomalies.
-CONTAMINATION = 0.05
-
-# A cluster tighter than this is a single point, and distances from it are left as they are.
+# A cluster tighter than this is a single point.
 MIN_RADIUS = 1e-12
 
 
@@ -85,7 +77,7 @@ def with_statistics(model: ClusterModel, statistics: dict[int, Row]) -> ClusterM
         radius = math.sqrt(members.mean_square)
         return replace(cluster, size=members.size, radius=radius, spread=members.spread)
 
-    return replace(model, clusters=tuple(map(measured, model.clusters)))
+    return ClusterModel(model.scaler, tuple(map(measured, model.clusters)))
 
 
 def measure_clusters(assigned: DataFrame, model: ClusterModel) -> ClusterModel:
@@ -109,49 +101,6 @@ def evaluate_clusters(df: DataFrame, model: ClusterModel) -> DataFrame:
     return quality_table(df.sparkSession, measure_clusters(assign_clusters(df, model), model))
 
 
-def score_distances(df: DataFrame, model: ClusterModel) -> DataFrame:
-    """Assign clusters and add ``normalized_distance``, the distance in radii of the cluster.
-
-    That makes rows of tight and of loose clusters comparable. A fitted model brings the radii of
-    its training rows; any other is measured on ``df``. The result is cheap to read repeatedly.
-    """
-    assigned = materialize(assign_clusters(df, model))
-    if not model.is_measured:
-        model = measure_clusters(assigned, model)
-    radii = [
-        F.when(F.col("centroid_id") == cluster.id, cluster.radius)
-        for cluster in model.clusters
-        if cluster.radius >= MIN_RADIUS
-    ]
-    radius = F.coalesce(*radii, F.lit(1.0))
-    return assigned.withColumn("normalized_distance", F.col("distance") / radius)
-
-
-def detect_anomalies(
-    df: DataFrame,
-    model: ClusterModel,
-    contamination: float = CONTAMINATION,
-    cutoff: float | None = None,
-    exact: bool = True,
-) -> DataFrame:
-    """Score distances and add ``cutoff`` and ``is_anomaly``, true strictly above the cutoff.
-
-    Unless given, the cutoff is the quantile that leaves a share of ``contamination`` above it.
-    With ``exact=False`` it is estimated in a single pass.
-    """
-    scored = score_distances(df, model)
-    if cutoff is None:
-        find = quantiles if exact else approx_quantiles
-        [cutoff] = find(scored, "normalized_distance", [1 - contamination])
-    limit = F.lit(cutoff).cast("double")
-    return scored.withColumns({"cutoff": limit, "is_anomaly": F.col("normalized_distance") > limit})
-
-
-def farthest_rows(scored: DataFrame, n: int = 20, keys: Sequence[str] = ITEM_MINUTE) -> DataFrame:
-    """The ``n`` rows with the largest normalised distance, flagged or not, ranked from 1."""
-    return top_rows(scored, n, highest_first("normalized_distance", keys), "anomaly_rank")
-
-
 def cluster_members(assigned: DataFrame, cluster: Cluster | None) -> DataFrame:
     """The rows of one cluster; none if the model has no cluster in the wanted role."""
     return assigned.where(F.col("centroid_id") == cluster.id if cluster else F.lit(False))

@@ -1,14 +1,17 @@
 """Direct searches for known kinds of exploit: bot farms, duplication, dumping, cornered markets."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamewatch.functions.time import utc_date
 from gamewatch.models import SERVING_SCALER
 from gamewatch.operators.features import item_player_tallies, market_features, tally, with_minute
-from gamewatch.operators.joins import join_lookup
+from gamewatch.operators.joins import join_lookup, narrow_to
 from gamewatch.operators.quantiles import grouped_quantiles
 from gamewatch.operators.ranking import best_row
-from gamewatch.schema import ITEM_MINUTE
+from gamewatch.schema import ITEM_MINUTE, PLAYER_MINUTE
 from gamewatch.sources.scratch import materialize
 
 NORMAL_RATE = SERVING_SCALER.mean_of("transaction_count")
@@ -16,6 +19,15 @@ MIN_RUN_MINUTES = 3
 SPIKE_FACTOR = 100.0
 DUMP_PRICE = 1.0
 
+# Random timing has a dispersion of 1. Over three minutes, chance takes it below this value in
+# fewer than 1 of 10,000 cases.
+MACHINE_DISPERSION = 0.3
+_SLOT_SECONDS = 5
+
+# The kinds of action that bring units into the game, and those that take them out of it.
+CREATING_ACTIONS = ("mine", "loot", "craft")
+DESTROYING_ACTIONS = ("destroy",)
+
 _MARKET = ("item_id", "location_id")
 
 
@@ -62,6 +74,41 @@ def solo_runs(
     )
 
 
+def steady_players(
+    events: DataFrame,
+    normal_rate: float = NORMAL_RATE,
+    min_minutes: int = MIN_RUN_MINUTES,
+    max_dispersion: float = MACHINE_DISPERSION,
+) -> DataFrame:
+    """The players whose actions in faster than normal minutes are too evenly spaced for a human.
+
+    Each such minute is cut into five-second slots. ``dispersion`` is the variance of the slots'
+    counts over their mean, averaged over the minutes: near 0 for a timer, 1 for random clicks and
+    more for bursts. Unlike the gaps between actions, it needs no sort of a player's events.
+    """
+    slot = F.floor(F.unix_seconds("event_timestamp") / _SLOT_SECONDS).alias("slot")
+    slots, actions = 60 // _SLOT_SECONDS, F.col("actions")
+    busy_minutes = (
+        with_minute(events.dropna(subset=["player_id", "event_timestamp"]))
+        .groupBy(*PLAYER_MINUTE, slot)
+        .count()
+        .groupBy(*PLAYER_MINUTE)
+        .agg(F.sum("count").alias("actions"), F.sum(F.col("count") ** 2).alias("squares"))
+        .where(actions > normal_rate)
+    )
+    dispersion = (slots * F.col("squares") / actions - actions) / (slots - 1)
+    return (
+        busy_minutes.groupBy("player_id")
+        .agg(
+            F.count("*").alias("busy_minutes"),
+            F.sum(actions).alias("event_count"),
+            F.max(actions).alias("peak_apm"),
+            F.avg(dispersion).alias("dispersion"),
+        )
+        .where((F.col("busy_minutes") >= min_minutes) & (F.col("dispersion") < max_dispersion))
+    )
+
+
 def quantity_spikes(events: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Item-minutes that move over ``factor`` times the item's median volume, and who moved most.
 
@@ -93,19 +140,68 @@ def quantity_spikes(events: DataFrame, factor: float = SPIKE_FACTOR) -> DataFram
     )
 
 
+def spike_damage(events: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Per player and item: the excess units in the spikes that they led, and what those are worth.
+
+    A spike's excess is its volume above the item's median, up to what the player moved. It is
+    valued at the median price, and has no value if the item was never priced.
+    """
+    excess = F.least(F.col("total_quantity") - F.col("median_quantity"), "top_player_quantity")
+    cases = materialize(
+        quantity_spikes(events, factor)
+        .where(F.col("top_player_quantity") > 0)
+        .groupBy(F.col("top_player_id").alias("player_id"), "item_id")
+        .agg(
+            F.count("*").alias("spike_count"),
+            F.min("minute_window").alias("first_minute"),
+            F.max("minute_window").alias("last_minute"),
+            F.sum(excess).alias("excess_quantity"),
+        )
+    )
+    prices = materialize(_median_prices(narrow_to(events, cases, ["item_id"])))
+    valued = join_lookup(cases, prices.drop("value_count"), ["item_id"], "left")
+    return valued.withColumn("excess_value", F.col("excess_quantity") * F.col("median_price"))
+
+
+def daily_supply(
+    events: DataFrame,
+    creating: Sequence[str] = CREATING_ACTIONS,
+    destroying: Sequence[str] = DESTROYING_ACTIONS,
+) -> DataFrame:
+    """Per item and UTC day with any: the units created and destroyed, and the resulting supply.
+
+    ``supply`` counts from the start of the log. ``supply_growth`` is the day's net change over
+    the supply before it, and null while that is not positive.
+    """
+
+    def units(kinds: Sequence[str]) -> Column:
+        moved = F.when(F.col("event_type").isin(*kinds), F.col("quantity"))
+        return F.coalesce(F.sum(moved), F.lit(0))
+
+    days = (
+        events.dropna(subset=["item_id", "event_timestamp", "quantity"])
+        .where(F.col("event_type").isin(*creating, *destroying))
+        .groupBy("item_id", utc_date("event_timestamp").alias("event_day"))
+        .agg(units(creating).alias("created"), units(destroying).alias("destroyed"))
+    )
+    net = F.col("created") - F.col("destroyed")
+    supply = F.sum(net).over(Window.partitionBy("item_id").orderBy("event_day"))
+    before = F.col("supply") - net
+    growth = F.when(before > 0, net / before)
+    return days.withColumn("supply", supply).withColumn("supply_growth", growth)
+
+
 def underpriced_transfers(events: DataFrame, dump_price: float = DUMP_PRICE) -> DataFrame:
     """Per player and item: what they passed on at ``dump_price`` or less though it is worth more.
 
     An item's worth is its median price, and ``value_given`` the worth that was not paid for.
     """
     price, quantity = F.col("price_per_item"), F.coalesce("quantity", F.lit(0))
-    priced = events.where(F.isnotnull("item_id") & price.isNotNull())
-    medians = grouped_quantiles(priced, ["item_id"], "price_per_item", {"median_price": 0.5})
-    valuable = materialize(medians.where(F.col("median_price") > dump_price))
+    valuable = materialize(_median_prices(events).where(F.col("median_price") > dump_price))
 
     # Splitting the discount at the dump price lets events be summed before they meet the median.
     dumps = (
-        priced.where((price <= dump_price) & F.isnotnull("player_id"))
+        events.where((price <= dump_price) & F.isnotnull("player_id") & F.isnotnull("item_id"))
         .groupBy("player_id", "item_id")
         .agg(
             F.count("*").alias("dump_events"),
@@ -143,3 +239,8 @@ def market_shares(events: DataFrame) -> DataFrame:
         top["player_id"].alias("top_player_id"),
         (top["events"] / event_count).alias("top_player_share"),
     )
+
+
+def _median_prices(events: DataFrame) -> DataFrame:
+    known = events.where(F.isnotnull("item_id"))
+    return grouped_quantiles(known, ["item_id"], "price_per_item", {"median_price": 0.5})

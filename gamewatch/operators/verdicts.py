@@ -1,33 +1,23 @@
-"""Verdicts on behaviour vectors, and the reports that explain and cross-check them."""
+"""An autoencoder's verdicts on behaviour vectors, and the reasons for them."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamewatch.functions.numeric import round_half_even
+from gamewatch.functions.structs import largest_part
 from gamewatch.models import Autoencoder
-from gamewatch.operators.features import (
-    peak_minutes,
-    player_minute_stats,
-    player_minutes_with_top_rate,
-    tally,
-    with_minute,
-)
-from gamewatch.operators.joins import fill_grid, join_lookup, narrow_to
-from gamewatch.operators.rates import rate_band
+from gamewatch.operators.features import peak_minutes, player_minute_stats
 from gamewatch.operators.reconstruction import (
     mean_squared_error,
     reconstruct,
     reconstruction_error,
     squared_error,
 )
-from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
-from gamewatch.sources.literals import small_table
-from gamewatch.sources.scratch import materialize
+from gamewatch.schema import PLAYER_MINUTE
 
-ANOMALY, NORMAL, NOT_FOUND = "ANOMALY", "NORMAL", "NOT_FOUND"
+ANOMALY, NORMAL = "ANOMALY", "NORMAL"
 
 # The nested record that a caller receives for each vector.
 VERDICT_RECORD = ("player_metrics", "baseline_metrics", "anomaly_score", "threshold", "verdict")
@@ -73,70 +63,19 @@ def investigate_players(
     return verdicts(peak_minutes(player_minute_stats(events, player_id)), model)
 
 
-def answer_lookups(lookups: DataFrame, events: DataFrame, model: Autoencoder) -> DataFrame:
-    """Each lookup with the verdict on its player, or ``NOT_FOUND``.
-
-    Typed ids are only ever compared as values. A player is judged once, however often they are
-    asked about.
-    """
-    asked = lookups.groupBy("player_id").agg(F.count("*").alias("times_asked"))
-    judged = investigate_players(narrow_to(events, lookups, ["player_id"]), model)
-    answers = materialize(judged.join(asked, "player_id"))
-    answered = join_lookup(lookups, answers, ["player_id"], "left", row_count="times_asked")
-    return answered.drop("times_asked").fillna({"verdict": NOT_FOUND})
-
-
 def explain_anomalies(
     vectors: DataFrame, model: Autoencoder, keys: Sequence[str] = PLAYER_MINUTE
 ) -> DataFrame:
     """The anomalous vectors, each with its worst reconstructed feature (ties: the first)."""
-    largest = F.greatest(*map(squared_error, model.features))
-    candidates = [
-        F.when(
-            squared_error(feature) == largest,
-            F.struct(
-                F.lit(feature).alias("driver_feature"),
-                F.col(feature).cast("double").alias("driver_value"),
-                F.lit(mean).alias("baseline_value"),
-            ),
-        )
-        for feature, mean in zip(model.features, model.scaler.means)
+    parts = [
+        (squared_error(f), {"name": F.lit(f), "value": F.col(f).cast("double"), "mean": F.lit(m)})
+        for f, m in zip(model.features, model.scaler.means)
     ]
-    share = largest / (F.col("mse") * len(model.features))
     return (
         reconstruct(vectors, model)
         .withColumn("mse", mean_squared_error(model.features))
         .where(F.col("mse") > model.threshold)
-        .withColumn("worst", F.coalesce(*candidates))
-        .select(*keys, "mse", "worst.*", share.alias("driver_share"))
+        .withColumn("worst", largest_part(parts))
+        .select(*keys, "mse", "worst.*")
+        .toDF(*keys, "mse", "driver_feature", "driver_value", "baseline_value", "driver_share")
     )
-
-
-def compare_versions(vectors: DataFrame, first: Autoencoder, second: Autoencoder) -> DataFrame:
-    """How many player-minutes get each pair of verdicts from two models, in one pass."""
-    scored = reconstruction_error(reconstruction_error(vectors, first, "mse_v1"), second, "mse_v2")
-    pairs = scored.groupBy(
-        verdict_of("mse_v1", first.threshold).alias("verdict_v1"),
-        verdict_of("mse_v2", second.threshold).alias("verdict_v2"),
-    ).agg(*_head_counts(), *[F.avg(mse).alias(f"mean_{mse}") for mse in ("mse_v1", "mse_v2")])
-    all_pairs = product([ANOMALY, NORMAL], repeat=2)
-    grid = small_table(vectors.sparkSession, all_pairs, "verdict_v1 string, verdict_v2 string")
-    return fill_grid(grid, pairs, ["player_minutes", "players"])
-
-
-def compare_with_rate_rule(events: DataFrame, model: Autoencoder) -> DataFrame:
-    """How many player-minutes fall in each rate band and get each verdict, from one scan.
-
-    A player-minute's band is that of its fastest item.
-    """
-    per_item = tally(with_minute(events.where(F.isnotnull("player_id"))), RATE_KEY)
-    judged = verdicts(player_minutes_with_top_rate(per_item), model)
-    band = rate_band(F.col("top_rate")).alias("band")
-    cells = judged.groupBy(band, "verdict").agg(*_head_counts())
-    all_cells = product(["normal", "high_skill", "ban"], [ANOMALY, NORMAL])
-    grid = small_table(events.sparkSession, all_cells, "band string, verdict string")
-    return fill_grid(grid, cells, ["player_minutes", "players"])
-
-
-def _head_counts() -> list[Column]:
-    return [F.count("*").alias("player_minutes"), F.count_distinct("player_id").alias("players")]

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.models import ClusterModel
-from gamewatch.operators import attribution, cluster_profiles, clustering
-from gamewatch.operators.clustering import CONTAMINATION, assign_clusters
+from gamewatch.operators import anomalies, attribution, cluster_profiles
+from gamewatch.operators.anomalies import CONTAMINATION
+from gamewatch.operators.clustering import assign_clusters, measure_clusters
 from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.rates import BAN_THRESHOLD, top_suspects
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData, Source
 from gamewatch.plans.workspace import Workspace
+from gamewatch.schema import FEATURES
 from gamewatch.sources.scratch import materialize
 
 
@@ -54,7 +56,7 @@ def distance_anomalies(
     """Score every item-minute by its distance from its cluster, and flag the farthest share."""
     data = GameData(spark, source)
     features = item_minute_stats(data.events())
-    scored = clustering.detect_anomalies(features, data.cluster_model(model), contamination)
+    scored = anomalies.detect_anomalies(features, data.cluster_model(model), contamination)
     return scored.drop("cutoff")
 
 
@@ -63,8 +65,23 @@ def top_anomalies(
 ) -> DataFrame:
     """Rank the item-minutes farthest from their cluster, where unknown exploits show first."""
     data = GameData(spark, source)
-    scored = clustering.score_distances(item_minute_stats(data.events()), data.cluster_model(model))
-    return clustering.farthest_rows(scored, top).drop("distance")
+    scored = anomalies.score_distances(item_minute_stats(data.events()), data.cluster_model(model))
+    return anomalies.farthest_rows(scored, top).drop("distance")
+
+
+def distance_anomaly_reasons(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = BEHAVIOR_MODEL,
+    contamination: float = CONTAMINATION,
+) -> DataFrame:
+    """Explain each flagged item-minute by the feature that sets it apart from its cluster."""
+    data = GameData(spark, source)
+    clusters = data.cluster_model(model)
+    scored = anomalies.detect_anomalies(item_minute_stats(data.events()), clusters, contamination)
+    explained = anomalies.explain_distances(scored.where("is_anomaly"), clusters)
+    return explained.drop(*FEATURES, "distance", "cutoff", "is_anomaly")
 
 
 def normal_cluster_baseline(
@@ -117,4 +134,4 @@ def cluster_event_type_mix(
 def _measured_model(data: GameData, model: str) -> ClusterModel:
     clusters = data.cluster_model(model)
     assigned = assign_clusters(item_minute_stats(data.events()), clusters)
-    return clustering.measure_clusters(assigned, clusters)
+    return measure_clusters(assigned, clusters)

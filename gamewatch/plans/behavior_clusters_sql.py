@@ -3,8 +3,10 @@
 from gamewatch.plans.rate_rule_sql import BAN_LIST_SQL
 from gamewatch.plans.shared_sql import (
     ASSIGNED_ITEM_MINUTES,
+    FEATURE_LIST,
     FEATURE_NAMES,
     MINUTE,
+    distance_flags,
     same,
     with_vector,
 )
@@ -24,16 +26,7 @@ _WITH_CLUSTERS = f"""
     bot_like AS (
         FROM clusters WHERE players <= 1.5 AND rate > (SELECT rate FROM normal)
         ORDER BY rate DESC, centroid_id LIMIT 1),
-    scored AS MATERIALIZED (
-        SELECT * EXCLUDE (radius),
-               distance / CASE WHEN radius < 1e-12 THEN 1 ELSE radius END AS normalized_distance
-        FROM assigned
-        JOIN (SELECT centroid_id, sqrt(avg(distance * distance)) AS radius
-              FROM assigned GROUP BY ALL) USING (centroid_id)),
-    flagged AS (
-        SELECT *, normalized_distance
-                  > (SELECT quantile_cont(normalized_distance, 0.95) FROM scored) AS is_anomaly
-        FROM scored),
+    flagged AS (SELECT * EXCLUDE (cutoff) FROM {distance_flags("assigned")}),
     clustered_events AS (
         SELECT e.*, f.unique_players, f.centroid_id, f.normalized_distance, f.is_anomaly
         FROM (SELECT *, {MINUTE} AS minute_window FROM game_events) e
@@ -65,8 +58,21 @@ TOP_ANOMALIES_SQL = f"""{_WITH_CLUSTERS}
     SELECT row_number() OVER (ORDER BY normalized_distance DESC, item_id NULLS LAST,
                               location_id NULLS LAST, minute_window NULLS LAST)::INT
                AS anomaly_rank,
-           * EXCLUDE (distance)
-    FROM scored QUALIFY anomaly_rank <= 20"""
+           * EXCLUDE (distance, is_anomaly)
+    FROM flagged QUALIFY anomaly_rank <= 20"""
+
+DISTANCE_ANOMALY_REASONS_SQL = f"""{_WITH_CLUSTERS}
+    SELECT item_id, location_id, minute_window, centroid_id, normalized_distance, feature,
+           coalesce(raw, mean) AS value, numerical_value AS centroid_value,
+           pow((value - centroid_value) / std / distance, 2) AS share
+    FROM (
+        SELECT *, unnest({FEATURE_NAMES}) AS feature, unnest([{FEATURE_LIST}]::DOUBLE[]) AS raw
+        FROM flagged WHERE is_anomaly)
+    JOIN (FROM model_centroids JOIN model_scalers USING (model_name, feature)
+          WHERE model_name = 'item_behavior') USING (centroid_id, feature)
+    QUALIFY row_number() OVER (
+        PARTITION BY item_id, location_id, minute_window
+        ORDER BY share DESC, list_position({FEATURE_NAMES}, feature)) = 1"""
 
 NORMAL_CLUSTER_BASELINE_SQL = f"""{_WITH_CLUSTERS}
     SELECT feature, centroid_id, count(*) AS member_count, avg(value) AS mean,

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.operators import sketches
-from gamewatch.operators.clustering import CONTAMINATION, detect_anomalies
+from gamewatch.operators.anomalies import CONTAMINATION, detect_anomalies
 from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.reconstruction import fit_input, reconstruction_error
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData, Source

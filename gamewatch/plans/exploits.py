@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.operators import exploits
-from gamewatch.operators.exploits import DUMP_PRICE, MIN_RUN_MINUTES, NORMAL_RATE, SPIKE_FACTOR
+from gamewatch.operators.exploits import (
+    CREATING_ACTIONS,
+    DESTROYING_ACTIONS,
+    DUMP_PRICE,
+    MACHINE_DISPERSION,
+    MIN_RUN_MINUTES,
+    NORMAL_RATE,
+    SPIKE_FACTOR,
+)
 from gamewatch.plans.inputs import GameData, Source
 
 
@@ -18,6 +26,19 @@ def bot_farm_runs(
     return exploits.solo_runs(GameData(spark, source).events(), normal_rate, min_minutes)
 
 
+def steady_cadence_players(
+    spark: SparkSession,
+    source: Source,
+    *,
+    normal_rate: float = NORMAL_RATE,
+    min_minutes: int = MIN_RUN_MINUTES,
+    max_dispersion: float = MACHINE_DISPERSION,
+) -> DataFrame:
+    """Find bots that stay under the rate limit but act with the regularity of a timer."""
+    events = GameData(spark, source).events()
+    return exploits.steady_players(events, normal_rate, min_minutes, max_dispersion)
+
+
 def volume_spikes(
     spark: SparkSession, source: Source, *, factor: float = SPIKE_FACTOR
 ) -> DataFrame:
@@ -25,6 +46,24 @@ def volume_spikes(
     return exploits.quantity_spikes(GameData(spark, source).events(), factor)
 
 
+def duplication_damage(
+    spark: SparkSession, source: Source, *, factor: float = SPIKE_FACTOR
+) -> DataFrame:
+    """Put a price on each player's likely duplication, to decide what to confiscate first."""
+    return exploits.spike_damage(GameData(spark, source).events(), factor)
+
+
+def item_supply_balance(
+    spark: SparkSession,
+    source: Source,
+    *,
+    creating: tuple[str, ...] = CREATING_ACTIONS,
+    destroying: tuple[str, ...] = DESTROYING_ACTIONS,
+) -> DataFrame:
+    """Track each item's supply by day, where duplication spread over many accounts still shows."""
+    return exploits.daily_supply(GameData(spark, source).events(), creating, destroying)
+
+
 def price_dumps(
     spark: SparkSession, source: Source, *, dump_price: float = DUMP_PRICE
 ) -> DataFrame:

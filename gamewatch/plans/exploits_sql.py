@@ -24,6 +24,19 @@ BOT_FARM_RUNS_SQL = f"""
            max(events) AS peak_apm
     FROM runs GROUP BY item_id, location_id, player, run HAVING count(*) >= 3"""
 
+STEADY_CADENCE_PLAYERS_SQL = f"""
+    WITH minutes AS (
+        SELECT player_id, {MINUTE} AS minute_window, count(*) AS actions,
+               list(second(event_timestamp) // 5) AS slots
+        FROM game_events WHERE player_id IS NOT NULL AND event_timestamp IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 27.8),
+    counted AS (
+        SELECT *, [len([s FOR s IN slots IF s = slot]) FOR slot IN range(12)] AS counts
+        FROM minutes)
+    SELECT player_id, count(*) AS busy_minutes, sum(actions)::BIGINT AS event_count,
+           max(actions) AS peak_apm, avg(list_var_samp(counts) / list_avg(counts)) AS dispersion
+    FROM counted GROUP BY ALL HAVING busy_minutes >= 3 AND dispersion < 0.3"""
+
 VOLUME_SPIKES_SQL = f"""
     WITH by_player AS (
         SELECT item_id, location_id, {MINUTE} AS minute_window, player_id,
@@ -44,6 +57,34 @@ VOLUME_SPIKES_SQL = f"""
     USING (item_id)
     WHERE median_quantity > 0 AND total_quantity > 100 * median_quantity"""
 
+DUPLICATION_DAMAGE_SQL = f"""
+    SELECT top_player_id AS player_id, item_id, count(*) AS spike_count,
+           min(minute_window) AS first_minute, max(minute_window) AS last_minute,
+           sum(least(total_quantity - median_quantity, top_player_quantity)) AS excess_quantity,
+           median_price, excess_quantity * median_price AS excess_value
+    FROM ({VOLUME_SPIKES_SQL})
+    JOIN (SELECT item_id, median(price_per_item) AS median_price FROM game_events GROUP BY ALL)
+    USING (item_id)
+    WHERE top_player_quantity > 0 GROUP BY top_player_id, item_id, median_price"""
+
+ITEM_SUPPLY_BALANCE_SQL = """
+    WITH days AS (
+        SELECT item_id, event_timestamp::DATE AS event_day,
+               sum(CASE WHEN event_type = 'destroy' THEN 0 ELSE quantity END)::BIGINT AS created,
+               sum(CASE WHEN event_type = 'destroy' THEN quantity ELSE 0 END)::BIGINT AS destroyed
+        FROM game_events
+        WHERE event_type IN ('mine', 'loot', 'craft', 'destroy')
+          AND item_id IS NOT NULL AND event_timestamp IS NOT NULL AND quantity IS NOT NULL
+        GROUP BY ALL),
+    carried AS (
+        SELECT *, (SELECT coalesce(sum(created - destroyed), 0) FROM days earlier
+                   WHERE earlier.item_id = days.item_id AND earlier.event_day < days.event_day)
+                  AS opening
+        FROM days)
+    SELECT * EXCLUDE (opening), (opening + created - destroyed)::BIGINT AS supply,
+           CASE WHEN opening > 0 THEN (created - destroyed) / opening END AS supply_growth
+    FROM carried"""
+
 PRICE_DUMPS_SQL = """
     SELECT player_id, item_id, count(*) AS dump_events,
            sum(coalesce(quantity, 0))::BIGINT AS dumped_quantity, median_price,

@@ -5,14 +5,16 @@ Without an ``interval`` a job catches up with its source and returns its table;
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamewatch.operators.anomalies import CONTAMINATION, calibrate_cutoff, flag_new_rows
 from gamewatch.operators.cluster_profiles import centroid_moves
+from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.messages import LATENESS_SECONDS
 from gamewatch.operators.rates import BAN_THRESHOLD, RATE
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, GameData, Source
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
 from gamewatch.sources.deliveries import DeliveryTable
@@ -94,6 +96,33 @@ def stream_cluster_scoring(
     return store.read().drop("merge_status")
 
 
+def stream_distance_alerts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = BEHAVIOR_MODEL,
+    contamination: float = CONTAMINATION,
+    as_of: datetime = RUN_TIME,
+    lateness_seconds: int = LATENESS_SECONDS,
+    interval: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Raise an alert for each item-minute that closes unusually far from its cluster.
+
+    A model without a cutoff is first calibrated on history and stored as ``calibrated_behavior``.
+    Later runs can take that folder as their ``model`` and start at once.
+    """
+    data, workspace = GameData(spark, source), Workspace(spark, output_dir)
+    clusters = data.cluster_model(model)
+    if clusters.cutoff is None:
+        history = item_minute_stats(data.history_events(as_of))
+        calibrated = calibrate_cutoff(history, clusters, contamination)
+        clusters = workspace.save_model(calibrated, "calibrated_behavior")
+    flagged = flag_new_rows(stream_item_stats(data.event_stream(), lateness_seconds), clusters)
+    alerts = flagged.where("is_anomaly").drop("distance", "is_anomaly")
+    return _LiveOutput(spark, workspace.root, "live_distance_alerts", interval).append(alerts)
+
+
 def stream_player_peaks(
     spark: SparkSession,
     source: Source,

@@ -5,7 +5,9 @@ from gamewatch.plans.rate_rule_sql import BAN_LIST_SQL
 from gamewatch.plans.shared_sql import (
     ASSIGNED_ITEM_MINUTES,
     DISTINCT_REQUESTS,
+    IS_HISTORY,
     MINUTE,
+    distance_flags,
     item_minutes,
     judged,
     peaks,
@@ -25,6 +27,11 @@ STREAM_RATE_ALERTS_SQL = f"SELECT * FROM ({BAN_LIST_SQL}) WHERE minute_window IS
 STREAM_CLUSTER_SCORING_SQL = f"""
     SELECT * FROM {ASSIGNED_ITEM_MINUTES} WHERE minute_window IS NOT NULL"""
 
+STREAM_DISTANCE_ALERTS_SQL = f"""
+    WITH assigned AS MATERIALIZED {ASSIGNED_ITEM_MINUTES}
+    SELECT * EXCLUDE (distance, is_anomaly) FROM {distance_flags("assigned", IS_HISTORY)}
+    WHERE is_anomaly AND {_IS_CLOSED}"""
+
 STREAM_PLAYER_PEAKS_SQL = f"""
     SELECT * EXCLUDE (unique_players)
     FROM {peaks("(FROM game_events WHERE event_timestamp IS NOT NULL)")}"""

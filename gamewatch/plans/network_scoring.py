@@ -1,16 +1,27 @@
 """Verdicts of a stored autoencoder on players and requests, and checks on those verdicts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamewatch.operators import verdicts
+from gamewatch.operators import comparisons, verdicts
+from gamewatch.operators.anomalies import CONTAMINATION
 from gamewatch.operators.attribution import risk_board
-from gamewatch.operators.features import player_minute_stats
+from gamewatch.operators.features import item_minute_stats, player_minute_stats
+from gamewatch.operators.lookups import answer_with_latest, answer_with_peaks
 from gamewatch.operators.rates import BAN_THRESHOLD
 from gamewatch.operators.reconstruction import expected_values
 from gamewatch.operators.scaling import scaler_drift
 from gamewatch.operators.verdicts import VERDICT_RECORD
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, CANDIDATE_NETWORK, NETWORK, GameData, Source
+from gamewatch.plans.inputs import (
+    BEHAVIOR_MODEL,
+    CANDIDATE_NETWORK,
+    NETWORK,
+    RUN_TIME,
+    GameData,
+    Source,
+)
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE
 from gamewatch.sources.literals import small_table
@@ -43,12 +54,24 @@ def player_lookup_verdicts(
     else:
         lookups = small_table(spark, [(1, player_id)], "lookup_id bigint, player_id string")
         events = events.where(F.col("player_id") == player_id)
-    answers = verdicts.answer_lookups(lookups, events, network)
+    answers = answer_with_peaks(lookups, events, network)
     records = answers.select("lookup_id", "player_id", *VERDICT_RECORD)
     Workspace(spark, output_dir).report(records, "lookup_verdicts")
     return answers.select("lookup_id", *_PLAYER_VERDICT)
 
 
+def player_lookup_latest_verdicts(
+    spark: SparkSession, source: Source, *, model: str = NETWORK
+) -> DataFrame:
+    """Answer each lookup by what its player did last before it was asked.
+
+    The busiest minute tells whether someone has ever cheated; this tells whether they just were.
+    """
+    data = GameData(spark, source)
+    answers = answer_with_latest(data.lookups(), data.events(), data.network(model))
+    return answers.select("lookup_id", "requested_at", *_PLAYER_VERDICT)
+
+
 def request_verdicts(
     spark: SparkSession, source: Source, *, model: str = NETWORK, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,7 +113,7 @@ def model_version_comparison(
     """Count the verdicts on player-minutes that deploying a candidate autoencoder would change."""
     data = GameData(spark, source)
     vectors = player_minute_stats(data.events())
-    return verdicts.compare_versions(vectors, data.network(model), data.network(candidate))
+    return comparisons.compare_networks(vectors, data.network(model), data.network(candidate))
 
 
 def serving_scaler_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,7 +128,26 @@ def serving_scaler_drift(spark: SparkSession, source: Source) -> DataFrame:
 def rule_model_agreement(spark: SparkSession, source: Source, *, model: str = NETWORK) -> DataFrame:
     """Cross rate bands with verdicts, to see what each of the two detectors misses."""
     data = GameData(spark, source)
-    return verdicts.compare_with_rate_rule(data.events(), data.network(model))
+    return comparisons.compare_rule_with_network(data.events(), data.network(model))
+
+
+def cluster_network_agreement(
+    spark: SparkSession,
+    source: Source,
+    *,
+    cluster_model: str = BEHAVIOR_MODEL,
+    network: str = NETWORK,
+    contamination: float = CONTAMINATION,
+    as_of: datetime = RUN_TIME,
+) -> DataFrame:
+    """Count per cluster which of history's item-minutes k-means flags, and which the network.
+
+    Few shared flags mean that the two approaches find different things and both are worth running.
+    """
+    data = GameData(spark, source)
+    history = item_minute_stats(data.history_events(as_of))
+    models = data.cluster_model(cluster_model), data.network(network)
+    return comparisons.compare_clusters_with_network(history, *models, contamination)
 
 
 def player_risk_board(

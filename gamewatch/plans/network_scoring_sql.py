@@ -1,12 +1,16 @@
 """The results of scoring with the stored autoencoders in plain SQL."""
 
 from gamewatch.plans.behavior_clusters_sql import BOT_CLUSTER_PLAYERS_SQL
+from gamewatch.plans.network_training_sql import HISTORY_ERRORS
 from gamewatch.plans.rate_rule_sql import BAN_LIST_SQL, RATE_BANDS_SQL
 from gamewatch.plans.shared_sql import (
+    ASSIGNED_ITEM_MINUTES,
     DISTINCT_REQUESTS,
     FEATURE_NAMES,
+    IS_HISTORY,
     SERVING_MEANS,
     SERVING_STDS,
+    distance_flags,
     judged,
     peaks,
     player_minutes,
@@ -23,6 +27,14 @@ PLAYER_LOOKUP_VERDICTS_SQL = f"""
            coalesce(verdict, 'NOT_FOUND') AS verdict
     FROM player_lookups LEFT JOIN ({ALL_PLAYER_VERDICTS_SQL}) USING (player_id)"""
 
+PLAYER_LOOKUP_LATEST_VERDICTS_SQL = f"""
+    SELECT lookup_id, requested_at, asked.player_id, minute_window, apm, volume, apm_ratio,
+           anomaly_score, coalesce(verdict, 'NOT_FOUND') AS verdict
+    FROM player_lookups asked
+    LEFT JOIN {judged(player_minutes())} played
+      ON asked.player_id = played.player_id AND minute_window + INTERVAL 1 MINUTE <= requested_at
+    QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY minute_window DESC) = 1"""
+
 REQUEST_VERDICTS_SQL = f"""
     SELECT request_id, x[1] AS apm, x[2] AS volume, 27.8::DOUBLE AS baseline_apm,
            50000::DOUBLE AS baseline_volume, anomaly_score, 10::DOUBLE AS threshold, verdict
@@ -79,6 +91,16 @@ RULE_MODEL_AGREEMENT_SQL = f"""
     ) USING (band, verdict)
     GROUP BY ALL"""
 
+CLUSTER_NETWORK_AGREEMENT_SQL = f"""
+    WITH assigned AS MATERIALIZED (FROM {ASSIGNED_ITEM_MINUTES} WHERE {IS_HISTORY}),
+    by_network AS (SELECT *, mse > quantile_cont(mse, 0.99) OVER () AS odd FROM ({HISTORY_ERRORS}))
+    SELECT centroid_id, count(*) AS member_count, count(*) FILTER (is_anomaly) AS distance_flags,
+           count(*) FILTER (odd) AS network_flags,
+           count(*) FILTER (is_anomaly AND odd) AS shared_flags
+    FROM {distance_flags("assigned")} a
+    JOIN by_network b ON {same("a", "b", "item_id, location_id, minute_window")}
+    GROUP BY ALL"""
+
 PLAYER_RISK_BOARD_SQL = f"""
     SELECT *, rule_flag::INT + cluster_flag::INT + network_flag::INT AS flag_count
     FROM (

@@ -3,6 +3,7 @@
 from gamewatch.plans.shared_sql import (
     FEATURE_NAMES,
     HISTORY_END,
+    IS_HISTORY,
     item_minutes,
     reconstructed,
     with_vector,
@@ -16,7 +17,7 @@ _WITH_HISTORY = f"""
         FROM (
             SELECT unnest({FEATURE_NAMES}) AS feature, unnest([1, 2, 3, 4]) AS ordinal,
                    unnest(x) AS value
-            FROM vectors WHERE minute_window < {HISTORY_END})
+            FROM vectors WHERE {IS_HISTORY})
         GROUP BY ALL),
     scaled AS (
         SELECT vectors.*, [(x[i] - means[i]) / stds[i] FOR i IN [1, 2, 3, 4]] AS z
@@ -24,16 +25,17 @@ _WITH_HISTORY = f"""
         JOIN (SELECT list(mean ORDER BY ordinal) AS means, list(std ORDER BY ordinal) AS stds
               FROM scaler) ON means IS NOT NULL),
     errors AS {reconstructed("scaled")},
-    history_errors AS (FROM errors WHERE minute_window < {HISTORY_END})"""
+    history_errors AS (FROM errors WHERE {IS_HISTORY})"""
 
 FEATURE_SCALER_SQL = f"{_WITH_HISTORY} SELECT * FROM scaler"
 
 TRAINING_MATRIX_SQL = f"""{_WITH_HISTORY}
     SELECT item_id, location_id, minute_window, z[1] AS z_transaction_count,
            z[2] AS z_total_quantity, z[3] AS z_unique_players, z[4] AS z_avg_price
-    FROM scaled WHERE minute_window < {HISTORY_END}"""
+    FROM scaled WHERE {IS_HISTORY}"""
 
-HISTORY_ERRORS = f"{_WITH_HISTORY} SELECT mse FROM history_errors"
+HISTORY_ERRORS = f"""{_WITH_HISTORY}
+    SELECT item_id, location_id, minute_window, mse FROM history_errors"""
 
 ERROR_THRESHOLD_SQL = f"""{_WITH_HISTORY}
     SELECT count(*) AS history_rows, avg(mse) AS mean_mse, max(mse) AS max_mse,

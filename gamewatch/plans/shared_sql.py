@@ -7,6 +7,7 @@ so that they share no method with the Spark code that they check.
 
 MINUTE = "date_trunc('minute', event_timestamp)"
 HISTORY_END = "TIMESTAMPTZ '2025-03-16 00:00:00+00'"
+IS_HISTORY = f"minute_window < {HISTORY_END}"
 FEATURE_LIST = "transaction_count, total_quantity, unique_players, avg_price"
 FEATURE_NAMES = "['transaction_count', 'total_quantity', 'unique_players', 'avg_price']"
 
@@ -74,6 +75,23 @@ def nearest_centroid(rows: str, model: str, features: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY distance, centroid_id) = 1)"""
 
 
+def distance_flags(assigned: str, calibrated_on: str = "true") -> str:
+    """``assigned`` with its anomaly scores, by the radii and cutoff of rows ``calibrated_on``."""
+    return f"""(
+        WITH radii AS (
+            SELECT centroid_id, sqrt(avg(distance * distance)) AS radius
+            FROM {assigned} WHERE {calibrated_on} GROUP BY ALL),
+        normalized AS MATERIALIZED (
+            SELECT * EXCLUDE (radius),
+                   distance / if(radius >= 1e-12, radius, 1) AS normalized_distance
+            FROM {assigned} LEFT JOIN radii USING (centroid_id))
+        SELECT *, normalized_distance > cutoff AS is_anomaly
+        FROM (
+            SELECT *, (SELECT quantile_cont(normalized_distance, 0.95)
+                       FROM normalized WHERE {calibrated_on}) AS cutoff
+            FROM normalized))"""
+
+
 def with_vector(rows: str) -> str:
     """``rows`` with the list ``x`` of their features, null and NaN as 0."""
     return f"""(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gamewatch.models import Cluster, ClusterModel
 from gamewatch.operators.clustering import assign_clusters, member_statistics
-from gamewatch.operators.kmeans import filled_features
+from gamewatch.operators.scaling import filled_features
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import join_path
 from gamewatch.sources.model_store import save_model
@@ -106,4 +106,4 @@ class AdaptiveClusters:
             clusters.append(Cluster(cluster.id, centroid))
             weights.append(total)
             absorbed.append(rows + (new.size if new else 0))
-        return _Progress(replace(model, clusters=tuple(clusters)), weights, absorbed, now)
+        return _Progress(ClusterModel(model.scaler, tuple(clusters)), weights, absorbed, now)
