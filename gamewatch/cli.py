@@ -48,11 +48,50 @@ JOB_MODULES = (
 
 OPTION_HELP = {
     "as_of": "run time in ISO 8601; history ends a day earlier",
-    "deliveries": "event tables of the data folder to apply, in order",
+    "bins": "number of bins per axis",
+    "candidate": "the model that would replace the one in use",
+    "checkpoint_dir": "where the stream keeps its position, if not in the output folder",
+    "cluster_model": "the cluster model: a name in the model tables or a model folder",
+    "contamination": "share of rows expected to be anomalies",
+    "creating": "event types that bring units into the game",
+    "days_per_step": "days built by one write, and so the most that a stop loses",
+    "deliveries": "event tables to apply, in order; a name is applied only once",
+    "destroying": "event types that take units out of the game",
+    "dump_price": "highest price that counts as giving an item away",
+    "end": "end of the extract in ISO 8601",
+    "epochs": "passes over the training history",
+    "factor": "multiple of an item's median volume above which a minute is a spike",
+    "grains": "window lengths: second, minute, hour or day",
+    "half_life_days": "days of event time in which a minute loses half of its weight",
+    "high_skill": "actions per minute from which play counts as skilled",
     "interval": "keep running, with a micro-batch this often, such as '10 seconds'",
+    "iterations": "times that the centroids are moved",
+    "k": "number of clusters",
+    "lateness_seconds": "how long to wait for late events",
+    "max_dispersion": "how uneven a timer can be, where random timing is 1",
+    "max_k": "largest number of clusters to try",
+    "min_minutes": "fewest minutes that make a finding",
+    "minutes": "length of the extract",
     "model": "a name in the model tables, a model folder or a serving address",
+    "models": "autoencoders to deploy, oldest first",
+    "name": "name to store the model under",
+    "network": "the autoencoder: a name in the model tables, a folder or a serving address",
+    "normal_rate": "actions per minute of ordinary play",
     "output_dir": "folder for models, tables, reports and stream state; reuse it to resume",
+    "percents": "percentiles to estimate",
+    "player_id": "a single player, matched exactly",
+    "rebuild": "finished days to build again",
+    "seed": "seed of all random choices",
+    "serving_name": "name by which scoring jobs find the deployed model",
+    "serving_preset": "serve with the fixed player baseline and threshold",
+    "share": "share of a column's rows above which a value must be listed",
+    "size": "rows in the sample",
+    "step": "distance between candidate thresholds",
+    "steps": "number of candidate thresholds",
     "threshold": "actions per minute above which a rate is banned",
+    "top": "length of the ranking",
+    "updates": "number of gradient steps",
+    "view": "name of the published view",
 }
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
@@ -119,7 +158,7 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         default=option.default,
-        help=f"{OPTION_HELP.get(option.name, '')} (default: %(default)s)",
+        help=f"{OPTION_HELP[option.name]} (default: %(default)s)",
         **behaviour,
     )
 

@@ -35,8 +35,7 @@ def utc_date(timestamp: Column | str) -> Column:
 def utc_text(timestamp: Column | str) -> Column:
     """``timestamp`` as ``yyyy-MM-dd HH:mm:ss`` on the UTC clock."""
     since_epoch = F.expr("INTERVAL '1' SECOND") * F.unix_seconds(timestamp)
-    clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    return F.date_format(clock, "yyyy-MM-dd HH:mm:ss")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).cast("string")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -82,9 +82,11 @@ def expected_values(df: DataFrame, model: Autoencoder, keys: Sequence[str]) -> D
     return reconstruct(df, model).select(*keys, per_feature)
 
 
-def fit_input(history: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
-    """A stored copy of the features with missing values as 0, and the scaler fitted to it."""
-    matrix = materialize(feature_matrix(history, features).select(*features))
+def fit_input(
+    history: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> tuple[DataFrame, Scaler]:
+    """A stored copy of the features, missing values as 0, and of ``keep``; and their scaler."""
+    matrix = materialize(feature_matrix(history, features).select(*features, *keep))
     return matrix, fit_scaler(matrix, features)
 
 

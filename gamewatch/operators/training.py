@@ -2,8 +2,11 @@
 
 The standardised rows are dealt evenly into shards of bounded size. In each pass every task works
 on one shard and Spark averages the tasks' results by row count, so only one set of parameters
-ever leaves the executors. Shards derive from a stored copy of the features, and a task's
-randomness from its shard number, so a lost task is simply run again.
+ever leaves the executors.
+
+A row's shard and place follow from a hash of its key, and a task's randomness from its shard
+number. So a lost task is simply run again, and the same rows give the same model on any cluster.
+The key is all columns but the features; without any, equal vectors have to share a shard.
 """
 
 import logging
@@ -42,6 +45,7 @@ BATCH_SIZE = 64
 # should hold in memory.
 MIN_SHARD_ROWS = 2_000
 MAX_SHARD_ROWS = 2_000_000
+PREFERRED_SHARDS = 8
 
 # A large shard is split among replicas of the network that each train on at least this many rows.
 # Replicas step together, which is several times faster, and cannot drift far apart in one epoch.
@@ -132,7 +136,9 @@ def loss_table(spark: SparkSession, losses: dict[int, float]) -> DataFrame:
 
 
 def _prepare(history: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
-    matrix, scaler = fit_input(history, features)
+    identity = [column for column in history.columns if column not in features] or features
+    drawn = history.withColumn("draw", F.xxhash64(*identity))
+    matrix, scaler = fit_input(drawn, features, keep=["draw"])
     if not scaler.training_rows:
         raise EmptyHistoryError("there is no history to train on; check the source and run time")
     return matrix, scaler
@@ -144,11 +150,10 @@ def _calibrated(model: Autoencoder, matrix: DataFrame, losses: dict[int, float])
 
 
 def _shards(matrix: DataFrame, scaler: Scaler) -> DataFrame:
-    """The standardised rows, dealt round-robin so that equal vectors cannot crowd one shard."""
-    rows, cores = scaler.training_rows, matrix.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(rows / MAX_SHARD_ROWS), min(cores, rows // MIN_SHARD_ROWS))
-    standardized = standardize(matrix, scaler).select(*[f"z_{f}" for f in scaler.features])
-    return standardized.repartition(count)
+    rows = scaler.training_rows
+    count = max(math.ceil(rows / MAX_SHARD_ROWS), min(PREFERRED_SHARDS, rows // MIN_SHARD_ROWS))
+    dealt = standardize(matrix.repartition(count, "draw").sortWithinPartitions("draw"), scaler)
+    return dealt.select(*[f"z_{feature}" for feature in scaler.features])
 
 
 def _run_epoch(

@@ -119,6 +119,8 @@ class DeliveryTable:
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones; no other day's files are listed."""
+        if days is not None and not self._dated_by:
+            raise ValueError(f"{self._path} is not stored by day")
         folders = days and {f"{self._day_column}={day or _NULL_PARTITION}" for day in days}
         return self._current_rows(self.manifest().commits, folders)
 

@@ -2,23 +2,33 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
+from io import StringIO
+from itertools import count, pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gamewatch.models import Autoencoder
-from gamewatch.schema import EVENT_SCHEMA
+from gamewatch.models import Autoencoder, Layer
+from gamewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA, FEATURES
+from gamewatch.sources.literals import small_table
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
+DAY = 86_400
+
+Result = DataFrame | pa.Table | list
 
 
 def at(seconds: float | None) -> datetime | None:
@@ -31,9 +41,29 @@ def event(seconds=0, player="a", item=1, place=10, kind="buy", quantity=1, price
     return (at(seconds), player, item, place, kind, quantity, price)
 
 
-def burst(count: int, start: float = 0, gap: float = 0.01, **fields) -> list[tuple]:
-    """``count`` events, ``gap`` seconds apart."""
-    return [event(start + index * gap, **fields) for index in range(count)]
+def burst(size: int, start: float = 0, gap: float = 0.01, **fields) -> list[tuple]:
+    """``size`` events, ``gap`` seconds apart."""
+    return [event(start + index * gap, **fields) for index in range(size)]
+
+
+def message(message_id: int, published: float = 0, **fields) -> tuple:
+    """One feed row whose payload is the ``event`` with the given fields."""
+    payload = json.dumps(dict(zip(EVENT_COLUMNS, event(**fields))), default=datetime.isoformat)
+    return (message_id, at(published), payload)
+
+
+def random_network(name: str = "random", seed: int = 0, scale: float = 0.7) -> Autoencoder:
+    """A network of the usual shape with weights of both signs; all zero for a ``scale`` of 0."""
+    draw, widths = np.random.default_rng(seed), (4, 8, 4, 2, 4, 8, 4)
+    layers = [
+        {
+            "weights": draw.normal(0, scale, (inputs, outputs)).tolist(),
+            "bias": draw.uniform(0, scale, outputs).tolist(),
+            "activation": "linear" if number == 6 else "relu",
+        }
+        for number, (inputs, outputs) in enumerate(pairwise(widths), start=1)
+    ]
+    return Autoencoder(name, tuple(map(Layer.from_dict, layers)))
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
@@ -41,8 +71,16 @@ def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
+def frame(spark, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def events_frame(spark, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, EVENT_SCHEMA), EVENT_SCHEMA)
+    return frame(spark, rows, EVENT_SCHEMA)
+
+
+def vectors_frame(spark, vectors: Iterable[Sequence]) -> DataFrame:
+    return small_table(spark, vectors, ", ".join(f"{feature} double" for feature in FEATURES))
 
 
 def write_parquet(path: Path, rows: Iterable[Sequence], schema: StructType = EVENT_SCHEMA) -> None:
@@ -50,24 +88,36 @@ def write_parquet(path: Path, rows: Iterable[Sequence], schema: StructType = EVE
     pq.write_table(arrow_table(rows, schema), path)
 
 
-def records(result: DataFrame | pa.Table) -> list[dict]:
+def records(result: Result) -> list:
     """The rows as dictionaries, with timestamps in UTC whatever the machine's zone."""
+    if isinstance(result, list):
+        return result
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    return [tuple(record.values()) for record in records(result)]
+def tuples(result: Result) -> list[tuple]:
+    return [tuple(row.values()) if isinstance(row, dict) else row for row in records(result)]
+
 
+def matrix(result: Result, columns: Sequence[str]) -> np.ndarray:
+    """The named columns as doubles, with NaN for null."""
+    return np.array([[row[column] for column in columns] for row in records(result)], dtype=float)
 
-def assert_same_rows(actual, expected) -> None:
-    """Compare two tables or lists of tuples as multisets, allowing for floating-point noise."""
-    actual, expected = (
-        sorted(rows if isinstance(rows, list) else tuples(rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
+
+def assert_same_rows(actual: Result, expected: Result) -> None:
+    """Compare two tables or lists of rows as multisets, allowing for floating-point noise."""
+    actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def statement_of(job: Callable) -> str | None:
+    """The plain SQL that states a job's result, if it has any."""
+    module = f"{job.__module__}_sql"
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), f"{job.__name__.upper()}_SQL", None)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -80,18 +130,28 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def parse_record(line: str | bytes) -> dict:
+    """One JSON record, with its minute as a time."""
+    record = json.loads(line)
+    if record.get("minute_window"):
+        record["minute_window"] = datetime.fromisoformat(record["minute_window"])
+    return record
+
+
 def read_report(output_dir: Path, name: str) -> list[dict]:
     """The records of a JSON report, in their stored order."""
     parts = sorted((output_dir / "reports" / name).glob("part-*"))
-    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    return [parse_record(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
 
 
 @contextmanager
-def settings(spark, **values):
+def settings(spark, values: Mapping[str, object]):
     """Session settings for one block, named without their ``spark.sql.`` prefix."""
     before = {name: spark.conf.get(f"spark.sql.{name}") for name in values}
     try:
@@ -103,6 +163,20 @@ def settings(spark, **values):
             spark.conf.set(f"spark.sql.{name}", value)
 
 
+@contextmanager
+def crash_at(owner: type, method: str, call: int = 1):
+    """Expect the block to be stopped by a failure in that call, counted from 1, of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) == call:
+            raise RuntimeError("simulated crash")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, failing), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def numpy_errors(model: Autoencoder, raw: np.ndarray) -> np.ndarray:
     """Each raw vector's reconstruction error by a textbook forward pass."""
     signal = z = (np.nan_to_num(raw) - model.scaler.means) / model.scaler.scales

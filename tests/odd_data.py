@@ -5,6 +5,7 @@ import math
 import random
 import shutil
 from datetime import timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 from gamewatch.schema import (
@@ -14,9 +15,7 @@ from gamewatch.schema import (
     MESSAGE_SCHEMA,
     REQUEST_SCHEMA,
 )
-from tests.helpers import at, burst, event, write_parquet
-
-DAY = 86_400
+from tests.helpers import DAY, at, burst, event, write_parquet
 
 SCHEMAS = {
     "game_events": EVENT_SCHEMA,
@@ -30,6 +29,9 @@ SCHEMAS = {
 # by UTF-16 unit.
 PLAYERS = ["ann", "Ann", "ann ", "", "é", "é", "o'neil\\", "%", "～", "\U0001f600"]
 
+TYPED_PLAYERS = [*PLAYERS, None, "ANN", "a_n", "bot", "bot", "untimed"]
+ASKED_AT = [-9 * DAY, 5, 3659.999999, 3660, 9 * DAY]
+
 # Deliberately broken payloads, made up for the tests.
 BROKEN_PAYLOADS = [
     None,
@@ -70,8 +72,8 @@ def write_odd_tables(folder: Path, models_from: str) -> str:
         event_messages=_messages(draw),
         score_requests=_requests(draw),
         player_lookups=[
-            (number, at(number), typed)
-            for number, typed in enumerate([*PLAYERS, None, "ANN", "a_n", "bot", "bot", "untimed"])
+            (number, at(second), typed)
+            for number, (second, typed) in enumerate(product(ASKED_AT, TYPED_PLAYERS))
         ],
     )
 

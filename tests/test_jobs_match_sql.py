@@ -1,32 +1,31 @@
 """Every job with a fixed result returns what its plain SQL statement returns."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from gamewatch.cli import all_jobs
-from tests.helpers import assert_same_rows, run_sql, settings
+from gamewatch.errors import EmptyHistoryError
+from tests.helpers import assert_same_rows, run_sql, settings, statement_of
 
 JOBS = all_jobs()
 
+STATED_JOBS = [name for name in JOBS if statement_of(JOBS[name])]
 
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
-
-
-STATED_JOBS = [name for name in JOBS if statement_of(name)]
+NEED_HISTORY = [
+    "autoencoder_training",
+    "player_autoencoder_anomalies",
+    "stream_distance_alerts",
+    "train_deploy_investigate",
+]
 
 JOINING_JOBS = [
     "anomaly_player_attribution",
     "ban_evidence_events",
     "ban_list_late_upsert",
     "cluster_event_type_mix",
+    "duplication_damage",
     "feature_store_late_merge",
     "outlier_cluster_events",
+    "player_lookup_latest_verdicts",
     "player_lookup_verdicts",
     "player_peak_late_upsert",
     "player_risk_board",
@@ -38,7 +37,7 @@ JOINING_JOBS = [
 
 def assert_matches_sql(spark, name: str, data_dir: str) -> int:
     actual = JOBS[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, statement_of(name))
+    expected = run_sql(data_dir, statement_of(JOBS[name]))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
@@ -55,12 +54,18 @@ def test_on_odd_rows(spark, odd_dir, name):
     assert assert_matches_sql(spark, name, odd_dir) > 0
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
+@pytest.mark.parametrize("name", [name for name in STATED_JOBS if name not in NEED_HISTORY])
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(spark, name, empty_dir)
 
 
+@pytest.mark.parametrize("name", NEED_HISTORY)
+def test_a_job_that_needs_history_says_so(spark, empty_dir, name):
+    with pytest.raises(EmptyHistoryError, match="no history"):
+        JOBS[name](spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", JOINING_JOBS)
 def test_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, name):
-    with settings(spark, autoBroadcastJoinThreshold=-1):
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(spark, name, odd_dir)
