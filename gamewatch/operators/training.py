@@ -43,7 +43,7 @@ BATCH_SIZE = 64
 
 # A smaller shard takes too few steps per epoch to learn; a larger one is more than a task
 # should hold in memory.
-MIN_SHARD_ROWS = 2_000
+MIN_SHARD_ROWS = 10_000
 MAX_SHARD_ROWS = 2_000_000
 PREFERRED_SHARDS = 8
 

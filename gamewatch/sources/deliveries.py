@@ -101,23 +101,12 @@ class DeliveryTable:
         self._publish(manifest.adding(self._write(manifest, tagged, delivery_id, gather_days)))
         return True
 
-    def commit_unseen(self, delivery_id: str, rows: DataFrame, id_column: str) -> bool:
-        """Commit one row per id that the table does not hold yet.
+    def days_of(self, rows: DataFrame) -> list[str | None]:
+        """The days under which ``rows`` belong, as text: a sender's year may exceed Python's."""
+        days = rows.select(utc_date(self._dated_by).alias("day")).distinct()
+        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
 
-        Rows that share an id must be copies. They then also share a day, so only the days of
-        ``rows`` are searched however late a copy comes. ``rows`` is read twice.
-        """
-        unseen = rows.select(*self.schema.names).distinct()
-        if self.manifest().commits:
-            stored = self.read(self.days_of(rows)).select(id_column)
-            unseen = unseen.join(stored, id_column, "left_anti")
-        return self.commit(delivery_id, unseen)
-
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The days under which ``rows`` are, or would be, stored."""
-        return [day for (day,) in rows.select(utc_date(self._dated_by)).distinct().collect()]
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, days: Collection[date | str | None] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones; no other day's files are listed."""
         if days is not None and not self._dated_by:
             raise ValueError(f"{self._path} is not stored by day")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from gamewatch.functions.time import seconds_between, utc_floor
 from gamewatch.models import Autoencoder
+from gamewatch.operators.joins import narrow_to
 from gamewatch.operators.messages import LATENESS_SECONDS, parse_messages
 from gamewatch.operators.verdicts import verdicts
 from gamewatch.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
@@ -27,6 +28,19 @@ _REJECTED_MESSAGE = (
 )
 
 
+def commit_unseen(table: DeliveryTable, delivery_id: str, rows: DataFrame, id_column: str) -> None:
+    """Commit one row per id that a table stored by day does not hold yet.
+
+    Rows that share an id must be copies. They then also share a day, so only the days of ``rows``
+    are searched however late a copy comes. ``rows`` is read more than once.
+    """
+    unseen = rows.select(*table.schema.names).distinct()
+    if table.manifest().commits:
+        stored = table.read(table.days_of(rows)).select(id_column)
+        unseen = unseen.join(narrow_to(stored, rows, [id_column]), id_column, "left_anti")
+    table.commit(delivery_id, unseen)
+
+
 class MessageStore:
     """Each message exactly once: typed in ``events``, or with a reason in ``quarantine``."""
 
@@ -47,8 +61,8 @@ class MessageStore:
         is_valid = F.isnull("reason")
         parsed = parse_messages(messages).withColumn("payload", F.when(~is_valid, F.col("payload")))
         with cached(parsed):
-            self.events.commit_unseen(delivery_id, parsed.where(is_valid), "message_id")
-            self.quarantine.commit_unseen(delivery_id, parsed.where(~is_valid), "message_id")
+            commit_unseen(self.events, delivery_id, parsed.where(is_valid), "message_id")
+            commit_unseen(self.quarantine, delivery_id, parsed.where(~is_valid), "message_id")
 
 
 class FeedSeriesStore:
@@ -94,4 +108,4 @@ class ResponseStore:
 
     def apply(self, delivery_id: str, requests: DataFrame) -> None:
         """Answer the requests of a delivery that have no answer yet."""
-        self.responses.commit_unseen(delivery_id, verdicts(requests, self._model), "request_id")
+        commit_unseen(self.responses, delivery_id, verdicts(requests, self._model), "request_id")

@@ -4,7 +4,8 @@ With an ``interval`` such as ``"10 seconds"`` a stream runs until it is stopped.
 processes what has arrived and ends, and the next start on the same checkpoint carries on.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,15 @@ from pyspark.sql.types import StructType
 from gamewatch.sources.files import Folder
 from gamewatch.sources.literals import small_table
 
+# Streams run with these unless the session says otherwise. Catching up on a backlog passes all of
+# it through the state, which the default store would have to hold on the heap.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_deliveries(
     stream: DataFrame,
@@ -33,15 +43,16 @@ def start_deliveries(
             # A stream saves its state only while the batch is read to the end.
             batch.write.format("noop").mode("append").save()
 
-    writer = _writer(stream, checkpoint, interval).outputMode(output_mode)
-    return writer.foreachBatch(deliver).start()
+    with _writer(stream, checkpoint, interval) as writer:
+        return writer.outputMode(output_mode).foreachBatch(deliver).start()
 
 
 def start_appending(
     stream: DataFrame, path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row of ``stream`` to the Parquet table at ``path`` exactly once."""
-    return _writer(stream, checkpoint, interval).format("parquet").start(path)
+    with _writer(stream, checkpoint, interval) as writer:
+        return writer.format("parquet").start(path)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,6 +62,16 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
-def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+@contextmanager
+def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> Iterator[DataStreamWriter]:
+    """A writer to start within the block. A stream keeps the settings that it was started with."""
+    conf = stream.sparkSession.conf
+    unset = [key for key in STREAM_DEFAULTS if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, STREAM_DEFAULTS[key])
+    try:
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        yield stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+    finally:
+        for key in unset:
+            conf.unset(key)

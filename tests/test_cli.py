@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -57,3 +58,8 @@ def test_a_result_is_saved_and_a_table_can_lie_elsewhere(run, spark, odd_dir, tm
 def test_unusable_input_gives_a_message_and_a_failing_status(run, tmp_path, capsys):
     assert run("ban_list", tmp_path) == 1
     assert "gamewatch: cannot read" in capsys.readouterr().err
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.all_jobs() if f"| `{name}` |" not in readme] == []

@@ -1,5 +1,6 @@
 """Streams across several deliveries, restarts and crashes."""
 
+import json
 import random
 import time
 from dataclasses import replace
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from gamewatch.functions.time import utc_text
 from gamewatch.models import Cluster, ClusterModel, Scaler
 from gamewatch.plans import ingestion, live, live_sql
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData
@@ -21,6 +23,7 @@ from gamewatch.sources.model_store import load_model
 from gamewatch.stores.feed import FeedSeriesStore, MessageStore
 from gamewatch.streaming.centroids import PRIOR_WEIGHT, AdaptiveClusters
 from gamewatch.streaming.ingest import ingest_events
+from gamewatch.streaming.sinks import STREAM_DEFAULTS
 from tests import odd_data
 from tests.helpers import (
     DAY,
@@ -158,6 +161,25 @@ def test_each_message_lands_once_in_either_the_events_or_the_quarantine(spark, a
     assert tuples(rejected) == [(2, at(0), "bad_field", "quantity", bad[2])]
 
 
+def test_absurd_but_valid_dates_do_not_stop_the_feed(arrivals):
+    times = ["0001-01-01T00:00:00+01:00", "1582-10-10T12:00:00Z", "9999-12-31T23:59:59-05:00"]
+    messages = [(n, at(0), json.dumps({"event_timestamp": t})) for n, t in enumerate(times)]
+    for _ in range(2):
+        arrivals.add(messages, "event_messages")
+        events = arrivals.run(ingestion.ingest_event_messages)
+    assert_same_rows(
+        events.select(utc_text("event_timestamp")),
+        [("0000-12-31 23:00:00",), ("1582-10-10 12:00:00",), ("+10000-01-01 04:59:59",)],
+    )
+
+
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, arrivals):
+    arrivals.run(live.stream_item_features)
+    offsets = arrivals.output_dir / "checkpoints" / "live_features" / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
+
+
 def test_a_message_is_late_by_its_own_publish_time(spark, arrivals):
     just_in_time, just_late = message(1, 180, quantity=5), message(2, 180.000001, player="b")
     arrivals.add([just_late, just_in_time, message(3, 999, seconds=60)], "event_messages")
