@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -47,7 +47,7 @@ JOB_MODULES = (
 )
 
 OPTION_HELP = {
-    "as_of": "run time in ISO 8601; history ends a day earlier",
+    "as_of": "run time in ISO 8601 or 'now'; history ends a day earlier",
     "bins": "number of bins per axis",
     "candidate": "the model that would replace the one in use",
     "checkpoint_dir": "where the stream keeps its position, if not in the output folder",
@@ -58,9 +58,10 @@ OPTION_HELP = {
     "deliveries": "event tables to apply, in order; a name is applied only once",
     "destroying": "event types that take units out of the game",
     "dump_price": "highest price that counts as giving an item away",
-    "end": "end of the extract in ISO 8601",
+    "end": "end of the extract in ISO 8601 or 'now'",
     "epochs": "passes over the training history",
     "factor": "multiple of an item's median volume above which a minute is a spike",
+    "function": "name of the SQL function, as schema.function",
     "grains": "window lengths: second, minute, hour or day",
     "half_life_days": "days of event time in which a minute loses half of its weight",
     "high_skill": "actions per minute from which play counts as skilled",
@@ -91,11 +92,9 @@ OPTION_HELP = {
     "threshold": "actions per minute above which a rate is banned",
     "top": "length of the ranking",
     "updates": "number of gradient steps",
-    "view": "name of the published view",
+    "view": "name of the view; with a schema in front, it outlasts the session",
 }
 
-_PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
-
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
@@ -139,7 +138,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
-        result.show(arguments.show, truncate=40)
+        result.show(arguments.show, truncate=120)
     return 0
 
 
@@ -154,7 +153,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         behaviour = {"action": argparse.BooleanOptionalAction}
     else:
         many = get_origin(option.annotation) is tuple
-        behaviour = {"type": _PARSERS.get(value_type, value_type), "nargs": "+" if many else None}
+        parse = {datetime: _moment, date: date.fromisoformat}.get(value_type, value_type)
+        behaviour = {"type": parse, "nargs": "+" if many else None}
     command.add_argument(
         f"--{option.name.replace('_', '-')}",
         default=option.default,
@@ -173,6 +173,10 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add("--show", type=int, default=20, metavar="N", help="rows to print if it is not saved")
 
 
+def _moment(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:

@@ -12,6 +12,9 @@ from gamewatch.models.scaler import Scaler
 # A market with at most this many players on average is one account acting alone.
 SOLO_PLAYERS = 1.5
 
+# A cluster tighter than this is a single point.
+MIN_RADIUS = 1e-12
+
 
 @dataclass(frozen=True)
 class Cluster:
@@ -27,6 +30,11 @@ class Cluster:
     radius: float | None = None
     spread: float | None = None
 
+    @property
+    def unit(self) -> float:
+        """What distances from this cluster are measured in: its radius, or 1 if it is a point."""
+        return self.radius if self.radius >= MIN_RADIUS else 1.0
+
 
 @dataclass(frozen=True)
 class ClusterModel:

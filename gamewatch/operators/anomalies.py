@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gamewatch.errors import EmptyHistoryError, ModelError
 from gamewatch.functions.structs import largest_part
 from gamewatch.models import ClusterModel
-from gamewatch.operators.clustering import MIN_RADIUS, assign_clusters, measure_clusters
+from gamewatch.operators.clustering import assign_clusters, measure_clusters
 from gamewatch.operators.quantiles import quantiles
 from gamewatch.operators.ranking import highest_first, top_rows
 from gamewatch.operators.scaling import filled_features
@@ -102,13 +102,9 @@ def _score(df: DataFrame, model: ClusterModel) -> tuple[DataFrame, ClusterModel]
 
 
 def _normalize(assigned: DataFrame, measured: ClusterModel) -> DataFrame:
-    radii = [
-        F.when(F.col("centroid_id") == cluster.id, cluster.radius)
-        for cluster in measured.clusters
-        if cluster.radius >= MIN_RADIUS
-    ]
-    radius = F.coalesce(*radii, F.lit(1.0))
-    return assigned.withColumn("normalized_distance", F.col("distance") / radius)
+    units = [F.when(F.col("centroid_id") == c.id, c.unit) for c in measured.clusters]
+    unit = F.coalesce(*units, F.lit(1.0))
+    return assigned.withColumn("normalized_distance", F.col("distance") / unit)
 
 
 def _flag(scored: DataFrame, cutoff: float | None) -> DataFrame:

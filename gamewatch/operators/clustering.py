@@ -17,9 +17,6 @@ from gamewatch.models import Cluster, ClusterModel
 from gamewatch.operators.scaling import standardize
 from gamewatch.sources.literals import small_table
 
-# A cluster tighter than this is a single point.
-MIN_RADIUS = 1e-12
-
 
 def assign_clusters(df: DataFrame, model: ClusterModel) -> DataFrame:
     """Add the nearest ``centroid_id`` (ties to the lowest) and the ``distance`` to it.

@@ -1,4 +1,4 @@
-"""Publishing autoencoders, and scoring with whichever version a serving name points at."""
+"""Putting models into use: autoencoders behind a serving name, cluster models in SQL."""
 
 import logging
 from dataclasses import replace
@@ -12,11 +12,19 @@ from gamewatch.operators.history import training_history
 from gamewatch.operators.training import EPOCHS, fit_autoencoder
 from gamewatch.operators.verdicts import investigate_players, verdicts
 from gamewatch.plans.feature_store import item_minute_feature_store
-from gamewatch.plans.inputs import CANDIDATE_NETWORK, NETWORK, RUN_TIME, GameData, Source
+from gamewatch.plans.inputs import (
+    BEHAVIOR_MODEL,
+    CANDIDATE_NETWORK,
+    NETWORK,
+    RUN_TIME,
+    GameData,
+    Source,
+)
 from gamewatch.plans.network_training import ITEM_AUTOENCODER
-from gamewatch.plans.workspace import Workspace
+from gamewatch.plans.workspace import SCHEMA, Workspace
 from gamewatch.schema import PLAYER_MINUTE
 from gamewatch.sources.literals import small_table
+from gamewatch.sources.sql_objects import create_cluster_function
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +55,18 @@ def deploy_model(
     return small_table(spark, [(version, address)], "version string, address string")
 
 
+def deploy_cluster_function(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = BEHAVIOR_MODEL,
+    function: str = f"{SCHEMA}.nearest_cluster",
+) -> DataFrame:
+    """Publish a cluster model as a SQL function in the catalog, and show how to call it."""
+    call = create_cluster_function(spark, function, GameData(spark, source).cluster_model(model))
+    return small_table(spark, [(call,)], "call string")
+
+
 def model_deployment(
     spark: SparkSession,
     source: Source,

@@ -17,6 +17,7 @@ from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.sources.catalog import register_view
 from gamewatch.sources.json_records import read_json_records, write_json_records
+from gamewatch.sources.sql_objects import create_feature_view
 from gamewatch.stores.backfill import DAYS_PER_STEP, DailyFeatureTable
 from gamewatch.stores.incremental import FeatureStore, PlayerPeakStore
 
@@ -26,8 +27,14 @@ FEATURE_VIEW = "item_minute_features"
 def item_minute_feature_store(
     spark: SparkSession, source: Source, *, view: str = FEATURE_VIEW
 ) -> DataFrame:
-    """Publish each item's behaviour per place and minute as a view; both models start from it."""
-    return register_view(item_minute_stats(GameData(spark, source).events()), view)
+    """Publish each item's behaviour per place and minute as a view; both models start from it.
+
+    A plain name lasts for the session. A name of the form ``schema.view`` is kept in the catalog.
+    """
+    data = GameData(spark, source)
+    if "." in view:
+        return create_feature_view(spark, view, data.location(EVENT_LOG))
+    return register_view(item_minute_stats(data.events()), view)
 
 
 def item_features_by_grain(

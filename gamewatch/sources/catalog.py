@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamewatch.functions.numeric import sql_name
+from gamewatch.sources.files import Folder, join_path
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.tables import open_table
 
@@ -19,20 +21,32 @@ def save_table(df: DataFrame, name: str, schema_location: str | None = None) ->
     of that name; otherwise the catalog's warehouse holds them.
     """
     spark = df.sparkSession
-    schema, _, table = name.rpartition(".")
-    if not schema:
-        raise ValueError(f"the table name must have the form schema.table, not {name!r}")
-    create_schema = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)"
     writer = df.write.format("parquet").mode("overwrite")
-    if schema_location is None:
-        spark.sql(create_schema, {"schema": schema})
-    else:
-        spark.sql(f"{create_schema} LOCATION :path", {"schema": schema, "path": schema_location})
-        writer = writer.option("path", f"{schema_location}/{table}")
+    if schema_location is not None:
+        schema_location = Folder(spark, schema_location).uri()
+        writer = writer.option("path", join_path(schema_location, name.rpartition(".")[2]))
+    create_schema_of(spark, name, schema_location)
     writer.saveAsTable(name)
     return spark.table(name)
 
 
+def create_schema_of(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the schema that the object ``schema.name`` belongs in, unless it exists."""
+    schema = name.rpartition(".")[0]
+    if not schema:
+        raise ValueError(f"the name must have the form schema.name, not {name!r}")
+    create = f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}"
+    if location is None:
+        spark.sql(create)
+    else:
+        spark.sql(f"{create} LOCATION :location", {"location": location})
+
+
+def quoted(name: str) -> str:
+    """A dotted name, quoted for use in SQL text."""
+    return ".".join(map(sql_name, name.split(".")))
+
+
 def list_columns(spark: SparkSession, source: str) -> DataFrame:
     """The name, place (from 1) and stored type of each column of a table or Parquet location."""
     columns = enumerate(open_table(spark, source).dtypes, start=1)

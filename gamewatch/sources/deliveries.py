@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from gamewatch.errors import SourceError
 from gamewatch.functions.time import utc_date
 from gamewatch.schema import check_schema
+from gamewatch.sources.daily import gathered_by_day
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import Folder, join_path
 from gamewatch.sources.literals import small_table
@@ -144,8 +145,7 @@ class DeliveryTable:
             return Commit(name, folder.size(), [], delivery_id)
         rows = rows.withColumn(self._day_column, utc_date(self._dated_by))
         if gather:
-            # Unlike a repartition, a rebalance splits a day that is too large for one task.
-            rows = rows.hint("rebalance", self._day_column)
+            rows = gathered_by_day(rows, self._day_column)
         rows.write.partitionBy(self._day_column).parquet(folder.path)
         return Commit(name, folder.size(), folder.names(), delivery_id)
 

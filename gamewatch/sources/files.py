@@ -3,6 +3,7 @@
 This is the only module that calls Hadoop's file system API. Data always goes through Spark.
 """
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -27,12 +28,17 @@ class Folder:
         """Whether the path is a folder, as opposed to a file or nothing."""
         return self._fs.isDirectory(self._location)
 
+    def uri(self) -> str:
+        """The absolute location, for catalogs, which resolve a relative one by their own rules."""
+        return self._fs.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The names of the entries in ascending order, without hidden ones."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        """Whether there are no entries but hidden ones. A large folder is not listed in full."""
+        return next(self._visible_names(), None) is None
 
     def has(self, name: str) -> bool:
         """Whether there is an entry of that name."""
@@ -68,5 +74,14 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return join_path(self.path, name)
 
+    def _visible_names(self) -> Iterator[str]:
+        if not self.exists():
+            return
+        entries = self._fs.listStatusIterator(self._location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith((".", "_")):
+                yield name
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(join_path(self.path, name))

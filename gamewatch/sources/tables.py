@@ -57,7 +57,7 @@ def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataF
         raise SourceError(f"{location} is a delivery table; stream from the files that feed it")
 
     folder = Folder(spark, location)
-    if folder.names() or not folder.exists():
+    if not (folder.exists() and folder.is_empty()):
         read_table(spark, location, schema)
     if not folder.exists():
         # The file source rejects a plain file, but takes a pattern that matches only that file.

@@ -2,9 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from datetime import date, datetime, time, timedelta
-from functools import reduce
-from operator import or_
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from gamewatch.errors import ReconciliationError
 from gamewatch.functions.time import instant, utc_date
 from gamewatch.operators.features import item_minute_stats
+from gamewatch.sources.daily import gathered_by_day
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import join_path
 from gamewatch.sources.literals import small_table
@@ -75,10 +74,10 @@ class DailyFeatureTable:
         return pending
 
     def _build(self, events: DataFrame, days: Collection[Day]) -> None:
-        features = item_minute_stats(events.where(reduce(or_, map(_happened_on, days))))
+        features = item_minute_stats(events.where(_happened_on(days)))
+        dated = features.withColumn("feature_day", utc_date("minute_window"))
         (
-            features.withColumn("feature_day", utc_date("minute_window"))
-            .hint("rebalance", "feature_day")
+            gathered_by_day(dated, "feature_day")
             .write.partitionBy("feature_day")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -102,14 +101,19 @@ class DailyFeatureTable:
         if not days:
             return small_table(self._spark, [], _COLUMNS)
         features = self._spark.read.schema(_COLUMNS).parquet(self._features_path)
-        is_listed = F.col("feature_day").isin([day for day in days if day is not None])
-        return features.where(is_listed | F.isnull("feature_day") if None in days else is_listed)
+        return features.where(_is_among(F.col("feature_day"), days))
 
 
-def _happened_on(day: Day) -> Column:
-    """A condition on the raw timestamp, which unlike one on its date reaches the file scan."""
-    timestamp = F.col("event_timestamp")
-    if day is None:
-        return timestamp.isNull()
-    start = datetime.combine(day, time.min)
-    return timestamp.between(instant(start), instant(start + timedelta(days=1, microseconds=-1)))
+def _is_among(day: Column, days: Collection[Day]) -> Column:
+    is_listed = day.isin([value for value in days if value is not None])
+    return is_listed | day.isNull() if None in days else is_listed
+
+
+def _happened_on(days: Collection[Day]) -> Column:
+    """A condition with bounds on the raw timestamp, which unlike its date reach the file scan."""
+    timestamp, dates = F.col("event_timestamp"), [day for day in days if day is not None]
+    in_span = F.lit(False)
+    if dates:
+        start, end = datetime.combine(min(dates), time.min), datetime.combine(max(dates), time.max)
+        in_span = timestamp.between(instant(start), instant(end))
+    return (in_span | (timestamp.isNull() & (None in days))) & _is_among(utc_date(timestamp), days)

@@ -57,7 +57,7 @@ def start_appending(
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that ``start_appending`` has committed at ``path`` so far."""
-    if not Folder(spark, path).names():
+    if Folder(spark, path).is_empty():
         return small_table(spark, [], schema.toNullable().toDDL())
     return spark.read.schema(schema).parquet(path)
 

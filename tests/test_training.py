@@ -1,5 +1,6 @@
 """Autoencoder training: its arithmetic, its spreading over tasks, and the jobs built on it."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 import numpy as np
@@ -94,8 +95,16 @@ def test_a_network_learns_what_is_normal_and_flags_what_is_not(
     assert numpy_errors(run.model, fast_but_moving_nothing) > 3 * run.model.threshold
 
 
+def test_shards_that_have_to_be_rebuilt_give_the_same_model(spark, monkeypatch):
+    vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist())
+    undisturbed = training.fit_autoencoder(vectors, "plane", epochs=2)
+    monkeypatch.setattr(training, "cached", nullcontext)
+    rebuilt = training.fit_autoencoder(vectors, "plane", epochs=2)
+    assert rebuilt.losses == pytest.approx(undisturbed.losses, rel=1e-9)
+
+
 def test_a_seed_makes_training_repeatable_on_any_partitioning(spark):
-    vectors = vectors_frame(spark, on_a_plane(5000, 1).tolist())
+    vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist())
     first, again, other = (
         training.fit_autoencoder(vectors.repartition(parts), "plane", epochs=2, seed=seed).losses
         for seed, parts in [(1, 2), (1, 7), (2, 2)]
