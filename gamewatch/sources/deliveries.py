@@ -3,8 +3,12 @@
 A plain append cannot tell a rerun from new data, and exposes half a write after a crash. Here
 each delivery is written to a folder of its own, and counts only once a manifest names that folder::
 
-    <table>/commit=000000002-9f2c41d7/event_day=2025-03-04/part-....parquet
-    <table>/_manifest/000002.json
+    <table>/commit=appended-9f2c41d7e05b8a36/event_day=2025-03-04/part-....parquet
+    <table>/commit=000000017-5b8a36e0/event_day=2025-03-04/part-....parquet
+    <table>/_manifest/000017.json
+
+Appended deliveries appear whole and once, under a name that follows from their id, so a file stream
+can follow them. Upserts, and folders folded from several others, are numbered instead.
 
 Nothing is overwritten or removed, so a writer can stop anywhere and simply run again, and readers
 are never disturbed. Of two writers that race, the second fails rather than lose the first's rows.
@@ -13,6 +17,7 @@ are never disturbed. Of two writers that race, the second fails rather than lose
 from collections.abc import Collection, Sequence
 from dataclasses import asdict
 from datetime import date
+from hashlib import sha256
 from typing import Self
 from uuid import uuid4
 
@@ -33,6 +38,7 @@ from gamewatch.sources.manifest import Commit, Manifest
 MAX_COMMITS = 16
 
 _MANIFEST = "_manifest"
+_APPENDED = "commit=appended-"
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -62,6 +68,7 @@ class DeliveryTable:
         self.schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
         self._spark = spark
         self._path = path
+        self._root = Folder(spark, path)
         self._key = list(key)
         self._dated_by = dated_by
         self._day_column = day_column
@@ -98,8 +105,11 @@ class DeliveryTable:
         rows = check_schema(rows, self.schema, f"delivery {delivery_id}")
         if len(manifest.commits) >= self._max_commits:
             manifest = self._fold(manifest, manifest.cheap_fold())
-        tagged = rows.withColumn("delivery_id", F.lit(delivery_id))
-        self._publish(manifest.adding(self._write(manifest, tagged, delivery_id, gather_days)))
+
+        folder = _numbered_folder(manifest) if self._key else _appended_folder(delivery_id)
+        if not self._root.has(folder):
+            self._write(folder, rows.withColumn("delivery_id", F.lit(delivery_id)), gather_days)
+        self._publish(manifest.adding(self._describe(folder, delivery_id)))
         return True
 
     def days_of(self, rows: DataFrame) -> list[str | None]:
@@ -120,6 +130,13 @@ class DeliveryTable:
         own = [commit for commit in commits if commit.delivery_id == delivery_id]
         return self._current_rows(own or commits).where(F.col("delivery_id") == delivery_id)
 
+    def appended_folders(self) -> str:
+        """A path pattern for the folders that hold each row once, for streams and for SQL."""
+        if self._key:
+            raise SourceError(f"{self._path} replaces rows, so its files cannot simply be read")
+        commits = join_path(self._root.uri(), f"{_APPENDED}*")
+        return join_path(commits, f"{self._day_column}=*") if self._dated_by else commits
+
     def compact(self) -> None:
         """Rewrite all current rows as one commit, which is the fastest form to read."""
         manifest = self.manifest()
@@ -127,27 +144,27 @@ class DeliveryTable:
             self._fold(manifest, len(manifest.commits))
 
     def _fold(self, manifest: Manifest, count: int) -> Manifest:
-        folded = self._write(manifest, self._current_rows(manifest.commits[-count:]))
-        return self._publish(manifest.folding(count, folded))
+        folder = _numbered_folder(manifest)
+        self._write(folder, self._current_rows(manifest.commits[-count:]), gather_days=True)
+        return self._publish(manifest.folding(count, self._describe(folder)))
 
     def _publish(self, manifest: Manifest) -> Manifest:
         content = {"layout": self._layout, "manifest": asdict(manifest)}
         self._document.write(content, after=manifest.revision - 1)
         return manifest
 
-    def _write(
-        self, before: Manifest, rows: DataFrame, delivery_id: str | None = None, gather: bool = True
-    ) -> Commit:
-        name = f"commit={before.revision + 1:09d}-{uuid4().hex[:8]}"
-        folder = Folder(self._spark, join_path(self._path, name))
-        if not self._dated_by:
-            rows.write.parquet(folder.path)
-            return Commit(name, folder.size(), [], delivery_id)
-        rows = rows.withColumn(self._day_column, utc_date(self._dated_by))
-        if gather:
-            rows = gathered_by_day(rows, self._day_column)
-        rows.write.partitionBy(self._day_column).parquet(folder.path)
-        return Commit(name, folder.size(), folder.names(), delivery_id)
+    def _write(self, folder: str, rows: DataFrame, gather_days: bool) -> None:
+        partitions = [self._day_column] if self._dated_by else []
+        if partitions:
+            rows = rows.withColumn(self._day_column, utc_date(self._dated_by))
+            rows = gathered_by_day(rows, self._day_column) if gather_days else rows
+        with self._root.draft_of(folder) as draft:
+            rows.write.parquet(draft, partitionBy=partitions)
+
+    def _describe(self, folder: str, delivery_id: str | None = None) -> Commit:
+        written = Folder(self._spark, join_path(self._path, folder))
+        days = written.names() if self._dated_by else []
+        return Commit(folder, written.size(), days, delivery_id)
 
     def _current_rows(
         self, commits: list[Commit], days: Collection[str] | None = None
@@ -185,3 +202,11 @@ class DeliveryTable:
         if not folders:
             return small_table(self._spark, [], columns)
         return self._spark.read.schema(columns).option("basePath", self._path).parquet(*folders)
+
+
+def _appended_folder(delivery_id: str) -> str:
+    return _APPENDED + sha256(delivery_id.encode()).hexdigest()[:16]
+
+
+def _numbered_folder(before: Manifest) -> str:
+    return f"commit={before.revision + 1:09d}-{uuid4().hex[:8]}"

@@ -4,6 +4,7 @@ This is the only module that calls Hadoop's file system API. Data always goes th
 """
 
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -50,21 +51,21 @@ class Folder:
 
     def read(self, name: str) -> str:
         """The text of one file."""
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create(self, name: str, text: str = "") -> None:
-        """Add a file that readers see whole or not at all. An existing file is never replaced."""
-        draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self.has(name) or not self._fs.rename(draft, target):
+
+    def create(self, name: str, text: str) -> None:
+        """Add a file that readers see whole or not at all."""
+        with self.draft_of(name) as draft:
+            with closing(self._fs.create(self._hadoop_path(draft), False)) as stream:
+                stream.write(bytearray(text.encode()))
+
+    @contextmanager
+    def draft_of(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which then becomes ``name`` unless that exists already."""
+        draft = f"_draft-{uuid4().hex}"
+        yield join_path(self.path, draft)
+        if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(join_path(self.path, name))
 
     def temporary_subfolder(self, prefix: str) -> str:

@@ -5,13 +5,10 @@ Both are stored in the catalog as plain Spark SQL, so any session can use them w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamewatch.errors import SourceError
 from gamewatch.functions.numeric import sql_double, sql_name
 from gamewatch.models import Cluster, ClusterModel
 from gamewatch.sources.catalog import create_schema_of, quoted
-from gamewatch.sources.deliveries import DeliveryTable
-from gamewatch.sources.files import Folder
-from gamewatch.sources.tables import is_path, read_events
+from gamewatch.sources.tables import is_path, parquet_files, read_events
 
 _ITEM_MINUTES = """
     SELECT item_id, location_id, date_trunc('MINUTE', event_timestamp) AS minute_window,
@@ -26,12 +23,9 @@ def create_feature_view(spark: SparkSession, name: str, location: str) -> DataFr
     The view holds no data, so it always shows the log as it is.
     """
     read_events(spark, location)
-    if not is_path(location):
-        events = location
-    elif DeliveryTable.find(spark, location):
-        raise SourceError(f"SQL cannot follow the delivery table {location}; use a session view")
-    else:
-        events = f"parquet.{sql_name(Folder(spark, location).uri())}"
+    events = location
+    if is_path(location):
+        events = f"parquet.{sql_name(parquet_files(spark, location))}"
     create_schema_of(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {_ITEM_MINUTES.format(events=events)}")
     return spark.table(name)

@@ -53,13 +53,20 @@ def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataF
     if not is_path(location):
         read_table(spark, location, schema)
         return spark.readStream.table(location).select(*schema.names)
-    if DeliveryTable.find(spark, location):
-        raise SourceError(f"{location} is a delivery table; stream from the files that feed it")
 
     folder = Folder(spark, location)
     if not (folder.exists() and folder.is_empty()):
         read_table(spark, location, schema)
+    files = parquet_files(spark, location)
     if not folder.exists():
         # The file source rejects a plain file, but takes a pattern that matches only that file.
-        location = re.sub(r"[^/]+$", r"{\g<0>}", location)
-    return spark.readStream.schema(schema).parquet(location).select(*schema.names)
+        files = re.sub(r"[^/]+$", r"{\g<0>}", files)
+    # By default a file that arrives with a week-old modification time would be skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(files).select(*schema.names)
+
+
+def parquet_files(spark: SparkSession, path: str) -> str:
+    """An absolute path or pattern under which plain Parquet readers find a table's rows."""
+    deliveries = DeliveryTable.find(spark, path)
+    return deliveries.appended_folders() if deliveries else Folder(spark, path).uri()

@@ -45,10 +45,11 @@ def test_a_missing_table_is_named(spark, tmp_path, read):
             read(spark, location)
 
 
-def test_a_delivery_table_can_be_read_but_not_streamed(spark, tmp_path):
-    DeliveryTable(spark, str(tmp_path), EVENT_SCHEMA).commit("1", events_frame(spark, ODD_EVENTS))
+def test_a_table_of_upserts_can_be_read_but_not_streamed(spark, tmp_path):
+    table = DeliveryTable(spark, str(tmp_path), EVENT_SCHEMA, key=["player_id"])
+    table.commit("1", events_frame(spark, ODD_EVENTS))
     assert_same_rows(read_events(spark, str(tmp_path)), ODD_EVENTS)
-    with pytest.raises(SourceError, match="is a delivery table"):
+    with pytest.raises(SourceError, match="replaces rows"):
         read_event_stream(spark, str(tmp_path))
 
 

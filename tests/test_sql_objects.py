@@ -10,7 +10,8 @@ from gamewatch.plans.feature_store import item_minute_feature_store
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData
 from gamewatch.sources.catalog import save_table
 from gamewatch.sources.sql_objects import create_cluster_function, create_feature_view
-from tests.helpers import assert_same_rows, event, events_frame, tuples, write_parquet
+from gamewatch.stores.event_log import EventLog
+from tests.helpers import assert_same_rows, event, events_frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -25,10 +26,12 @@ def test_the_view_is_kept_in_the_catalog_and_holds_the_features(spark, odd_dir,
 
 
 def test_the_view_follows_a_growing_log(spark, tmp_path):
-    write_parquet(tmp_path / "first.parquet", [event()])
+    log = EventLog(spark, str(tmp_path))
+    log.apply("first", events_frame(spark, [event()]))
     create_feature_view(spark, "analysts.growing", str(tmp_path))
-    write_parquet(tmp_path / "second.parquet", [event(player="b")])
-    assert tuples(spark.sql("SELECT unique_players FROM analysts.growing")) == [(2,)]
+    log.apply("second", events_frame(spark, [event(player="b")]))
+    log.table.compact()
+    assert tuples(spark.sql("SELECT transaction_count FROM analysts.growing")) == [(2,)]
 
 
 def test_the_view_can_stand_on_a_catalog_table(spark):

@@ -1,11 +1,13 @@
 """Streams across several deliveries, restarts and crashes."""
 
 import json
+import os
 import random
 import time
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ import pytest
 from gamewatch.functions.time import utc_text
 from gamewatch.models import Cluster, ClusterModel, Scaler
 from gamewatch.plans import ingestion, live, live_sql
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData, Tables
 from gamewatch.schema import FEATURES, MESSAGE_SCHEMA
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.documents import Document
@@ -50,9 +52,10 @@ class Arrivals:
         self.output_dir = folder / "output"
         self._spark, self._folder, self._numbers = spark, folder / "data", count(1)
 
-    def add(self, rows: list[tuple], table: str = "game_events") -> None:
+    def add(self, rows: list[tuple], table: str = "game_events") -> Path:
         path = self._folder / f"{table}.parquet" / f"part-{next(self._numbers)}.parquet"
         write_parquet(path, rows, odd_data.SCHEMAS[table])
+        return path
 
     def run(self, job, **options):
         return job(self._spark, self.data_dir, output_dir=str(self.output_dir), **options)
@@ -122,6 +125,13 @@ def test_an_alert_is_raised_at_once_and_kept_current(arrivals, lateness_seconds,
     assert alerts_after([event(2)]) == [("a", 1, at(0), final_count)]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_counts(arrivals):
+    arrivals.add(burst(3))
+    arrivals.run(live.stream_rate_alerts, threshold=3)
+    os.utime(arrivals.add([event()]), (0, 0))
+    assert tuples(arrivals.run(live.stream_rate_alerts, threshold=3)) == [("a", 1, at(0), 4)]
+
+
 def test_a_replayed_batch_that_was_already_stored_still_updates_the_state(arrivals, monkeypatch):
     commit, options = DeliveryTable.commit, {"threshold": 3, "lateness_seconds": 120}
 
@@ -161,6 +171,26 @@ def test_each_message_lands_once_in_either_the_events_or_the_quarantine(spark, a
     assert tuples(rejected) == [(2, at(0), "bad_field", "quantity", bad[2])]
 
 
+def test_detection_follows_ingestion_through_a_crash_and_a_compaction(spark, arrivals):
+    ingested = arrivals.output_dir / "ingested"
+    source = Tables(arrivals.data_dir, {"game_events": str(ingested / "events")})
+
+    def alerts() -> list[tuple]:
+        options = {"threshold": 2, "output_dir": str(arrivals.output_dir)}
+        return tuples(live.stream_rate_alerts(spark, source, **options))
+
+    arrivals.add([message(number) for number in (1, 2, 3, 3)], "event_messages")
+    arrivals.run(ingestion.ingest_event_messages)
+    assert alerts() == [("a", 1, at(0), 3)]
+
+    arrivals.add([message(number) for number in (3, 4)], "event_messages")
+    with crash_at(Document, "write"):
+        arrivals.run(ingestion.ingest_event_messages)
+    arrivals.run(ingestion.ingest_event_messages)
+    MessageStore(spark, str(ingested)).events.compact()
+    assert alerts() == [("a", 1, at(0), 4)]
+
+
 def test_absurd_but_valid_dates_do_not_stop_the_feed(arrivals):
     times = ["0001-01-01T00:00:00+01:00", "1582-10-10T12:00:00Z", "9999-12-31T23:59:59-05:00"]
     messages = [(n, at(0), json.dumps({"event_timestamp": t})) for n, t in enumerate(times)]
