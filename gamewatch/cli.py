@@ -128,7 +128,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("gamewatch").setLevel(logging.INFO)
 
     spark = build_session(arguments.master, dict(arguments.conf))
-    source = Tables(arguments.data_dir, dict(arguments.table))
+    source = Tables(arguments.data_dir, dict(arguments.table), arguments.since, arguments.before)
     options = {o.name: getattr(arguments, o.name) for o in _options_of(arguments.job)}
     try:
         result = arguments.job(spark, source, **options)
@@ -167,6 +167,8 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument_group("options of every job").add_argument
     pairs = {"type": _pair, "action": "append", "default": []}
     add("--table", metavar="NAME=LOCATION", help="an input table outside the folder", **pairs)
+    add("--since", type=date.fromisoformat, metavar="DAY", help="first day of the log to read")
+    add("--before", type=date.fromisoformat, metavar="DAY", help="first day not to read any more")
     add("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
     add("--master", help="Spark master URL, unless run by spark-submit")
     add("--save", metavar="PATH", help="write the result to a new Parquet folder")

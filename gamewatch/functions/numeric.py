@@ -4,16 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sql_double(value: float) -> str:
-    """A SQL literal that reads back as exactly ``value``."""
-    return f"({float(value)!r}D)"
-
-
-def sql_name(column: str) -> str:
-    """``column`` quoted for use in SQL text."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 def stable_mean(column: Column | str) -> Column:
     """Aggregate: the mean, which for a constant column is exactly that constant."""
     return F.when(_is_constant(column), F.min(column).cast("double")).otherwise(F.avg(column))

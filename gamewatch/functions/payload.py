@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampType
 
-from gamewatch.functions.numeric import sql_name
+from gamewatch.functions.sql_text import sql_name
 
 # An ISO 8601 date and time with an optional fraction, then Z or an offset.
 ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"

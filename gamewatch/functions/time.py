@@ -4,7 +4,7 @@ These work on microseconds since the epoch rather than on calendar fields, so th
 the same under every session time zone.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,3 +51,14 @@ def as_utc(moment: datetime) -> datetime:
 def instant(moment: datetime) -> Column:
     """A timestamp literal that no machine's or session's time zone can shift."""
     return F.timestamp_micros(F.lit((as_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
+
+
+def within(timestamp: str, start: datetime | None, end: datetime | None) -> Column:
+    """True from ``start`` up to but excluding ``end``. Without either, also true for null."""
+    is_late_enough = F.col(timestamp) >= instant(start) if start else F.lit(True)
+    return is_late_enough & (F.col(timestamp) < instant(end)) if end else is_late_enough
+
+
+def midnight(day: date) -> datetime:
+    """The start of a UTC day."""
+    return datetime.combine(day, time.min, UTC)

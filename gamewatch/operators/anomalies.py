@@ -19,7 +19,7 @@ from gamewatch.operators.ranking import highest_first, top_rows
 from gamewatch.operators.scaling import filled_features
 from gamewatch.operators.sketches import approx_quantiles
 from gamewatch.schema import ITEM_MINUTE
-from gamewatch.sources.scratch import materialize
+from gamewatch.sources.scratch import materialize, scratch_scope
 
 # The share of rows expected to be anomalies.
 CONTAMINATION = 0.05
@@ -52,6 +52,7 @@ def detect_anomalies(
     return _flag(scored, cutoff)
 
 
+@scratch_scope()
 def calibrate_cutoff(
     history: DataFrame, model: ClusterModel, contamination: float = CONTAMINATION
 ) -> ClusterModel:

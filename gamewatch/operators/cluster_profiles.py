@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamewatch.functions.numeric import population_std, sql_name, stable_mean
+from gamewatch.functions.numeric import population_std, stable_mean
+from gamewatch.functions.sql_text import sql_name
 from gamewatch.functions.structs import as_rows
 from gamewatch.functions.time import utc_date
 from gamewatch.models import Cluster, ClusterModel

@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gamewatch.functions.numeric import sql_double, sql_name
+from gamewatch.functions.sql_text import sql_double, sql_name
 from gamewatch.functions.structs import as_rows
 from gamewatch.models import Cluster, ClusterModel
 from gamewatch.operators.scaling import standardize

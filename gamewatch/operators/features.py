@@ -10,13 +10,12 @@ Null keys form groups of their own, and repeated rows each count. Where an opera
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamewatch.functions.time import GRAIN_MICROS, instant, utc_floor
+from gamewatch.functions.time import GRAIN_MICROS, utc_floor
 from gamewatch.operators.ranking import best_row
 from gamewatch.schema import FEATURES, ITEM_MINUTE, PLAYER_MINUTE
 
@@ -28,13 +27,6 @@ def with_minute(events: DataFrame, grain: str = "minute") -> DataFrame:
     return events.withColumn("minute_window", utc_floor("event_timestamp", grain))
 
 
-def events_between(events: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
-    """The events from ``start``, if given, up to but excluding ``end``."""
-    timestamp = F.col("event_timestamp")
-    before_end = events.where(timestamp < instant(end))
-    return before_end if start is None else before_end.where(timestamp >= instant(start))
-
-
 def tally(events: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
     """The additive sums behind the features per key, plus ``extra`` aggregates."""
     return events.groupBy(*keys).agg(

@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamewatch.functions.time import as_utc, instant
+from gamewatch.functions.time import as_utc, within
 from gamewatch.sources.scratch import materialize
 
 HOLDOUT = timedelta(days=1)
@@ -30,23 +30,10 @@ def history_end(as_of: datetime | None = None, holdout: timedelta = HOLDOUT) ->
 
 
 def training_history(
-    df: DataFrame,
-    as_of: datetime | None = None,
-    holdout: timedelta = HOLDOUT,
-    time_column: str = "minute_window",
+    features: DataFrame, as_of: datetime | None = None, holdout: timedelta = HOLDOUT
 ) -> DataFrame:
-    """The features, or events, of the minutes before the held-out period."""
-    return df.where(F.col(time_column) < instant(history_end(as_of, holdout)))
-
-
-def held_out(
-    df: DataFrame,
-    as_of: datetime | None = None,
-    holdout: timedelta = HOLDOUT,
-    time_column: str = "minute_window",
-) -> DataFrame:
-    """The features, or events, of the minutes after the training history."""
-    return df.where(F.col(time_column) >= instant(history_end(as_of, holdout)))
+    """The features of the minutes before the held-out period."""
+    return features.where(within("minute_window", None, history_end(as_of, holdout)))
 
 
 def repeatable_sample(df: DataFrame, keys: Sequence[str], size: int, seed: int = 42) -> DataFrame:

@@ -13,13 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamewatch.functions.numeric import sql_double, sql_name
+from gamewatch.functions.sql_text import sql_double, sql_name
 from gamewatch.functions.structs import as_rows, computed_once
 from gamewatch.models import Autoencoder, Layer, Scaler
 from gamewatch.operators.quantiles import quantiles
 from gamewatch.operators.scaling import feature_matrix, fit_scaler, standardize
 from gamewatch.sources.literals import small_table
-from gamewatch.sources.scratch import materialize
+from gamewatch.sources.scratch import materialize, scratch_scope
 
 # A calibrated threshold leaves this share of the training errors at or below it.
 THRESHOLD_LEVEL = 0.99
@@ -90,6 +90,7 @@ def fit_input(
     return matrix, fit_scaler(matrix, features)
 
 
+@scratch_scope()
 def calibrate(
     history: DataFrame, model: Autoencoder, level: float = THRESHOLD_LEVEL
 ) -> Calibration:
@@ -99,6 +100,7 @@ def calibrate(
     return Calibration(*summary, *quantiles(errors, "mse", [level]))
 
 
+@scratch_scope()
 def recalibrate(
     history: DataFrame, model: Autoencoder, level: float = THRESHOLD_LEVEL
 ) -> tuple[Autoencoder, Calibration]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamewatch.functions.numeric import sql_name
+from gamewatch.functions.sql_text import sql_name
 from gamewatch.functions.structs import as_rows
 from gamewatch.functions.time import utc_date
 

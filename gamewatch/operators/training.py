@@ -4,9 +4,9 @@ The standardised rows are dealt evenly into shards of bounded size. In each pass
 on one shard and Spark averages the tasks' results by row count, so only one set of parameters
 ever leaves the executors.
 
-A row's shard and place follow from a hash of its key, and a task's randomness from its shard
-number. So a lost task is simply run again, and the same rows give the same model on any cluster.
-The key is all columns but the features; without any, equal vectors have to share a shard.
+A row's shard and place follow from a number stored with it, and a task's randomness from its shard
+number, so a lost task is simply run again. Given the ``keys`` that identify a row, that number is
+their hash, and the same rows give the same model on any cluster.
 """
 
 import logging
@@ -30,7 +30,7 @@ from gamewatch.operators.reconstruction import Calibration, calibrate, fit_input
 from gamewatch.operators.scaling import standardize
 from gamewatch.schema import FEATURES
 from gamewatch.sources.literals import small_table
-from gamewatch.sources.scratch import cached
+from gamewatch.sources.scratch import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,11 @@ class TrainingRun(NamedTuple):
     losses: dict[int, float]
 
 
+@scratch_scope()
 def fit_autoencoder(
     history: DataFrame,
     name: str,
+    keys: Sequence[str] = (),
     features: Sequence[str] = FEATURES,
     hidden: Sequence[int] = HIDDEN_WIDTHS,
     epochs: int = EPOCHS,
@@ -81,10 +83,10 @@ def fit_autoencoder(
     """Train a fresh network with ReLU hidden layers to reproduce the standardised history.
 
     In each epoch every task runs shuffled mini-batch Adam over its shard, and the resulting
-    parameters are averaged (McMahan et al., 2017). So narrow a network often settles badly, so
+    parameters are averaged (McMahan et al., 2017). A network this narrow often settles badly, so
     ``starts`` initialisations are trained side by side and the best is kept.
     """
-    matrix, scaler = _prepare(history, features)
+    matrix, scaler = _prepare(history, features, keys)
     widths = (len(features), *hidden, len(features))
     shape = Architecture(widths, rectified=(True,) * len(hidden) + (False,))
     state = Adam.start(shape.initialize(starts, np.random.default_rng(seed)))
@@ -102,6 +104,7 @@ def fit_autoencoder(
     return _calibrated(model, matrix, dict(enumerate(losses[0].tolist(), start=1)))
 
 
+@scratch_scope()
 def fine_tune(
     history: DataFrame, model: Autoencoder, name: str, updates: int = EPOCHS
 ) -> TrainingRun:
@@ -135,9 +138,10 @@ def loss_table(spark: SparkSession, losses: dict[int, float]) -> DataFrame:
     return small_table(spark, losses.items(), "epoch int, loss double").coalesce(1)
 
 
-def _prepare(history: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Scaler]:
-    identity = [column for column in history.columns if column not in features] or features
-    drawn = history.withColumn("draw", F.xxhash64(*identity))
+def _prepare(
+    history: DataFrame, features: Sequence[str], keys: Sequence[str] = ()
+) -> tuple[DataFrame, Scaler]:
+    drawn = history.withColumn("draw", F.xxhash64(*keys or [F.monotonically_increasing_id()]))
     matrix, scaler = fit_input(drawn, features, keep=["draw"])
     if not scaler.training_rows:
         raise EmptyHistoryError("there is no history to train on; check the source and run time")

@@ -19,8 +19,6 @@ from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import ACTIVITY_FEATURES, CATEGORY_COLUMNS
 from gamewatch.sources.scratch import materialize
 
-PREDICTIONS_TABLE = "minute_cluster_predictions"
-
 
 def minute_quantity_histogram(spark: SparkSession, source: Source, *, bins: int = 50) -> DataFrame:
     """Show how the volume per minute is distributed, in bins of equal width."""
@@ -46,7 +44,7 @@ def activity_cluster_study(
     fitted = fit_kmeans(minutes, ACTIVITY_FEATURES, k, seed=seed)
     model = workspace.save_model(fitted, ACTIVITY_MODEL)
     workspace.report(quality_table(spark, model), "activity_model_quality")
-    predictions = workspace.save_table(assign_clusters(minutes, model), PREDICTIONS_TABLE)
+    predictions = workspace.save_table(assign_clusters(minutes, model), "study_predictions")
     workspace.report(summarize_clusters(predictions, ACTIVITY_FEATURES), "activity_clusters")
     return predictions
 
@@ -60,7 +58,7 @@ def minute_cluster_predictions(
 ) -> DataFrame:
     """Save each minute's cluster under a stored activity model."""
     predictions = _assigned_minutes(GameData(spark, source), model)
-    return Workspace(spark, output_dir).save_table(predictions, PREDICTIONS_TABLE)
+    return Workspace(spark, output_dir).save_table(predictions, "minute_cluster_predictions")
 
 
 def cluster_evaluation(
@@ -138,7 +136,7 @@ def outlier_cluster_drilldown(
     data, workspace = GameData(spark, source), Workspace(spark, output_dir)
     all_events, clusters = data.events(), data.cluster_model(model)
     assigned = assign_clusters(_minutes(all_events), clusters)
-    predictions = workspace.save_table(assigned, PREDICTIONS_TABLE)
+    predictions = workspace.save_table(assigned, "drilldown_predictions")
     outlier = highest_volume_cluster(predictions, clusters)
     events = materialize(cluster_events(all_events, cluster_members(predictions, outlier)))
 

@@ -6,7 +6,6 @@ from gamewatch.models import ClusterModel
 from gamewatch.operators import anomalies, attribution, cluster_profiles
 from gamewatch.operators.anomalies import CONTAMINATION
 from gamewatch.operators.clustering import assign_clusters, measure_clusters
-from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.rates import BAN_THRESHOLD, top_suspects
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData, Source
 from gamewatch.plans.workspace import Workspace
@@ -55,7 +54,7 @@ def distance_anomalies(
 ) -> DataFrame:
     """Score every item-minute by its distance from its cluster, and flag the farthest share."""
     data = GameData(spark, source)
-    features = item_minute_stats(data.events())
+    features = data.item_minutes()
     scored = anomalies.detect_anomalies(features, data.cluster_model(model), contamination)
     return scored.drop("cutoff")
 
@@ -65,7 +64,7 @@ def top_anomalies(
 ) -> DataFrame:
     """Rank the item-minutes farthest from their cluster, where unknown exploits show first."""
     data = GameData(spark, source)
-    scored = anomalies.score_distances(item_minute_stats(data.events()), data.cluster_model(model))
+    scored = anomalies.score_distances(data.item_minutes(), data.cluster_model(model))
     return anomalies.farthest_rows(scored, top).drop("distance")
 
 
@@ -79,7 +78,7 @@ def distance_anomaly_reasons(
     """Explain each flagged item-minute by the feature that sets it apart from its cluster."""
     data = GameData(spark, source)
     clusters = data.cluster_model(model)
-    scored = anomalies.detect_anomalies(item_minute_stats(data.events()), clusters, contamination)
+    scored = anomalies.detect_anomalies(data.item_minutes(), clusters, contamination)
     explained = anomalies.explain_distances(scored.where("is_anomaly"), clusters)
     return explained.drop(*FEATURES, "distance", "cutoff", "is_anomaly")
 
@@ -89,7 +88,7 @@ def normal_cluster_baseline(
 ) -> DataFrame:
     """Derive a serving baseline from the normal cluster's members, instead of estimating one."""
     data = GameData(spark, source)
-    assigned = assign_clusters(item_minute_stats(data.events()), data.cluster_model(model))
+    assigned = assign_clusters(data.item_minutes(), data.cluster_model(model))
     return cluster_profiles.normal_baseline(assigned)
 
 
@@ -99,7 +98,7 @@ def daily_cluster_drift(
     """Track each cluster's share and tightness by day, to see when the model needs retraining."""
     data = GameData(spark, source)
     clusters = data.cluster_model(model)
-    assigned = assign_clusters(item_minute_stats(data.events()), clusters)
+    assigned = assign_clusters(data.item_minutes(), clusters)
     return cluster_profiles.cluster_drift(assigned, clusters)
 
 
@@ -133,5 +132,5 @@ def cluster_event_type_mix(
 
 def _measured_model(data: GameData, model: str) -> ClusterModel:
     clusters = data.cluster_model(model)
-    assigned = assign_clusters(item_minute_stats(data.events()), clusters)
+    assigned = assign_clusters(data.item_minutes(), clusters)
     return measure_clusters(assigned, clusters)

@@ -22,7 +22,7 @@ from gamewatch.plans.inputs import (
 )
 from gamewatch.plans.network_training import ITEM_AUTOENCODER
 from gamewatch.plans.workspace import SCHEMA, Workspace
-from gamewatch.schema import PLAYER_MINUTE
+from gamewatch.schema import ITEM_MINUTE, PLAYER_MINUTE
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.sql_objects import create_cluster_function
 
@@ -103,7 +103,7 @@ def train_deploy_investigate(
     """
     workspace = Workspace(spark, output_dir)
     history = training_history(item_minute_feature_store(spark, source), as_of)
-    run = fit_autoencoder(history, ITEM_AUTOENCODER, epochs=epochs, seed=seed)
+    run = fit_autoencoder(history, ITEM_AUTOENCODER, ITEM_MINUTE, epochs=epochs, seed=seed)
     workspace.save_training_run(run)
 
     exported = workspace.model_path(ITEM_AUTOENCODER)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.operators import sketches
 from gamewatch.operators.anomalies import CONTAMINATION, detect_anomalies
-from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.reconstruction import fit_input, reconstruction_error
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData, Source
 from gamewatch.schema import CATEGORY_COLUMNS, ITEM_MINUTE
@@ -41,7 +40,7 @@ def approx_error_thresholds(
     """Estimate percentiles of a stored autoencoder's errors on history, as candidate thresholds."""
     data = GameData(spark, source)
     network = data.network(model)
-    matrix, scaler = fit_input(item_minute_stats(data.history_events(as_of)), network.features)
+    matrix, scaler = fit_input(data.item_history(as_of), network.features)
     errors = reconstruction_error(matrix, replace(network, scaler=scaler))
     estimates = sketches.approx_percentile_table(errors, "mse", percents)
     return estimates.withColumnsRenamed({"row_count": "history_rows", "estimate": "threshold"})
@@ -56,7 +55,7 @@ def approx_distance_anomalies(
 ) -> DataFrame:
     """List the item-minutes farthest from their cluster, under an estimated cutoff."""
     data = GameData(spark, source)
-    features = item_minute_stats(data.events())
+    features = data.item_minutes()
     scored = detect_anomalies(features, data.cluster_model(model), contamination, exact=False)
     anomalies = scored.where("is_anomaly")
     return anomalies.select(*ITEM_MINUTE, "centroid_id", "normalized_distance", "cutoff")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gamewatch.operators.explore import player_item_volumes
 from gamewatch.operators.features import (
     game_minute_stats,
-    item_minute_stats,
     item_stats_by_grain,
     peak_minutes,
     player_minute_stats,
@@ -34,7 +33,7 @@ def item_minute_feature_store(
     data = GameData(spark, source)
     if "." in view:
         return create_feature_view(spark, view, data.location(EVENT_LOG))
-    return register_view(item_minute_stats(data.events()), view)
+    return register_view(data.item_minutes(), view)
 
 
 def item_features_by_grain(
@@ -72,7 +71,7 @@ def feature_json_export(
     spark: SparkSession, source: Source, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export the item features as JSON lines, and return the lines as they read back."""
-    features = item_minute_stats(GameData(spark, source).events())
+    features = GameData(spark, source).item_minutes()
     path = Workspace(spark, output_dir).path("exports", FEATURE_VIEW)
     write_json_records(features, path)
     return read_json_records(spark, path, features.schema)
@@ -116,7 +115,7 @@ def feature_store_late_merge(
     data = GameData(spark, source)
     store = FeatureStore(spark, Workspace(spark, output_dir).path("merged_features"))
     for delivery in deliveries:
-        store.apply(delivery, data.events(delivery))
+        store.apply(delivery, data.delivery(delivery))
     return store.read()
 
 
@@ -134,5 +133,5 @@ def player_peak_late_upsert(
     data = GameData(spark, source)
     store = PlayerPeakStore(spark, Workspace(spark, output_dir).path("player_peaks"))
     for delivery in deliveries:
-        store.apply(delivery, data.events(delivery))
+        store.apply(delivery, data.delivery(delivery))
     return store.read().drop("unique_players")

@@ -4,8 +4,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamewatch.functions.time import within
 from gamewatch.operators.explore import profile_columns
-from gamewatch.operators.features import events_between
 from gamewatch.operators.messages import LATENESS_SECONDS, daily_delays, rejected_messages
 from gamewatch.plans.inputs import (
     EVENT_LOG,
@@ -16,7 +16,7 @@ from gamewatch.plans.inputs import (
     Source,
 )
 from gamewatch.plans.workspace import Workspace
-from gamewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA, check_schema
+from gamewatch.schema import EVENT_COLUMNS
 from gamewatch.sources.tables import open_table
 from gamewatch.stores.event_log import EventLog
 from gamewatch.stores.feed import MessageStore
@@ -73,16 +73,15 @@ def event_log_load(
     data = GameData(spark, source)
     event_log = EventLog(spark, Workspace(spark, output_dir).path("event_log"))
     for delivery in deliveries:
-        event_log.apply(delivery, data.events(delivery))
+        event_log.apply(delivery, data.delivery(delivery))
     return event_log.daily_summary()
 
 
 def event_schema_profile(spark: SparkSession, source: Source) -> DataFrame:
     """List the event log's columns and types, with how complete and how varied each one is."""
-    location = GameData(spark, source).location(EVENT_LOG)
-    stored = open_table(spark, location)
-    check_schema(stored, EVENT_SCHEMA, location)
-    return profile_columns(stored)
+    data = GameData(spark, source)
+    stored_order = open_table(spark, data.location(EVENT_LOG)).columns
+    return profile_columns(data.events().select(*sorted(EVENT_COLUMNS, key=stored_order.index)))
 
 
 def event_window_extract(
@@ -96,5 +95,5 @@ def event_window_extract(
     """Save the events of the last whole clock minutes before a given time, for exploration."""
     end = end.replace(second=0, microsecond=0)
     start = end - timedelta(minutes=minutes)
-    events = events_between(GameData(spark, source).events(), start, end)
+    events = GameData(spark, source).events().where(within("event_timestamp", start, end))
     return Workspace(spark, output_dir).save_table(events, "event_extract")

@@ -2,14 +2,22 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gamewatch.functions.time import midnight, within
 from gamewatch.models import Autoencoder, ClusterModel
-from gamewatch.operators.history import training_history
-from gamewatch.schema import EVENT_SCHEMA, LOOKUP_SCHEMA, MESSAGE_SCHEMA, REQUEST_SCHEMA
+from gamewatch.operators.features import item_minute_stats
+from gamewatch.operators.history import history_end
+from gamewatch.schema import (
+    EVENT_SCHEMA,
+    ITEM_MINUTE_SCHEMA,
+    LOOKUP_SCHEMA,
+    MESSAGE_SCHEMA,
+    REQUEST_SCHEMA,
+)
 from gamewatch.sources import model_tables
 from gamewatch.sources.files import join_path
 from gamewatch.sources.model_store import load_autoencoder, load_model
@@ -21,6 +29,9 @@ MESSAGE_FEED = "event_messages"
 REQUESTS = "score_requests"
 LOOKUPS = "player_lookups"
 
+# Stored features. Jobs read them instead of the log if they are given a location.
+ITEM_MINUTES = "item_minutes"
+
 # The stored models that scoring jobs use unless they are given another.
 BEHAVIOR_MODEL = "item_behavior"
 ACTIVITY_MODEL = "minute_activity"
@@ -36,11 +47,14 @@ RUN_TIME = datetime(2025, 3, 17, tzinfo=UTC)
 class Tables:
     """The input tables: each is ``<folder>/<name>.parquet`` unless ``elsewhere`` locates it.
 
-    A location is a Parquet path, a catalog table or view, or a table that a loading job wrote.
+    A location is a Parquet path, a catalog table or view, or a table that another job wrote. With
+    ``since`` or ``before``, batch jobs see only those UTC days of the log, and no untimed events.
     """
 
     folder: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    since: date | None = None
+    before: date | None = None
 
 
 # What a job reads from: a data folder, or ``Tables`` if some tables lie outside it.
@@ -53,23 +67,36 @@ class GameData:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self._spark = spark
         self._tables = source if isinstance(source, Tables) else Tables(source)
+        self._period = [day and midnight(day) for day in (self._tables.since, self._tables.before)]
 
     def location(self, table: str) -> str:
         """Where one table is."""
         in_folder = join_path(self._tables.folder, f"{table}.parquet")
         return self._tables.elsewhere.get(table, in_folder)
 
-    def events(self, table: str = EVENT_LOG) -> DataFrame:
-        """The event log, or another delivery of events."""
-        return read_events(self._spark, self.location(table))
+    def events(self) -> DataFrame:
+        """The event log."""
+        return read_events(self._spark, self.location(EVENT_LOG), *self._period)
 
-    def history_events(self, as_of: datetime) -> DataFrame:
-        """The events of the minutes that a model trained at ``as_of`` may learn from."""
-        return training_history(self.events(), as_of, time_column="event_timestamp")
+    def delivery(self, table: str) -> DataFrame:
+        """A delivery of events. It is taken once and so always whole."""
+        return read_events(self._spark, self.location(table))
 
-    def event_stream(self) -> DataFrame:
-        """The event log as a stream of arriving files."""
-        return read_stream(self._spark, self.location(EVENT_LOG), EVENT_SCHEMA)
+    def event_stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The event log as a stream; only a job that drops nothing may limit its batches."""
+        return read_stream(self._spark, self.location(EVENT_LOG), EVENT_SCHEMA, batch_bytes)
+
+    def item_minutes(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The item features, between two whole minutes if given: as stored, or from the log."""
+        if ITEM_MINUTES not in self._tables.elsewhere:
+            return item_minute_stats(self.events().where(within("event_timestamp", start, end)))
+        stored = read_table(self._spark, self.location(ITEM_MINUTES), ITEM_MINUTE_SCHEMA)
+        in_period = within("minute_window", *self._period)
+        return stored.where(in_period & within("minute_window", start, end))
+
+    def item_history(self, as_of: datetime) -> DataFrame:
+        """The item features that a model trained at ``as_of`` may learn from."""
+        return self.item_minutes(end=history_end(as_of))
 
     def messages(self) -> DataFrame:
         """The broker's raw feed, redeliveries included."""

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.operators.anomalies import CONTAMINATION, calibrate_cutoff, flag_new_rows
 from gamewatch.operators.cluster_profiles import centroid_moves
-from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.messages import LATENESS_SECONDS
 from gamewatch.operators.rates import BAN_THRESHOLD, RATE
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
 from gamewatch.sources.deliveries import DeliveryTable
+from gamewatch.sources.tables import BATCH_BYTES
 from gamewatch.stores.feed import FeedSeriesStore, ResponseStore
 from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, PlayerPeakStore
 from gamewatch.streaming.centroids import HALF_LIFE, AdaptiveClusters
@@ -115,7 +115,7 @@ def stream_distance_alerts(
     data, workspace = GameData(spark, source), Workspace(spark, output_dir)
     clusters = data.cluster_model(model)
     if clusters.cutoff is None:
-        history = item_minute_stats(data.history_events(as_of))
+        history = data.item_history(as_of)
         calibrated = calibrate_cutoff(history, clusters, contamination)
         clusters = workspace.save_model(calibrated, "calibrated_behavior")
     flagged = flag_new_rows(stream_item_stats(data.event_stream(), lateness_seconds), clusters)
@@ -212,4 +212,4 @@ class _LiveOutput:
 
 
 def _timed_events(spark: SparkSession, source: Source) -> DataFrame:
-    return GameData(spark, source).event_stream().where("event_timestamp IS NOT NULL")
+    return GameData(spark, source).event_stream(BATCH_BYTES).where("event_timestamp IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamewatch.operators import comparisons, verdicts
 from gamewatch.operators.anomalies import CONTAMINATION
 from gamewatch.operators.attribution import risk_board
-from gamewatch.operators.features import item_minute_stats, player_minute_stats
+from gamewatch.operators.features import player_minute_stats
 from gamewatch.operators.lookups import answer_with_latest, answer_with_peaks
 from gamewatch.operators.rates import BAN_THRESHOLD
 from gamewatch.operators.reconstruction import expected_values
@@ -145,7 +145,7 @@ def cluster_network_agreement(
     Few shared flags mean that the two approaches find different things and both are worth running.
     """
     data = GameData(spark, source)
-    history = item_minute_stats(data.history_events(as_of))
+    history = data.item_history(as_of)
     models = data.cluster_model(cluster_model), data.network(network)
     return comparisons.compare_clusters_with_network(history, *models, contamination)
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gamewatch.errors import EmptyHistoryError
 from gamewatch.functions.time import instant
 from gamewatch.operators import scaling
-from gamewatch.operators.features import item_minute_stats, player_minute_stats
-from gamewatch.operators.history import held_out, history_end, repeatable_sample
+from gamewatch.operators.features import player_minute_stats
+from gamewatch.operators.history import history_end, repeatable_sample
 from gamewatch.operators.reconstruction import recalibrate, reconstruction_error, weight_table
 from gamewatch.operators.training import EPOCHS, fine_tune, fit_autoencoder, loss_table
 from gamewatch.operators.verdicts import verdicts
@@ -74,7 +74,8 @@ def autoencoder_training(
 
     Returns one row per weight and bias of the stored copy, beside the errors that it reached.
     """
-    run = fit_autoencoder(_history(spark, source, as_of), name, epochs=epochs, seed=seed)
+    history = _history(spark, source, as_of)
+    run = fit_autoencoder(history, name, ITEM_MINUTE, epochs=epochs, seed=seed)
     model = Workspace(spark, output_dir).save_training_run(run)
     return weight_table(spark, model).withColumns(
         {
@@ -131,7 +132,7 @@ def holdout_anomalies(
     """Flag the held-out item-minutes whose error exceeds a threshold set on history alone."""
     data = GameData(spark, source)
     calibrated, errors = recalibrate(_history(spark, source, as_of), data.network(model))
-    latest = item_minute_stats(held_out(data.events(), as_of, time_column="event_timestamp"))
+    latest = data.item_minutes(start=history_end(as_of))
     scored = reconstruction_error(latest, calibrated).select(
         *ITEM_MINUTE,
         "mse",
@@ -157,10 +158,11 @@ def player_autoencoder_anomalies(
     events = GameData(spark, source).events().where(F.isnotnull("event_timestamp"))
     is_history = F.col("minute_window") < instant(history_end(as_of))
     vectors = materialize(player_minute_stats(events)).withColumn("is_history", is_history)
-    run = fit_autoencoder(vectors.where(is_history), "player_autoencoder", epochs=epochs, seed=seed)
+    history = vectors.where(is_history)
+    run = fit_autoencoder(history, "player_autoencoder", PLAYER_MINUTE, epochs=epochs, seed=seed)
     judged = verdicts(vectors, Workspace(spark, output_dir).save_training_run(run))
     return judged.select(*PLAYER_MINUTE, "is_history", "mse", "threshold", "verdict")
 
 
 def _history(spark: SparkSession, source: Source, as_of: datetime) -> DataFrame:
-    return item_minute_stats(GameData(spark, source).history_events(as_of))
+    return GameData(spark, source).item_history(as_of)

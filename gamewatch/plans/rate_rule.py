@@ -34,7 +34,7 @@ def ban_list_late_upsert(
     data = GameData(spark, source)
     store = BanListStore(spark, Workspace(spark, output_dir).path("ban_list"), threshold)
     for delivery in deliveries:
-        store.apply(delivery, data.events(delivery))
+        store.apply(delivery, data.delivery(delivery))
     return store.read()
 
 

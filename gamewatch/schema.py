@@ -40,6 +40,17 @@ LOOKUP_SCHEMA = (
     .add("player_id", StringType())
 )
 
+ITEM_MINUTE_SCHEMA = (
+    StructType()
+    .add("item_id", LongType())
+    .add("location_id", LongType())
+    .add("minute_window", TimestampType())
+    .add("transaction_count", LongType())
+    .add("total_quantity", LongType())
+    .add("unique_players", LongType())
+    .add("avg_price", DoubleType())
+)
+
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 
 # The event columns whose values are worth counting: who, what and which kind of action.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamewatch.functions.numeric import sql_name
+from gamewatch.functions.sql_text import sql_qualified_name
 from gamewatch.sources.files import Folder, join_path
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.tables import open_table
@@ -35,18 +35,13 @@ def create_schema_of(spark: SparkSession, name: str, location: str | None = None
     schema = name.rpartition(".")[0]
     if not schema:
         raise ValueError(f"the name must have the form schema.name, not {name!r}")
-    create = f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}"
+    create = f"CREATE SCHEMA IF NOT EXISTS {sql_qualified_name(schema)}"
     if location is None:
         spark.sql(create)
     else:
         spark.sql(f"{create} LOCATION :location", {"location": location})
 
 
-def quoted(name: str) -> str:
-    """A dotted name, quoted for use in SQL text."""
-    return ".".join(map(sql_name, name.split(".")))
-
-
 def list_columns(spark: SparkSession, source: str) -> DataFrame:
     """The name, place (from 1) and stored type of each column of a table or Parquet location."""
     columns = enumerate(open_table(spark, source).dtypes, start=1)

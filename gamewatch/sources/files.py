@@ -68,13 +68,6 @@ class Folder:
         if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(join_path(self.path, name))
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return join_path(self.path, name)
-
     def _visible_names(self) -> Iterator[str]:
         if not self.exists():
             return
@@ -86,3 +79,20 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(join_path(self.path, name))
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``, removed when the application ends at the latest.
+
+    It is the only kind of folder that can be removed, so nothing but our own scratch ever is.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, join_path(parent, f"scratch-{uuid4().hex}"))
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)

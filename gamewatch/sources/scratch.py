@@ -2,12 +2,15 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.errors import ConfigurationError
-from gamewatch.sources.files import Folder, join_path
+from gamewatch.sources.files import TemporaryFolder, join_path
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,14 +34,28 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need and never go back to the event log. Unlike a
     cache, the copy needs no release, so it can back a DataFrame that is handed to the caller. It
-    is removed when the application ends.
+    is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
     spark = df.sparkSession
-    path = join_path(Folder(spark, shared_folder(spark)).temporary_subfolder("scratch"), "rows")
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    path = join_path(folder.path, "rows")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what a block or function materialises as soon as it ends.
+
+    Results must be saved or collected within it. A session that lives long should wrap each job.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block that reads it repeatedly."""

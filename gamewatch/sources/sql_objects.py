@@ -5,9 +5,9 @@ Both are stored in the catalog as plain Spark SQL, so any session can use them w
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamewatch.functions.numeric import sql_double, sql_name
+from gamewatch.functions.sql_text import sql_double, sql_name, sql_qualified_name
 from gamewatch.models import Cluster, ClusterModel
-from gamewatch.sources.catalog import create_schema_of, quoted
+from gamewatch.sources.catalog import create_schema_of
 from gamewatch.sources.tables import is_path, parquet_files, read_events
 
 _ITEM_MINUTES = """
@@ -27,7 +27,8 @@ def create_feature_view(spark: SparkSession, name: str, location: str) -> DataFr
     if is_path(location):
         events = f"parquet.{sql_name(parquet_files(spark, location))}"
     create_schema_of(spark, name)
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {_ITEM_MINUTES.format(events=events)}")
+    query = _ITEM_MINUTES.format(events=events)
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_qualified_name(name)} AS {query}")
     return spark.table(name)
 
 
@@ -41,7 +42,7 @@ def create_cluster_function(spark: SparkSession, name: str, model: ClusterModel)
     candidates = ", ".join(_candidate_sql(model, cluster) for cluster in model.clusters)
     create_schema_of(spark, name)
     spark.sql(
-        f"CREATE OR REPLACE FUNCTION {quoted(name)}({parameters}) "
+        f"CREATE OR REPLACE FUNCTION {sql_qualified_name(name)}({parameters}) "
         f"RETURN array_min(array({candidates}))"
     )
     return f"{name}({', '.join(model.features)})"

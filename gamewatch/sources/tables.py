@@ -5,16 +5,22 @@ a table or view in the catalog.
 """
 
 import re
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamewatch.errors import SourceError
+from gamewatch.functions.time import as_utc, within
 from gamewatch.schema import EVENT_SCHEMA, check_schema
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.files import Folder
 
+# A stream works off a backlog in micro-batches of this size, which bounds what a stop loses.
+BATCH_BYTES = 256 * 1024**3
+
 
 def is_path(location: str) -> bool:
     """Whether ``location`` is in a file system rather than in a catalog."""
@@ -28,7 +34,7 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
             return spark.table(location)
         deliveries = DeliveryTable.find(spark, location)
         if deliveries:
-            return deliveries.read().select(*deliveries.schema.names)
+            return deliveries.read()
         return spark.read.parquet(location)
     except AnalysisException as error:
         raise SourceError(f"cannot read {location}: {error.getMessage()}") from error
@@ -39,20 +45,36 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return check_schema(open_table(spark, location), schema, location)
 
 
-def read_events(spark: SparkSession, location: str) -> DataFrame:
-    """The seven event columns of a table."""
-    return read_table(spark, location, EVENT_SCHEMA)
+def read_events(
+    spark: SparkSession, location: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The seven event columns of a table, from ``start`` up to but excluding ``end`` if given.
+
+    Of a delivery table, the files of other days are not opened.
+    """
+    events = open_table(spark, location)
+    if {"delivery_id", "event_day"} <= set(events.columns):
+        day = F.col("event_day")
+        events = events.where(day >= as_utc(start).date()) if start else events
+        events = events.where(day <= as_utc(end).date()) if end else events
+    return check_schema(events, EVENT_SCHEMA, location).where(within("event_timestamp", start, end))
 
 
-def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+def read_stream(
+    spark: SparkSession, location: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The rows arriving in a table, as a stream; files already there are checked first.
 
-    Each micro-batch takes every file that has arrived, so one delivery is never split and its
-    rows cannot be late relative to each other.
+    Without ``batch_bytes`` a micro-batch takes every file that has arrived, so that a delivery is
+    never split and its rows cannot be late relative to each other.
     """
+    # By default a file that arrives with a week-old modification time would be skipped.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if not is_path(location):
         read_table(spark, location, schema)
-        return spark.readStream.table(location).select(*schema.names)
+        return reader.table(location).select(*schema.names)
 
     folder = Folder(spark, location)
     if not (folder.exists() and folder.is_empty()):
@@ -61,9 +83,7 @@ def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataF
     if not folder.exists():
         # The file source rejects a plain file, but takes a pattern that matches only that file.
         files = re.sub(r"[^/]+$", r"{\g<0>}", files)
-    # By default a file that arrives with a week-old modification time would be skipped.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.parquet(files).select(*schema.names)
+    return reader.schema(schema).parquet(files).select(*schema.names)
 
 
 def parquet_files(spark: SparkSession, path: str) -> str:

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.errors import ReconciliationError
-from gamewatch.functions.time import instant, utc_date
+from gamewatch.functions.time import midnight, utc_date, within
 from gamewatch.operators.features import item_minute_stats
 from gamewatch.sources.daily import gathered_by_day
 from gamewatch.sources.documents import Document
@@ -114,6 +114,6 @@ def _happened_on(days: Collection[Day]) -> Column:
     timestamp, dates = F.col("event_timestamp"), [day for day in days if day is not None]
     in_span = F.lit(False)
     if dates:
-        start, end = datetime.combine(min(dates), time.min), datetime.combine(max(dates), time.max)
-        in_span = timestamp.between(instant(start), instant(end))
+        start, end = midnight(min(dates)), midnight(max(dates)) + timedelta(days=1)
+        in_span = within("event_timestamp", start, end)
     return (in_span | (timestamp.isNull() & (None in days))) & _is_among(utc_date(timestamp), days)

@@ -5,7 +5,8 @@ processes what has arrived and ends, and the next start on the same checkpoint c
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -23,6 +24,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 def start_deliveries(
     stream: DataFrame,
@@ -66,12 +69,10 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> Iterator[DataStreamWriter]:
     """A writer to start within the block. A stream keeps the settings that it was started with."""
     conf = stream.sparkSession.conf
-    unset = [key for key in STREAM_DEFAULTS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _starting, ExitStack() as restore:
+        for key, value in STREAM_DEFAULTS.items():
+            if conf.get(key, None) is None:
+                conf.set(key, value)
+                restore.callback(conf.unset, key)
         yield stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
-    finally:
-        for key in unset:
-            conf.unset(key)

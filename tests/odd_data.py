@@ -89,7 +89,7 @@ def random_events(draw: random.Random, count: int) -> list[tuple]:
             draw.choice(PLAYERS),
             draw.choice([0, 1, 2, 3, -5]),
             draw.choice([0, 10, 2**40]),
-            draw.choice(["buy", "BUY", "sell ", ""]),
+            draw.choice(["buy", "BUY", "sell ", "", "mine", "Mine", "destroy"]),
             draw.choice([0, -3, 1, draw.randrange(500), draw.randrange(50_000)]),
             draw.choice([0.0, 1.0, 7.25, draw.uniform(1, 100), draw.uniform(1, 5e6)]),
         )

@@ -97,7 +97,7 @@ def test_a_minutes_events_come_back_whole_and_untimed_ones_never(spark):
 def test_the_drill_down_leaves_its_table_and_reports(spark, odd_dir, tmp_path):
     outlier_cluster_drilldown(spark, odd_dir, output_dir=str(tmp_path))
 
-    predictions = spark.table("gamewatch.minute_cluster_predictions")
+    predictions = spark.table("gamewatch.drilldown_predictions")
     assert_same_rows(predictions, run_sql(odd_dir, MINUTE_CLUSTER_PREDICTIONS_SQL))
     counts = run_sql(odd_dir, OUTLIER_VALUE_COUNTS_SQL)
     assert_same_rows(read_report(tmp_path, "outlier_value_counts"), counts)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from gamewatch.operators import features
-from gamewatch.operators.history import held_out, history_end, repeatable_sample, training_history
+from gamewatch.operators.history import history_end, repeatable_sample, training_history
 from gamewatch.operators.scaling import feature_matrix, fit_scaler, standardize
 from gamewatch.plans.feature_store import feature_json_export, item_minute_feature_store
 from gamewatch.plans.network_training import training_history_sample
@@ -94,7 +94,7 @@ def test_a_player_id_is_only_ever_a_value(events, typed, minutes):
 def test_history_ends_strictly_a_day_before_the_run(events):
     minutes, as_of = features.item_minute_stats(events).select("minute_window"), at(DAY + 60)
     assert tuples(training_history(minutes, as_of)) == [(at(0),)]
-    assert_same_rows(held_out(minutes, as_of), [(at(60),)] * 3 + [(at(DAY),)])
+    assert training_history(minutes, as_of + timedelta(microseconds=1)).count() == 4
 
 
 def test_history_never_ends_inside_a_minute():

@@ -9,9 +9,9 @@ from gamewatch.functions.numeric import (
     equal_width_bin,
     population_std,
     round_half_even,
-    sql_double,
     stable_mean,
 )
+from gamewatch.functions.sql_text import sql_double
 from gamewatch.functions.structs import largest_part
 from gamewatch.functions.time import instant, seconds_between, utc_date, utc_floor, utc_text
 from tests.helpers import tuples

@@ -1,5 +1,9 @@
 """Every job with a fixed result returns what its plain SQL statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from gamewatch.cli import all_jobs
@@ -35,28 +39,45 @@ JOINING_JOBS = [
 ]
 
 
-def assert_matches_sql(spark, name: str, data_dir: str) -> int:
-    actual = JOBS[name](spark, data_dir).toArrow()
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "empty_dir"])
+def data(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data) -> Iterator[dict[str, Future]]:
+    """The selected jobs' results. On so little data a job mostly waits, so several run at once."""
+    data_dir = request.getfixturevalue(data)
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            case["name"]: pool.submit(run_job, spark, case["name"], data_dir)
+            for case in cases
+            if case["data"] == data
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+def run_job(spark, name: str, data_dir: str) -> pa.Table:
+    return JOBS[name](spark, data_dir).toArrow()
+
+
+def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
     expected = run_sql(data_dir, statement_of(JOBS[name]))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
-    return actual.num_rows
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_log(spark, medium_dir, name):
-    assert assert_matches_sql(spark, name, medium_dir) > 0
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(spark, name, odd_dir) > 0
-
-
-@pytest.mark.parametrize("name", [name for name in STATED_JOBS if name not in NEED_HISTORY])
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, name, empty_dir)
+def test_on_sample_odd_and_empty_tables(request, results, data, name):
+    if data == "empty_dir" and name in NEED_HISTORY:
+        assert isinstance(results[name].exception(), EmptyHistoryError)
+        return
+    actual = results[name].result()
+    assert_matches_sql(actual, name, request.getfixturevalue(data))
+    assert actual.num_rows > 0 or data == "empty_dir"
 
 
 @pytest.mark.parametrize("name", NEED_HISTORY)
@@ -68,4 +89,4 @@ def test_a_job_that_needs_history_says_so(spark, empty_dir, name):
 @pytest.mark.parametrize("name", JOINING_JOBS)
 def test_when_no_lookup_is_small_enough_to_broadcast(spark, odd_dir, name):
     with settings(spark, {"autoBroadcastJoinThreshold": -1}):
-        assert_matches_sql(spark, name, odd_dir)
+        assert_matches_sql(run_job(spark, name, odd_dir), name, odd_dir)

@@ -4,9 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 
 from gamewatch.models import Cluster, ClusterModel, Scaler
-from gamewatch.operators.kmeans import fit_kmeans, refine_kmeans
+from gamewatch.operators.kmeans import TOLERANCE, fit_kmeans, refine_kmeans
 from gamewatch.operators.scaling import fit_scaler
 from gamewatch.operators.seeding import summarize_on_grid
 from gamewatch.plans import activity, behavior_clusters, cluster_training
@@ -16,7 +18,8 @@ from gamewatch.plans.shared_sql import item_minutes, player_minutes
 from gamewatch.schema import ACTIVITY_FEATURES, FEATURES
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.model_store import load_model
-from tests.helpers import assert_same_rows, matrix, read_report, records, run_sql
+from gamewatch.sources.scratch import materialize
+from tests.helpers import assert_same_rows, matrix, read_report, records, run_sql, vectors_frame
 
 
 def table(spark, points):
@@ -72,6 +75,14 @@ def test_planted_groups_are_recovered_even_a_tiny_far_one(spark):
         assert found.size == size
 
 
+def test_a_fit_is_at_least_as_tight_as_mllibs(spark, medium_dir):
+    points = standardized(item_vectors(medium_dir), item_vectors(medium_dir))
+    vectors = materialize(vectors_frame(spark, points.tolist()))
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(vectors)
+    mllib_cost = KMeans(k=5, seed=42).fit(assembled).summary.trainingCost / len(points)
+    assert fit_kmeans(vectors).mean_squared_distance() <= mllib_cost * (1 + TOLERANCE)
+
+
 def test_a_fit_does_not_depend_on_partitioning(spark):
     points = table(spark, np.random.default_rng(1).lognormal(0, 1, (2000, 2)))
     one, many = (fit_kmeans(points.repartition(n), ["x", "y"]) for n in (1, 7))
@@ -224,7 +235,7 @@ def test_the_activity_study_saves_predictions_and_reports(spark, medium_dir, tmp
 
     model = stored(spark, tmp_path, "minute_activity")
     check_predictions(rows, matrix(rows, ACTIVITY_FEATURES), model)
-    assert_same_rows(spark.table("gamewatch.minute_cluster_predictions"), rows)
+    assert_same_rows(spark.table("gamewatch.study_predictions"), rows)
     saved = str(tmp_path / "models" / "minute_activity")
     quality = activity.cluster_evaluation(spark, medium_dir, model=saved)
     assert_same_rows(read_report(tmp_path, "activity_model_quality"), quality)

@@ -17,8 +17,13 @@ def test_the_ban_list_reads_three_columns_and_counts_before_it_shuffles(spark, s
     assert "partial_count" in plan
 
 
+def test_sorting_the_ban_list_samples_the_violations_and_not_all_rates(spark, small_dir):
+    plan = physical_plan(rate_rule.ban_list(spark, small_dir), "simple")
+    assert re.search(r"rangepartitioning.*\n.*REBALANCE.*\n.*Filter", plan)
+
+
 def test_the_end_of_history_reaches_the_file_scan(spark, small_dir):
-    history = item_minute_stats(GameData(spark, small_dir).history_events(RUN_TIME))
+    history = GameData(spark, small_dir).item_history(RUN_TIME)
     assert re.search(r"PushedFilters: .*LessThan\(event_timestamp", physical_plan(history))
 
 

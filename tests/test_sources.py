@@ -1,7 +1,9 @@
 """Reading input tables, and writing tables, JSON records and intermediate results."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +15,7 @@ from gamewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from gamewatch.sources.catalog import list_columns, save_table
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.json_records import read_json_records, to_json_records, write_json_records
-from gamewatch.sources.scratch import materialize, shared_folder
+from gamewatch.sources.scratch import materialize, scratch_scope, shared_folder
 from gamewatch.sources.tables import read_events, read_stream
 from tests.helpers import assert_same_rows, at, burst, event, events_frame, tuples
 
@@ -83,6 +85,19 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_even_after_a_failure(spark):
+    def exists(df) -> bool:
+        return Path(urlparse(df.inputFiles()[0]).path).exists()
+
+    with scratch_scope():
+        outer = materialize(spark.range(3))
+        with pytest.raises(KeyError), scratch_scope():
+            inner = materialize(outer)
+            raise KeyError
+        assert exists(outer) and not exists(inner)
+    assert not exists(outer) and exists(materialize(spark.range(3)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="set spark.checkpoint.dir"):

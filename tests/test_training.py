@@ -1,10 +1,14 @@
 """Autoencoder training: its arithmetic, its spreading over tasks, and the jobs built on it."""
 
+import subprocess
+import sys
 from contextlib import nullcontext
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from gamewatch.models import SERVING_SCALER, Autoencoder, Layer, Scaler
 from gamewatch.operators import training
@@ -95,21 +99,39 @@ def test_a_network_learns_what_is_normal_and_flags_what_is_not(
     assert numpy_errors(run.model, fast_but_moving_nothing) > 3 * run.model.threshold
 
 
-def test_shards_that_have_to_be_rebuilt_give_the_same_model(spark, monkeypatch):
-    vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist())
-    undisturbed = training.fit_autoencoder(vectors, "plane", epochs=2)
+def short_run(spark, partitions: int = 2, seed: int = 1) -> dict[int, float]:
+    """The losses of two epochs on two shards. Prices are all different, so they serve as keys."""
+    vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist()).repartition(partitions)
+    return training.fit_autoencoder(vectors, "plane", ["avg_price"], epochs=2, seed=seed).losses
+
+
+def test_neither_partitioning_nor_rebuilt_shards_change_a_run_but_the_seed_does(spark, monkeypatch):
+    undisturbed = pytest.approx(short_run(spark), rel=1e-9)
+    assert short_run(spark, seed=2) != undisturbed
+    assert short_run(spark, partitions=7) == undisturbed
     monkeypatch.setattr(training, "cached", nullcontext)
-    rebuilt = training.fit_autoencoder(vectors, "plane", epochs=2)
-    assert rebuilt.losses == pytest.approx(undisturbed.losses, rel=1e-9)
+    assert short_run(spark) == undisturbed
+
+
+def test_equal_vectors_are_spread_over_all_shards(spark):
+    copies = vectors_frame(spark, [(1, 1, 1, 1)] * 40_000)
+    shards = training._shards(*training._prepare(copies, FEATURES))
+    sizes = [size for _, size in shards.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([10_000] * 4, rel=0.05)
+
+
+def test_a_training_task_does_not_need_this_package(spark, monkeypatch, tmp_path):
+    run_on_shards, shipped = training._mean_over_shards, []
 
+    def record(shards, work):
+        shipped.append(cloudpickle.dumps(work))
+        return run_on_shards(shards, work)
 
-def test_a_seed_makes_training_repeatable_on_any_partitioning(spark):
-    vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist())
-    first, again, other = (
-        training.fit_autoencoder(vectors.repartition(parts), "plane", epochs=2, seed=seed).losses
-        for seed, parts in [(1, 2), (1, 7), (2, 2)]
-    )
-    assert first == pytest.approx(again, rel=1e-9) and first != pytest.approx(other)
+    monkeypatch.setattr(training, "_mean_over_shards", record)
+    training.fit_autoencoder(vectors_frame(spark, on_a_plane(9, 1).tolist()), "plane", epochs=1)
+    load = "import pickle, sys; sys.modules['gamewatch'] = None; pickle.load(sys.stdin.buffer)"
+    for task in shipped:
+        subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
