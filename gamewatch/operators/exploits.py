@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamewatch.functions.time import utc_date
+from gamewatch.functions.time import seconds_between, utc_date
 from gamewatch.models import SERVING_SCALER
 from gamewatch.operators.features import item_player_tallies, market_features, tally, with_minute
 from gamewatch.operators.joins import join_lookup, narrow_to
@@ -86,14 +86,14 @@ def steady_players(
     counts over their mean, averaged over the minutes: near 0 for a timer, 1 for random clicks and
     more for bursts. Unlike the gaps between actions, it needs no sort of a player's events.
     """
-    slot = F.floor(F.unix_seconds("event_timestamp") / _SLOT_SECONDS).alias("slot")
     slots, actions = 60 // _SLOT_SECONDS, F.col("actions")
+    slot = F.floor(seconds_between("minute_window", "event_timestamp") / _SLOT_SECONDS)
+    squares = sum(F.count_if(F.col("slot") == number) ** 2 for number in range(slots))
     busy_minutes = (
         with_minute(events.dropna(subset=["player_id", "event_timestamp"]))
-        .groupBy(*PLAYER_MINUTE, slot)
-        .count()
+        .withColumn("slot", slot)
         .groupBy(*PLAYER_MINUTE)
-        .agg(F.sum("count").alias("actions"), F.sum(F.col("count") ** 2).alias("squares"))
+        .agg(F.count("*").alias("actions"), squares.alias("squares"))
         .where(actions > normal_rate)
     )
     dispersion = (slots * F.col("squares") / actions - actions) / (slots - 1)

@@ -131,21 +131,27 @@ def daily_detections(
             F.max(RATE).alias("top_apm"),
         )
     )
-    is_banned = F.isnotnull("player_id") & (F.col("ban_rates") > 0)
-    # A player has one row per day here, however many events they caused.
-    first_ban = F.min(F.when(is_banned, F.col("event_day"))).over(Window.partitionBy("player_id"))
-    fastest = best_row("top_apm", "player_id", ["player_id", "top_apm"], where=is_banned)
+    # Everyone who was not banned shares one row per day, so that only offenders are followed.
+    offender = F.when(F.col("ban_rates") > 0, F.col("player_id")).alias("offender")
+    sums = [F.sum(name).alias(name) for name in ("event_count", "high_skill_rates", "ban_rates")]
+    offender_days = player_days.groupBy("event_day", offender).agg(
+        *sums, F.count("player_id").alias("players"), F.max("top_apm").alias("top_apm")
+    )
+
+    is_offender = F.isnotnull("offender")
+    is_first = F.col("event_day") == F.min("event_day").over(Window.partitionBy("offender"))
+    fastest = best_row("top_apm", "offender", ["offender", "top_apm"], where=is_offender)
+    event_count, *band_counts = sums
     return (
-        player_days.withColumn("first_ban", first_ban)
+        offender_days.withColumn("is_new", is_offender & is_first)
         .groupBy("event_day")
         .agg(
-            F.sum("event_count").alias("event_count"),
-            F.count("player_id").alias("active_players"),
-            F.sum("high_skill_rates").alias("high_skill_rates"),
-            F.sum("ban_rates").alias("ban_rates"),
-            F.count_if(is_banned).alias("banned_players"),
-            F.count_if(F.col("first_ban") == F.col("event_day")).alias("first_time_players"),
-            fastest["player_id"].alias("top_player_id"),
+            event_count,
+            F.sum("players").alias("active_players"),
+            *band_counts,
+            F.count("offender").alias("banned_players"),
+            F.count_if("is_new").alias("first_time_players"),
+            fastest["offender"].alias("top_player_id"),
             fastest["top_apm"].alias("top_apm"),
         )
     )

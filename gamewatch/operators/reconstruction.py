@@ -126,4 +126,6 @@ def weight_table(spark: SparkSession, model: Autoencoder) -> DataFrame:
 def _unit_sql(layer: Layer, unit: int, inputs: Sequence[str]) -> str:
     products = (f"{name} * {sql_double(row[unit])}" for name, row in zip(inputs, layer.weights))
     total = " + ".join([*products, sql_double(layer.bias[unit])])
-    return f"greatest({total}, 0D)" if layer.activation == "relu" else total
+    # This is exactly max(total, 0). Spark gives a sum that is used twice a method of its own, which
+    # keeps a whole network from becoming one method too long for the JVM to compile.
+    return f"(({total}) + abs({total})) * 0.5D" if layer.activation == "relu" else total

@@ -11,7 +11,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM does not compile longer methods. A wide network is faster with its code split up.
+    # The JVM does not compile longer methods, so very large models run faster with code split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column expression doubles the time it takes to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,3 +26,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")

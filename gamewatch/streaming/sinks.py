@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from gamewatch.session import is_single_machine
 from gamewatch.sources.files import Folder
 from gamewatch.sources.literals import small_table
 
@@ -71,8 +72,16 @@ def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> Iterato
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _starting, ExitStack() as restore:
-        for key, value in STREAM_DEFAULTS.items():
+        for key, value in _defaults(stream.sparkSession).items():
             if conf.get(key, None) is None:
                 conf.set(key, value)
                 restore.callback(conf.unset, key)
         yield stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+
+
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return STREAM_DEFAULTS
+    # Partitions that hold state are never merged, and each costs time in every micro-batch.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}

@@ -58,6 +58,7 @@ def test_evidence_is_picked_from_the_log_without_shuffling_it(spark, small_dir):
     [
         network_scoring.all_player_verdicts,
         network_scoring.anomaly_driver_features,
+        network_scoring.cluster_network_agreement,
         network_scoring.model_version_comparison,
         network_scoring.request_reconstruction,
         network_scoring.rule_model_agreement,
