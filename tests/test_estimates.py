@@ -106,5 +106,6 @@ def test_distance_anomalies(spark, data_dir):
 
     assert bool(rows) == bool(scored)
     for cutoff in {row[-1] for row in rows}:
-        assert_rank_within([row[-1] for row in scored], cutoff, 0.95, error=0.001)
+        distances = [round(row[-1], 10) for row in scored]
+        assert_rank_within(distances, round(cutoff, 10), 0.95, error=0.001)
         assert_same_rows(rows, [(*row, cutoff) for row in scored if row[-1] > cutoff + 1e-12])

@@ -18,7 +18,6 @@ from gamewatch.plans.shared_sql import item_minutes, player_minutes
 from gamewatch.schema import ACTIVITY_FEATURES, FEATURES
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.model_store import load_model
-from gamewatch.sources.scratch import materialize
 from tests.helpers import assert_same_rows, matrix, read_report, records, run_sql, vectors_frame
 
 
@@ -76,11 +75,13 @@ def test_planted_groups_are_recovered_even_a_tiny_far_one(spark):
 
 
 def test_a_fit_is_at_least_as_tight_as_mllibs(spark, medium_dir):
-    points = standardized(item_vectors(medium_dir), item_vectors(medium_dir))
-    vectors = materialize(vectors_frame(spark, points.tolist()))
+    raw = item_vectors(medium_dir)
+    # MLlib's result depends on order and partitioning. Both fits get the same, scaled points.
+    vectors = vectors_frame(spark, sorted(standardized(raw, raw).round(9).tolist())).coalesce(1)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(vectors)
-    mllib_cost = KMeans(k=5, seed=42).fit(assembled).summary.trainingCost / len(points)
-    assert fit_kmeans(vectors).mean_squared_distance() <= mllib_cost * (1 + TOLERANCE)
+    mllib_cost = KMeans(k=5, seed=42).fit(assembled).summary.trainingCost / len(raw)
+    cost = fit_kmeans(vectors, standardize=False).mean_squared_distance()
+    assert cost <= mllib_cost * (1 + TOLERANCE)
 
 
 def test_a_fit_does_not_depend_on_partitioning(spark):

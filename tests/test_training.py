@@ -32,6 +32,9 @@ from tests.helpers import (
 
 SHAPE = Architecture((4, 8, 4, 2, 4, 8, 4), rectified=(True,) * 5 + (False,))
 
+# The vectors of ``on_a_plane`` all differ in price, which can therefore identify them.
+PLANE_KEYS = ["avg_price"]
+
 
 def history_of(data_dir: str) -> np.ndarray:
     rows = run_sql(data_dir, f"FROM {item_minutes()} WHERE {IS_HISTORY}")
@@ -89,7 +92,8 @@ def test_a_network_learns_what_is_normal_and_flags_what_is_not(
     monkeypatch.setattr(training, "MIN_SHARD_ROWS", 15_000)
     monkeypatch.setattr(training, "REPLICA_ROWS", 14_000 // replicas_per_shard)
     monkeypatch.setattr(training, "TRIAL_STEPS", 1000)
-    run = training.fit_autoencoder(vectors_frame(spark, on_a_plane(30_001, 1).tolist()), "plane")
+    vectors = vectors_frame(spark, on_a_plane(30_001, 1).tolist())
+    run = training.fit_autoencoder(vectors, "plane", PLANE_KEYS)
 
     held_out = numpy_errors(run.model, on_a_plane(5000, 2))
     assert list(run.losses) == list(range(1, 21)) and run.losses[20] < run.losses[1] / 10
@@ -100,9 +104,9 @@ def test_a_network_learns_what_is_normal_and_flags_what_is_not(
 
 
 def short_run(spark, partitions: int = 2, seed: int = 1) -> dict[int, float]:
-    """The losses of two epochs on two shards. Prices are all different, so they serve as keys."""
+    """The losses of two epochs on two shards."""
     vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist()).repartition(partitions)
-    return training.fit_autoencoder(vectors, "plane", ["avg_price"], epochs=2, seed=seed).losses
+    return training.fit_autoencoder(vectors, "plane", PLANE_KEYS, epochs=2, seed=seed).losses
 
 
 def test_neither_partitioning_nor_rebuilt_shards_change_a_run_but_the_seed_does(spark, monkeypatch):
