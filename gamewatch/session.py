@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile longer methods, so very large models run faster with code split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Fits run many small queries, which would push the scans' compiled code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression doubles the time it takes to build plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
