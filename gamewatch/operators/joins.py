@@ -58,7 +58,19 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how, row_count=row_count, rows_per_task=rows_per_task)
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    row_count: str | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """The shuffle join of ``join_lookup``, for a lookup that is known to be large."""
     if row_count is None:
         key_sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     else:

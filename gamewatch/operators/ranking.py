@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamewatch.sources.scratch import materialize
+
 
 def highest_first(value: str, tie_breakers: Sequence[str]) -> list[Column]:
     """A total order: ``value`` descending, then ``tie_breakers`` ascending with nulls last."""
@@ -29,6 +31,19 @@ def top_rows(df: DataFrame, n: int, order: Sequence[Column], rank_column: str) -
     return df.orderBy(*order).limit(n).select(rank, "*")
 
 
+def numbered(df: DataFrame, order: Sequence[Column], rank_column: str) -> DataFrame:
+    """All rows, numbered from 1 in ``order`` in a last column.
+
+    Each range of the order is numbered by a task of its own and then shifted by the rows before
+    it. Only the ranges' sizes, one per shuffle partition, meet in one place.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    shifts = ranges.groupBy("_range").count().select("_range", before.alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(shifts), "_range").select(*df.columns, rank.alias(rank_column))
+
+
 def best_row(
     value: str, tie_breaker: str, columns: Sequence[str], where: Column | None = None
 ) -> Column:

@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs work best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,19 @@ def build_session(
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all of the session's executors run on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, and leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

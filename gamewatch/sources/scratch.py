@@ -1,18 +1,22 @@
 """Intermediate results that several passes read and that outlive a lost executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.errors import ConfigurationError
-from gamewatch.session import is_single_machine
+from gamewatch.session import is_single_machine, temporary_settings
 from gamewatch.sources.files import TemporaryFolder, join_path
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
+# Once rows are stored, the shuffles that produced them are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the result.
 
     Later passes read only the columns they need and never go back to the event log. Unlike a
@@ -42,10 +46,27 @@ def materialize(df: DataFrame) -> DataFrame:
     if scope := _scope.get():
         scope.callback(folder.remove)
     path = join_path(folder.path, "rows")
-    df.write.parquet(path)
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: materialise a step's result, and remove what the step materialised on the way."""
+
+    @wraps(step)
+    def run(*args, **options) -> DataFrame:
+        with ExitStack() as intermediates:
+            outer_scope = _scope.set(intermediates)
+            try:
+                result = step(*args, **options)
+            finally:
+                _scope.reset(outer_scope)
+            return materialize(result)
+
+    return run
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what a block or function materialises as soon as it ends.
