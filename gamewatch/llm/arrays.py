@@ -92,3 +92,49 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     totals = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values, dtype=np.uint64, out=totals[1:])
     return np.diff(totals[offsets])
+
+
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``np.minimum`` or ``np.maximum`` of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = pick(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that half-open spans cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = starts[1:] > ends[:-1]
+    return starts[is_gap[:-1]], ends[is_gap[1:]]
+
+
+def without_spans(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
+    """The texts of ``text_bytes`` without some ascending spans, each of which lies in one text."""
+    sizes = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)]
+    removed_before = offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
+    return binary_array(kept, offsets - removed_before).cast(pa.binary())
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of ``text_bytes``."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span."""
+    view = data.tobytes()
+    spans = zip(starts.tolist(), ends.tolist(), strict=True)
+    return pa.array([view[start:end] for start, end in spans], pa.binary())
+
+
+def unnested(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The number of the row that each element of a list column is in, and the elements."""
+    return owners_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()

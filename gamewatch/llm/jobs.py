@@ -7,12 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.errors import ConfigurationError
+from gamewatch.llm.embedding_dedup import near_duplicate_vectors
+from gamewatch.llm.expressions import total
+from gamewatch.llm.jaccard_join import jaccard_components
 from gamewatch.llm.language_id import fit_language_filters, identify_languages
 from gamewatch.llm.mixing import mix_sources, sized_documents, source_sizes, source_targets
 from gamewatch.llm.packing import pack_pieces
+from gamewatch.llm.paragraph_dedup import remove_repeated_paragraphs
 from gamewatch.llm.quality import QualityRanker, fit_quality_ranker, score_quality
 from gamewatch.llm.secret_scan import KNOWN_SHAPES, scan_secrets
+from gamewatch.llm.suffix_dedup import remove_repeated_strings
 from gamewatch.llm.tokens import token_pieces
+from gamewatch.llm.verification import Similarity
 from gamewatch.operators.ranking import numbered
 from gamewatch.sources.files import Folder, join_path
 from gamewatch.sources.tables import open_table
@@ -101,3 +107,33 @@ def quality_ranker(spark: SparkSession, sf_dir: str) -> QualityRanker:
     """The ranker that a folder's labels teach, leaving out those that are held out."""
     labels = read_corpus(spark, sf_dir, "labels").where(~is_held_out())
     return fit_quality_ranker(read_corpus(spark, sf_dir), labels)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return jaccard_components(read_corpus(spark, sf_dir), Similarity(width=3, threshold=0.9))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the embeddings that point nearly the same way, and keep the first of each group."""
+    return near_duplicate_vectors(read_corpus(spark, sf_dir, "embeddings"), threshold=0.9)
+
+
+def repeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return every document without the long passages that earlier ones have, or nearly have."""
+    return remove_repeated_paragraphs(read_corpus(spark, sf_dir)).select(
+        "doc_id", "n_words", *_removal_counts(), "text"
+    )
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell what is left of every document without the 50-byte strings that earlier ones have."""
+    return remove_repeated_strings(read_corpus(spark, sf_dir), min_bytes=50).select(
+        "doc_id", "n_bytes", *_removal_counts(), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def _removal_counts() -> list[Column]:
+    lengths = F.transform("removed", lambda run: run["end"] - run["start"])
+    n_spans = F.size("removed").cast("long")
+    return [total(lengths, "long").alias("n_removed"), n_spans.alias("n_spans")]

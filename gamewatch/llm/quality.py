@@ -49,6 +49,10 @@ class QualityRanker:
 
         return merit(text)
 
+    def score(self, text: Column | str) -> Column:
+        """The chance that a text is preferred to one whose merit is the cutoff."""
+        return 1 / (1 + F.exp(self.cutoff - self.merit(text)))
+
 
 @scratch_scope()
 def fit_quality_ranker(
@@ -93,10 +97,15 @@ def score_quality(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
     ``predicted`` is 1 from a score of 0.5 on, so ties with the cutoff are kept. Only ``text`` is
     looked at, row by row; a null counts as empty. Columns with the added names are replaced.
     """
-    scored = docs.withColumn("score", 1 / (1 + F.exp(ranker.cutoff - ranker.merit("text"))))
+    scored = docs.withColumn("score", ranker.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def keep_accepted(docs: DataFrame, ranker: QualityRanker) -> DataFrame:
+    """The rows that ``score_quality`` predicts as 1, unchanged."""
+    return docs.where(ranker.score("text") >= 0.5)
+
+
 def fit_bradley_terry(
     features: np.ndarray, better: np.ndarray, worse: np.ndarray, ridge: float = 1.0
 ) -> np.ndarray:

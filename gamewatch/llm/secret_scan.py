@@ -70,10 +70,32 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     a random token is added unless the find before covers it. Each row is scanned alone, a null
     text has no finds, and a column named ``secrets`` is replaced.
     """
+    return docs.withColumn("secrets", _finds(false_discovery_rate))
+
+
+def redact_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, mask: str = "[REDACTED]"
+) -> DataFrame:
+    """Replace each stretch of ``text`` that ``scan_secrets`` finds by ``mask``.
+
+    If there is an ``n_chars``, it follows a changed text. All else stays, null texts included.
+    """
+
+    def rewritten(text: Column) -> Column:
+        row = F.struct("*").withField("text", F.coalesce(text, "text"))
+        if "n_chars" not in docs.columns:
+            return row
+        return row.withField("n_chars", F.coalesce(F.length(text), "n_chars"))
+
+    redacted = let(_finds(false_discovery_rate), lambda finds: _masked(F.col("text"), finds, mask))
+    return docs.select(F.inline(F.transform(F.array(redacted), rewritten)))
+
+
+def _finds(false_discovery_rate: float) -> Column:
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*[_matches(text, kind, *shape) for kind, shape in KNOWN_SHAPES.items()])
     random = let(_matches(text, RANDOM, _TOKEN), lambda x: _discoveries(x, false_discovery_rate))
-    finds = F.transform(
+    return F.transform(
         let(F.sort_array(F.concat(known, random)), _without_covered),
         lambda span: F.struct(
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
@@ -81,11 +103,10 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
             span["end"].alias("end"),
         ),
     )
-    return docs.withColumn("secrets", finds)
 
 
-def redact(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
-    """``text`` with each stretch that ``secrets`` cover replaced by ``mask``; null stays null."""
+def _masked(text: Column, secrets: Column, mask: str) -> Column:
+    """``text`` with each stretch that ``secrets`` cover replaced by ``mask``; null without any."""
 
     def between_secrets(parts: Column) -> Column:
         # With starts and ends each sorted, what lies between an end and the next start is clean.
@@ -99,7 +120,7 @@ def redact(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
         )
         return F.array_join(gaps, mask)
 
-    return F.when(F.size(secrets) > 0, let(F.split(text, ""), between_secrets)).otherwise(text)
+    return F.when(F.size(secrets) > 0, let(F.split(text, ""), between_secrets))
 
 
 def randomness_scores(token: Column) -> Column:

@@ -33,17 +33,36 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def words(texts: pa.Array) -> HashLists:
-    """The words of each text, in order."""
-    data, offsets = text_bytes(texts)
-    lowered = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text_bytes`` starts and ends."""
     inside = (data != 0x20) & (data - np.uint8(0x09) > 4)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
-    return HashLists(hash_spans(lowered, starts, ends - starts), np.searchsorted(starts, offsets))
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each of ``word_spans``."""
+    lowered = data | ((data - np.uint8(ord("A")) < 26).view(np.uint8) << 5)
+    return hash_spans(lowered, starts, ends - starts)
+
+
+def words(texts: pa.Array) -> HashLists:
+    """The words of each text, in order."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets)
+    return HashLists(word_hashes(data, starts, ends), np.searchsorted(starts, offsets))
+
+
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive hashes."""
+    count = max(len(hashes) - width + 1, 0)
+    rolled = hashes[:count].copy()
+    for step in range(1, width):
+        rolled *= GOLDEN
+        rolled += hashes[step : step + count]
+    return mix(rolled)
 
 
 def shingle_sets(text_words: HashLists, width: int) -> HashLists:
@@ -54,15 +73,12 @@ def shingle_sets(text_words: HashLists, width: int) -> HashLists:
     lengths = text_words.sizes
     # Zeros after each text keep shingles from reaching into the next one.
     padded_starts = offsets_of(lengths + width)
-    padded = np.zeros(padded_starts[-1] + width, np.uint64)
+    padded = np.zeros(padded_starts[-1], np.uint64)
     padded[ranges(padded_starts[:-1], lengths)] = text_words.hashes
-    rolled = padded[:-width].copy()
-    for step in range(1, width):
-        rolled *= GOLDEN
-        rolled += padded[step : step - width]
-
     counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    hashes, offsets = mix(rolled[ranges(padded_starts[:-1], counts)]), offsets_of(counts)
+    hashes = run_hashes(padded, width)[ranges(padded_starts[:-1], counts)]
+
+    offsets = offsets_of(counts)
     for start, end in pairwise(offsets.tolist()):
         hashes[start:end].sort()
     is_new = np.ones(len(hashes) + 1, bool)

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gamewatch.llm.arrays import offsets_of, owners_of, ranges, text_bytes, text_slices
+from gamewatch.llm.arrays import (
+    binary_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    text_bytes,
+    text_slices,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -90,7 +97,7 @@ class _Encoder:
         is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = _from_buffers(pa.large_string(), cuts, data).dictionary_encode()
+        words = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
         ids, ends = text_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
@@ -135,9 +142,4 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int)
 
 
 def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return _from_buffers(pa.large_binary(), offsets * ID_TYPE.itemsize, ids)
-
-
-def _from_buffers(kind: pa.DataType, offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+    return binary_array(ids, offsets * ID_TYPE.itemsize)
