@@ -41,18 +41,12 @@ HIDDEN_WIDTHS = (8, 4, 2, 4, 8)
 EPOCHS = 20
 BATCH_SIZE = 64
 
-# A smaller shard takes too few steps per epoch to learn; a larger one is more than a task
-# should hold in memory.
-MIN_SHARD_ROWS = 10_000
-MAX_SHARD_ROWS = 2_000_000
-PREFERRED_SHARDS = 8
+# Rows are dealt into as many shards as it takes to give each about this many at most. An epoch
+# takes one step per mini-batch of a shard, so smaller shards are quicker but learn less from it.
+ROWS_PER_SHARD = 250_000
 
-# A large shard is split among replicas of the network that each train on at least this many rows.
-# Replicas step together, which is several times faster, and cannot drift far apart in one epoch.
-REPLICA_ROWS = 50_000
-
-# After this many steps it is clear which start is best, and the others are given up.
-TRIAL_STEPS = 5_000
+# After this epoch the best start goes on alone.
+TRIAL_EPOCHS = 5
 
 _GRADIENT_BLOCK_ROWS = 4096
 
@@ -79,10 +73,11 @@ def fit_autoencoder(
     batch_size: int = BATCH_SIZE,
     starts: int = 4,
     seed: int = 42,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> TrainingRun:
     """Train a fresh network with ReLU hidden layers to reproduce the standardised history.
 
-    In each epoch every task runs shuffled mini-batch Adam over its shard, and the resulting
+    In each epoch every task runs shuffled mini-batch Adam over its shard, each row once, and the
     parameters are averaged (McMahan et al., 2017). A network this narrow often settles badly, so
     ``starts`` initialisations are trained side by side and the best is kept.
     """
@@ -92,11 +87,11 @@ def fit_autoencoder(
     state = Adam.start(shape.initialize(starts, np.random.default_rng(seed)))
 
     losses = np.zeros((starts, epochs))
-    with cached(_shards(matrix, scaler)) as shards:
+    with cached(_shards(matrix, scaler, rows_per_shard)) as shards:
         for epoch in range(epochs):
             losses[:, epoch], state = _run_epoch(shards, shape, state, batch_size, (seed, epoch))
             log.info("%s, epoch %d: loss %.6f", name, epoch + 1, losses[:, epoch].min())
-            if len(losses) > 1 and (state.steps >= TRIAL_STEPS or epoch + 1 == epochs):
+            if epoch + 1 == min(TRIAL_EPOCHS, epochs):
                 best = [np.nanargmin(_full_gradient(shards, shape, state.networks)[0])]
                 state, losses = state.restack(itemgetter(best)), losses[best]
 
@@ -106,7 +101,11 @@ def fit_autoencoder(
 
 @scratch_scope()
 def fine_tune(
-    history: DataFrame, model: Autoencoder, name: str, updates: int = EPOCHS
+    history: DataFrame,
+    model: Autoencoder,
+    name: str,
+    updates: int = EPOCHS,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> TrainingRun:
     """Continue training ``model`` with Adam steps on the gradient over the whole history.
 
@@ -122,7 +121,7 @@ def fine_tune(
     state = Adam.start(np.concatenate(parameters))
 
     losses = {}
-    with cached(_shards(matrix, scaler)) as shards:
+    with cached(_shards(matrix, scaler, rows_per_shard)) as shards:
         for done in range(updates + 1):
             loss, gradient = _full_gradient(shards, shape, state.networks)
             losses[done] = loss.item()
@@ -153,9 +152,8 @@ def _calibrated(model: Autoencoder, matrix: DataFrame, losses: dict[int, float])
     return TrainingRun(replace(model, threshold=calibration.threshold), calibration, losses)
 
 
-def _shards(matrix: DataFrame, scaler: Scaler) -> DataFrame:
-    rows = scaler.training_rows
-    count = max(math.ceil(rows / MAX_SHARD_ROWS), min(PREFERRED_SHARDS, rows // MIN_SHARD_ROWS))
+def _shards(matrix: DataFrame, scaler: Scaler, rows_per_shard: int) -> DataFrame:
+    count = math.ceil(scaler.training_rows / rows_per_shard)
     dealt = standardize(matrix.repartition(count, "draw").sortWithinPartitions("draw"), scaler)
     return dealt.select(*[f"z_{feature}" for feature in scaler.features])
 
@@ -165,16 +163,13 @@ def _run_epoch(
 ) -> tuple[np.ndarray, Adam]:
     def train_on(rows: np.ndarray) -> list:
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        replicas = max(len(rows) // REPLICA_ROWS, 1)
-        share = math.ceil(len(rows) / replicas)
-        # Axes: replica, start, feature, row. Wrapping around fills up the last replica's share.
-        dealt = rows[np.resize(random.permutation(len(rows)), (replicas, 1, share))].mT.copy()
-        state, loss_sum = start.restack(lambda stack: np.stack([stack] * replicas)), 0.0
-        for first in range(0, share, batch_size):
-            batch = dealt[..., first : first + batch_size]
+        shuffled = random.permutation(rows).T.copy()
+        state, loss_sum = start, 0.0
+        for first in range(0, len(rows), batch_size):
+            batch = shuffled[:, first : first + batch_size]
             loss, gradient = shape.loss_and_gradient(state.networks, batch)
             state, loss_sum = state.update(gradient), loss_sum + loss * batch.shape[-1]
-        return [loss_sum.mean(axis=0) / share, *state.restack(lambda stack: stack.mean(axis=0))]
+        return [loss_sum / len(rows), *state]
 
     loss, *stacks, steps = _mean_over_shards(shards, train_on)
     averaged = Adam(*(stack.reshape(start.networks.shape) for stack in stacks), steps.item())

@@ -7,10 +7,12 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
+from gamewatch.errors import ModelError
 from gamewatch.models import Cluster, ClusterModel, Scaler
+from gamewatch.operators import kmeans
 from gamewatch.operators.kmeans import TOLERANCE, fit_kmeans, refine_kmeans
 from gamewatch.operators.scaling import fit_scaler
-from gamewatch.operators.seeding import summarize_on_grid
+from gamewatch.operators.seeding import DRAWS_PER_ROUND, ROUNDS, summarize_in_cells
 from gamewatch.plans import activity, behavior_clusters, cluster_training
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData
 from gamewatch.plans.rate_rule_sql import BAN_LIST_SQL
@@ -110,10 +112,20 @@ def test_without_standardising_the_larger_scale_decides(spark):
     assert [cluster.centroid[1] for cluster in model.clusters] == pytest.approx([0.5, 0.5])
 
 
-def test_the_seeding_grid_coarsens_until_it_is_small_but_loses_no_row(spark):
-    points = table(spark, np.random.default_rng(2).normal(0, 1, (1000, 2)))
-    summary = summarize_on_grid(points, fit_scaler(points, ["x", "y"]), max_cells=30)
-    assert len(summary.weights) <= 30 and summary.weights.sum() == 1000
+@pytest.mark.parametrize("rows", [50, 30_000])
+def test_seeding_sums_up_all_rows_and_finds_a_lone_outlier_at_any_size(spark, rows):
+    points = table(spark, [*np.random.default_rng(2).normal(0, 1, (rows, 2)), (40, 40)])
+    scaler = fit_scaler(points, ["x", "y"])
+    summary = summarize_in_cells(points, scaler, seed=1)
+    assert len(summary.weights) <= ROUNDS * DRAWS_PER_ROUND + 1 and summary.weights.sum() == rows + 1
+    assert (summary.means * scaler.scales + scaler.means).max(axis=0) == pytest.approx([40, 40])
+
+
+def test_a_fit_that_does_not_settle_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(kmeans, "seed_centroids", lambda *_: [(0.0, 0.0), (1.0, 0.0)])
+    with pytest.raises(ModelError, match="did not settle"):
+        fit_kmeans(table(spark, [(x, 0) for x in range(20)]), ["x", "y"], k=2)
 
 
 def test_refining_leaves_a_centroid_without_members_in_place(spark):

@@ -4,6 +4,7 @@ import subprocess
 import sys
 from contextlib import nullcontext
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -85,15 +86,10 @@ def test_the_first_adam_step_is_the_learning_rate_whatever_the_slope():
     assert stepped.networks == pytest.approx([-0.001, 0.001, 0], rel=1e-4)
 
 
-@pytest.mark.parametrize("replicas_per_shard", [1, 3])
-def test_a_network_learns_what_is_normal_and_flags_what_is_not(
-    spark, monkeypatch, replicas_per_shard
-):
-    monkeypatch.setattr(training, "MIN_SHARD_ROWS", 15_000)
-    monkeypatch.setattr(training, "REPLICA_ROWS", 14_000 // replicas_per_shard)
-    monkeypatch.setattr(training, "TRIAL_STEPS", 1000)
+@pytest.mark.parametrize("rows_per_shard", [16_000, training.ROWS_PER_SHARD])
+def test_a_network_learns_what_is_normal_and_flags_what_is_not(spark, rows_per_shard):
     vectors = vectors_frame(spark, on_a_plane(30_001, 1).tolist())
-    run = training.fit_autoencoder(vectors, "plane", PLANE_KEYS)
+    run = training.fit_autoencoder(vectors, "plane", PLANE_KEYS, rows_per_shard=rows_per_shard)
 
     held_out = numpy_errors(run.model, on_a_plane(5000, 2))
     assert list(run.losses) == list(range(1, 21)) and run.losses[20] < run.losses[1] / 10
@@ -106,7 +102,8 @@ def test_a_network_learns_what_is_normal_and_flags_what_is_not(
 def short_run(spark, partitions: int = 2, seed: int = 1) -> dict[int, float]:
     """The losses of two epochs on two shards."""
     vectors = vectors_frame(spark, on_a_plane(25_000, 1).tolist()).repartition(partitions)
-    return training.fit_autoencoder(vectors, "plane", PLANE_KEYS, epochs=2, seed=seed).losses
+    options = {"epochs": 2, "seed": seed, "rows_per_shard": 12_500}
+    return training.fit_autoencoder(vectors, "plane", PLANE_KEYS, **options).losses
 
 
 def test_neither_partitioning_nor_rebuilt_shards_change_a_run_but_the_seed_does(spark, monkeypatch):
@@ -119,11 +116,25 @@ def test_neither_partitioning_nor_rebuilt_shards_change_a_run_but_the_seed_does(
 
 def test_equal_vectors_are_spread_over_all_shards(spark):
     copies = vectors_frame(spark, [(1, 1, 1, 1)] * 40_000)
-    shards = training._shards(*training._prepare(copies, FEATURES))
+    shards = training._shards(*training._prepare(copies, FEATURES), rows_per_shard=10_000)
     sizes = [size for _, size in shards.groupBy(F.spark_partition_id()).count().collect()]
     assert sizes == pytest.approx([10_000] * 4, rel=0.05)
 
 
+@pytest.mark.parametrize("rows_per_shard", [70, 1000])
+def test_an_epoch_trains_on_each_row_exactly_once(spark, rows_per_shard):
+    class RowCounter:
+        """Stands in for 201 networks, whose losses are each row's share of a batch."""
+
+        def loss_and_gradient(self, networks, batch):
+            return np.bincount(batch[0].astype(int), minlength=201) / batch.shape[1], 0 * networks
+
+    rows = spark.range(201).selectExpr("double(id) AS x", "xxhash64(id) AS draw")
+    shards = training._shards(rows, replace(Scaler(("x",), (0.0,), (1.0,)), training_rows=201), rows_per_shard)
+    shares, _ = training._run_epoch(shards, RowCounter(), Adam.start(np.zeros((201, 1))), 16, (1,))
+    assert shares * 201 == pytest.approx([1] * 201)
+
+
 def test_a_training_task_does_not_need_this_package(spark, monkeypatch, tmp_path):
     run_on_shards, shipped = training._mean_over_shards, []
 
@@ -160,7 +171,8 @@ def test_the_returned_weights_reach_the_reported_errors(spark, request, data, tm
 
 
 def test_fine_tuning_is_adam_on_the_whole_loss(spark, monkeypatch, odd_dir, tmp_path):
-    monkeypatch.setattr(training, "MIN_SHARD_ROWS", 100)
+    in_small_shards = partial(training.fine_tune, rows_per_shard=100)
+    monkeypatch.setattr(network_training, "fine_tune", in_small_shards)
     raw = history_of(odd_dir)
     start = replace(GameData(spark, odd_dir).network(NETWORK), scaler=scaler_of(raw))
 
