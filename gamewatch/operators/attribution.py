@@ -9,7 +9,6 @@ from gamewatch.models import Autoencoder, Cluster, ClusterModel
 from gamewatch.operators.anomalies import CONTAMINATION, detect_anomalies
 from gamewatch.operators.clustering import assign_clusters, cluster_members, measure_clusters
 from gamewatch.operators.features import (
-    item_minute_stats,
     item_player_tallies,
     market_features,
     merge_tallies,
@@ -67,10 +66,12 @@ def bot_like_players(events: DataFrame, model: ClusterModel) -> DataFrame:
 
 def event_type_mix(events: DataFrame, model: ClusterModel) -> DataFrame:
     """How much of each cluster's events each kind of action makes up."""
-    clusters = assign_clusters(item_minute_stats(events), model).select(
+    tallies = materialize(tally(with_minute(events), [*ITEM_MINUTE, "player_id", "event_type"]))
+    features = market_features(merge_tallies(tallies, [*ITEM_MINUTE, "player_id"]), ITEM_MINUTE)
+    clusters = assign_clusters(features, model).select(
         *ITEM_MINUTE, "centroid_id", F.col("transaction_count").alias("market_events")
     )
-    by_type = tally(with_minute(events), [*ITEM_MINUTE, "event_type"])
+    by_type = merge_tallies(tallies, [*ITEM_MINUTE, "event_type"])
     mix = materialize(
         join_lookup(by_type, materialize(clusters), ITEM_MINUTE, row_count="market_events")
         .groupBy("centroid_id", "event_type")
@@ -125,4 +126,4 @@ def _participants(tallies: DataFrame, item_minutes: DataFrame, *columns: str) ->
     """The known players' tallies in ``item_minutes``, with its player count and ``columns``."""
     markets = item_minutes.select(*ITEM_MINUTE, "unique_players", *columns)
     known = tallies.where(F.isnotnull("player_id"))
-    return join_lookup(known, markets, ITEM_MINUTE, row_count="unique_players")
+    return join_lookup(known, markets, ITEM_MINUTE)

@@ -122,13 +122,13 @@ def quantity_spikes(events: DataFrame, factor: float = SPIKE_FACTOR) -> DataFram
     volume, median = F.col("total_quantity"), F.col("median_quantity")
     medians = grouped_quantiles(volumes, ["item_id"], "total_quantity", {"median_quantity": 0.5})
     usual = materialize(medians.where(median > 0))
-    compared = join_lookup(volumes, usual, ["item_id"], row_count="value_count")
+    compared = join_lookup(volumes, usual, ["item_id"])
     spikes = materialize(compared.where(volume > factor * median))
 
     spike = [*ITEM_MINUTE, "total_quantity", "median_quantity"]
     top = best_row("moved", "player_id", ["player_id", "moved"], F.isnotnull("player_id"))
     return (
-        join_lookup(counted, spikes, ITEM_MINUTE, row_count="transaction_count")
+        join_lookup(counted, spikes, ITEM_MINUTE)
         .groupBy(*spike, "player_id")
         .agg(F.sum("quantity").alias("moved"))
         .groupBy(*spike)
@@ -210,7 +210,7 @@ def underpriced_transfers(events: DataFrame, dump_price: float = DUMP_PRICE) ->
         )
     )
     above_dump_price = F.col("dumped_quantity") * (F.col("median_price") - dump_price)
-    return join_lookup(dumps, valuable, ["item_id"], row_count="value_count").select(
+    return join_lookup(dumps, valuable, ["item_id"]).select(
         "player_id",
         "item_id",
         "dump_events",

@@ -7,6 +7,7 @@ data, so it is measured before it is broadcast.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ ROWS_PER_TASK = 2_000_000
 # Only the largest keys are split. Any other holds under 1/10,000 of the rows and joins whole.
 MAX_SPLIT_KEYS = 10_000
 
-_SLOT_BYTES = 16
+# A key filter has at most this many 64-bit words, which bounds its broadcast at 32 MB of values.
+# With ten million keys it lets about 1 in 100 other rows through.
+FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -50,14 +54,16 @@ def join_lookup(
 ) -> DataFrame:
     """Inner, left or semi join of ``rows`` to ``lookup``, null keys included.
 
-    A small lookup is broadcast. A large one is joined by shuffle, with each hot key of ``rows``
-    salted over several tasks. ``row_count`` names a lookup column that tells at most how many rows
-    have the key; without it, finding the hot keys costs one more pass over ``rows``.
+    A small lookup is broadcast. A large one is joined by ``salted_join``, and rows that can be
+    left out are dropped by ``narrow_to`` before they are shuffled. Where the lookup has every key
+    of ``rows``, ``row_count`` names its column with the key's rows, and no filter is needed.
 
     ``lookup`` is read more than once, so materialise it if it is costly.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if row_count is None and how != "left":
+        rows = narrow_to(rows, lookup, keys)
     return salted_join(rows, lookup, keys, how, row_count=row_count, rows_per_task=rows_per_task)
 
 
@@ -70,7 +76,11 @@ def salted_join(
     row_count: str | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """The shuffle join of ``join_lookup``, for a lookup that is known to be large."""
+    """Join by shuffle, with each hot key of ``rows`` spread over several tasks.
+
+    Finding the hot keys, matched or not, takes a pass over ``rows``. If the lookup has every key
+    that can be hot, its column ``row_count`` saves that pass.
+    """
     if row_count is None:
         key_sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     else:
@@ -93,18 +103,24 @@ def salted_join(
     return join_null_safe(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
     """A superset of the rows whose key occurs in ``wanted``, found without shuffling ``rows``.
 
-    Keys are hashed into as many slots as the broadcast threshold allows, and only the occupied
-    slots are broadcast. Few keys filter out almost every other row; very many filter nothing.
+    This is a blocked Bloom filter: each key sets a few bits in one of ``words`` words, and only
+    the words in use are broadcast. A session that forbids broadcasts gets all rows.
     """
-    slots = _broadcast_limit(rows) // _SLOT_BYTES
-    if slots < 2:
+    if _broadcast_limit(rows) < 0:
         return rows
-    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
-    occupied = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
-    return rows.withColumn("_slot", slot).join(occupied, "_slot", "left_semi").drop("_slot")
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(words))
+    places = [F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    one = F.lit(1).cast("long")
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi")
 
 
 def fill_grid(grid: DataFrame, cells: DataFrame, counts: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ def answer_with_peaks(lookups: DataFrame, events: DataFrame, model: Autoencoder)
     """Each lookup with the verdict on its player's busiest minute ever, or ``NOT_FOUND``."""
     question = ["player_id"]
     judged = investigate_players(narrow_to(events, lookups, question), model)
-    return _hand_out(lookups, judged.join(_questions(lookups, question), question), question)
+    return _hand_out(lookups, judged, question)
 
 
 def answer_with_latest(lookups: DataFrame, events: DataFrame, model: Autoencoder) -> DataFrame:
@@ -40,22 +40,18 @@ def answer_with_latest(lookups: DataFrame, events: DataFrame, model: Autoencoder
 
     # An as-of join by merging both sides into one timeline per player. It has at most two rows
     # per clock minute, and within a minute the question comes before the unfinished play.
-    timeline = _questions(lookups, question).unionByName(played, allowMissingColumns=True)
+    timeline = lookups.select(*question).distinct().unionByName(played, allowMissingColumns=True)
     in_order = Window.partitionBy("player_id").orderBy(
         F.coalesce("asked_in", "vector.minute_window"), F.isnull("asked_in")
     )
     latest = (
         timeline.withColumn("vector", F.last("vector", ignorenulls=True).over(in_order))
         .where(F.isnotnull("asked_in") & F.isnotnull("vector"))
-        .select(*question, "times_asked", "vector.*")
+        .select(*question, "vector.*")
     )
     return _hand_out(lookups, verdicts(latest, model), question).drop("asked_in")
 
 
-def _questions(lookups: DataFrame, question: list[str]) -> DataFrame:
-    return lookups.groupBy(*question).agg(F.count("*").alias("times_asked"))
-
-
 def _hand_out(lookups: DataFrame, answers: DataFrame, question: list[str]) -> DataFrame:
-    answered = join_lookup(lookups, materialize(answers), question, "left", row_count="times_asked")
-    return answered.drop("times_asked").fillna({"verdict": NOT_FOUND})
+    answered = join_lookup(lookups, materialize(answers), question, "left")
+    return answered.fillna({"verdict": NOT_FOUND})

@@ -54,13 +54,13 @@ def top_suspects(
 def violation_events(events: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """The events behind each violation, with its minute and rate."""
     violations = materialize(rate_violations(events, threshold))
-    return join_lookup(with_minute(events), violations, RATE_KEY, row_count=RATE)
+    return join_lookup(with_minute(events), violations, RATE_KEY)
 
 
 def audit_repeats(events: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """Each violation recounted with exact copies of an event counting once.
 
-    Only the violations' own events are compared, so the rest of the log is never shuffled.
+    Only the violations' own events are compared, and the rest of the log is filtered out first.
     """
     distinct_events = violation_events(events.select(*EVENT_COLUMNS), threshold).distinct()
     distinct = F.count("*")

@@ -28,7 +28,7 @@ def rolling_rate_peaks(events: DataFrame, threshold: int = BAN_THRESHOLD) -> Dat
     events = events.select("player_id", "item_id", "event_timestamp")
     events = events.where(F.isnotnull("player_id") & F.isnotnull("event_timestamp"))
     candidates = materialize(_candidate_minutes(events, threshold))
-    busy_events = join_lookup(with_minute(events), candidates, PLAYER_MINUTE, row_count="actions")
+    busy_events = join_lookup(with_minute(events), candidates, PLAYER_MINUTE)
 
     peak = best_row("peak_actions", "peak_time", ["peak_actions", "peak_time"])
     return (

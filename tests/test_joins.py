@@ -1,5 +1,7 @@
 """Joins give the same rows whether they broadcast or salt, and salting spreads a hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,27 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, rows, lookup):
     assert max(map(tasks.count, set(tasks))) <= len(tasks) / 2
 
 
+@pytest.mark.parametrize("key", [HOT, None])
+def test_a_hot_key_without_a_match_is_spread_too(spark, rows, lookup, key):
+    with settings(spark, {"autoBroadcastJoinThreshold": 1, "adaptive.enabled": False}):
+        joined = join_lookup(rows, lookup.where("key > 0"), ["key"], "left", rows_per_task=100)
+        placed = tuples(joined.select("key", F.spark_partition_id()))
+    tasks = [task for value, task in placed if value == key]
+    assert len(tasks) >= 1000 and max(map(tasks.count, set(tasks))) <= len(tasks) / 2
+
+
+def test_a_large_lookup_filters_the_rows_before_their_shuffle(spark, rows, lookup):
+    with settings(spark, {"autoBroadcastJoinThreshold": 1, "adaptive.enabled": False}):
+        plan = physical_plan(join_lookup(rows, lookup, ["key"]), "simple")
+    above_the_rows = plan[: plan.index("Range (")]
+    assert re.search(r"(?s)SortMergeJoin.*Exchange.*BroadcastHashJoin.*LeftSemi", above_the_rows)
+
+
+def test_a_filter_with_five_keys_a_word_still_drops_nearly_all_other_rows(spark):
+    kept = narrow_to(spark.range(100_000), spark.range(1000), ["id"], words=200)
+    assert kept.where("id < 1000").count() == 1000 and kept.count() < 3000
+
+
 def test_the_size_check_counts_the_length_of_strings(spark):
     with settings(spark, {"autoBroadcastJoinThreshold": "1k"}):
         assert fits_broadcast(small_table(spark, [("short",)], "name string"))
