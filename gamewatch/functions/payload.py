@@ -4,6 +4,7 @@
 after the object. Parsing to ``VARIANT`` keeps each value's JSON type, so it can be checked.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,8 +13,20 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Timest
 
 from gamewatch.functions.sql_text import sql_name
 
-# An ISO 8601 date and time with an optional fraction, then Z or an offset.
-ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+# An ISO 8601 calendar date and time, in the basic or the extended format, then Z or an offset.
+# Minutes, seconds and their fraction are optional.
+ISO_INSTANT = (
+    r"\A(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)T(?<hour>\d\d)"
+    r"((?<colon>:?)(?<minute>\d\d)(\k<colon>(?<second>\d\d)([.,](?<fraction>\d+))?)?)?"
+    r"(?<zone>Z|[+-]\d\d(:?\d\d)?)\z"
+)
+_FULL_INSTANT = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def is_blank(text: Column) -> Column:
@@ -26,15 +39,33 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
 
     The parser stops after the first complete value and would overlook whatever follows. So the
     text is parsed inside an array that ends with the text's own hash: only a single whole value
-    leaves that hash as the second and last element. An object that repeats a key is ambiguous,
-    and counts as no object.
+    leaves that hash as the second and last element. An object that repeats one of ``names`` is
+    ambiguous, and counts as no object. Any other key may repeat.
     """
     end_mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
     elements = F.try_parse_json(wrapped)
     is_whole = F.try_variant_get(elements, "$[1]", "bigint") == end_mark
-    fields = ", ".join(f"{sql_name(name)}: variant" for name in names)
-    return F.when(is_whole, F.try_variant_get(elements, "$[0]", f"struct<{fields}>"))
+    record = f"struct<{', '.join(f'{sql_name(name)}: variant' for name in names)}>"
+    return F.when(is_whole, F.try_variant_get(elements, "$[0]", record)).when(
+        elements.isNull(), _despite_repeated_keys(text, names, record)
+    )
+
+
+def _despite_repeated_keys(text: Column, names: Sequence[str], record: str) -> Column:
+    """``json_fields`` by a slower parser that skips other fields; a variant cannot repeat a key."""
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":'), F.xxhash64(text), F.lit("}"))
+    parsed = F.from_json(wrapped, f"values array<{record}>, end bigint, broken string", _STRICT_JSON)
+    keys = F.json_object_keys(text)
+    most_uses = F.array_max(F.array(*[F.size(keys) - F.size(F.array_remove(keys, n)) for n in names]))
+    is_one_object = (
+        (F.json_object_keys(wrapped) == F.lit(["values", "end"]))
+        & (most_uses <= 1)
+        & parsed["broken"].isNull()
+        & (parsed["end"] == F.xxhash64(text))
+        & (F.size(parsed["values"]) == 1)
+    )
+    return F.when(is_one_object, F.get(parsed["values"], 0))
 
 
 def is_given(value: Column) -> Column:
@@ -45,7 +76,7 @@ def is_given(value: Column) -> Column:
 def strict_value(value: Column, data_type: DataType) -> Column:
     """A variant as ``data_type``, or null where its JSON type is another.
 
-    Integers must be written as integers and fit 64 bits, doubles may be any number, and
+    Integers must be written as integers and fit 64 bits, doubles may be any finite number, and
     timestamps must be strings that name a real instant in ISO 8601.
     """
     json_type = F.schema_of_variant(value)
@@ -55,9 +86,16 @@ def strict_value(value: Column, data_type: DataType) -> Column:
         case LongType():
             fits = json_type == "BIGINT"
         case DoubleType():
-            fits = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+            is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+            fits = is_number & (F.abs(F.try_variant_get(value, "$", "double")) < math.inf)
         case TimestampType():
-            fits = strict_value(value, StringType()).rlike(ISO_INSTANT)
+            return _instant(strict_value(value, StringType()))
         case _:
             raise ValueError(f"no JSON form is defined for {data_type.simpleString()}")
     return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
+
+
+def _instant(text: Column) -> Column:
+    spelled_out = F.regexp_replace(text, ISO_INSTANT, _FULL_INSTANT)
+    with_zeros = F.regexp_replace(spelled_out, ":(?=[:.])", ":00")
+    return F.when(text.rlike(ISO_INSTANT), with_zeros.try_cast("timestamp"))

@@ -7,11 +7,17 @@ PARSED_MESSAGES = r"""(
         SELECT message_id, publish_time, payload, count(*) AS deliveries
         FROM event_messages GROUP BY ALL),
     documents AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM messages),
+    times AS (
+        SELECT *, regexp_extract(doc ->> 'event_timestamp',
+            '^(\d{4}-\d\d-\d\d|\d{8})T([01]\d|2[0-3])(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?'
+                || '(Z|[+-]\d\d(?::?\d\d)?)$',
+            ['date', 'h', 'm', 's', 'fraction', 'zone']) AS t
+        FROM documents),
     typed AS (
         SELECT *,
-            CASE WHEN regexp_full_match(doc ->> 'event_timestamp',
-                    '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
-                 THEN try_cast(doc ->> 'event_timestamp' AS TIMESTAMPTZ) END AS event_timestamp,
+            try_cast(format('{}T{}:{:0>2}:{:0>2}.{}0{}',
+                regexp_replace(t.date, '(\d{4})(\d\d)', '\1-\2-'), t.h, t.m, t.s, t.fraction, t.zone
+            ) AS TIMESTAMPTZ) AS event_timestamp,
             CASE WHEN json_type(doc, 'player_id') = 'VARCHAR'
                  THEN doc ->> 'player_id' END AS player_id,
             CASE WHEN json_type(doc, 'item_id') IN ('BIGINT', 'UBIGINT')
@@ -23,8 +29,9 @@ PARSED_MESSAGES = r"""(
             CASE WHEN json_type(doc, 'quantity') IN ('BIGINT', 'UBIGINT')
                  THEN try_cast(doc ->> 'quantity' AS BIGINT) END AS quantity,
             CASE WHEN json_type(doc, 'price_per_item') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                      AND isfinite(try_cast(doc ->> 'price_per_item' AS DOUBLE))
                  THEN try_cast(doc ->> 'price_per_item' AS DOUBLE) END AS price_per_item
-        FROM documents)
+        FROM times)
     SELECT *,
         CASE WHEN event_timestamp IS NULL AND json_type(doc, 'event_timestamp') <> 'NULL'
                   THEN 'event_timestamp'

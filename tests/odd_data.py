@@ -32,8 +32,8 @@ PLAYERS = ["ann", "Ann", "ann ", "", "é", "é", "o'neil\\", "%", "～", "\U000
 TYPED_PLAYERS = [*PLAYERS, None, "ANN", "a_n", "bot", "bot", "untimed"]
 ASKED_AT = [-9 * DAY, 5, 3659.999999, 3660, 9 * DAY]
 
-# Deliberately broken payloads, made up for the tests.
-BROKEN_PAYLOADS = [
+# Deliberately broken or unusual payloads, made up for the tests.
+ODD_PAYLOADS = [
     None,
     "",
     " \t\n",
@@ -46,6 +46,10 @@ BROKEN_PAYLOADS = [
     '{"item_id": 9223372036854775808}',
     '{"event_timestamp": "2025-02-30T10:00:00Z"}',
     '{"event_timestamp": "2025-03-10T10:00:00"}',
+    '{"event_timestamp": "2025-03-04T10:00Z", "quantity": 5, "meta": {"k": 1, "k": 2}}',
+    '{"event_timestamp": "2025-03-04T10:00:00,5Z"}',
+    '{"event_timestamp": "20250304T100000Z"}',
+    '{"event_timestamp": "2025-03-04T10:00:00Z", "price_per_item": 1e999}',
 ]
 
 
@@ -128,7 +132,7 @@ def _planted_late_events() -> list[tuple]:
 
 
 def _messages(draw: random.Random) -> list[tuple]:
-    messages = [(at(number), payload) for number, payload in enumerate(BROKEN_PAYLOADS)]
+    messages = [(at(number), payload) for number, payload in enumerate(ODD_PAYLOADS)]
     messages.append((at(20 * DAY), "{}"))
     for row in random_events(draw, 400):
         fields = {k: v for k, v in zip(EVENT_COLUMNS, row) if v is not None or draw.random() < 0.5}

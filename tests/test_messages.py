@@ -22,6 +22,12 @@ ACCEPTED = {
     '{"event_timestamp": "2025-03-10T00:00:01Z"}': {"event_timestamp": at(1)},
     '{"event_timestamp": "2025-03-10T05:30:00.25+05:30"}': {"event_timestamp": at(0.25)},
     '{"event_timestamp": "2025-03-09T23:00:00.123456789-0100"}': {"event_timestamp": at(0.123456)},
+    '{"event_timestamp": "2025-03-10T00:01Z"}': {"event_timestamp": at(60)},
+    '{"event_timestamp": "2025-03-10T02+01"}': {"event_timestamp": at(3600)},
+    '{"event_timestamp": "2025-03-10T00:00:00,5Z"}': {"event_timestamp": at(0.5)},
+    '{"event_timestamp": "20250310T000102Z"}': {"event_timestamp": at(62)},
+    '{"quantity": 3, "item_id": null, "meta": {"k": 1, "k": 2}}': {"quantity": 3},
+    '{"note": 1, "price_per_item": 0.5, "note": [{"quantity": 1}]}': {"price_per_item": 0.5},
 }
 
 EMPTY = [None, "", " \t\r\n", " "]
@@ -46,6 +52,11 @@ MALFORMED = [
     '{"player_id": "cut',
     '{"player_id": "raw\nbreak"}',
     '{"quantity": 1, "quantity": 2}',
+    '{"k": 1, "k": 2} trailing',
+    '{"k": 1, "k": 2}, {}',
+    '[{"k": 1, "k": 2}]',
+    '{"k": 1, "k": NaN}',
+    '{}], "values": [{}',
 ]
 
 BAD_FIELDS = {
@@ -62,6 +73,9 @@ BAD_FIELDS = {
     '{"quantity": 2.0}': "quantity",
     '{"quantity": 1e3}': "quantity",
     '{"quantity": true}': "quantity",
+    '{"quantity": 2.0, "k": 1, "k": 2}': "quantity",
+    '{"event_timestamp": "2025-0310T10:00Z"}': "event_timestamp",
+    '{"price_per_item": 1e999}': "price_per_item",
     '{"price_per_item": "1.5"}': "price_per_item",
     '{"price_per_item": "x", "player_id": false}': "player_id",
 }
