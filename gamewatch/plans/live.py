@@ -17,6 +17,7 @@ from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, RUN_TIME, GameData,
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
 from gamewatch.sources.deliveries import DeliveryTable
+from gamewatch.sources.manifest import DeliveryId
 from gamewatch.sources.tables import BATCH_BYTES
 from gamewatch.stores.feed import FeedSeriesStore, ResponseStore
 from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, PlayerPeakStore
@@ -68,13 +69,14 @@ def stream_rate_alerts(
     Every event counts, however late. With ``lateness_seconds`` later ones are dropped; in return
     the counts live in streaming state, and a micro-batch reads nothing but its own events.
     """
-    events = _timed_events(spark, source)
     if lateness_seconds is None:
         output = _LiveOutput(spark, output_dir, "live_alerts", interval)
         alerts = BanListStore(spark, output.path, threshold)
-        output.deliver(events, alerts.apply)
+        output.deliver(_timed_events(spark, source), alerts.apply)
     else:
         output = _LiveOutput(spark, output_dir, "live_recent_alerts", interval)
+        # A backlog is taken whole, since its later files would otherwise be late.
+        events = GameData(spark, source).event_stream()
         violations = stream_violations(events, threshold, lateness_seconds)
         alerts = DeliveryTable(spark, output.path, violations.schema.toNullable(), key=RATE_KEY)
         output.deliver(violations, alerts.commit, "update")
@@ -206,7 +208,10 @@ class _LiveOutput:
         return read_appended(stream.sparkSession, self.path, stream.schema)
 
     def deliver(
-        self, stream: DataFrame, apply: Callable[[str, DataFrame], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[DeliveryId, DataFrame], object],
+        mode: str = "append",
     ) -> None:
         start_deliveries(stream, apply, self._checkpoint, self._interval, mode).awaitTermination()
 

@@ -32,7 +32,7 @@ from gamewatch.sources.daily import gathered_by_day
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import Folder, join_path
 from gamewatch.sources.literals import small_table
-from gamewatch.sources.manifest import Commit, Manifest
+from gamewatch.sources.manifest import Commit, DeliveryId, Manifest
 
 # At this many commits the newest are folded into one, so that reads stay fast while a stream runs.
 MAX_COMMITS = 16
@@ -94,7 +94,7 @@ class DeliveryTable:
             raise SourceError(f"{self._path} holds another kind of table: {stored['layout']}")
         return Manifest.from_dict(stored["manifest"]) if stored else Manifest()
 
-    def commit(self, delivery_id: str, rows: DataFrame, gather_days: bool = True) -> bool:
+    def commit(self, delivery_id: DeliveryId, rows: DataFrame, gather_days: bool = True) -> bool:
         """Add ``rows`` unless this delivery is in already. Returns whether anything was written.
 
         Without ``gather_days`` nothing is shuffled, and each task writes a file per day it meets.
@@ -106,10 +106,11 @@ class DeliveryTable:
         if len(manifest.commits) >= self._max_commits:
             manifest = self._fold(manifest, manifest.cheap_fold())
 
-        folder = _numbered_folder(manifest) if self._key else _appended_folder(delivery_id)
+        name = str(delivery_id)
+        folder = _numbered_folder(manifest) if self._key else _appended_folder(name)
         if not self._root.has(folder):
-            self._write(folder, rows.withColumn("delivery_id", F.lit(delivery_id)), gather_days)
-        self._publish(manifest.adding(self._describe(folder, delivery_id)))
+            self._write(folder, rows.withColumn("delivery_id", F.lit(name)), gather_days)
+        self._publish(manifest.adding(delivery_id, self._describe(folder, name)))
         return True
 
     def days_of(self, rows: DataFrame) -> list[str | None]:
@@ -124,11 +125,11 @@ class DeliveryTable:
         folders = days and {f"{self._day_column}={day or _NULL_PARTITION}" for day in days}
         return self._current_rows(self.manifest().commits, folders)
 
-    def read_delivery(self, delivery_id: str) -> DataFrame:
+    def read_delivery(self, delivery_id: DeliveryId) -> DataFrame:
         """The rows that one delivery brought to a table without a key."""
-        commits = self.manifest().commits
-        own = [commit for commit in commits if commit.delivery_id == delivery_id]
-        return self._current_rows(own or commits).where(F.col("delivery_id") == delivery_id)
+        commits, name = self.manifest().commits, str(delivery_id)
+        own = [commit for commit in commits if commit.delivery_id == name]
+        return self._current_rows(own or commits).where(F.col("delivery_id") == name)
 
     def appended_folders(self) -> str:
         """A path pattern for the folders that hold each row once, for streams and for SQL."""

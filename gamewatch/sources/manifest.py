@@ -1,11 +1,25 @@
 """The bookkeeping of a delivery table: which folders hold its rows, and what it has taken."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 
+@dataclass(frozen=True)
+class BatchId:
+    """The id of a delivery in a series that arrives in order, such as a stream's micro-batches."""
+
+    series: str
+    number: int
+
+    def __str__(self) -> str:
+        return f"{self.series}#{self.number}"
+
+
+# Any other delivery has a name, which is only ever compared as a whole.
+DeliveryId = str | BatchId
+
+
 @dataclass(frozen=True)
 class Commit:
     """One written folder: its size in bytes, its day folders, and the delivery that it holds.
@@ -23,9 +37,8 @@ class Commit:
 class Manifest:
     """The live commits, oldest first, and the deliveries taken so far.
 
-    An id that ends in ``#`` and a number belongs to a series that arrives in order, such as the
-    micro-batches of a stream. Only the highest number of a series is kept in ``taken``, so the
-    manifest does not grow while a stream runs.
+    Only the highest number of a series is kept in ``taken``, so the manifest does not grow while a
+    stream runs.
     """
 
     revision: int = 0
@@ -39,14 +52,14 @@ class Manifest:
         """The inverse of ``dataclasses.asdict``."""
         return cls(**{**fields, "commits": [Commit(**commit) for commit in fields["commits"]]})
 
-    def has(self, delivery_id: str) -> bool:
+    def has(self, delivery_id: DeliveryId) -> bool:
         """Whether the delivery was taken."""
         series, number = _place_in_series(delivery_id)
         return self.taken.get(series, -1) >= number
 
-    def adding(self, commit: Commit) -> Self:
+    def adding(self, delivery_id: DeliveryId, commit: Commit) -> Self:
         """The next revision, in which a new delivery is taken."""
-        series, number = _place_in_series(commit.delivery_id)
+        series, number = _place_in_series(delivery_id)
         return replace(
             self,
             revision=self.revision + 1,
@@ -73,6 +86,7 @@ class Manifest:
         return count
 
 
-def _place_in_series(delivery_id: str) -> tuple[str, int]:
-    numbered = re.fullmatch(r"(.*#)([0-9]+)", delivery_id)
-    return (numbered[1], int(numbered[2])) if numbered else (delivery_id, 0)
+def _place_in_series(delivery_id: DeliveryId) -> tuple[str, int]:
+    if isinstance(delivery_id, BatchId):
+        return f"{delivery_id.series}#", delivery_id.number
+    return delivery_id, 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamewatch.functions.time import utc_date
 from gamewatch.schema import EVENT_SCHEMA
 from gamewatch.sources.deliveries import DeliveryTable
+from gamewatch.sources.manifest import DeliveryId
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ class EventLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = DeliveryTable(spark, path, EVENT_SCHEMA, dated_by="event_timestamp")
 
-    def apply(self, delivery_id: str, events: DataFrame) -> bool:
+    def apply(self, delivery_id: DeliveryId, events: DataFrame) -> bool:
         """Append a delivery unchanged. Returns False if it was loaded already.
 
         A log in order of arrival is written where it is read. Only a delivery that mixes many

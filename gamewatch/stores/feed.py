@@ -17,6 +17,7 @@ from gamewatch.operators.verdicts import verdicts
 from gamewatch.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.files import join_path
+from gamewatch.sources.manifest import DeliveryId
 from gamewatch.sources.scratch import cached
 from gamewatch.stores.incremental import MinuteSeriesStore
 
@@ -28,7 +29,9 @@ _REJECTED_MESSAGE = (
 )
 
 
-def commit_unseen(table: DeliveryTable, delivery_id: str, rows: DataFrame, id_column: str) -> None:
+def commit_unseen(
+    table: DeliveryTable, delivery_id: DeliveryId, rows: DataFrame, id_column: str
+) -> None:
     """Commit one row per id that a table stored by day does not hold yet.
 
     Rows that share an id must be copies. They then also share a day, so only the days of ``rows``
@@ -56,7 +59,7 @@ class MessageStore:
             day_column="publish_day",
         )
 
-    def apply(self, delivery_id: str, messages: DataFrame) -> None:
+    def apply(self, delivery_id: DeliveryId, messages: DataFrame) -> None:
         """Validate a delivery of messages and store those not seen before."""
         is_valid = F.isnull("reason")
         parsed = parse_messages(messages).withColumn("payload", F.when(~is_valid, F.col("payload")))
@@ -80,7 +83,7 @@ class FeedSeriesStore:
         self.series = MinuteSeriesStore(spark, join_path(path, "series"))
         self._lateness_seconds = lateness_seconds
 
-    def apply(self, delivery_id: str, messages: DataFrame) -> None:
+    def apply(self, delivery_id: DeliveryId, messages: DataFrame) -> None:
         """Store a delivery of messages and merge its new, timestamped events into the series."""
         self.messages.apply(delivery_id, messages)
         since_minute_end = seconds_between(utc_floor("event_timestamp"), "publish_time") - 60
@@ -106,6 +109,6 @@ class ResponseStore:
         )
         self._model = model
 
-    def apply(self, delivery_id: str, requests: DataFrame) -> None:
+    def apply(self, delivery_id: DeliveryId, requests: DataFrame) -> None:
         """Answer the requests of a delivery that have no answer yet."""
         commit_unseen(self.responses, delivery_id, verdicts(requests, self._model), "request_id")

@@ -30,6 +30,7 @@ from gamewatch.operators.rates import BAN_THRESHOLD, RATE
 from gamewatch.schema import ITEM_MINUTE, PLAYER_MINUTE, RATE_KEY
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.files import join_path
+from gamewatch.sources.manifest import DeliveryId
 
 _ITEM_MINUTE = "item_id bigint, location_id bigint, minute_window timestamp"
 _RATE_KEY = "player_id string, item_id bigint, minute_window timestamp"
@@ -67,7 +68,7 @@ class IncrementalStore(ABC):
         self._sums = [name for name in self._tallies.schema.names if name in TALLY_SUMS]
         self._tally_key = [name for name in self._tallies.schema.names if name not in TALLY_SUMS]
 
-    def apply(self, delivery_id: str, events: DataFrame) -> bool:
+    def apply(self, delivery_id: DeliveryId, events: DataFrame) -> bool:
         """Merge a delivery in, or finish merging it. Returns False if it was merged already."""
         if self._results.manifest().has(delivery_id):
             return False
@@ -92,13 +93,13 @@ class IncrementalStore(ABC):
     def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         """The rows to upsert, with ``merge_status``, given ``_totals`` and the new tallies."""
 
-    def _totals(self, delivery_id: str, fresh: DataFrame) -> DataFrame:
+    def _totals(self, delivery_id: DeliveryId, fresh: DataFrame) -> DataFrame:
         """All deliveries' tallies for at least the touched keys; ``added`` is this one's count."""
         count = F.col("transaction_count")
         if self._tallies.manifest().delivery_count == 1:
             return fresh.select(*self._tallies.schema.names, count.alias("added"))
         same_days = self._tallies.read(self._tallies.days_of(fresh))
-        added = F.when(F.col("delivery_id") == delivery_id, count).otherwise(0)
+        added = F.when(F.col("delivery_id") == str(delivery_id), count).otherwise(0)
         related = narrow_to(same_days, fresh, self.touched_key).withColumn("added", added)
         return merge_tallies(related, self._tally_key, [*self._sums, "added"])
 

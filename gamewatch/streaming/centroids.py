@@ -16,6 +16,7 @@ from gamewatch.operators.clustering import assign_clusters, member_statistics
 from gamewatch.operators.scaling import filled_features
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import join_path
+from gamewatch.sources.manifest import DeliveryId
 from gamewatch.sources.model_store import save_model
 from gamewatch.sources.scratch import cached
 
@@ -58,7 +59,7 @@ class AdaptiveClusters:
         count = len(start.clusters)
         self._start = _Progress(start, weights=[prior_weight] * count, absorbed=[0] * count)
 
-    def apply(self, delivery_id: str, vectors: DataFrame) -> None:
+    def apply(self, delivery_id: DeliveryId, vectors: DataFrame) -> None:
         """Absorb vectors with a ``minute_window``. Replaying the last delivery changes nothing."""
         progress = self._progress()
         with cached(vectors):
@@ -67,9 +68,9 @@ class AdaptiveClusters:
             oldest, newest = vectors.agg(F.min(second), F.max(second)).first()
             if newest is None:
                 return
-            if delivery_id != progress.delivery_id:
+            if str(delivery_id) != progress.delivery_id:
                 progress = self._absorb(progress, vectors, oldest, newest)
-                self._document.write(asdict(replace(progress, delivery_id=delivery_id)))
+                self._document.write(asdict(replace(progress, delivery_id=str(delivery_id))))
         save_model(self._spark, progress.model, self.model_path)
 
     def current(self) -> ClusterModel:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from gamewatch.session import is_single_machine
 from gamewatch.sources.files import Folder
 from gamewatch.sources.literals import small_table
+from gamewatch.sources.manifest import BatchId, DeliveryId
 
 # Streams run with these unless the session says otherwise. Catching up on a backlog passes all of
 # it through the state, which the default store would have to hold on the heap.
@@ -30,7 +31,7 @@ _starting = Lock()
 
 def start_deliveries(
     stream: DataFrame,
-    apply: Callable[[str, DataFrame], object],
+    apply: Callable[[DeliveryId, DataFrame], object],
     checkpoint: str,
     interval: str | None = None,
     output_mode: str = "append",
@@ -43,7 +44,7 @@ def start_deliveries(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with every new checkpoint; the query id tells those runs apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if apply(f"{query_id}#{batch_id}", batch) is False:
+        if apply(BatchId(query_id, batch_id), batch) is False:
             # A stream saves its state only while the batch is read to the end.
             batch.write.format("noop").mode("append").save()
 

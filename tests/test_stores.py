@@ -7,6 +7,7 @@ import pytest
 from gamewatch.errors import ReconciliationError
 from gamewatch.operators.features import item_minute_stats, peak_minutes, player_minute_stats
 from gamewatch.operators.rates import rate_violations
+from gamewatch.plans.feature_store import feature_store_late_merge, player_peak_late_upsert
 from gamewatch.plans.ingestion import event_log_load
 from gamewatch.plans.inputs import EVENT_LOG, Tables
 from gamewatch.plans.rate_rule import ban_list, ban_list_late_upsert
@@ -15,7 +16,18 @@ from gamewatch.stores import backfill
 from gamewatch.stores.backfill import DailyFeatureTable
 from gamewatch.stores.event_log import EventLog
 from gamewatch.stores.incremental import BanListStore, FeatureStore, PlayerPeakStore
-from tests.helpers import DAY, assert_same_rows, at, burst, crash_at, event, events_frame, tuples
+from tests.helpers import (
+    DAY,
+    assert_same_rows,
+    at,
+    burst,
+    crash_at,
+    event,
+    events_frame,
+    run_sql,
+    statement_of,
+    tuples,
+)
 from tests.odd_data import random_events
 
 EVENTS = random_events(random.Random(11), 1500)
@@ -153,6 +165,15 @@ def test_a_delivery_is_gathered_by_day_only_if_it_mixes_many(spark, tmp_path, da
     assert_same_rows(log.table.read().select(*one_task.columns), rows * 2)
 
 
+@pytest.mark.parametrize(
+    "job", [event_log_load, feature_store_late_merge, ban_list_late_upsert, player_peak_late_upsert]
+)
+def test_deliveries_whose_names_look_numbered_count_in_any_order(spark, odd_dir, job):
+    files = {"drop#2": f"{odd_dir}/game_events.parquet", "drop#1": f"{odd_dir}/late_events.parquet"}
+    result = job(spark, Tables(odd_dir, files), deliveries=("drop#2", "drop#1", "drop#2"))
+    assert_same_rows(result, run_sql(odd_dir, statement_of(job)))
+
+
 def test_a_loaded_log_can_be_the_source_of_other_jobs(spark, odd_dir, tmp_path):
     first = tuples(event_log_load(spark, odd_dir, output_dir=str(tmp_path)))
     assert_same_rows(event_log_load(spark, odd_dir, output_dir=str(tmp_path)), first)

@@ -125,6 +125,15 @@ def test_an_alert_is_raised_at_once_and_kept_current(arrivals, lateness_seconds,
     assert alerts_after([event(2)]) == [("a", 1, at(0), final_count)]
 
 
+@pytest.mark.parametrize("lateness_seconds", [None, 120])
+def test_a_backlog_larger_than_a_batch_loses_no_alert(arrivals, monkeypatch, lateness_seconds):
+    monkeypatch.setattr(live, "BATCH_BYTES", 1)
+    for rows in ([event(DAY)], [event(2 * DAY)], burst(2), burst(2)):
+        arrivals.add(rows)
+    alerts = arrivals.run(live.stream_rate_alerts, threshold=3, lateness_seconds=lateness_seconds)
+    assert tuples(alerts) == [("a", 1, at(0), 4)]
+
+
 def test_a_file_that_arrives_with_an_old_modification_time_counts(arrivals):
     arrivals.add(burst(3))
     arrivals.run(live.stream_rate_alerts, threshold=3)
