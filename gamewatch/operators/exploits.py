@@ -20,10 +20,13 @@ SPIKE_FACTOR = 100.0
 DUMP_PRICE = 1.0
 
 # Random timing has a dispersion of 1. Over three minutes, chance takes it below this value in
-# fewer than 1 of 10,000 cases.
+# fewer than 1 of 1,000 cases.
 MACHINE_DISPERSION = 0.3
 _SLOT_SECONDS = 5
 
+# A whole minute gives nine degrees of freedom, and a run that starts mid-minute at least this many.
+_FREEDOM_PER_MINUTE = 7
+
 # The kinds of action that bring units into the game, and those that take them out of it.
 CREATING_ACTIONS = ("mine", "loot", "craft")
 DESTROYING_ACTIONS = ("destroy",)
@@ -82,28 +85,37 @@ def steady_players(
 ) -> DataFrame:
     """The players whose actions in faster than normal minutes are too evenly spaced for a human.
 
-    Each such minute is cut into five-second slots. ``dispersion`` is the variance of the slots'
-    counts over their mean, averaged over the minutes: near 0 for a timer, 1 for random clicks and
-    more for bursts. Unlike the gaps between actions, it needs no sort of a player's events.
+    Each such minute is cut into five-second slots, and those between the slots of its first and
+    last action are compared, so that it does not matter when a run starts or ends. ``dispersion``
+    is the variance of their counts over their mean, pooled over the minutes: near 0 for a timer, 1
+    for random clicks and more for bursts. Unlike the gaps between actions, it needs no sort.
     """
-    slots, actions = 60 // _SLOT_SECONDS, F.col("actions")
-    slot = F.floor(seconds_between("minute_window", "event_timestamp") / _SLOT_SECONDS)
-    squares = sum(F.count_if(F.col("slot") == number) ** 2 for number in range(slots))
+    slots, actions, inner = range(60 // _SLOT_SECONDS), F.col("actions"), F.col("inner")
+    slot = F.floor(seconds_between("minute_window", "event_timestamp") / _SLOT_SECONDS).cast("int")
+    counts = F.array(*[F.count_if(F.col("slot") == number) for number in slots])
+    between = F.greatest(F.max("slot") - F.min("slot") - 1, F.lit(0))
     busy_minutes = (
         with_minute(events.dropna(subset=["player_id", "event_timestamp"]))
         .withColumn("slot", slot)
         .groupBy(*PLAYER_MINUTE)
-        .agg(F.count("*").alias("actions"), squares.alias("squares"))
+        .agg(
+            F.count("*").alias("actions"),
+            F.slice(counts, F.min("slot") + 2, between).alias("inner"),
+        )
         .where(actions > normal_rate)
     )
-    dispersion = (slots * F.col("squares") / actions - actions) / (slots - 1)
+    total = F.aggregate(inner, F.lit(0.0), lambda so_far, count: so_far + count)
+    squares = F.aggregate(inner, F.lit(0.0), lambda so_far, count: so_far + count**2)
+    scatter = F.sum(F.try_divide(F.size(inner) * squares, total) - total)
+    freedom = F.sum(F.when(total > 0, F.size(inner) - 1))
+    enough = freedom >= _FREEDOM_PER_MINUTE * max(min_minutes, 1)
     return (
         busy_minutes.groupBy("player_id")
         .agg(
             F.count("*").alias("busy_minutes"),
             F.sum(actions).alias("event_count"),
             F.max(actions).alias("peak_apm"),
-            F.avg(dispersion).alias("dispersion"),
+            F.when(enough, scatter / freedom).alias("dispersion"),
         )
         .where((F.col("busy_minutes") >= min_minutes) & (F.col("dispersion") < max_dispersion))
     )

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamewatch.models import ClusterModel
 from gamewatch.operators.anomalies import CONTAMINATION, calibrate_cutoff, flag_new_rows
 from gamewatch.operators.cluster_profiles import centroid_moves
 from gamewatch.operators.messages import LATENESS_SECONDS
@@ -112,10 +113,12 @@ def stream_distance_alerts(
     """Raise an alert for each item-minute that closes unusually far from its cluster.
 
     A model without a cutoff is first calibrated on history and stored as ``calibrated_behavior``.
-    Later runs can take that folder as their ``model`` and start at once.
+    A later run on the same ``output_dir`` keeps that calibration, however the log has grown.
     """
     data, workspace = GameData(spark, source), Workspace(spark, output_dir)
     clusters = data.cluster_model(model)
+    if clusters.cutoff is None:
+        clusters = workspace.saved_model("calibrated_behavior", ClusterModel) or clusters
     if clusters.cutoff is None:
         history = data.item_history(as_of)
         calibrated = calibrate_cutoff(history, clusters, contamination)

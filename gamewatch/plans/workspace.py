@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gamewatch.models import Autoencoder
 from gamewatch.operators.training import TrainingRun, loss_table
 from gamewatch.sources import catalog
+from gamewatch.sources.documents import Document
 from gamewatch.sources.files import join_path
 from gamewatch.sources.json_records import write_json_records
 from gamewatch.sources.model_store import Model, ModelRegistry, load_model, save_model
@@ -49,6 +50,11 @@ class Workspace:
         log.info("saved the model %s", self.model_path(name))
         return load_model(self._spark, self.model_path(name), type(model))
 
+    def saved_model(self, name: str, kind: type[Model]) -> Model | None:
+        """The model that an earlier run stored as ``name``, if there is one."""
+        path = self.model_path(name)
+        return load_model(self._spark, path, kind) if Document(self._spark, path).newest() else None
+
     def save_training_run(self, run: TrainingRun) -> Autoencoder:
         """Store a trained network under its name, and report its losses and its threshold."""
         name, errors = run.model.name, run.calibration

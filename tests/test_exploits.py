@@ -36,6 +36,13 @@ def test_a_timer_is_told_from_random_clicks_and_from_bursts(spark):
     assert tuples(exploits.steady_players(events_frame(spark, rows))) == [("timer", 3, 180, 60, 0)]
 
 
+def test_a_timer_is_found_whichever_second_it_starts_at(spark):
+    timers = {f"{gap} from {start}": (start, gap) for start in range(60) for gap in (0.2, 1)}
+    rows = [e for p, (start, gap) in timers.items() for e in burst(int(240 / gap), start, gap, player=p)]
+    found = exploits.steady_players(events_frame(spark, rows)).select("player_id")
+    assert {player for (player,) in tuples(found)} == set(timers)
+
+
 def duplication(spark):
     usual = [event(60 * minute, quantity=10, price=2.0) for minute in range(9)]
     return events_frame(

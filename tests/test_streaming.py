@@ -161,8 +161,7 @@ def test_distance_alerts_resume_with_their_stored_calibration(arrivals):
     first = tuples(arrivals.run(live.stream_distance_alerts))
 
     arrivals.add([event(3000, item=99, price=6e5), event(3600)])
-    calibrated = str(arrivals.output_dir / "models" / "calibrated_behavior")
-    alerts = tuples(arrivals.run(live.stream_distance_alerts, model=calibrated))
+    alerts = tuples(arrivals.run(live.stream_distance_alerts))
     assert [row[0] for row in set(alerts) - set(first)] == [99]
     assert len({row[-1] for row in alerts}) == 1
 
