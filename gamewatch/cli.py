@@ -47,7 +47,7 @@ JOB_MODULES = (
 )
 
 OPTION_HELP = {
-    "as_of": "run time in ISO 8601 or 'now'; history ends a day earlier",
+    "as_of": "run time in ISO 8601, if not now; history ends a day earlier",
     "bins": "number of bins per axis",
     "candidate": "the model that would replace the one in use",
     "checkpoint_dir": "where the stream keeps its position, if not in the output folder",
@@ -58,7 +58,7 @@ OPTION_HELP = {
     "deliveries": "event tables to apply, in order; a name is applied only once",
     "destroying": "event types that take units out of the game",
     "dump_price": "highest price that counts as giving an item away",
-    "end": "end of the extract in ISO 8601 or 'now'",
+    "end": "end of the extract in ISO 8601, if not now",
     "epochs": "passes over the training history",
     "factor": "multiple of an item's median volume above which a minute is a spike",
     "function": "name of the SQL function, as schema.function",

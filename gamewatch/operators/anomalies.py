@@ -52,6 +52,14 @@ def detect_anomalies(
     return _flag(scored, cutoff)
 
 
+def flag_training_rows(
+    stored: DataFrame, fitted: ClusterModel, contamination: float = CONTAMINATION
+) -> DataFrame:
+    """``detect_anomalies`` as a mere projection of the stored rows that a model was fitted to."""
+    scored = _normalize(assign_clusters(stored, fitted), fitted)
+    return _flag(scored, *quantiles(scored, "normalized_distance", [1 - contamination]))
+
+
 @scratch_scope()
 def calibrate_cutoff(
     history: DataFrame, model: ClusterModel, contamination: float = CONTAMINATION

@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.models import SERVING_SCALER, SERVING_THRESHOLD
-from gamewatch.operators.history import training_history
 from gamewatch.operators.training import EPOCHS, fit_autoencoder
 from gamewatch.operators.verdicts import investigate_players, verdicts
 from gamewatch.plans.feature_store import item_minute_feature_store
-from gamewatch.plans.inputs import (
-    BEHAVIOR_MODEL,
-    CANDIDATE_NETWORK,
-    NETWORK,
-    RUN_TIME,
-    GameData,
-    Source,
-)
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, CANDIDATE_NETWORK, NETWORK, GameData, Source
 from gamewatch.plans.network_training import ITEM_AUTOENCODER
 from gamewatch.plans.workspace import SCHEMA, Workspace
 from gamewatch.schema import ITEM_MINUTE, PLAYER_MINUTE
@@ -90,7 +82,7 @@ def train_deploy_investigate(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     epochs: int = EPOCHS,
     seed: int = 42,
     output_dir: str | None = None,
@@ -102,7 +94,8 @@ def train_deploy_investigate(
     ``autoencoder_training``, ``deploy_model`` and ``all_player_verdicts``.
     """
     workspace = Workspace(spark, output_dir)
-    history = training_history(item_minute_feature_store(spark, source), as_of)
+    item_minute_feature_store(spark, source)
+    history = GameData(spark, source).item_history(as_of)
     run = fit_autoencoder(history, ITEM_AUTOENCODER, ITEM_MINUTE, epochs=epochs, seed=seed)
     workspace.save_training_run(run)
 

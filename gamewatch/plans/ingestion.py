@@ -1,23 +1,16 @@
 """Getting events in: the broker's feed, file deliveries, and a first look at what came."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.functions.time import within
 from gamewatch.operators.explore import profile_columns
 from gamewatch.operators.messages import LATENESS_SECONDS, daily_delays, rejected_messages
-from gamewatch.plans.inputs import (
-    EVENT_LOG,
-    LATE_DELIVERY,
-    MESSAGE_FEED,
-    RUN_TIME,
-    GameData,
-    Source,
-)
+from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, MESSAGE_FEED, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import EVENT_COLUMNS
-from gamewatch.sources.tables import open_table
+from gamewatch.sources.catalog import list_columns
 from gamewatch.stores.event_log import EventLog
 from gamewatch.stores.feed import MessageStore
 from gamewatch.streaming.ingest import ingest_events
@@ -80,8 +73,8 @@ def event_log_load(
 def event_schema_profile(spark: SparkSession, source: Source) -> DataFrame:
     """List the event log's columns and types, with how complete and how varied each one is."""
     data = GameData(spark, source)
-    stored_order = open_table(spark, data.location(EVENT_LOG)).columns
-    return profile_columns(data.events().select(*sorted(EVENT_COLUMNS, key=stored_order.index)))
+    ordinals = dict(list_columns(spark, data.location(EVENT_LOG)).drop("data_type").collect())
+    return profile_columns(data.events().select(*sorted(EVENT_COLUMNS, key=ordinals.get)))
 
 
 def event_window_extract(
@@ -89,11 +82,11 @@ def event_window_extract(
     source: Source,
     *,
     minutes: int = 1000,
-    end: datetime = RUN_TIME,
+    end: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save the events of the last whole clock minutes before a given time, for exploration."""
-    end = end.replace(second=0, microsecond=0)
+    """Save the events of the last whole clock minutes before now or a given time, to explore."""
+    end = (end or datetime.now(UTC)).replace(second=0, microsecond=0)
     start = end - timedelta(minutes=minutes)
     events = GameData(spark, source).events().where(within("event_timestamp", start, end))
     return Workspace(spark, output_dir).save_table(events, "event_extract")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,10 +38,6 @@ ACTIVITY_MODEL = "minute_activity"
 NETWORK = "autoencoder_v1"
 CANDIDATE_NETWORK = "autoencoder_v2"
 
-# The run time that jobs assume unless they are given ``as_of``. It is fixed rather than read from
-# the clock, so that running a job again selects the same history.
-RUN_TIME = datetime(2025, 3, 17, tzinfo=UTC)
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -94,8 +90,8 @@ class GameData:
         in_period = within("minute_window", *self._period)
         return stored.where(in_period & within("minute_window", start, end))
 
-    def item_history(self, as_of: datetime) -> DataFrame:
-        """The item features that a model trained at ``as_of`` may learn from."""
+    def item_history(self, as_of: datetime | None = None) -> DataFrame:
+        """The item features that a model trained at ``as_of``, by default now, may learn from."""
         return self.item_minutes(end=history_end(as_of))
 
     def messages(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Preparing history, training autoencoders on it and calibrating their thresholds.
 
-History is every minute that lies more than a day before ``as_of``.
+History is every minute that lies more than a day before ``as_of``, which is now unless given.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from gamewatch.errors import EmptyHistoryError
 from gamewatch.functions.time import instant
 from gamewatch.operators import scaling
 from gamewatch.operators.features import player_minute_stats
-from gamewatch.operators.history import history_end, repeatable_sample
+from gamewatch.operators.history import history_end, repeatable_sample, training_history
 from gamewatch.operators.reconstruction import recalibrate, reconstruction_error, weight_table
 from gamewatch.operators.training import EPOCHS, fine_tune, fit_autoencoder, loss_table
 from gamewatch.operators.verdicts import verdicts
-from gamewatch.plans.inputs import NETWORK, RUN_TIME, GameData, Source
+from gamewatch.plans.inputs import NETWORK, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import FEATURES, ITEM_MINUTE, PLAYER_MINUTE
 from gamewatch.sources.literals import small_table
@@ -29,7 +29,7 @@ def feature_scaler(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit and store each feature's mean and deviation over history; no history gives no rows."""
@@ -41,7 +41,7 @@ def feature_scaler(
 
 
 def training_matrix(
-    spark: SparkSession, source: Source, *, as_of: datetime = RUN_TIME
+    spark: SparkSession, source: Source, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Show history as a network sees it: missing values as 0, then standardised."""
     matrix = materialize(scaling.feature_matrix(_history(spark, source, as_of)))
@@ -52,7 +52,7 @@ def training_history_sample(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     size: int = 100_000,
     seed: int = 42,
 ) -> DataFrame:
@@ -64,7 +64,7 @@ def autoencoder_training(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     epochs: int = EPOCHS,
     seed: int = 42,
     name: str = ITEM_AUTOENCODER,
@@ -91,7 +91,7 @@ def autoencoder_fine_tuning(
     source: Source,
     *,
     model: str = NETWORK,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     updates: int = EPOCHS,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -114,7 +114,7 @@ def error_threshold(
     source: Source,
     *,
     model: str = NETWORK,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Set a stored autoencoder's scaler and threshold from history, and store it with them."""
@@ -127,10 +127,10 @@ def error_threshold(
 
 
 def holdout_anomalies(
-    spark: SparkSession, source: Source, *, model: str = NETWORK, as_of: datetime = RUN_TIME
+    spark: SparkSession, source: Source, *, model: str = NETWORK, as_of: datetime | None = None
 ) -> DataFrame:
     """Flag the held-out item-minutes whose error exceeds a threshold set on history alone."""
-    data = GameData(spark, source)
+    data, as_of = GameData(spark, source), as_of or datetime.now(UTC)
     calibrated, errors = recalibrate(_history(spark, source, as_of), data.network(model))
     latest = data.item_minutes(start=history_end(as_of))
     scored = reconstruction_error(latest, calibrated).select(
@@ -146,7 +146,7 @@ def player_autoencoder_anomalies(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = RUN_TIME,
+    as_of: datetime | None = None,
     epochs: int = EPOCHS,
     seed: int = 42,
     output_dir: str | None = None,
@@ -156,9 +156,10 @@ def player_autoencoder_anomalies(
     Training and scoring then share one kind of row, one scaler and one threshold.
     """
     events = GameData(spark, source).events().where(F.isnotnull("event_timestamp"))
+    as_of = as_of or datetime.now(UTC)
     is_history = F.col("minute_window") < instant(history_end(as_of))
     vectors = materialize(player_minute_stats(events)).withColumn("is_history", is_history)
-    history = vectors.where(is_history)
+    history = training_history(vectors, as_of)
     run = fit_autoencoder(history, "player_autoencoder", PLAYER_MINUTE, epochs=epochs, seed=seed)
     judged = verdicts(vectors, Workspace(spark, output_dir).save_training_run(run))
     return judged.select(*PLAYER_MINUTE, "is_history", "mse", "threshold", "verdict")

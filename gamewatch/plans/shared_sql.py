@@ -1,8 +1,8 @@
 """Building blocks of the plain SQL statements of the jobs' results.
 
 The statements are for DuckDB with its time zone set to UTC and each input table available under
-its name. They use the jobs' default options and favour the most literal formulation over speed,
-so that they share no method with the Spark code that they check.
+its name. They assume the jobs' default options and a run time of 2025-03-17. They favour the most
+literal formulation over speed, so that they share no method with the Spark code that they check.
 """
 
 MINUTE = "date_trunc('minute', event_timestamp)"

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamewatch.models import Autoencoder
 from gamewatch.operators.training import TrainingRun, loss_table
+from gamewatch.session import shared_folder
 from gamewatch.sources import catalog
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import join_path
 from gamewatch.sources.json_records import write_json_records
 from gamewatch.sources.model_store import Model, ModelRegistry, load_model, save_model
-from gamewatch.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 

@@ -1,10 +1,17 @@
 """A Spark session with the settings the jobs work best with."""
 
+import re
+import tempfile
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from gamewatch.errors import ConfigurationError
+
 SESSION_SETTINGS = {
     # Results do not depend on the zone; it only decides how timestamps are displayed.
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings, _users, _replaced = Lock(), Counter(), {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,17 +45,50 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session whose executors are threads of this process may leave that unset. A cluster's
+    executors would each write to a disk of their own.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="gamewatch-")
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block, and leave the session as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply ``settings`` for the length of a block, and leave the session as it was.
+
+    Where threads apply the same settings at once, the last one to finish takes them back.
+    """
+    use = id(spark), frozenset(settings.items())
+    with _changing_settings:
+        if not _users[use]:
+            _replaced[use] = {key: spark.conf.get(key, None) for key in settings}
+            _apply(spark, settings)
+        _users[use] += 1
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _changing_settings:
+            _users[use] -= 1
+            if not _users[use]:
+                del _users[use]
+                _apply(spark, _replaced.pop(use))
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -18,7 +18,7 @@ def to_json_records(df: DataFrame) -> DataFrame:
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write ``df`` as the UTF-8 JSON lines of a folder; the file names keep the row order."""
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).json(path)
+    to_json_records(df).write.mode("overwrite").text(path)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

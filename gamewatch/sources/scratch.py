@@ -1,15 +1,13 @@
 """Intermediate results that several passes read and that outlive a lost executor."""
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gamewatch.errors import ConfigurationError
-from gamewatch.session import is_single_machine, temporary_settings
+from gamewatch.session import shared_folder, temporary_settings
 from gamewatch.sources.files import TemporaryFolder, join_path
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -18,22 +16,6 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    A single-machine session without that setting gets a temporary folder. A cluster never does,
-    because its executors would each write to a disk of their own.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not is_single_machine(spark):
-        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gamewatch-"))
-    return context.getCheckpointDir()
-
-
 def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder and return a scan of the result.
 

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import inspect
 import json
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -28,6 +29,9 @@ from gamewatch.sources.literals import small_table
 START = datetime(2025, 3, 10, tzinfo=UTC)
 DAY = 86_400
 
+# The end of the sample logs, which the plain SQL statements take as the run time.
+RUN_TIME = datetime(2025, 3, 17, tzinfo=UTC)
+
 Result = DataFrame | pa.Table | list
 
 
@@ -112,6 +116,11 @@ def assert_same_rows(actual: Result, expected: Result) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def run_time_options(job: Callable) -> dict[str, datetime]:
+    """The options that make a job run at ``RUN_TIME`` instead of now."""
+    return dict.fromkeys({"as_of", "end"} & set(inspect.signature(job).parameters), RUN_TIME)
+
+
 def statement_of(job: Callable) -> str | None:
     """The plain SQL that states a job's result, if it has any."""
     module = f"{job.__module__}_sql"

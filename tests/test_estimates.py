@@ -10,7 +10,7 @@ from gamewatch.plans import estimates
 from gamewatch.plans.behavior_clusters_sql import DISTANCE_ANOMALIES_SQL
 from gamewatch.plans.network_training_sql import HISTORY_ERRORS
 from gamewatch.schema import CATEGORY_COLUMNS, ITEM_MINUTE
-from tests.helpers import DAY, assert_same_rows, at, matrix, run_sql, tuples
+from tests.helpers import DAY, RUN_TIME, assert_same_rows, at, matrix, run_sql, tuples
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -89,7 +89,7 @@ def test_frequent_values_among_more_values_than_the_sketch_holds(spark):
 
 def test_error_thresholds(spark, data_dir):
     errors = matrix(run_sql(data_dir, HISTORY_ERRORS), ["mse"]).ravel()
-    rows = tuples(estimates.approx_error_thresholds(spark, data_dir))
+    rows = tuples(estimates.approx_error_thresholds(spark, data_dir, as_of=RUN_TIME))
 
     assert [row[:2] for row in rows] == [(percent, len(errors)) for percent in (50, 90, 95, 99)]
     for percent, _, threshold in rows:

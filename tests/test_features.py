@@ -1,6 +1,6 @@
 """Behaviour features on a few events around minute boundaries, with nulls in every role."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -13,6 +13,7 @@ from gamewatch.plans.shared_sql import IS_HISTORY, item_minutes
 from gamewatch.sources.literals import small_table
 from tests.helpers import (
     DAY,
+    RUN_TIME,
     assert_same_rows,
     at,
     event,
@@ -21,6 +22,7 @@ from tests.helpers import (
     records,
     run_sql,
     tuples,
+    write_parquet,
 )
 
 
@@ -129,7 +131,7 @@ def test_a_sample_does_not_depend_on_order_or_partitioning(spark):
 
 def test_a_history_sample_has_whole_rows_and_follows_the_days(spark, medium_dir):
     history = tuples(run_sql(medium_dir, f"FROM {item_minutes()} WHERE {IS_HISTORY}"))
-    sample = tuples(training_history_sample(spark, medium_dir, size=8000))
+    sample = tuples(training_history_sample(spark, medium_dir, as_of=RUN_TIME, size=8000))
 
     by_key = {row[:3]: row for row in history}
     assert len({row[:3] for row in sample}) == 8000
@@ -141,7 +143,7 @@ def test_a_history_sample_has_whole_rows_and_follows_the_days(spark, medium_dir)
 
 def test_a_short_history_is_its_own_sample(spark, odd_dir):
     history = run_sql(odd_dir, f"FROM {item_minutes()} WHERE {IS_HISTORY}")
-    assert_same_rows(training_history_sample(spark, odd_dir), history)
+    assert_same_rows(training_history_sample(spark, odd_dir, as_of=RUN_TIME), history)
 
 
 def test_the_feature_view_is_open_to_sql_and_replaced_by_a_rerun(spark, odd_dir, empty_dir):
@@ -159,3 +161,10 @@ def test_exported_lines_hold_exactly_the_features(spark, odd_dir, small_dir, tmp
     assert_same_rows(exported.drop("json_line"), run_sql(odd_dir, f"FROM {item_minutes()}"))
     for row in records(exported):
         assert parse_record(row.pop("json_line")) == row
+
+
+def test_without_a_run_time_history_ends_a_day_before_now(spark, tmp_path):
+    now = datetime.now(UTC)
+    rows = [(now - timedelta(hours=hours), *event(item=hours)[1:]) for hours in (23, 25)]
+    write_parquet(tmp_path / "game_events.parquet", rows)
+    assert tuples(training_history_sample(spark, str(tmp_path)).select("item_id")) == [(25,)]

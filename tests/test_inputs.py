@@ -18,6 +18,7 @@ from tests.helpers import (
     burst,
     physical_plan,
     run_sql,
+    run_time_options,
     statement_of,
     write_parquet,
 )
@@ -37,7 +38,8 @@ def without_log(spark, odd_dir, tmp_path_factory) -> dict[str, str]:
     "job", [behavior_clusters.distance_anomalies, network_training.holdout_anomalies]
 )
 def test_stored_features_stand_in_for_the_log(spark, odd_dir, without_log, job):
-    assert_same_rows(job(spark, Tables(odd_dir, without_log)), run_sql(odd_dir, statement_of(job)))
+    result = job(spark, Tables(odd_dir, without_log), **run_time_options(job))
+    assert_same_rows(result, run_sql(odd_dir, statement_of(job)))
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ import pytest
 
 from gamewatch.cli import all_jobs
 from gamewatch.errors import EmptyHistoryError
-from tests.helpers import assert_same_rows, run_sql, settings, statement_of
+from tests.helpers import assert_same_rows, run_sql, run_time_options, settings, statement_of
 
 JOBS = all_jobs()
 
@@ -60,7 +60,7 @@ def results(request, spark, data) -> Iterator[dict[str, Future]]:
 
 
 def run_job(spark, name: str, data_dir: str) -> pa.Table:
-    return JOBS[name](spark, data_dir).toArrow()
+    return JOBS[name](spark, data_dir, **run_time_options(JOBS[name])).toArrow()
 
 
 def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:

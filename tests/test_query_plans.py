@@ -1,14 +1,15 @@
 """Properties of physical plans that small data would never show to be missing."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from gamewatch.operators.features import item_minute_stats
 from gamewatch.operators.rates import violation_events
-from gamewatch.plans import behavior_clusters, feature_store, network_scoring, rate_rule
-from gamewatch.plans.inputs import RUN_TIME, GameData
-from tests.helpers import physical_plan, settings
+from gamewatch.plans import behavior_clusters, deployment, feature_store, network_scoring, rate_rule
+from gamewatch.plans.inputs import GameData
+from tests.helpers import RUN_TIME, physical_plan, settings
 
 
 def test_the_ban_list_reads_three_columns_and_counts_before_it_shuffles(spark, small_dir):
@@ -27,6 +28,14 @@ def test_the_end_of_history_reaches_the_file_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*LessThan\(event_timestamp", physical_plan(history))
 
 
+def test_the_whole_neural_run_reads_only_history_to_train(spark, small_dir):
+    with patch.object(deployment, "fit_autoencoder", side_effect=InterruptedError) as fit:
+        with pytest.raises(InterruptedError):
+            deployment.train_deploy_investigate(spark, small_dir)
+    plan = physical_plan(fit.call_args.args[0])
+    assert re.search(r"PushedFilters: .*LessThan\(event_timestamp", plan)
+
+
 def test_a_single_player_is_filtered_in_the_file_scan(spark, small_dir):
     peak = feature_store.player_peak_minutes(spark, small_dir, player_id="ann")
     assert re.search(r"PushedFilters: .*EqualTo\(player_id,ann\)", physical_plan(peak))

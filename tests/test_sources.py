@@ -12,10 +12,11 @@ from gamewatch.plans.inputs import EVENT_LOG, Tables
 from gamewatch.plans.live import stream_rate_alerts
 from gamewatch.plans.rate_rule import ban_list
 from gamewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from gamewatch.session import shared_folder
 from gamewatch.sources.catalog import list_columns, save_table
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.json_records import read_json_records, to_json_records, write_json_records
-from gamewatch.sources.scratch import materialize, scratch_scope, shared_folder
+from gamewatch.sources.scratch import materialize, materialized, scratch_scope
 from gamewatch.sources.tables import read_events, read_stream
 from tests.helpers import assert_same_rows, at, burst, event, events_frame, tuples
 
@@ -98,7 +99,21 @@ def test_a_scope_removes_its_own_scratch_even_after_a_failure(spark):
     assert not exists(outer) and exists(materialize(spark.range(3)))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_materialised_step_keeps_its_result_and_nothing_else(spark):
+    files = []
+
+    @materialized
+    def doubled():
+        numbers = materialize(spark.range(3))
+        files.extend(numbers.inputFiles())
+        return numbers.selectExpr("2 * id AS id")
+
+    assert_same_rows(doubled(), [(0,), (2,), (4,)])
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="set spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -21,6 +21,7 @@ from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import FEATURES
 from gamewatch.sources.model_store import load_model
 from tests.helpers import (
+    RUN_TIME,
     assert_same_rows,
     matrix,
     numpy_errors,
@@ -37,6 +38,10 @@ SHAPE = Architecture((4, 8, 4, 2, 4, 8, 4), rectified=(True,) * 5 + (False,))
 PLANE_KEYS = ["avg_price"]
 
 
+def run_in(folder) -> dict:
+    return {"as_of": RUN_TIME, "output_dir": str(folder)}
+
+
 def history_of(data_dir: str) -> np.ndarray:
     rows = run_sql(data_dir, f"FROM {item_minutes()} WHERE {IS_HISTORY}")
     return np.nan_to_num(matrix(rows, FEATURES))
@@ -152,7 +157,7 @@ def test_a_training_task_does_not_need_this_package(spark, monkeypatch, tmp_path
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_the_returned_weights_reach_the_reported_errors(spark, request, data, tmp_path):
     data_dir = request.getfixturevalue(data)
-    rows = records(network_training.autoencoder_training(spark, data_dir, output_dir=str(tmp_path)))
+    rows = records(network_training.autoencoder_training(spark, data_dir, **run_in(tmp_path)))
     exported = load_model(spark, str(tmp_path / "models" / "item_autoencoder"), Autoencoder)
 
     assert len({(row["layer"], row["input_index"], row["output_index"]) for row in rows}) == 174
@@ -188,7 +193,7 @@ def test_fine_tuning_is_adam_on_the_whole_loss(spark, monkeypatch, odd_dir, tmp_
         parameters = parameters - 0.001 * first / (1 - 0.9**step) / (root + 1e-7)
         expected.append(loss(parameters))
 
-    result = network_training.autoencoder_fine_tuning(spark, odd_dir, output_dir=str(tmp_path))
+    result = network_training.autoencoder_fine_tuning(spark, odd_dir, **run_in(tmp_path))
     assert dict(tuples(result)) == pytest.approx(dict(enumerate(expected)), rel=1e-6)
     published = Workspace(spark, str(tmp_path)).registry.load("autoencoder_v1_tuned@1")
     assert numpy_errors(published, raw).mean() == pytest.approx(expected[-1], rel=1e-6)
@@ -199,7 +204,7 @@ def test_fine_tuning_without_history_has_nothing_to_report(spark, empty_dir):
 
 
 def test_calibration_is_stored_with_the_model(spark, odd_dir, tmp_path):
-    options = {"output_dir": str(tmp_path)}
+    options = run_in(tmp_path)
     [calibration] = records(network_training.error_threshold(spark, odd_dir, **options))
     network_training.feature_scaler(spark, odd_dir, **options)
 
@@ -211,7 +216,7 @@ def test_calibration_is_stored_with_the_model(spark, odd_dir, tmp_path):
 
 
 def test_a_player_network_scores_with_its_own_scaler_and_threshold(spark, odd_dir, tmp_path):
-    result = network_training.player_autoencoder_anomalies(spark, odd_dir, output_dir=str(tmp_path))
+    result = network_training.player_autoencoder_anomalies(spark, odd_dir, **run_in(tmp_path))
     model = load_model(spark, str(tmp_path / "models" / "player_autoencoder"), Autoencoder)
 
     timed = f"SELECT *, {IS_HISTORY} AS past FROM {player_minutes()} WHERE past IS NOT NULL"
@@ -228,8 +233,8 @@ def test_a_player_network_scores_with_its_own_scaler_and_threshold(spark, odd_di
 
 
 def test_the_whole_neural_run_equals_its_stages_run_one_by_one(spark, odd_dir, tmp_path):
-    whole_dir, staged = str(tmp_path / "whole"), {"output_dir": str(tmp_path / "staged")}
-    whole = deployment.train_deploy_investigate(spark, odd_dir, epochs=3, output_dir=whole_dir)
+    whole_dir, staged = str(tmp_path / "whole"), run_in(tmp_path / "staged")
+    whole = deployment.train_deploy_investigate(spark, odd_dir, epochs=3, **run_in(whole_dir))
 
     served = Workspace(spark, whole_dir).registry.served_model(deployment.SERVING_NAME)
     busiest = records(run_sql(odd_dir, f"FROM {peaks()}"))
