@@ -21,7 +21,7 @@ from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.manifest import DeliveryId
 from gamewatch.sources.tables import BATCH_BYTES
 from gamewatch.stores.feed import FeedSeriesStore, ResponseStore
-from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, PlayerPeakStore
+from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, LivePeakStore
 from gamewatch.streaming.centroids import HALF_LIFE, AdaptiveClusters
 from gamewatch.streaming.sinks import read_appended, start_appending, start_deliveries
 from gamewatch.streaming.windows import stream_item_stats, stream_verdicts, stream_violations
@@ -137,7 +137,7 @@ def stream_player_peaks(
 ) -> DataFrame:
     """Keep each player's busiest minute current, so that a lookup need not scan the log."""
     output = _LiveOutput(spark, output_dir, "live_player_peaks", interval)
-    store = PlayerPeakStore(spark, output.path)
+    store = LivePeakStore(spark, output.path)
     output.deliver(_timed_events(spark, source), store.apply)
     return store.read().drop("unique_players", "merge_status")
 

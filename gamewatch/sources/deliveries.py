@@ -15,19 +15,23 @@ are never disturbed. Of two writers that race, the second fails rather than lose
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
+from functools import reduce
 from hashlib import sha256
+from itertools import pairwise
+from operator import or_
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamewatch.errors import SourceError
-from gamewatch.functions.time import utc_date
+from gamewatch.functions.time import utc_date, utc_floor
 from gamewatch.schema import check_schema
+from gamewatch.session import temporary_settings
 from gamewatch.sources.daily import gathered_by_day
 from gamewatch.sources.documents import Document
 from gamewatch.sources.files import Folder, join_path
@@ -37,6 +41,12 @@ from gamewatch.sources.manifest import Commit, DeliveryId, Manifest
 # At this many commits the newest are folded into one, so that reads stay fast while a stream runs.
 MAX_COMMITS = 16
 
+# The minutes that a read asks for are merged into this many ranges for Parquet to check.
+_TIME_RANGES = 64
+
+# Unlike the default encoding, this one has statistics, by which readers skip other minutes.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _MANIFEST = "_manifest"
 _APPENDED = "commit=appended-"
 
@@ -48,8 +58,11 @@ class DeliveryTable:
     """Rows with the declared ``columns``, each tagged with the ``delivery_id`` that brought it.
 
     With a ``key`` deliveries are upserts: each holds a key at most once, and the newest row wins.
+    If the row with the least SQL value ``best`` should win instead, or some columns are ``summed``
+    over the key's rows, a writer need not look up the current row.
+
     With ``dated_by`` rows are stored under the UTC date of that timestamp, as ``day_column``, so
-    that single days can be read alone.
+    that single days and minutes can be read alone.
     """
 
     def __init__(
@@ -59,6 +72,8 @@ class DeliveryTable:
         columns: StructType | str,
         *,
         key: Sequence[str] = (),
+        best: str | None = None,
+        summed: Sequence[str] = (),
         dated_by: str | None = None,
         day_column: str = "event_day",
         max_commits: int = MAX_COMMITS,
@@ -70,6 +85,7 @@ class DeliveryTable:
         self._path = path
         self._root = Folder(spark, path)
         self._key = list(key)
+        self._best, self._summed = best, list(summed)
         self._dated_by = dated_by
         self._day_column = day_column
         self._max_commits = max_commits
@@ -80,6 +96,8 @@ class DeliveryTable:
             "dated_by": dated_by,
             "day_column": day_column,
         }
+        if best or summed:
+            self._layout |= {"best": best, "summed": self._summed}
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Self | None:
@@ -113,10 +131,24 @@ class DeliveryTable:
         self._publish(manifest.adding(delivery_id, self._describe(folder, name)))
         return True
 
-    def days_of(self, rows: DataFrame) -> list[str | None]:
-        """The days under which ``rows`` belong, as text: a sender's year may exceed Python's."""
-        days = rows.select(utc_date(self._dated_by).alias("day")).distinct()
-        return [day for (day,) in days.select(F.col("day").cast("string")).collect()]
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the current rows in the clock minutes of ``rows``, null being one.
+
+        Commits that end before those minutes are not opened, and the other files are sorted by
+        time. So for rows that arrive on time, the cost does not grow with the table.
+        """
+        commits = self.manifest().commits
+        day = F.coalesce(utc_date(self._dated_by).cast("string"), F.lit(_NULL_PARTITION))
+        folder = F.concat(F.lit(f"{self._day_column}="), day)
+        # Only stored days count, so senders' junk dates cannot inflate what is collected.
+        in_table = rows.where(folder.isin(sorted({day for c in commits for day in c.days})))
+        wanted = in_table.select(folder, F.unix_seconds(utc_floor(self._dated_by))).distinct().collect()
+
+        minutes = {minute for _, minute in wanted}
+        if minutes and None not in minutes:
+            commits = [c for c in commits if c.latest is None or c.latest >= min(minutes)]
+        nearby = self._current_rows(commits, {day for day, _ in wanted})
+        return nearby.where(_in_minutes(F.col(self._dated_by), minutes))
 
     def read(self, days: Collection[date | str | None] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones; no other day's files are listed."""
@@ -159,19 +191,27 @@ class DeliveryTable:
         if partitions:
             rows = rows.withColumn(self._day_column, utc_date(self._dated_by))
             rows = gathered_by_day(rows, self._day_column) if gather_days else rows
-        with self._root.draft_of(folder) as draft:
-            rows.write.parquet(draft, partitionBy=partitions)
+            rows = rows.sortWithinPartitions(self._day_column, self._dated_by)
+        with temporary_settings(rows.sparkSession, _TIMES_WITH_STATISTICS):
+            with self._root.draft_of(folder) as draft:
+                rows.write.parquet(draft, partitionBy=partitions)
 
     def _describe(self, folder: str, delivery_id: str | None = None) -> Commit:
         written = Folder(self._spark, join_path(self._path, folder))
         days = written.names() if self._dated_by else []
-        return Commit(folder, written.size(), days, delivery_id)
+        commit = Commit(folder, written.size(), days, delivery_id)
+        if not days:
+            return commit
+        [latest] = self._scan([commit], None).agg(F.max(F.unix_seconds(self._dated_by))).first()
+        return replace(commit, latest=latest)
 
     def _current_rows(
         self, commits: list[Commit], days: Collection[str] | None = None
     ) -> DataFrame:
         if not self._key or len(commits) < 2:
             return self._scan(commits, days).drop("commit")
+        if self._best or self._summed:
+            return self._merged(self._scan(commits, days))
 
         # The oldest commit is the bulk of the rows. Only what came after it is grouped, and only
         # the days that changed meet those changes in a join.
@@ -182,12 +222,19 @@ class DeliveryTable:
             changed = wanted & {day for commit in later for day in commit.days}
             settled = wanted - changed
         base = self._current_rows([oldest], changed).alias("base")
-        newest = F.max_by(F.struct(*base.columns), "commit").alias("row")
-        changes = self._scan(later, days).groupBy(*self._key).agg(newest).alias("changes")
+        changes = self._merged(self._scan(later, days)).alias("changes")
         same_key = [F.col(f"base.{c}").eqNullSafe(F.col(f"changes.{c}")) for c in self._key]
-        rows = base.join(changes, same_key, "left_anti").unionByName(changes.select("row.*"))
+        rows = base.join(changes, same_key, "left_anti").unionByName(changes)
         return rows.unionByName(self._current_rows([oldest], settled)) if settled else rows
 
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        columns = versions.drop("commit").columns
+        row = F.struct(*columns)
+        winner = F.min_by(row, F.expr(self._best)) if self._best else F.max_by(row, "commit")
+        values = [F.sum(name) if name in self._summed else winner[name] for name in columns]
+        merged = F.struct(*[value.alias(name) for value, name in zip(values, columns)]).alias("row")
+        return versions.groupBy(*self._key).agg(merged).select("row.*")
+
     def _scan(self, commits: list[Commit], days: Collection[str] | None) -> DataFrame:
         columns = f"{self._layout['columns']}, delivery_id string, commit string"
         if self._dated_by:
@@ -205,6 +252,17 @@ class DeliveryTable:
         return self._spark.read.schema(columns).option("basePath", self._path).parquet(*folders)
 
 
+def _in_minutes(time: Column, minutes: set[int | None]) -> Column:
+    """A condition of few ranges that holds in the minutes that start at the given seconds."""
+    starts = sorted(minutes - {None})
+    gaps = [(before + 60, after) for before, after in pairwise(starts) if after > before + 60]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _TIME_RANGES - 1]
+    bounds = sorted([starts[0], starts[-1] + 60, *sum(widest, ())]) if starts else []
+    instants = [F.timestamp_seconds(F.lit(bound)) for bound in bounds]
+    ranges = [(time >= start) & (time < end) for start, end in zip(instants[::2], instants[1::2])]
+    return reduce(or_, ranges, time.isNull() if None in minutes else F.lit(False))
+
+
 def _appended_folder(delivery_id: str) -> str:
     return _APPENDED + sha256(delivery_id.encode()).hexdigest()[:16]
 

@@ -24,13 +24,15 @@ DeliveryId = str | BatchId
 class Commit:
     """One written folder: its size in bytes, its day folders, and the delivery that it holds.
 
-    A commit that was folded from several others has no ``delivery_id``.
+    A commit that was folded from several others has no ``delivery_id``. ``latest`` is its last
+    time in seconds since the epoch, if that is known.
     """
 
     folder: str
     size: int
     days: list[str]
     delivery_id: str | None
+    latest: int | None = None
 
 
 @dataclass(frozen=True)

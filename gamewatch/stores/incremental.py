@@ -3,7 +3,7 @@
 Finished results cannot absorb late events: distinct counts and means do not add up, and a rate
 below the threshold has left no row to add to. So each store keeps two tables. ``tallies`` holds
 every delivery's additive sums, by day. ``results`` holds the finished rows, and each delivery
-upserts only the keys it touches, recomputed from the tallies of the days it touches.
+upserts only the keys it touches, recomputed from the tallies of the minutes it touches.
 
 The tallies take the place of streaming state. They lie on shared storage rather than in executor
 memory, so no watermark has to drop anything to bound them.
@@ -40,6 +40,11 @@ _FEATURES = (
     "transaction_count bigint, total_quantity bigint, unique_players bigint, avg_price double"
 )
 
+# A player's peak is the minute for which this is least.
+_STANDING = (
+    "struct(-transaction_count AS fewer_actions, isnull(minute_window) AS untimed, minute_window)"
+)
+
 
 class IncrementalStore(ABC):
     """A result table under ``path`` that deliveries of events are merged into, each once."""
@@ -54,6 +59,10 @@ class IncrementalStore(ABC):
     result_key: tuple[str, ...]
     results_by_day = False
 
+    best_result: str | None = None
+    summed_results: tuple[str, ...] = ()
+    """How a key's rows combine if the newest does not simply win; see ``DeliveryTable``."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._tallies = DeliveryTable(
             spark, join_path(path, "tallies"), self.tally_columns, dated_by="minute_window"
@@ -63,6 +72,8 @@ class IncrementalStore(ABC):
             join_path(path, "results"),
             f"{self.result_columns}, merge_status string",
             key=self.result_key,
+            best=self.best_result,
+            summed=self.summed_results,
             dated_by="minute_window" if self.results_by_day else None,
         )
         self._sums = [name for name in self._tallies.schema.names if name in TALLY_SUMS]
@@ -98,9 +109,9 @@ class IncrementalStore(ABC):
         count = F.col("transaction_count")
         if self._tallies.manifest().delivery_count == 1:
             return fresh.select(*self._tallies.schema.names, count.alias("added"))
-        same_days = self._tallies.read(self._tallies.days_of(fresh))
+        nearby = self._tallies.read_around(fresh)
         added = F.when(F.col("delivery_id") == str(delivery_id), count).otherwise(0)
-        related = narrow_to(same_days, fresh, self.touched_key).withColumn("added", added)
+        related = narrow_to(nearby, fresh, self.touched_key).withColumn("added", added)
         return merge_tallies(related, self._tally_key, [*self._sums, "added"])
 
 
@@ -155,22 +166,28 @@ class BanListStore(IncrementalStore):
         )
 
 
-class PlayerPeakStore(IncrementalStore):
-    """Each known player's busiest minute. A peak that changes minute has the status ``moved``."""
+class LivePeakStore(IncrementalStore):
+    """Each known player's busiest minute, kept without ever reading the stored peaks."""
 
     tally_columns = f"{_PLAYER_MINUTE}, {_SUMS}"
     touched_key = PLAYER_MINUTE
     result_columns = f"{_PLAYER_MINUTE}, {_FEATURES}"
     result_key = ("player_id",)
+    best_result = _STANDING
 
     def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         # Counts only grow, so the new peak is the stored one or a minute that was just touched.
         touched = totals.where(F.isnotnull("player_id") & (F.col("added") > 0))
-        standing = F.struct(
-            (-F.col("transaction_count")).alias("fewer_actions"),
-            F.isnull("minute_window").alias("untimed"),
-            "minute_window",
-        )
+        return peak_minutes(player_features(touched), F.lit("updated").alias("merge_status"))
+
+
+class PlayerPeakStore(LivePeakStore):
+    """The peaks, each compared with the stored one. One that changes minute has ``moved``."""
+
+    best_result = None
+
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
+        standing, candidates = F.expr(_STANDING), super()._changes(totals, fresh)
         stored = self._results.read().select("player_id", standing.alias("stored"))
         status = (
             F.when(F.isnull("stored"), "inserted")
@@ -178,8 +195,7 @@ class PlayerPeakStore(IncrementalStore):
             .otherwise("moved")
         )
         return (
-            peak_minutes(player_features(touched))
-            .join(narrow_to(stored, fresh, ["player_id"]), "player_id", "left")
+            candidates.join(narrow_to(stored, fresh, ["player_id"]), "player_id", "left")
             .where(F.isnull("stored") | (standing < F.col("stored")))
             .withColumn("merge_status", status)
         )
