@@ -82,6 +82,7 @@ OPTION_HELP = {
     "percents": "percentiles to estimate",
     "player_id": "a single player, matched exactly",
     "rebuild": "finished days to build again",
+    "refit": "cluster models to fit: item_behavior, minute_activity or both",
     "seed": "seed of all random choices",
     "serving_name": "name by which scoring jobs find the deployed model",
     "serving_preset": "serve with the fixed player baseline and threshold",

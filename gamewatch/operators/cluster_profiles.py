@@ -27,9 +27,14 @@ PROFILE_COLUMNS = {
 
 
 def centroids(spark: SparkSession, model: ClusterModel) -> DataFrame:
-    """One row per cluster and feature, in raw units."""
-    rows = [(c.id, f, x) for c in model.clusters for f, x in zip(model.features, c.centroid)]
-    return small_table(spark, rows, "centroid_id bigint, feature string, numerical_value double")
+    """One row per cluster and feature: the raw coordinate, the scaling and the cluster's size."""
+    rows = [
+        (cluster.id, *described, cluster.size)
+        for cluster in model.clusters
+        for described in zip(model.features, cluster.centroid, model.scaler.means, model.scaler.stds)
+    ]
+    values = "numerical_value double, mean double, std double"
+    return small_table(spark, rows, f"centroid_id bigint, feature string, {values}, member_count bigint")
 
 
 def centroid_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
@@ -47,12 +52,22 @@ def centroid_moves(spark: SparkSession, start: ClusterModel, end: ClusterModel)
 
 def centroid_profile(spark: SparkSession, model: ClusterModel) -> DataFrame:
     """The centroids at reading precision, busiest first."""
+    return _profile(centroid_table(spark, model), model.features)
+
+
+def pivoted_profile(long_form: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``centroid_profile`` from one model's rows of ``centroids``."""
+    clusters = long_form.groupBy("centroid_id", "member_count")
+    return _profile(clusters.pivot("feature", list(features)).max("numerical_value"), features)
+
+
+def _profile(wide_form: DataFrame, features: Sequence[str]) -> DataFrame:
     shown = {
         name: F.round(feature, decimals).alias(name)
         for feature, (name, decimals) in PROFILE_COLUMNS.items()
-        if feature in model.features
+        if feature in features
     }
-    profile = centroid_table(spark, model).select("centroid_id", "member_count", *shown.values())
+    profile = wide_form.select("centroid_id", "member_count", *shown.values())
     return profile.coalesce(1).orderBy(*highest_first(next(iter(shown)), ["centroid_id"]))
 
 

@@ -6,7 +6,7 @@ A *rate* is the number of events of one player on one item in one clock minute,
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamewatch.functions.time import utc_date, utc_text
+from gamewatch.functions.time import utc_date, utc_floor, utc_text
 from gamewatch.operators.features import with_minute
 from gamewatch.operators.joins import fill_grid, join_lookup
 from gamewatch.operators.ranking import best_row, highest_first, top_rows
@@ -57,6 +57,29 @@ def violation_events(events: DataFrame, threshold: int = BAN_THRESHOLD) -> DataF
     return join_lookup(with_minute(events), violations, RATE_KEY)
 
 
+def first_excess(events: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
+    """Each offender with ``blocked_at``, the first instant at which a rate exceeded ``threshold``.
+
+    The instant is narrowed down to its second first, so that no window orders more than sixty
+    seconds or a million microseconds, however fast a player is.
+    """
+
+    def crossing(rows: DataFrame, moment: Column) -> DataFrame:
+        """Each rate's ``moment`` that exceeds what is ``allowed``, and what was left before it."""
+        counts = rows.groupBy(*RATE_KEY, "allowed", moment.alias("moment")).count()
+        so_far = F.sum("count").over(Window.partitionBy(*RATE_KEY).orderBy("moment"))
+        left = counts.withColumn("allowed", F.col("allowed") - so_far + F.col("count"))
+        return left.where(F.col("allowed").between(0, F.col("count") - 1)).drop("count")
+
+    timed = events.select("player_id", "item_id", "event_timestamp")
+    offending = violation_events(timed.dropna(subset=["player_id", "event_timestamp"]), threshold)
+    second = utc_floor("event_timestamp", "second")
+    seconds = materialize(crossing(offending.withColumn("allowed", F.lit(threshold)), second))
+    closest = join_lookup(offending.withColumn("moment", second), seconds, [*RATE_KEY, "moment"])
+    instants = crossing(closest, F.col("event_timestamp"))
+    return instants.groupBy("player_id").agg(F.min("moment").alias("blocked_at"))
+
+
 def audit_repeats(events: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:
     """Each violation recounted with exact copies of an event counting once.
 

@@ -1,13 +1,17 @@
 """Putting models into use: autoencoders behind a serving name, cluster models in SQL."""
 
 import logging
+import sys
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamewatch.errors import EmptyHistoryError
+from gamewatch.functions.sql_text import sql_qualified_name
 from gamewatch.models import SERVING_SCALER, SERVING_THRESHOLD
+from gamewatch.operators.anomalies import CONTAMINATION, calibrate_cutoff
 from gamewatch.operators.training import EPOCHS, fit_autoencoder
 from gamewatch.operators.verdicts import investigate_players, verdicts
 from gamewatch.plans.feature_store import item_minute_feature_store
@@ -22,6 +26,24 @@ log = logging.getLogger(__name__)
 
 SERVING_NAME = "player_screening"
 
+# An analyst's two statements. The first stores the scores as ranges of the ranking, so that the
+# second can number each range on its own and add the rows before it.
+_FARTHEST_FIRST = (
+    "normalized_distance DESC, item_id NULLS LAST, location_id NULLS LAST, minute_window NULLS LAST"
+)
+_SCORING = f"""
+    SELECT *, spark_partition_id() AS part FROM (
+        SELECT * EXCEPT (score), score.centroid_id, score.normalized_distance, score.is_anomaly
+        FROM (SELECT *, {{call}} AS score FROM {{view}})
+        ORDER BY {_FARTHEST_FIRST})"""
+_RANKING = f"""
+    WITH parts AS (
+        SELECT part, sum(count(*)) OVER (ORDER BY part) - count(*) AS before
+        FROM {{scores}} GROUP BY part)
+    SELECT /*+ BROADCAST(parts) */ * EXCEPT (part, before),
+           before + row_number() OVER (PARTITION BY part ORDER BY {_FARTHEST_FIRST}) AS anomaly_rank
+    FROM {{scores}} JOIN parts USING (part)"""
+
 
 def deploy_model(
     spark: SparkSession,
@@ -59,6 +81,33 @@ def deploy_cluster_function(
     return small_table(spark, [(call,)], "call string")
 
 
+def sql_anomaly_ranking(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = BEHAVIOR_MODEL,
+    contamination: float = CONTAMINATION,
+    view: str = f"{SCHEMA}.item_minutes",
+    function: str = f"{SCHEMA}.behavior_score",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the features and a calibrated cluster model to SQL, and rank all rows with them.
+
+    A model without a cutoff gets its radii and cutoff from the view. Both names are replaced.
+    """
+    features = item_minute_feature_store(spark, source, view=view)
+    clusters = GameData(spark, source).cluster_model(model)
+    if clusters.cutoff is None:
+        try:
+            clusters = calibrate_cutoff(features, clusters, contamination)
+        except EmptyHistoryError:
+            clusters = replace(clusters, cutoff=sys.float_info.max)
+    call = create_cluster_function(spark, function, clusters)
+    scores = spark.sql(_SCORING.format(view=sql_qualified_name(view), call=call))
+    Workspace(spark, output_dir).save_table(scores, "item_minute_scores")
+    return spark.sql(_RANKING.format(scores=f"{SCHEMA}.item_minute_scores"))
+
+
 def model_deployment(
     spark: SparkSession,
     source: Source,

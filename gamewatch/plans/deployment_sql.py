@@ -1,7 +1,19 @@
-"""The result of scoring through the serving name in plain SQL."""
+"""The results of scoring through published names in plain SQL."""
 
-from gamewatch.plans.shared_sql import DISTINCT_REQUESTS, judged
+from gamewatch.plans.shared_sql import (
+    ASSIGNED_ITEM_MINUTES,
+    DISTINCT_REQUESTS,
+    distance_flags,
+    judged,
+)
 
 MODEL_DEPLOYMENT_SQL = f"""
     SELECT request_id, 'autoencoder_v2' AS model_name, mse, verdict
     FROM {judged(DISTINCT_REQUESTS, "autoencoder_v2")}"""
+
+SQL_ANOMALY_RANKING_SQL = f"""
+    WITH assigned AS MATERIALIZED {ASSIGNED_ITEM_MINUTES}
+    SELECT * EXCLUDE (distance, cutoff), row_number() OVER (
+        ORDER BY normalized_distance DESC, item_id NULLS LAST, location_id NULLS LAST,
+                 minute_window NULLS LAST) AS anomaly_rank
+    FROM {distance_flags("assigned")}"""

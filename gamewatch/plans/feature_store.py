@@ -12,13 +12,15 @@ from gamewatch.operators.features import (
     peak_minutes,
     player_minute_stats,
 )
+from gamewatch.operators.rates import BAN_THRESHOLD
 from gamewatch.plans.inputs import EVENT_LOG, LATE_DELIVERY, GameData, Source
 from gamewatch.plans.workspace import Workspace
+from gamewatch.schema import FEATURES, ITEM_MINUTE
 from gamewatch.sources.catalog import register_view
 from gamewatch.sources.json_records import read_json_records, write_json_records
 from gamewatch.sources.sql_objects import create_feature_view
 from gamewatch.stores.backfill import DAYS_PER_STEP, DailyFeatureTable
-from gamewatch.stores.incremental import FeatureStore, PlayerPeakStore
+from gamewatch.stores.incremental import FeatureStore, PlayerPeakStore, PurgedFeatureStore
 
 FEATURE_VIEW = "item_minute_features"
 
@@ -119,6 +121,35 @@ def feature_store_late_merge(
     return store.read()
 
 
+def feature_store_ban_purge(
+    spark: SparkSession,
+    source: Source,
+    *,
+    deliveries: tuple[str, ...] = (EVENT_LOG,),
+    threshold: int = BAN_THRESHOLD,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Take banned players' events out of stored item features, so that models learn normal play.
+
+    Returns every item-minute that there ever was, with what it lost.
+    """
+    data = GameData(spark, source)
+    store = PurgedFeatureStore(spark, Workspace(spark, output_dir).path("purged_features"))
+    for delivery in deliveries:
+        store.apply(delivery, data.delivery(delivery))
+        store.purge_offenders(f"rates above {threshold} after {delivery}", threshold)
+    status = F.when(F.isnull("transaction_count"), "deleted").otherwise(
+        F.when(F.isnull("removed_events"), "unchanged").otherwise("updated")
+    )
+    both = store.read().unionByName(store.removed_events(), allowMissingColumns=True)
+    return (
+        both.groupBy(*ITEM_MINUTE)
+        .agg(*[F.max(name).alias(name) for name in (*FEATURES, "removed_events")])
+        .withColumn("purge_status", status)
+        .fillna(0, ["transaction_count", "unique_players", "removed_events"])
+    )
+
+
 def player_peak_late_upsert(
     spark: SparkSession,
     source: Source,

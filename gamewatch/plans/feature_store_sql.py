@@ -6,6 +6,7 @@ from gamewatch.plans.shared_sql import (
     item_minutes,
     peaks,
     player_minutes,
+    rates,
     same,
 )
 
@@ -56,3 +57,16 @@ PLAYER_PEAK_LATE_UPSERT_SQL = f"""
                 ELSE 'unchanged' END AS merge_status
     FROM {peaks(BOTH_DELIVERIES)} merged
     LEFT JOIN {peaks()} logged ON merged.player_id = logged.player_id"""
+
+FEATURE_STORE_BAN_PURGE_SQL = f"""
+    WITH clean AS (
+        FROM game_events
+        ANTI JOIN (FROM {rates()} WHERE actions_per_minute > 2000) USING (player_id))
+    SELECT old.item_id, old.location_id, old.minute_window,
+           coalesce(new.transaction_count, 0) AS transaction_count, new.total_quantity,
+           coalesce(new.unique_players, 0) AS unique_players, new.avg_price,
+           old.transaction_count - coalesce(new.transaction_count, 0) AS removed_events,
+           CASE removed_events WHEN 0 THEN 'unchanged' WHEN old.transaction_count THEN 'deleted'
+                ELSE 'updated' END AS purge_status
+    FROM {item_minutes()} old LEFT JOIN {item_minutes("clean")} new
+      ON {same("old", "new", "item_id, location_id, minute_window")}"""

@@ -1,6 +1,6 @@
 """Where jobs find their input tables and stored models."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -131,5 +131,10 @@ class GameData:
         layers = self._model_table("model_layers", model_tables.LAYER_COLUMNS)
         return model_tables.autoencoder_from_table(layers, model)
 
+    def current_network(self, model: str) -> Callable[[], Autoencoder]:
+        """A way to get ``network(model)`` as it is at the time; only a path can change."""
+        first = self.network(model)
+        return lambda: self.network(model) if is_path(model) else first
+
     def _model_table(self, table: str, columns: str) -> DataFrame:
         return read_table(self._spark, self.location(table), StructType.fromDDL(columns))

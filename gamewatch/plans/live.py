@@ -14,13 +14,14 @@ from gamewatch.operators.anomalies import CONTAMINATION, calibrate_cutoff, flag_
 from gamewatch.operators.cluster_profiles import centroid_moves
 from gamewatch.operators.messages import LATENESS_SECONDS
 from gamewatch.operators.rates import BAN_THRESHOLD, RATE
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, NETWORK, GameData, Source
+from gamewatch.plans.inputs import BEHAVIOR_MODEL, EVENT_LOG, NETWORK, GameData, Source
 from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import PLAYER_MINUTE, RATE_KEY
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.manifest import DeliveryId
 from gamewatch.sources.tables import BATCH_BYTES
-from gamewatch.stores.feed import FeedSeriesStore, ResponseStore
+from gamewatch.stores.enforcement import BlockStore
+from gamewatch.stores.feed import FeedSeriesStore, LiveDetectionStore, ResponseStore
 from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, LivePeakStore
 from gamewatch.streaming.centroids import HALF_LIFE, AdaptiveClusters
 from gamewatch.streaming.sinks import read_appended, start_appending, start_deliveries
@@ -84,6 +85,42 @@ def stream_rate_alerts(
     return alerts.read().select(*RATE_KEY, RATE)
 
 
+def stream_ban_enforcement(
+    spark: SparkSession,
+    source: Source,
+    *,
+    threshold: int = BAN_THRESHOLD,
+    interval: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Block each player from the instant they pass the rate limit, and set aside what follows."""
+    output = _LiveOutput(spark, output_dir, "live_blocks", interval)
+    store = BlockStore(spark, output.path, threshold)
+    output.deliver(_timed_events(spark, source), store.apply)
+    return store.read()
+
+
+def live_feed_detection(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = NETWORK,
+    threshold: int = BAN_THRESHOLD,
+    interval: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run all of live detection: from the log and then the feed to features, bans and verdicts.
+
+    The log is loaded once. Returns each player's counts and the verdict on their busiest minute.
+    """
+    data = GameData(spark, source)
+    output = _LiveOutput(spark, output_dir, "live_detection", interval)
+    store = LiveDetectionStore(spark, output.path, data.network(model), threshold)
+    store.load(EVENT_LOG, data.delivery(EVENT_LOG))
+    output.deliver(data.message_stream(), store.apply)
+    return store.players.read().drop("merge_status").withColumnRenamed("transaction_count", "apm")
+
+
 def stream_cluster_scoring(
     spark: SparkSession,
     source: Source,
@@ -150,12 +187,15 @@ def stream_request_scoring(
     interval: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Answer a stream of scoring requests, each once however often it is retried."""
+    """Answer a stream of scoring requests, each once however often it is retried.
+
+    With a serving address as ``model``, each micro-batch gets the version that is deployed then.
+    """
     data = GameData(spark, source)
     output = _LiveOutput(spark, output_dir, "live_responses", interval)
-    store = ResponseStore(spark, output.path, data.network(model))
+    store = ResponseStore(spark, output.path, data.current_network(model))
     output.deliver(data.request_stream(), store.apply)
-    return store.responses.read().select(*store.responses.schema.names)
+    return store.responses.read().select("request_id", "requested_at", "anomaly_score", "verdict")
 
 
 def stream_feed_minute_totals(

@@ -3,13 +3,14 @@
 History is every minute that lies more than a day before ``as_of``, which is now unless given.
 """
 
-from datetime import UTC, datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.errors import EmptyHistoryError
-from gamewatch.functions.time import instant
+from gamewatch.functions.time import instant, midnight, utc_date
 from gamewatch.operators import scaling
 from gamewatch.operators.features import player_minute_stats
 from gamewatch.operators.history import history_end, repeatable_sample, training_history
@@ -21,9 +22,16 @@ from gamewatch.plans.workspace import Workspace
 from gamewatch.schema import FEATURES, ITEM_MINUTE, PLAYER_MINUTE
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
+from gamewatch.stores.nightly import NightlyRuns
 
 ITEM_AUTOENCODER = "item_autoencoder"
 
+_RUNS_AT_ONCE = 4
+_RUN_COLUMNS = (
+    "history_rows bigint, threshold double, scored_rows bigint, mean_mse double, "
+    "anomaly_rows bigint, folder string"
+)
+
 
 def feature_scaler(
     spark: SparkSession,
@@ -142,6 +150,41 @@ def holdout_anomalies(
     return scored if errors.history_rows else scored.limit(0)
 
 
+def recalibration_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: str = NETWORK,
+    as_of: datetime | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make or repeat one nightly run: calibrate on history, and store the latest day's anomalies."""
+    data, as_of = GameData(spark, source), as_of or datetime.now(UTC)
+    runs = NightlyRuns(spark, Workspace(spark, output_dir).path("nightly"))
+    features = materialize(data.item_minutes(end=history_end(as_of, timedelta(0))))
+    run = runs.run(features, data.network(model), as_of)
+    return small_table(spark, [run] if run else [], _RUN_COLUMNS)
+
+
+def nightly_recalibration(
+    spark: SparkSession, source: Source, *, model: str = NETWORK, output_dir: str | None = None
+) -> DataFrame:
+    """Make the nightly run at the end of every day of the log that has not had its run yet."""
+    data = GameData(spark, source)
+    runs, network = NightlyRuns(spark, Workspace(spark, output_dir).path("nightly")), data.network(model)
+    features = materialize(data.item_minutes().dropna(subset="minute_window"))
+    days = sorted(day for (day,) in features.select(utc_date("minute_window")).distinct().collect())
+
+    def run_after(day: date) -> tuple:
+        as_of = midnight(day) + timedelta(days=1)
+        return day, *(runs.finished(as_of) or runs.run(features, network, as_of))
+
+    # The first day has no history. Runs are independent, and one alone leaves a cluster idle often.
+    with ThreadPoolExecutor(_RUNS_AT_ONCE) as pool:
+        rows = list(pool.map(run_after, days[1:]))
+    return small_table(spark, rows, f"run_day date, {_RUN_COLUMNS}").drop("folder")
+
+
 def player_autoencoder_anomalies(
     spark: SparkSession,
     source: Source,

@@ -68,6 +68,10 @@ class Workspace:
         log.info("saved the table %s.%s in %s", SCHEMA, name, self.path("tables", name))
         return table
 
+    def save_partitions(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """Replace the rows of ``gamewatch.<name>`` that share ``column`` with ``df``; return all."""
+        return catalog.save_partitions(df, f"{SCHEMA}.{name}", column, self.path("tables"))
+
     def report(self, df: DataFrame, name: str) -> None:
         """Replace the report ``name`` with the rows of ``df`` as JSON records, in their order."""
         write_json_records(df, self.path("reports", name))

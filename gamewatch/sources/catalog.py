@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamewatch.functions.sql_text import sql_qualified_name
+from gamewatch.functions.sql_text import sql_name, sql_qualified_name
 from gamewatch.sources.files import Folder, join_path
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.tables import open_table
@@ -30,6 +30,22 @@ def save_table(df: DataFrame, name: str, schema_location: str | None = None) ->
     return spark.table(name)
 
 
+def save_partitions(df: DataFrame, name: str, column: str, schema_location: str) -> DataFrame:
+    """Replace the stored rows whose ``column`` has a value that ``df`` has, and return all rows.
+
+    Once there are any, the view ``name`` shows them.
+    """
+    spark, table = df.sparkSession, sql_qualified_name(name)
+    schema_location = Folder(spark, schema_location).uri()
+    path = join_path(schema_location, name.rpartition(".")[2])
+    df.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
+    if Folder(spark, path).is_empty():
+        return df
+    create_schema_of(spark, name, schema_location)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM parquet.{sql_name(path)}")
+    return spark.table(name).select(*df.columns)
+
+
 def create_schema_of(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the schema that the object ``schema.name`` belongs in, unless it exists."""
     schema = name.rpartition(".")[0]

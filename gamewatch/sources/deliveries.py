@@ -59,7 +59,8 @@ class DeliveryTable:
 
     With a ``key`` deliveries are upserts: each holds a key at most once, and the newest row wins.
     If the row with the least SQL value ``best`` should win instead, or some columns are ``summed``
-    over the key's rows, a writer need not look up the current row.
+    over the key's rows, a writer need not look up the current row. A key whose row meets the SQL
+    condition ``deleted_if`` is gone.
 
     With ``dated_by`` rows are stored under the UTC date of that timestamp, as ``day_column``, so
     that single days and minutes can be read alone.
@@ -74,6 +75,7 @@ class DeliveryTable:
         key: Sequence[str] = (),
         best: str | None = None,
         summed: Sequence[str] = (),
+        deleted_if: str | None = None,
         dated_by: str | None = None,
         day_column: str = "event_day",
         max_commits: int = MAX_COMMITS,
@@ -85,7 +87,7 @@ class DeliveryTable:
         self._path = path
         self._root = Folder(spark, path)
         self._key = list(key)
-        self._best, self._summed = best, list(summed)
+        self._best, self._summed, self._deleted_if = best, list(summed), deleted_if
         self._dated_by = dated_by
         self._day_column = day_column
         self._max_commits = max_commits
@@ -96,8 +98,8 @@ class DeliveryTable:
             "dated_by": dated_by,
             "day_column": day_column,
         }
-        if best or summed:
-            self._layout |= {"best": best, "summed": self._summed}
+        rules = {"best": best, "summed": self._summed, "deleted_if": deleted_if}
+        self._layout |= {name: rule for name, rule in rules.items() if rule}
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Self | None:
@@ -148,14 +150,14 @@ class DeliveryTable:
         if minutes and None not in minutes:
             commits = [c for c in commits if c.latest is None or c.latest >= min(minutes)]
         nearby = self._current_rows(commits, {day for day, _ in wanted})
-        return nearby.where(_in_minutes(F.col(self._dated_by), minutes))
+        return self._without_deleted(nearby).where(_in_minutes(F.col(self._dated_by), minutes))
 
     def read(self, days: Collection[date | str | None] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones; no other day's files are listed."""
         if days is not None and not self._dated_by:
             raise ValueError(f"{self._path} is not stored by day")
         folders = days and {f"{self._day_column}={day or _NULL_PARTITION}" for day in days}
-        return self._current_rows(self.manifest().commits, folders)
+        return self._without_deleted(self._current_rows(self.manifest().commits, folders))
 
     def read_delivery(self, delivery_id: DeliveryId) -> DataFrame:
         """The rows that one delivery brought to a table without a key."""
@@ -227,6 +229,9 @@ class DeliveryTable:
         rows = base.join(changes, same_key, "left_anti").unionByName(changes)
         return rows.unionByName(self._current_rows([oldest], settled)) if settled else rows
 
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"({self._deleted_if}) IS NOT TRUE") if self._deleted_if else rows
+
     def _merged(self, versions: DataFrame) -> DataFrame:
         columns = versions.drop("commit").columns
         row = F.struct(*columns)

@@ -36,7 +36,8 @@ def create_cluster_function(spark: SparkSession, name: str, model: ClusterModel)
     """Replace the function ``schema.function`` with one that scores a vector under ``model``.
 
     It takes the model's features in order, and returns a struct of ``distance``, ``centroid_id``
-    and ``normalized_distance``, which is null if the model has no radii. Returns a sample call.
+    and ``normalized_distance``, which is null if the model has no radii. With a cutoff the struct
+    also has ``is_anomaly``. Returns a sample call.
     """
     parameters = ", ".join(f"{sql_name(feature)} DOUBLE" for feature in model.features)
     candidates = ", ".join(_candidate_sql(model, cluster) for cluster in model.clusters)
@@ -49,16 +50,17 @@ def create_cluster_function(spark: SparkSession, name: str, model: ClusterModel)
 
 
 def _candidate_sql(model: ClusterModel, cluster: Cluster) -> str:
-    constants = (model.scaler.means, cluster.centroid, model.scaler.scales)
+    """The same arithmetic as ``assign_clusters``, so that a tie with the cutoff stays one."""
+    constants = (model.scaler.means, model.scaler.scales, model.scaler.standardize(cluster.centroid))
     squares = [
-        f"pow((nanvl(coalesce({sql_name(feature)}, {mean}), {mean}) - {center}) / {scale}, 2)"
-        for feature, mean, center, scale in zip(
+        f"pow(coalesce(nanvl(({sql_name(feature)} - {mean}) / {scale}, 0D), 0D) - {center}, 2)"
+        for feature, mean, scale, center in zip(
             model.features, *(map(sql_double, values) for values in constants)
         )
     ]
     distance = f"sqrt({' + '.join(squares)})"
-    unit = "NULL" if cluster.radius is None else sql_double(cluster.unit)
-    return (
-        f"struct({distance} AS distance, {cluster.id}L AS centroid_id, "
-        f"{distance} / {unit} AS normalized_distance)"
-    )
+    normalized = f"{distance} / {'NULL' if cluster.radius is None else sql_double(cluster.unit)}"
+    fields = {"distance": distance, "centroid_id": f"{cluster.id}L", "normalized_distance": normalized}
+    if model.cutoff is not None:
+        fields["is_anomaly"] = f"{normalized} > {sql_double(model.cutoff)}"
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

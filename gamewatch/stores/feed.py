@@ -5,6 +5,8 @@ streaming state that a watermark would have to expire. Each table is committed o
 delivery that stopped between two tables is completed by applying it again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,13 +15,20 @@ from gamewatch.functions.time import seconds_between, utc_floor
 from gamewatch.models import Autoencoder
 from gamewatch.operators.joins import narrow_to
 from gamewatch.operators.messages import LATENESS_SECONDS, parse_messages
+from gamewatch.operators.rates import BAN_THRESHOLD
 from gamewatch.operators.verdicts import verdicts
 from gamewatch.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.files import join_path
 from gamewatch.sources.manifest import DeliveryId
 from gamewatch.sources.scratch import cached
-from gamewatch.stores.incremental import MinuteSeriesStore
+from gamewatch.stores.event_log import EventLog
+from gamewatch.stores.incremental import (
+    BanListStore,
+    FeatureStore,
+    MinuteSeriesStore,
+    PlayerStatusStore,
+)
 
 _EVENT_MESSAGE = StructType(
     [MESSAGE_SCHEMA["message_id"], MESSAGE_SCHEMA["publish_time"], *EVENT_SCHEMA]
@@ -96,19 +105,50 @@ class FeedSeriesStore:
         self.series.apply(delivery_id, events)
 
 
+class LiveDetectionStore:
+    """The event ``log`` with the ``features``, ``bans`` and ``players`` that follow from it."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, model: Autoencoder, threshold: int = BAN_THRESHOLD
+    ) -> None:
+        self.messages = MessageStore(spark, join_path(path, "messages"))
+        self.log = EventLog(spark, join_path(path, "event_log"))
+        self.features = FeatureStore(spark, join_path(path, "features"))
+        self.bans = BanListStore(spark, join_path(path, "bans"), threshold)
+        self.players = PlayerStatusStore(spark, join_path(path, "players"), model, threshold)
+
+    def load(self, delivery_id: DeliveryId, events: DataFrame, from_feed: bool = False) -> None:
+        """Add a delivery of events to the log and to all that follows from it."""
+        for store in (self.log, self.bans, self.players, self.features):
+            store.apply(delivery_id, events.withColumn("from_feed", F.lit(from_feed)))
+
+    def apply(self, delivery_id: DeliveryId, messages: DataFrame) -> None:
+        """Store a delivery of messages and load the events of the new, valid ones."""
+        self.messages.apply(delivery_id, messages)
+        self.load(delivery_id, self.messages.events.read_delivery(delivery_id), from_feed=True)
+
+
 class ResponseStore:
-    """One verdict per scoring request in ``responses``, however often the request is retried."""
+    """One verdict per scoring request in ``responses``, however often the request is retried.
 
-    def __init__(self, spark: SparkSession, path: str, model: Autoencoder) -> None:
+    ``current_model`` is asked anew for each delivery, so a deployment reaches a running scorer.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, current_model: Callable[[], Autoencoder]
+    ) -> None:
         self.responses = DeliveryTable(
             spark,
             path,
-            "request_id bigint, requested_at timestamp, anomaly_score double, verdict string",
+            "request_id bigint, requested_at timestamp, model_name string, mse double, "
+            "anomaly_score double, verdict string",
             dated_by="requested_at",
             day_column="request_day",
         )
-        self._model = model
+        self._current_model = current_model
 
     def apply(self, delivery_id: DeliveryId, requests: DataFrame) -> None:
         """Answer the requests of a delivery that have no answer yet."""
-        commit_unseen(self.responses, delivery_id, verdicts(requests, self._model), "request_id")
+        model = self._current_model()
+        answers = verdicts(requests, model).withColumn("model_name", F.lit(model.name))
+        commit_unseen(self.responses, delivery_id, answers, "request_id")

@@ -14,7 +14,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamewatch.models import ClusterModel
+from gamewatch.models import Autoencoder, ClusterModel
 from gamewatch.operators.clustering import assign_clusters
 from gamewatch.operators.features import (
     TALLY_SUMS,
@@ -25,12 +25,14 @@ from gamewatch.operators.features import (
     tally,
     with_minute,
 )
-from gamewatch.operators.joins import narrow_to
+from gamewatch.operators.joins import join_lookup, narrow_to
 from gamewatch.operators.rates import BAN_THRESHOLD, RATE
+from gamewatch.operators.verdicts import verdicts
 from gamewatch.schema import ITEM_MINUTE, PLAYER_MINUTE, RATE_KEY
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.files import join_path
 from gamewatch.sources.manifest import DeliveryId
+from gamewatch.sources.scratch import materialize
 
 _ITEM_MINUTE = "item_id bigint, location_id bigint, minute_window timestamp"
 _RATE_KEY = "player_id string, item_id bigint, minute_window timestamp"
@@ -61,6 +63,7 @@ class IncrementalStore(ABC):
 
     best_result: str | None = None
     summed_results: tuple[str, ...] = ()
+    deleted_result: str | None = None
     """How a key's rows combine if the newest does not simply win; see ``DeliveryTable``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -74,6 +77,7 @@ class IncrementalStore(ABC):
             key=self.result_key,
             best=self.best_result,
             summed=self.summed_results,
+            deleted_if=self.deleted_result,
             dated_by="minute_window" if self.results_by_day else None,
         )
         self._sums = [name for name in self._tallies.schema.names if name in TALLY_SUMS]
@@ -81,12 +85,7 @@ class IncrementalStore(ABC):
 
     def apply(self, delivery_id: DeliveryId, events: DataFrame) -> bool:
         """Merge a delivery in, or finish merging it. Returns False if it was merged already."""
-        if self._results.manifest().has(delivery_id):
-            return False
-        self._tallies.commit(delivery_id, tally(with_minute(events), self._tally_key))
-        fresh = self._tallies.read_delivery(delivery_id)
-        changes = self._changes(self._totals(delivery_id, fresh), fresh)
-        return self._results.commit(delivery_id, changes)
+        return self._merge(delivery_id, tally(with_minute(events), self._tally_key))
 
     def read(self) -> DataFrame:
         """The current rows, with a ``merge_status`` that tells what the newest delivery did."""
@@ -104,6 +103,14 @@ class IncrementalStore(ABC):
     def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         """The rows to upsert, with ``merge_status``, given ``_totals`` and the new tallies."""
 
+    def _merge(self, delivery_id: DeliveryId, tallies: DataFrame) -> bool:
+        if self._results.manifest().has(delivery_id):
+            return False
+        self._tallies.commit(delivery_id, tallies)
+        fresh = self._tallies.read_delivery(delivery_id)
+        changes = self._changes(self._totals(delivery_id, fresh), fresh)
+        return self._results.commit(delivery_id, changes)
+
     def _totals(self, delivery_id: DeliveryId, fresh: DataFrame) -> DataFrame:
         """All deliveries' tallies for at least the touched keys; ``added`` is this one's count."""
         count = F.col("transaction_count")
@@ -128,6 +135,39 @@ class FeatureStore(IncrementalStore):
         return market_features(totals, ITEM_MINUTE, status).dropna(subset="merge_status")
 
 
+class PurgedFeatureStore(FeatureStore):
+    """Stored behaviour vectors out of which players' events can be taken again."""
+
+    deleted_result = "transaction_count = 0"
+
+    def purge_offenders(self, purge_id: str, threshold: int = BAN_THRESHOLD) -> bool:
+        """Withdraw every remaining event of each player who ever exceeded ``threshold``.
+
+        A purge is a delivery of negated tallies, so it too counts once and can be finished later.
+        """
+        tallies, count = self._tallies.read().dropna(subset="player_id"), F.col("transaction_count")
+        rates = merge_tallies(tallies.where(count > 0), RATE_KEY, ["transaction_count"])
+        banned = materialize(rates.where(count > threshold).select("player_id").distinct())
+        theirs = join_lookup(tallies, banned, ["player_id"], "left_semi")
+        remaining = merge_tallies(theirs, self._tally_key).where(count > 0)
+        return self._merge(purge_id, remaining.withColumns({s: -F.col(s) for s in self._sums}))
+
+    def removed_events(self) -> DataFrame:
+        """The item-minutes that purges have touched, with the number of ``removed_events``."""
+        withdrawn = self._tallies.read().where(F.col("transaction_count") < 0)
+        return withdrawn.groupBy(*ITEM_MINUTE).agg(
+            (-F.sum("transaction_count")).alias("removed_events")
+        )
+
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
+        # A withdrawn player leaves sums of 0, which must not pass for a presence or a volume.
+        remains, added = F.col("transaction_count") > 0, F.sum(F.abs("added"))
+        values = {c: F.when(remains, F.col(c)) for c in ("player_id", "total_quantity", "price_sum")}
+        status = _merge_status(added, F.sum(F.col("transaction_count") - F.least("added", F.lit(0))))
+        features = market_features(totals.withColumns(values), ITEM_MINUTE, status)
+        return features.dropna(subset="merge_status")
+
+
 class ClusterScoreStore(FeatureStore):
     """The behaviour vector of each item, place and minute, with its nearest cluster."""
 
@@ -201,6 +241,43 @@ class PlayerPeakStore(LivePeakStore):
         )
 
 
+class PlayerStatusStore(IncrementalStore):
+    """Each known player's counts and judged busiest minute. Events carry ``from_feed``."""
+
+    tally_columns = f"{_RATE_KEY}, from_feed boolean, {_SUMS}"
+    touched_key = PLAYER_MINUTE
+    result_columns = (
+        "player_id string, event_count bigint, feed_events bigint, violations bigint, "
+        "minute_window timestamp, transaction_count bigint, volume bigint, anomaly_score double, "
+        "verdict string"
+    )
+    result_key = ("player_id",)
+    best_result = _STANDING
+    summed_results = ("event_count", "feed_events", "violations")
+
+    def __init__(
+        self, spark: SparkSession, path: str, model: Autoencoder, threshold: int = BAN_THRESHOLD
+    ) -> None:
+        super().__init__(spark, path)
+        self._model, self._threshold = model, threshold
+
+    def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
+        added, rate = F.col("added"), F.col("transaction_count")
+        known = totals.dropna(subset="player_id").withColumns(
+            {"event_count": added, "feed_events": F.when(F.col("from_feed"), added).otherwise(0)}
+        )
+        rates = merge_tallies(known, RATE_KEY, [*TALLY_SUMS, "event_count", "feed_events"])
+        crosses = (rate > self._threshold) & (rate - F.col("event_count") <= self._threshold)
+        rates = rates.withColumn("violations", crosses.cast("long"))
+        minutes = merge_tallies(rates, PLAYER_MINUTE, [*TALLY_SUMS, *self.summed_results])
+        peaks = peak_minutes(
+            player_features(minutes.where(F.col("event_count") > 0)),
+            *[F.sum(name).alias(name) for name in self.summed_results],
+            F.lit("updated").alias("merge_status"),
+        )
+        return verdicts(peaks, self._model)
+
+
 class MinuteSeriesStore(IncrementalStore):
     """Game-wide totals per minute. Events carry ``is_late``, and late ones are only counted."""
 

@@ -13,14 +13,23 @@ from gamewatch.operators import kmeans
 from gamewatch.operators.kmeans import TOLERANCE, fit_kmeans, refine_kmeans
 from gamewatch.operators.scaling import fit_scaler
 from gamewatch.operators.seeding import DRAWS_PER_ROUND, ROUNDS, summarize_in_cells
-from gamewatch.plans import activity, behavior_clusters, cluster_training
-from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData
+from gamewatch.plans import activity, behavior_clusters, cluster_training, deployment
+from gamewatch.plans.feature_store_sql import MINUTE_TOTALS_SQL
+from gamewatch.plans.inputs import ACTIVITY_MODEL, BEHAVIOR_MODEL, GameData
 from gamewatch.plans.rate_rule_sql import BAN_LIST_SQL
 from gamewatch.plans.shared_sql import item_minutes, player_minutes
 from gamewatch.schema import ACTIVITY_FEATURES, FEATURES
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.model_store import load_model
-from tests.helpers import assert_same_rows, matrix, read_report, records, run_sql, vectors_frame
+from tests.helpers import (
+    assert_same_rows,
+    matrix,
+    read_report,
+    records,
+    run_sql,
+    settings,
+    vectors_frame,
+)
 
 
 def table(spark, points):
@@ -269,3 +278,44 @@ def test_the_activity_study_saves_predictions_and_reports(spark, medium_dir, tmp
 )
 def test_an_empty_log_has_no_clusters(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_the_catalog_holds_both_fits_and_a_refit_replaces_only_its_own(spark, odd_dir, tmp_path):
+    options = {"output_dir": str(tmp_path)}
+    rows = records(cluster_training.cluster_model_catalog(spark, odd_dir, **options))
+    minutes = matrix(run_sql(odd_dir, MINUTE_TOTALS_SQL), ACTIVITY_FEATURES)
+    for name, features, raw in [
+        (BEHAVIOR_MODEL, FEATURES, item_vectors(odd_dir)),
+        (ACTIVITY_MODEL, ACTIVITY_FEATURES, minutes),
+    ]:
+        own = {(r["centroid_id"], r["feature"]): r for r in rows if r["model_name"] == name}
+        columns = ["numerical_value", "mean", "std", "member_count"]
+        grid = [matrix([own[id_, f] for f in features], columns) for id_ in range(1, 6)]
+        centers, means, stds, sizes = np.transpose(grid, (2, 0, 1))
+        assert sizes[:, 0].tolist() == np.bincount(check_fit(raw, centers)[0]).tolist()
+        assert np.allclose(means, np.nanmean(raw, 0)) and np.allclose(stds, np.nanstd(raw, 0))
+        assert len(read_report(tmp_path, f"{name}_profile")) == 5
+
+    cluster_training.cluster_model_catalog(spark, odd_dir, refit=(ACTIVITY_MODEL,), k=2, **options)
+    published = spark.sql("SELECT * FROM gamewatch.centroids").select(*rows[0])
+    unchanged = [row for row in rows if row["model_name"] == BEHAVIOR_MODEL]
+    assert_same_rows(published.where(f"model_name = '{BEHAVIOR_MODEL}'"), unchanged)
+    assert published.count() == len(unchanged) + 4
+
+
+def test_an_empty_log_has_no_centroids_to_publish(spark, empty_dir):
+    assert cluster_training.cluster_model_catalog(spark, empty_dir).isEmpty()
+
+
+def test_the_ranking_from_sql_matches_numpy_across_many_ranges(spark, odd_dir):
+    with settings(spark, {"adaptive.coalescePartitions.enabled": False}):
+        rows = records(deployment.sql_anomaly_ranking(spark, odd_dir).orderBy("anomaly_rank"))
+    model, raw = GameData(spark, odd_dir).cluster_model(BEHAVIOR_MODEL), matrix(rows, FEATURES)
+    raw = np.where(np.isnan(raw), model.scaler.means, raw)
+    offsets = (raw[:, None] - [cluster.centroid for cluster in model.clusters]) / model.scaler.stds
+    labels, squares = (offsets**2).sum(axis=2).argmin(axis=1), (offsets**2).sum(axis=2).min(axis=1)
+    scores = np.sqrt(squares / [squares[labels == label].mean() for label in labels])
+
+    assert [row["anomaly_rank"] for row in rows] == list(range(1, len(item_vectors(odd_dir)) + 1))
+    assert [row["normalized_distance"] for row in rows] == pytest.approx(sorted(scores)[::-1])
+    assert [row["is_anomaly"] for row in rows] == list(scores > np.quantile(scores, 0.95))

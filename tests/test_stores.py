@@ -5,17 +5,27 @@ import random
 import pytest
 
 from gamewatch.errors import ReconciliationError
+from gamewatch.models import Autoencoder
 from gamewatch.operators.features import item_minute_stats, peak_minutes, player_minute_stats
 from gamewatch.operators.rates import rate_violations
 from gamewatch.plans.feature_store import feature_store_late_merge, player_peak_late_upsert
 from gamewatch.plans.ingestion import event_log_load
 from gamewatch.plans.inputs import EVENT_LOG, Tables
+from gamewatch.plans.network_training import nightly_recalibration, recalibration_run
 from gamewatch.plans.rate_rule import ban_list, ban_list_late_upsert
 from gamewatch.sources.documents import Document
+from gamewatch.sources.model_store import load_model
+from gamewatch.sources.tables import open_table
 from gamewatch.stores import backfill
 from gamewatch.stores.backfill import DailyFeatureTable
 from gamewatch.stores.event_log import EventLog
-from gamewatch.stores.incremental import BanListStore, FeatureStore, PlayerPeakStore
+from gamewatch.stores.incremental import (
+    BanListStore,
+    FeatureStore,
+    PlayerPeakStore,
+    PurgedFeatureStore,
+)
+from gamewatch.stores.nightly import NightlyRuns
 from tests.helpers import (
     DAY,
     assert_same_rows,
@@ -28,7 +38,7 @@ from tests.helpers import (
     statement_of,
     tuples,
 )
-from tests.odd_data import random_events
+from tests.odd_data import random_events, write_tables
 
 EVENTS = random_events(random.Random(11), 1500)
 
@@ -115,6 +125,39 @@ def test_a_peak_moves_only_to_a_busier_minute_or_an_equal_earlier_one(spark, tmp
     assert statuses == {"new": "inserted", **{player: case[2] for player, case in late.items()}}
 
 
+def test_a_purge_that_stops_or_is_repeated_leaves_a_table_without_the_offenders(spark, tmp_path):
+    theirs = [*burst(4, player="bot"), event(DAY, "bot", quantity=9), event(None, "bot")]
+    others = [*burst(4, 60, player=None), *burst(3, 120), event(DAY, quantity=None, price=None)]
+    store = PurgedFeatureStore(spark, str(tmp_path))
+    store.apply("log", events_frame(spark, theirs + others))
+    with crash_at(Document, "write", 2):
+        store.purge_offenders("first", threshold=3)
+    for purge_id in ("first", "first", "second"):
+        store.purge_offenders(purge_id, threshold=3)
+
+    expected = item_minute_stats(events_frame(spark, others))
+    assert_same_rows(open_table(spark, str(tmp_path / "results")).select(*expected.columns), expected)
+    assert sum(row[-1] for row in tuples(store.removed_events())) == len(theirs)
+
+
+def test_only_unfinished_nights_are_run_and_a_repeat_replaces_its_own(spark, tmp_path, small_dir):
+    rows = [event(day * DAY + 60 * n, quantity=n * 10**day) for day in range(3) for n in range(5)]
+    data_dir, options = write_tables(tmp_path, small_dir, game_events=rows), {"output_dir": str(tmp_path)}
+    runs = NightlyRuns(spark, str(tmp_path / "nightly"))
+    assert recalibration_run(spark, data_dir, as_of=at(DAY), **options).isEmpty()
+    [second] = tuples(recalibration_run(spark, data_dir, as_of=at(2 * DAY), **options))
+
+    nights = nightly_recalibration(spark, data_dir, **options)
+    assert_same_rows(nights, run_sql(data_dir, statement_of(nightly_recalibration)))
+    third = runs.finished(at(3 * DAY))
+    assert runs.finished(at(2 * DAY)) == second
+    assert spark.read.parquet(f"{third.folder}/anomalies").count() == third.anomaly_rows > 0
+    assert load_model(spark, f"{third.folder}/model", Autoencoder).threshold == third.threshold
+
+    recalibration_run(spark, data_dir, as_of=at(2 * DAY), **options)
+    assert runs.finished(at(2 * DAY)) != second and runs.finished(at(3 * DAY)) == third
+
+
 def files_by_day(folder) -> dict[str, set]:
     return {day.name: set(day.glob("*.parquet")) for day in folder.rglob("*_day=*")}
 

@@ -6,6 +6,7 @@ import random
 import time
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -15,14 +16,16 @@ import pytest
 
 from gamewatch.functions.time import utc_text
 from gamewatch.models import Cluster, ClusterModel, Scaler
-from gamewatch.plans import ingestion, live, live_sql
+from gamewatch.plans import ingestion, inputs, live, live_sql
 from gamewatch.plans.inputs import BEHAVIOR_MODEL, GameData, Tables
 from gamewatch.schema import FEATURES, MESSAGE_SCHEMA
 from gamewatch.sources.deliveries import DeliveryTable
 from gamewatch.sources.documents import Document
 from gamewatch.sources.literals import small_table
-from gamewatch.sources.model_store import load_model
-from gamewatch.stores.feed import FeedSeriesStore, MessageStore
+from gamewatch.sources.model_store import ModelRegistry, load_model
+from gamewatch.sources.tables import read_stream
+from gamewatch.stores.enforcement import BlockStore
+from gamewatch.stores.feed import FeedSeriesStore, LiveDetectionStore, MessageStore, ResponseStore
 from gamewatch.streaming.centroids import PRIOR_WEIGHT, AdaptiveClusters
 from gamewatch.streaming.ingest import ingest_events
 from gamewatch.streaming.sinks import STREAM_DEFAULTS
@@ -36,6 +39,7 @@ from tests.helpers import (
     event,
     matrix,
     message,
+    random_network,
     records,
     run_sql,
     statement_of,
@@ -72,6 +76,7 @@ def arrivals(spark, tmp_path, small_dir) -> Arrivals:
         (live.stream_rate_alerts, "game_events"),
         (live.stream_cluster_scoring, "game_events"),
         (live.stream_player_peaks, "game_events"),
+        (live.stream_ban_enforcement, "game_events"),
         (live.stream_request_scoring, "score_requests"),
         (live.stream_feed_minute_totals, "event_messages"),
         (ingestion.ingest_event_messages, "event_messages"),
@@ -90,6 +95,54 @@ def test_order_batches_and_crashes_do_not_change_the_result(arrivals, odd_dir, j
     assert_same_rows(arrivals.run(job), run_sql(odd_dir, statement_of(job)))
 
 
+def test_live_detection_equals_the_batch_jobs_over_log_and_feed(spark, arrivals, odd_dir):
+    feed = tuples(pq.read_table(f"{odd_dir}/event_messages.parquet"))
+    arrivals.add([*odd_data.random_events(random.Random(2), 300), *burst(2000, player="edge")])
+    arrivals.add(feed[::2], "event_messages")
+    with crash_at(Document, "write", 12):
+        arrivals.run(live.live_feed_detection)
+    arrivals.add([*feed[1::2], message(-1, player="edge")], "event_messages")
+    players = arrivals.run(live.live_feed_detection)
+    assert_same_rows(players, run_sql(arrivals.data_dir, live_sql.LIVE_FEED_DETECTION_SQL))
+
+    store = LiveDetectionStore(spark, str(arrivals.output_dir / "live_detection"), random_network())
+    features = item_minute_stats(store.log.table.read())
+    assert_same_rows(store.features.read().drop("merge_status"), features)
+    assert [row[:4] for row in tuples(store.bans.read())] == [("edge", 1, at(0), 2001)]
+
+
+def test_a_late_event_moves_a_block_earlier_and_sets_aside_what_was_allowed(spark, arrivals):
+    def blocks_after(*rows: tuple) -> list[tuple]:
+        arrivals.add(list(rows))
+        return tuples(arrivals.run(live.stream_ban_enforcement, threshold=2))
+
+    later = [event(15, item=2, quantity=-3), event(20), event(DAY, price=None)]
+    assert blocks_after(event(10), event(10), *later) == [("a", at(20), 4, 1, 1, 0.0)]
+    assert blocks_after(event(5), event(DAY)) == [("a", at(10), 3, 4, 0, -1.0)]
+    set_aside = BlockStore(spark, str(arrivals.output_dir / "live_blocks")).blocked_events
+    assert_same_rows(set_aside.read().drop("delivery_id"), [*later, event(DAY)])
+
+
+def test_a_running_scorer_follows_a_moved_serving_name(spark, arrivals, monkeypatch):
+    registry = ModelRegistry(spark, str(arrivals.output_dir / "registry"))
+    strict = replace(random_network("strict"), threshold=0.0)
+    address = registry.deploy("live", registry.publish(replace(strict, threshold=1e30)))
+    answer = ResponseStore.apply
+
+    def answer_then_deploy(*arguments):
+        answer(*arguments)
+        registry.deploy("live", registry.publish(strict))
+
+    monkeypatch.setattr(ResponseStore, "apply", answer_then_deploy)
+    monkeypatch.setattr(inputs, "read_stream", partial(read_stream, batch_bytes=1))
+    first, second = ((number, at(0), 1.0, 1.0, 1.0, 1.0) for number in (1, 2))
+    os.utime(Path(arrivals.data_dir, "score_requests.parquet", "part-0.parquet"))
+    os.utime(arrivals.add([first], "score_requests"), (0, 0))
+    arrivals.add([first, second], "score_requests")
+    answers = arrivals.run(live.stream_request_scoring, model=address)
+    assert_same_rows(answers.select("request_id", "verdict"), [(1, "NORMAL"), (2, "ANOMALY")])
+
+
 def test_a_minute_is_appended_once_when_it_closes(arrivals):
     def closed_minutes() -> list[tuple]:
         features = arrivals.run(live.stream_item_features)
