@@ -32,11 +32,15 @@ def distinct_texts(rows: DataFrame, *alike: str) -> DataFrame:
     return materialize(distinct.withColumns(described), compression="zstd")
 
 
-def for_each_copy(rows: DataFrame, distinct: DataFrame, results: DataFrame) -> DataFrame:
-    """Add to ``rows`` their text's ``first`` rank and its ``results`` by id, null if it has none."""
-    by_digest = distinct.select("id", "digest", "first", "copies").join(results, "id", "left")
-    digested = rows.withColumn("digest", _digest())
-    joined = salted_join(digested, materialize(by_digest.drop("id")), ["digest"], row_count="copies")
+def by_digest(distinct: DataFrame, results: DataFrame) -> DataFrame:
+    """Each of ``distinct_texts`` with its ``first`` rank and its ``results`` by id, if it has any."""
+    described = distinct.select("id", "digest", "first", "copies")
+    return described.join(results, "id", "left").drop("id")
+
+
+def for_each_copy(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to each row the columns of its text in a stored result of ``by_digest``."""
+    joined = salted_join(rows.withColumn("digest", _digest()), stored, ["digest"], row_count="copies")
     return joined.drop("digest", "copies")
 
 

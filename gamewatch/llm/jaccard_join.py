@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 
 from gamewatch.llm.arrays import mix, offsets_of, owners_of, ranges, sums_between, text_slices
 from gamewatch.llm.components import leaders
-from gamewatch.llm.copies import distinct_texts, for_each_copy, ranked_texts, total_of
+from gamewatch.llm.copies import by_digest, distinct_texts, for_each_copy, ranked_texts, total_of
 from gamewatch.llm.shared_keys import Records, shared_keys
-from gamewatch.llm.shingles import HashLists
+from gamewatch.llm.shingles import WORD_PATTERN, HashLists
 from gamewatch.llm.verification import BLOCK_TEXTS, Similarity, similar_components
 from gamewatch.operators.joins import salted_join
 from gamewatch.sources.scratch import materialize, materialized
 
 
-@materialized
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
@@ -40,30 +39,27 @@ def jaccard_components(
     """
     rows = ranked_texts(docs).withColumn("rank", F.col("doc_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("leader")).otherwise(F.col("doc_id"))
-    return _with_leaders(rows, similarity, block_texts).select(
+    return for_each_copy(rows, _leaders_by_text(rows, similarity, block_texts)).select(
         "doc_id", "n_shingles", component.alias("component_id")
     )
 
 
-@materialized
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of ``jaccard_components`` the one row with the least id, in all its columns.
 
     Texts without words link with nothing and so all stay.
     """
-    text, doc_id = F.coalesce("text", F.lit("")), F.col("doc_id")
+    doc_id, has_words = F.col("doc_id"), F.coalesce("text", F.lit("")).rlike(WORD_PATTERN)
     rank = F.struct(doc_id.isNull().alias("last"), doc_id, F.xxhash64("text").alias("tie"))
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), rank.alias("rank"))
-    is_alone = F.col("n_shingles") == 0
-    firsts = _with_leaders(rows, similarity, BLOCK_TEXTS).where(
-        is_alone | F.col("rank").eqNullSafe(F.col("leader"))
-    )
-    unique = firsts.withColumn("own", F.when(is_alone, F.monotonically_increasing_id()))
-    return unique.dropDuplicates(["rank", "own"]).select("row.*")
+    rows = docs.where(has_words).select(F.struct("*").alias("row"), "text", rank.alias("rank"))
+    linked = for_each_copy(rows, _leaders_by_text(rows, similarity, BLOCK_TEXTS))
+    firsts = linked.where(F.col("rank") == F.col("leader")).dropDuplicates(["rank"])
+    return firsts.select("row.*").union(docs.where(~has_words))
 
 
-def _with_leaders(rows: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """Add ``n_shingles`` and the ``leader``, the least rank among the rows linked with each."""
+@materialized
+def _leaders_by_text(rows: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Each text's ``n_shingles`` and ``leader``, the least rank among the rows linked with it."""
 
     @F.arrow_udf("n_shingles long, spare long")
     def measure(texts: pa.Array) -> pa.Array:
@@ -82,7 +78,7 @@ def _with_leaders(rows: DataFrame, similarity: Similarity, block_texts: int) ->
     groups = _candidate_groups(index, materialize(_cheapest_probes(index, sizes)))
     linked = leaders(similar_components(groups, texts, similarity, block_texts), texts)
     results = sizes.drop("spare").join(linked, "id", "left")
-    return for_each_copy(rows, texts, results).withColumn("leader", F.coalesce("leader", "first"))
+    return by_digest(texts, results).withColumn("leader", F.coalesce("leader", "first"))
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from gamewatch.errors import ConfigurationError
 from gamewatch.llm.embedding_dedup import near_duplicate_vectors
 from gamewatch.llm.expressions import total
+from gamewatch.llm.fingerprints import fingerprint
 from gamewatch.llm.jaccard_join import jaccard_components
 from gamewatch.llm.language_id import fit_language_filters, identify_languages
 from gamewatch.llm.mixing import mix_sources, sized_documents, source_sizes, source_targets
-from gamewatch.llm.packing import pack_pieces
+from gamewatch.llm.packing import assemble_sequences, pack_pieces
 from gamewatch.llm.paragraph_dedup import remove_repeated_paragraphs
 from gamewatch.llm.quality import QualityRanker, fit_quality_ranker, score_quality
 from gamewatch.llm.secret_scan import KNOWN_SHAPES, scan_secrets
@@ -20,7 +22,7 @@ from gamewatch.llm.suffix_dedup import remove_repeated_strings
 from gamewatch.llm.tokens import token_pieces
 from gamewatch.llm.verification import Similarity
 from gamewatch.operators.ranking import numbered
-from gamewatch.sources.files import Folder, join_path
+from gamewatch.sources.files import join_path
 from gamewatch.sources.tables import open_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -40,19 +42,24 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
 
 
-def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece of each one goes."""
-    return packing_plan(read_corpus(spark, sf_dir), tokenizer_dir)
+    return pack_pieces(checked_pieces(read_corpus(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of ``docs``, with a checksum in place of its token ids."""
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents, and return the token ids of each training sequence."""
+    pieces = checked_pieces(read_corpus(spark, sf_dir))
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS))
+
+
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``token_pieces`` with the checksum ``ids_crc32``; only this machine needs the tokenizer."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ConfigurationError(f"set TOKENIZER_DIR to the folder with {TOKENIZER_FILE}")
-    tokenizer = Folder(docs.sparkSession, folder).read(TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, Path(folder, TOKENIZER_FILE).read_text("utf-8"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,6 +116,11 @@ def quality_ranker(spark: SparkSession, sf_dir: str) -> QualityRanker:
     return fit_quality_ranker(read_corpus(spark, sf_dir), labels)
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document a fingerprint that changes little when its text is edited."""
+    return read_corpus(spark, sf_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
     return jaccard_components(read_corpus(spark, sf_dir), Similarity(width=3, threshold=0.9))

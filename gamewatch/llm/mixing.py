@@ -30,7 +30,7 @@ def sized_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     A null text has no words, and other columns are ignored.
     """
     size, row_id = word_count("text").alias("size"), F.monotonically_increasing_id().alias("row_id")
-    return materialize(docs.select("doc_id", "source", *keep, size, row_id))
+    return materialize(docs.select("doc_id", "source", *keep, size, row_id), compression="zstd")
 
 
 def source_sizes(sized: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def mix_sources(
     extra = _rounded_up(undecided, most_leaves or 1, fan_in).withColumn("_extra", F.lit(1))
     copies = F.floor(rate) + F.coalesce("_extra", F.lit(0))
     kept = [column for column in sized.columns if column != "row_id"]
-    return rows.join(extra, "row_id", "left").select(
+    return rows.join(extra.hint("shuffle_hash"), "row_id", "left").select(
         *kept, "source_size", "target", copies.alias("copies")
     )
 

@@ -32,7 +32,7 @@ def pack_pieces(
     ``1..max_tokens`` is an error. Only lengths pass through the tasks that pack.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    stored = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "zstd")
     shards = max(1, -(-stored.count() // pieces_per_shard))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
@@ -53,7 +53,7 @@ def pack_pieces(
         .groupBy("shard")
         .applyInArrow(pack_shard, "_row long, sequence_id long, offset long")
     )
-    return stored.join(places, "_row").drop("_row")
+    return stored.join(places.hint("shuffle_hash"), "_row").drop("_row")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

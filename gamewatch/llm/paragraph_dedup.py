@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gamewatch.llm import arrays
 from gamewatch.llm.components import leaders
-from gamewatch.llm.copies import distinct_texts, for_each_copy, ranked_texts, total_of
+from gamewatch.llm.copies import by_digest, distinct_texts, for_each_copy, ranked_texts, total_of
 from gamewatch.llm.shared_keys import Records, shared_keys
 from gamewatch.llm.shingles import HashLists, run_hashes, shingle_sets, word_hashes, word_spans
 from gamewatch.llm.verification import Similarity, similar_components
@@ -48,7 +48,6 @@ def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) ->
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall}")
 
 
-@materialized
 def remove_repeated_paragraphs(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -66,39 +65,20 @@ def remove_repeated_paragraphs(
     """
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
-    method = _Method(similarity.width, min_words, *tune_bands(similarity.threshold, recall))
+    method = _Method(similarity, min_words, *tune_bands(similarity.threshold, recall))
     rows = ranked_texts(docs)
-    texts = distinct_texts(rows)
-    units = _colliding_units(texts, method).withColumn("rank", F.struct("doc", "start", "flanks"))
-
-    distinct = distinct_texts(units, "keys")
-    bands = distinct.select("id", F.explode("keys").alias("key"), F.lit(True).alias("asks"))
-    buckets = bands.groupBy("key").agg(F.min("id").alias("group"), F.count("*").alias("size"))
-    members = salted_join(bands, materialize(buckets.where("size > 1")), ["key"], row_count="size")
-    linked = leaders(similar_components(members, distinct, similarity), distinct)
-
-    keeper = F.coalesce("leader", "first")
-    repeat = F.struct(
-        "start", "end", "flanks", keeper["doc"].alias("kept_in"), keeper["flanks"].alias("there")
-    )
-    repeats = (
-        for_each_copy(units, distinct, linked)
-        .where(keeper["doc"] < F.col("doc"))
-        .groupBy(F.col("text_id").alias("id"))
-        .agg(F.collect_list(repeat).alias("repeats"))
-    )
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.text_slices(batch["text"]):
                 yield _without_repeats(batch[part], method)
 
-    return for_each_copy(rows, texts, repeats).mapInArrow(rewrite, _RESULT_COLUMNS)
+    return for_each_copy(rows, _repeats_by_text(rows, method)).mapInArrow(rewrite, _RESULT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class _Method:
-    width: int
+    similarity: Similarity
     min_words: int
     bands: int
     rows: int
@@ -128,6 +108,31 @@ class _Words:
         return word_hashes(self.data, self.starts, self.ends)
 
 
+@materialized
+def _repeats_by_text(rows: DataFrame, method: _Method) -> DataFrame:
+    """Each text's ``repeats``: the units whose component has a member in an earlier document."""
+    texts = distinct_texts(rows)
+    units = _colliding_units(texts, method).withColumn("rank", F.struct("doc", "start", "flanks"))
+
+    distinct = distinct_texts(units, "keys")
+    bands = distinct.select("id", F.explode("keys").alias("key"), F.lit(True).alias("asks"))
+    buckets = bands.groupBy("key").agg(F.min("id").alias("group"), F.count("*").alias("size"))
+    members = salted_join(bands, materialize(buckets.where("size > 1")), ["key"], row_count="size")
+    linked = leaders(similar_components(members, distinct, method.similarity), distinct)
+
+    keeper = F.coalesce("leader", "first")
+    repeat = F.struct(
+        "start", "end", "flanks", keeper["doc"].alias("kept_in"), keeper["flanks"].alias("there")
+    )
+    repeats = (
+        for_each_copy(units, materialize(by_digest(distinct, linked)))
+        .where(keeper["doc"] < F.col("doc"))
+        .groupBy(F.col("text_id").alias("id"))
+        .agg(F.collect_list(repeat).alias("repeats"))
+    )
+    return by_digest(texts, repeats)
+
+
 @materialized
 def _colliding_units(texts: DataFrame, method: _Method) -> DataFrame:
     """The paragraphs and stretches that share a key with another, with those keys."""
@@ -166,7 +171,8 @@ def _unit_keys(batch: pa.RecordBatch, method: _Method) -> Iterator[Records]:
     line_starts = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     bounds = np.union1d(line_starts, words.offsets)
     paragraphs = located(bounds[:-1], bounds[1:])
-    for keys in _band_keys(shingle_sets(HashLists(hashes, bounds), method.width), method):
+    sets = shingle_sets(HashLists(hashes, bounds), method.similarity.width)
+    for keys in _band_keys(sets, method):
         yield Records(keys, paragraphs)
 
     stretches = run_hashes(hashes, method.stretch)

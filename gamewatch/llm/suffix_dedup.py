@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamewatch.llm import arrays
-from gamewatch.llm.copies import LAST_RANK, distinct_texts, for_each_copy, ranked_texts, total_of
+from gamewatch.llm.copies import (
+    LAST_RANK,
+    by_digest,
+    distinct_texts,
+    for_each_copy,
+    ranked_texts,
+    total_of,
+)
 from gamewatch.llm.induced_sorting import MAX_DEPTH, MEMORY, suffix_array
 from gamewatch.llm.shared_keys import Records, shared_keys
 from gamewatch.llm.spill import Tape, zeros
@@ -58,9 +65,8 @@ def remove_repeated_strings(
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must lie between 8 and {MAX_DEPTH}")
     rows = ranked_texts(docs)
-    texts = distinct_texts(rows)
-    repeats = _repeats_by_text(texts, min_bytes, shard_bytes, memory, hot_anchor)
-    marked = for_each_copy(rows, texts, repeats).select("doc_id", "text", _spans(min_bytes))
+    repeats = _repeats_by_text(rows, min_bytes, shard_bytes, memory, hot_anchor)
+    marked = for_each_copy(rows, repeats).select("doc_id", "text", _spans(min_bytes))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,13 +86,14 @@ def _spans(min_bytes: int) -> Column:
 
 @materialized
 def _repeats_by_text(
-    texts: DataFrame, min_bytes: int, shard_bytes: int, memory: int, hot_anchor: int
+    rows: DataFrame, min_bytes: int, shard_bytes: int, memory: int, hot_anchor: int
 ) -> DataFrame:
-    """The ``id`` of each text that repeats an earlier one, with the ``spans`` where it does."""
+    """Each text's ``spans`` that repeat an earlier text."""
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _repeated_windows(batches, min_bytes, memory)
 
+    texts = distinct_texts(rows)
     passages = _passages(texts, min_bytes, hot_anchor)
     distinct = distinct_texts(passages, "route")
     shard = F.pmod("route", F.lit(total_of(distinct, "bytes") // shard_bytes + 1)).alias("shard")
@@ -97,13 +104,14 @@ def _repeats_by_text(
     )
     span = F.struct("start", "end")
     by_passage = found.groupBy("id").agg(F.collect_list(span).alias("spans"))
-    return (
-        for_each_copy(passages, distinct, by_passage)
+    by_text = (
+        for_each_copy(passages, materialize(by_digest(distinct, by_passage)))
         .select("text_id", "offset", F.inline(_spans(min_bytes)))
         .withColumns({side: F.col(side) + F.col("offset") for side in ("start", "end")})
         .groupBy(F.col("text_id").alias("id"))
         .agg(F.collect_list(span).alias("spans"))
     )
+    return by_digest(texts, by_text)
 
 
 @materialized

@@ -115,7 +115,7 @@ def test_repeated_rows_and_null_ids_are_each_placed(spark):
 
 
 def test_no_documents_need_no_sequences(spark):
-    assert tuples(jobs.packing_plan(texts_frame(spark, []))) == []
+    assert tuples(pack_pieces(jobs.checked_pieces(texts_frame(spark, [])))) == []
 
 
 def test_the_sample_corpus_is_packed_almost_without_waste(spark, medium_dir):
