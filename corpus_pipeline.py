@@ -5,14 +5,18 @@ return the columns of their input. Null and empty texts, repeated rows, null ids
 get the results that the stages' operators state.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.llm import jobs
 from gamewatch.llm.jaccard_join import drop_near_duplicates
+from gamewatch.llm.packing import assemble_sequences, pack_pieces
 from gamewatch.llm.quality import keep_accepted
 from gamewatch.llm.secret_scan import redact_secrets
 from gamewatch.llm.verification import Similarity
+from gamewatch.session import build_session
 from gamewatch.sources.scratch import materialize
 
 
@@ -39,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, and so of each repeat, in training sequences."""
-    return jobs.packing_plan(docs)
+    """Cut every row, and so each repeat, into pieces of token ids with places in sequences."""
+    return pack_pieces(jobs.checked_pieces(docs), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the training sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
