@@ -55,12 +55,13 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
 def _despite_repeated_keys(text: Column, names: Sequence[str], record: str) -> Column:
     """``json_fields`` by a slower parser that skips other fields; a variant cannot repeat a key."""
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":'), F.xxhash64(text), F.lit("}"))
-    parsed = F.from_json(wrapped, f"values array<{record}>, end bigint, broken string", _STRICT_JSON)
+    schema = f"values array<{record}>, end bigint, broken string"
+    parsed = F.from_json(wrapped, schema, _STRICT_JSON)
     keys = F.json_object_keys(text)
-    most_uses = F.array_max(F.array(*[F.size(keys) - F.size(F.array_remove(keys, n)) for n in names]))
+    uses = [F.size(keys) - F.size(F.array_remove(keys, name)) for name in names]
     is_one_object = (
         (F.json_object_keys(wrapped) == F.lit(["values", "end"]))
-        & (most_uses <= 1)
+        & (F.array_max(F.array(*uses)) <= 1)
         & parsed["broken"].isNull()
         & (parsed["end"] == F.xxhash64(text))
         & (F.size(parsed["values"]) == 1)

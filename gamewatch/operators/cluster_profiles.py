@@ -28,13 +28,14 @@ PROFILE_COLUMNS = {
 
 def centroids(spark: SparkSession, model: ClusterModel) -> DataFrame:
     """One row per cluster and feature: the raw coordinate, the scaling and the cluster's size."""
+    scaler = model.scaler
     rows = [
         (cluster.id, *described, cluster.size)
         for cluster in model.clusters
-        for described in zip(model.features, cluster.centroid, model.scaler.means, model.scaler.stds)
+        for described in zip(model.features, cluster.centroid, scaler.means, scaler.stds)
     ]
-    values = "numerical_value double, mean double, std double"
-    return small_table(spark, rows, f"centroid_id bigint, feature string, {values}, member_count bigint")
+    values = "feature string, numerical_value double, mean double, std double"
+    return small_table(spark, rows, f"centroid_id bigint, {values}, member_count bigint")
 
 
 def centroid_table(spark: SparkSession, model: ClusterModel) -> DataFrame:

@@ -115,9 +115,10 @@ def narrow_to(
         return rows
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(words))
-    places = [F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    places = [F.shiftright(key_hash, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY)]
     one = F.lit(1).cast("long")
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    masks = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    bits = reduce(lambda some, mask: some.bitwiseOR(mask), masks)
     bloom = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(bloom, passes, "left_semi")

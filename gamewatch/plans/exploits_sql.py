@@ -33,12 +33,13 @@ STEADY_CADENCE_PLAYERS_SQL = f"""
     counted AS (
         SELECT *, [len([s FOR s IN slots IF s = slot])
                    FOR slot IN range(list_min(slots) + 1, list_max(slots))] AS counts,
-               CASE WHEN list_sum(counts) > 0 AND len(counts) > 1 THEN len(counts) - 1 END AS freedom
+               if(list_sum(counts) > 0 AND len(counts) > 1, len(counts) - 1, NULL) AS freedom
         FROM minutes)
     SELECT player_id, count(*) AS busy_minutes, sum(actions)::BIGINT AS event_count,
            max(actions) AS peak_apm,
            sum(freedom * list_var_samp(counts) / list_avg(counts)) / sum(freedom) AS dispersion
-    FROM counted GROUP BY ALL HAVING busy_minutes >= 3 AND sum(freedom) >= 21 AND dispersion < 0.3"""
+    FROM counted GROUP BY ALL
+    HAVING busy_minutes >= 3 AND sum(freedom) >= 21 AND dispersion < 0.3"""
 
 VOLUME_SPIKES_SQL = f"""
     WITH by_player AS (

@@ -158,7 +158,7 @@ def recalibration_run(
     as_of: datetime | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Make or repeat one nightly run: calibrate on history, and store the latest day's anomalies."""
+    """Make or repeat one nightly run: calibrate on history and store the last day's anomalies."""
     data, as_of = GameData(spark, source), as_of or datetime.now(UTC)
     runs = NightlyRuns(spark, Workspace(spark, output_dir).path("nightly"))
     features = materialize(data.item_minutes(end=history_end(as_of, timedelta(0))))
@@ -171,7 +171,8 @@ def nightly_recalibration(
 ) -> DataFrame:
     """Make the nightly run at the end of every day of the log that has not had its run yet."""
     data = GameData(spark, source)
-    runs, network = NightlyRuns(spark, Workspace(spark, output_dir).path("nightly")), data.network(model)
+    network = data.network(model)
+    runs = NightlyRuns(spark, Workspace(spark, output_dir).path("nightly"))
     features = materialize(data.item_minutes().dropna(subset="minute_window"))
     days = sorted(day for (day,) in features.select(utc_date("minute_window")).distinct().collect())
 

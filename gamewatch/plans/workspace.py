@@ -69,7 +69,7 @@ class Workspace:
         return table
 
     def save_partitions(self, df: DataFrame, name: str, column: str) -> DataFrame:
-        """Replace the rows of ``gamewatch.<name>`` that share ``column`` with ``df``; return all."""
+        """Replace the rows of ``gamewatch.<name>`` that share ``column`` with ``df``."""
         return catalog.save_partitions(df, f"{SCHEMA}.{name}", column, self.path("tables"))
 
     def report(self, df: DataFrame, name: str) -> None:

@@ -144,7 +144,8 @@ class DeliveryTable:
         folder = F.concat(F.lit(f"{self._day_column}="), day)
         # Only stored days count, so senders' junk dates cannot inflate what is collected.
         in_table = rows.where(folder.isin(sorted({day for c in commits for day in c.days})))
-        wanted = in_table.select(folder, F.unix_seconds(utc_floor(self._dated_by))).distinct().collect()
+        minute = F.unix_seconds(utc_floor(self._dated_by))
+        wanted = in_table.select(folder, minute).distinct().collect()
 
         minutes = {minute for _, minute in wanted}
         if minutes and None not in minutes:

@@ -51,7 +51,8 @@ def create_cluster_function(spark: SparkSession, name: str, model: ClusterModel)
 
 def _candidate_sql(model: ClusterModel, cluster: Cluster) -> str:
     """The same arithmetic as ``assign_clusters``, so that a tie with the cutoff stays one."""
-    constants = (model.scaler.means, model.scaler.scales, model.scaler.standardize(cluster.centroid))
+    scaler = model.scaler
+    constants = (scaler.means, scaler.scales, scaler.standardize(cluster.centroid))
     squares = [
         f"pow(coalesce(nanvl(({sql_name(feature)} - {mean}) / {scale}, 0D), 0D) - {center}, 2)"
         for feature, mean, scale, center in zip(
@@ -60,7 +61,7 @@ def _candidate_sql(model: ClusterModel, cluster: Cluster) -> str:
     ]
     distance = f"sqrt({' + '.join(squares)})"
     normalized = f"{distance} / {'NULL' if cluster.radius is None else sql_double(cluster.unit)}"
-    fields = {"distance": distance, "centroid_id": f"{cluster.id}L", "normalized_distance": normalized}
+    fields = dict(distance=distance, centroid_id=f"{cluster.id}L", normalized_distance=normalized)
     if model.cutoff is not None:
         fields["is_anomaly"] = f"{normalized} > {sql_double(model.cutoff)}"
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"

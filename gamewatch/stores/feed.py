@@ -43,7 +43,7 @@ def commit_unseen(
 ) -> None:
     """Commit one row per id that a table stored by day does not hold yet.
 
-    Rows that share an id must be copies. They then also share a time, so only the minutes of ``rows``
+    Rows that share an id must be copies. They then share a time, so only the minutes of ``rows``
     are searched however late a copy comes. ``rows`` is read more than once.
     """
     unseen = rows.select(*table.schema.names).distinct()

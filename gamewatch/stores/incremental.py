@@ -162,8 +162,10 @@ class PurgedFeatureStore(FeatureStore):
     def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         # A withdrawn player leaves sums of 0, which must not pass for a presence or a volume.
         remains, added = F.col("transaction_count") > 0, F.sum(F.abs("added"))
-        values = {c: F.when(remains, F.col(c)) for c in ("player_id", "total_quantity", "price_sum")}
-        status = _merge_status(added, F.sum(F.col("transaction_count") - F.least("added", F.lit(0))))
+        voided = ("player_id", "total_quantity", "price_sum")
+        values = {name: F.when(remains, F.col(name)) for name in voided}
+        before_purge = F.sum(F.col("transaction_count") - F.least("added", F.lit(0)))
+        status = _merge_status(added, before_purge)
         features = market_features(totals.withColumns(values), ITEM_MINUTE, status)
         return features.dropna(subset="merge_status")
 

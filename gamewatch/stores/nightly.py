@@ -44,7 +44,7 @@ class NightlyRuns:
 
     @scratch_scope()
     def run(self, features: DataFrame, network: Autoencoder, as_of: datetime) -> Run | None:
-        """Make the run at that time, in which later ``features`` play no part; None without history."""
+        """Make the run at that time, ignoring later ``features``; None without history."""
         model, history = recalibrate(training_history(features, as_of), network)
         if not history.history_rows:
             return None

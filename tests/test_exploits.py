@@ -38,7 +38,8 @@ def test_a_timer_is_told_from_random_clicks_and_from_bursts(spark):
 
 def test_a_timer_is_found_whichever_second_it_starts_at(spark):
     timers = {f"{gap} from {start}": (start, gap) for start in range(60) for gap in (0.2, 1)}
-    rows = [e for p, (start, gap) in timers.items() for e in burst(int(240 / gap), start, gap, player=p)]
+    runs = [burst(int(240 / gap), start, gap, player=p) for p, (start, gap) in timers.items()]
+    rows = [row for run in runs for row in run]
     found = exploits.steady_players(events_frame(spark, rows)).select("player_id")
     assert {player for (player,) in tuples(found)} == set(timers)
 

@@ -126,7 +126,8 @@ def test_seeding_sums_up_all_rows_and_finds_a_lone_outlier_at_any_size(spark, ro
     points = table(spark, [*np.random.default_rng(2).normal(0, 1, (rows, 2)), (40, 40)])
     scaler = fit_scaler(points, ["x", "y"])
     summary = summarize_in_cells(points, scaler, seed=1)
-    assert len(summary.weights) <= ROUNDS * DRAWS_PER_ROUND + 1 and summary.weights.sum() == rows + 1
+    assert len(summary.weights) <= ROUNDS * DRAWS_PER_ROUND + 1
+    assert summary.weights.sum() == rows + 1
     assert (summary.means * scaler.scales + scaler.means).max(axis=0) == pytest.approx([40, 40])
 
 

@@ -21,7 +21,7 @@ MONDAY, TUESDAY = at(0).date(), at(DAY).date()
 USUAL = {"quantity": 50_000, "price": 100_000.0}
 UNKNOWN = {"item": None, "place": None, "kind": None, "quantity": None, "price": None}
 
-# Item-minutes of 1, 1 and 3 events in the normal cluster (3 is a tie), and of 4 and 7 with the bots.
+# Item-minutes of 1, 1 and 3 events are normal (3 is a tie), and those of 4 and 7 are bots.
 # The radii are sqrt(4 / 3) and sqrt(5 / 2), so the tie lies farthest out, at sqrt(3) radii.
 EVENTS = [
     event(0, "ann", **USUAL),

@@ -136,13 +136,15 @@ def test_a_purge_that_stops_or_is_repeated_leaves_a_table_without_the_offenders(
         store.purge_offenders(purge_id, threshold=3)
 
     expected = item_minute_stats(events_frame(spark, others))
-    assert_same_rows(open_table(spark, str(tmp_path / "results")).select(*expected.columns), expected)
+    purged = open_table(spark, str(tmp_path / "results"))
+    assert_same_rows(purged.select(*expected.columns), expected)
     assert sum(row[-1] for row in tuples(store.removed_events())) == len(theirs)
 
 
 def test_only_unfinished_nights_are_run_and_a_repeat_replaces_its_own(spark, tmp_path, small_dir):
     rows = [event(day * DAY + 60 * n, quantity=n * 10**day) for day in range(3) for n in range(5)]
-    data_dir, options = write_tables(tmp_path, small_dir, game_events=rows), {"output_dir": str(tmp_path)}
+    data_dir = write_tables(tmp_path, small_dir, game_events=rows)
+    options = {"output_dir": str(tmp_path)}
     runs = NightlyRuns(spark, str(tmp_path / "nightly"))
     assert recalibration_run(spark, data_dir, as_of=at(DAY), **options).isEmpty()
     [second] = tuples(recalibration_run(spark, data_dir, as_of=at(2 * DAY), **options))

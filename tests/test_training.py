@@ -135,7 +135,8 @@ def test_an_epoch_trains_on_each_row_exactly_once(spark, rows_per_shard):
             return np.bincount(batch[0].astype(int), minlength=201) / batch.shape[1], 0 * networks
 
     rows = spark.range(201).selectExpr("double(id) AS x", "xxhash64(id) AS draw")
-    shards = training._shards(rows, replace(Scaler(("x",), (0.0,), (1.0,)), training_rows=201), rows_per_shard)
+    unscaled = Scaler(("x",), (0.0,), (1.0,), training_rows=201)
+    shards = training._shards(rows, unscaled, rows_per_shard)
     shares, _ = training._run_epoch(shards, RowCounter(), Adam.start(np.zeros((201, 1))), 16, (1,))
     assert shares * 201 == pytest.approx([1] * 201)
 
