@@ -60,7 +60,7 @@ def leaders(components: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """Each ``node`` with its numbers of ``smaller`` and ``larger`` neighbours, and the ``least``."""
+    """Each ``node``'s counts of ``smaller`` and ``larger`` neighbours, and the ``least`` one."""
     ends = links.select(F.explode(F.array("id", "root")).alias("node"), "root")
     return ends.groupBy("node").agg(
         F.min("root").alias("least"),

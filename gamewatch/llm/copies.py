@@ -33,14 +33,15 @@ def distinct_texts(rows: DataFrame, *alike: str) -> DataFrame:
 
 
 def by_digest(distinct: DataFrame, results: DataFrame) -> DataFrame:
-    """Each of ``distinct_texts`` with its ``first`` rank and its ``results`` by id, if it has any."""
+    """Each of ``distinct_texts`` with its ``first`` rank and any ``results`` for its id."""
     described = distinct.select("id", "digest", "first", "copies")
     return described.join(results, "id", "left").drop("id")
 
 
 def for_each_copy(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each row the columns of its text in a stored result of ``by_digest``."""
-    joined = salted_join(rows.withColumn("digest", _digest()), stored, ["digest"], row_count="copies")
+    digested = rows.withColumn("digest", _digest())
+    joined = salted_join(digested, stored, ["digest"], row_count="copies")
     return joined.drop("digest", "copies")
 
 

@@ -120,7 +120,8 @@ def _encoded(vectors: DataFrame, index: Broadcast) -> DataFrame:
     @F.arrow_udf("home long, codes binary, error float, probes array<int>")
     def encode(embeddings: pa.Array) -> pa.Array:
         starts = range(0, len(embeddings), BLOCK_ROWS)
-        return pa.concat_arrays([_encode(embeddings[at:][:BLOCK_ROWS], index.value) for at in starts])
+        blocks = [embeddings[start : start + BLOCK_ROWS] for start in starts]
+        return pa.concat_arrays([_encode(block, index.value) for block in blocks])
 
     coded = vectors.withColumn("entry", encode("embedding"))
     return coded.select("id", "copies", "embedding", "entry.*")
@@ -169,7 +170,8 @@ def _linked_pairs(
     stored, asked = (_matrix(side, index.centroids.shape[1]) for side in embeddings)
     codes = text_bytes(members["codes"].combine_chunks())[0].reshape(-1, SUBSPACES)
     estimates = index.estimates(_directions(asked), members["group"][0].as_py(), codes)
-    left, right = np.nonzero(estimates >= threshold - _ROUNDING - np.array(members["error"])[:, None])
+    slack = members["error"].to_numpy()[:, None] + _ROUNDING
+    left, right = np.nonzero(estimates >= threshold - slack)
 
     # Where both vectors probe each other's list, the one with the smaller id is the query.
     probed = np.zeros((len(members), len(index.centroids)), bool)

@@ -33,7 +33,7 @@ _SMALLEST_BUCKET = 8192
 def suffix_array(
     data: np.ndarray, depth: int, memory: int = MEMORY
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of the ascending suffixes of some bytes, with their common prefixes up to ``depth``."""
+    """Chunks of the bytes' ascending suffixes, with their common prefixes up to ``depth``."""
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must lie between 1 and {MAX_DEPTH}")
     if len(data):
@@ -136,7 +136,7 @@ class _Level:
         return self._sweep(self._reversed(larger), -1, depth)
 
     def _sweep(self, seeds: Iterable[np.ndarray], sign: int, depth: int) -> Iterator[tuple]:
-        """The seeds merged with all that they induce, and which is which; ascending if sign is 1."""
+        """The seeds merged with all they induce, and which is which; ascending if sign is 1."""
         with closing(BucketQueue(self.memory)) as given, closing(BucketQueue(self.memory)) as queue:
             for tuples in seeds:
                 buckets = self.bucket_of[self.text[tuples >> _PREFIX_BITS]]
@@ -201,7 +201,12 @@ class _Level:
         return (is_ahead | (before == own) & induced) & (positions > 0)
 
     def _predecessors(
-        self, positions: np.ndarray, prefixes: np.ndarray, induced: np.ndarray, sign: int, depth: int
+        self,
+        positions: np.ndarray,
+        prefixes: np.ndarray,
+        induced: np.ndarray,
+        sign: int,
+        depth: int,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The buckets and the tuples of the suffixes that an ordered chunk induces.
 

@@ -95,7 +95,8 @@ def _with_draws(rows: DataFrame, seed: int, fan_in: int) -> DataFrame:
     rows = rows.select("doc_id", "row_id", "size", "source", "source_size", "source_rows", "target")
     crowded = materialize(rows.groupBy("doc_id").count().where(F.col("count") > fan_in))
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnotnull("count"), F.col("row_id")))
-    return join_lookup(rows, crowded, ["doc_id"], "left", row_count="count").withColumn("draw", draw)
+    marked = join_lookup(rows, crowded, ["doc_id"], "left", row_count="count")
+    return marked.withColumn("draw", draw)
 
 
 def _rounded_up(undecided: DataFrame, nodes: int, fan_in: int) -> DataFrame:

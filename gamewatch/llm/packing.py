@@ -57,7 +57,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``input_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
 
     @F.arrow_udf("array<int>")
     def as_numbers(ids: pa.Array) -> pa.Array:

@@ -38,7 +38,7 @@ _RESULT_COLUMNS = (
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
-    """The most selective bands and rows under which a pair at ``threshold`` collides at ``recall``."""
+    """The most selective bands and rows that find a pair at ``threshold`` with ``recall``."""
     if not 0 < recall < 1:
         raise ValueError("recall must lie strictly between 0 and 1")
     for rows in range(max_hashes, 0, -1):
@@ -254,7 +254,7 @@ def _without_repeats(batch: pa.RecordBatch, method: _Method) -> pa.RecordBatch:
             "doc_id": batch["doc_id"],
             "text": text.cast(pa.string()),
             "n_words": np.diff(words.offsets),
-            "removed": pa.ListArray.from_arrays(np.searchsorted(owners, range(len(bases))), removed),
+            "removed": pa.ListArray.from_arrays(owners.searchsorted(range(len(bases))), removed),
         }
     )
 

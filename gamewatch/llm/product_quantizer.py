@@ -65,7 +65,7 @@ def padded_width(dimensions: int) -> int:
 def fit_quantizer(
     sample: np.ndarray, lists: int, threshold: float, recall: float, seed: int
 ) -> ProductQuantizer:
-    """Fit on ``sample``, with probes that reach a neighbour at ``threshold`` with chance ``recall``."""
+    """Fit on ``sample``, with probes that reach a neighbour at ``threshold`` with ``recall``."""
     random = np.random.default_rng(seed)
     centroids = _unit(_kmeans(sample, lists, random))
     residuals = sample - centroids[_nearest(sample, centroids)]

@@ -128,7 +128,7 @@ def fit_bradley_terry(
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row per text: how it uses bytes and words, how long it is and how much it repeats itself."""
+    """A row per text: how it uses bytes and words, how long it is and how much it repeats."""
     data, offsets = text_bytes(texts)
     lengths, text_words = np.diff(offsets), words(texts)
     counts, owners = np.maximum(text_words.sizes, 1), owners_of(text_words.sizes)

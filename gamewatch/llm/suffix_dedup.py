@@ -56,7 +56,7 @@ def remove_repeated_strings(
     """Remove each byte of a string of ``min_bytes`` that a document with a smaller id also has.
 
     Returns for each row its ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (``start`` and
-    ``end``) and the ``kept`` bytes, which may end within a character. Texts are UTF-8, strings never
+    ``end``) and the ``kept`` bytes, which may cut a character. Texts are UTF-8, strings never
     cross documents, and all are judged on the input. The other arguments do not change the result.
 
     A null text is empty. Rows with equal ids never remove from each other, and a null id counts

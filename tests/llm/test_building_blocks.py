@@ -18,7 +18,7 @@ from tests.llm.corpus import least_reachable, shingles, texts_frame
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.none() | st.text("aAbÉé \n\x00\x1c", max_size=30), max_size=5), st.integers(1, 4))
+@given(st.lists(st.none() | st.text("aAbÉé \n\x00\x1c"), max_size=5), st.integers(1, 4))
 def test_hashed_shingles_overlap_as_the_real_ones_do(texts, width):
     sets = shingle_sets(words(pa.array(["skipped", *texts], pa.string())[1:]), width)
     hashed = [set(part.tolist()) for part in np.split(sets.hashes, sets.offsets)[1:-1]]

@@ -12,7 +12,8 @@ def shared_session(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "column"), [("document_fingerprints", "fingerprint"), ("training_sequences", "input_ids")]
+    ("job", "column"),
+    [("document_fingerprints", "fingerprint"), ("training_sequences", "input_ids")],
 )
 def test_a_job_saves_its_result(small_dir, tmp_path, job, column):
     assert command_line.main([job, small_dir, "--save", str(tmp_path / "result")]) == 0

@@ -10,7 +10,13 @@ from gamewatch.llm.secret_scan import scan_secrets
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.scratch import materialize
 from tests.helpers import records, tuples
-from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, jaccard_roots, prose, with_clashing_columns
+from tests.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    ODD_TEXTS,
+    jaccard_roots,
+    prose,
+    with_clashing_columns,
+)
 
 
 def ids(docs) -> Counter:
@@ -24,14 +30,16 @@ def test_each_stages_decisions_take_effect(spark, medium_dir):
         results.append(materialize(stage(spark, results[-1], medium_dir)))
     docs, good, unique, masked, mixed, packed = results
 
-    assert ids(good) == ids(jobs.document_quality(spark, medium_dir).where("predicted = 1")) < ids(docs)
+    accepted = jobs.document_quality(spark, medium_dir).where("predicted = 1")
+    assert ids(good) == ids(accepted) < ids(docs)
     rows = records(good.orderBy("doc_id"))
     roots = set(jaccard_roots([row["text"] for row in rows], 5, 80))
     assert ids(unique) == Counter(rows[root]["doc_id"] for root in roots) < ids(good)
 
     assert ids(masked) == ids(unique)
     assert ids(unique.exceptAll(masked)) == ids(scan_secrets(unique).where("size(secrets) > 0"))
-    assert ids(unique.exceptAll(masked)) and not ids(scan_secrets(masked).where("size(secrets) > 0"))
+    assert ids(unique.exceptAll(masked))
+    assert not ids(scan_secrets(masked).where("size(secrets) > 0"))
 
     assert set(ids(mixed).values()) == {1, 2} and mixed.subtract(masked).isEmpty()
     assert ids(packed.where("piece = 0")) == ids(mixed)

@@ -31,14 +31,17 @@ def hard_corpus() -> list[str | None]:
         for share in (10, 20):
             text = prose(words * share, words)
             texts += [text, " ".join(text.split()[words * share // 100 :])]
-        texts += [edited(text, words // 40 + 1, words), f"{boilerplate} {prose(-words, words // 9)}"]
+        texts += [edited(text, words // 40 + 1, words)]
+        texts += [f"{boilerplate} {prose(-words, words // 9)}"]
     chain = prose(1000, 200).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 4)]
     texts += [edited(prose(1001, 120), n % 5, n) for n in range(120)]
     return random.Random(0).sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_texts"), [(3, 90, 512), (5, 80, 8), (1, 50, 3)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block_texts"), [(3, 90, 512), (5, 80, 8), (1, 50, 3)]
+)
 def test_components_are_exact(spark, width, percent, block_texts):
     texts = hard_corpus()
     docs = with_clashing_columns(texts_frame(spark, enumerate(texts)))

@@ -86,7 +86,8 @@ def test_a_piece_that_cannot_be_placed_is_refused(length):
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, name):
     draw = random.Random(1)
     parts = [*"ab Z  \n\t.,!?:'1é  \u0085漢😀", "'s", "'ll", "<|endoftext|>", " the"]
-    texts = [*ODD_TEXTS, *["".join(draw.choices(parts, k=40)) for _ in range(500)], prose(0, 20_000)]
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(500)]
+    texts += [*ODD_TEXTS, prose(0, 20_000)]
     docs = with_clashing_columns(texts_frame(spark, enumerate(texts)))
     packed = pack_pieces(token_pieces(docs, definition(name), 64), 64, pieces_per_shard=500)
     sequences = {row["sequence_id"]: row for row in records(assemble_sequences(packed))}
@@ -110,7 +111,8 @@ def test_a_tokenizers_own_length_limit_cuts_nothing(spark):
 
 
 def test_repeated_rows_and_null_ids_are_each_placed(spark):
-    pieces = small_table(spark, [(None, 4, "old")] * 3 + [(1, 6, "old")] * 3, "a long, length long, offset string")
+    rows = [(None, 4, "old"), (1, 6, "old")] * 3
+    pieces = small_table(spark, rows, "doc_id long, length long, offset string")
     assert sequence_lengths(records(pack_pieces(pieces, 10))) == [10, 10, 10]
 
 

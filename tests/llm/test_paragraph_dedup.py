@@ -42,9 +42,10 @@ def test_pasted_passages_go_and_all_else_stays(spark):
     for words in (20, 49, *range(50, 70), 300):
         passage = prose(words, words)
         for copy, form in enumerate([passage, passage.upper(), passage.replace(" ", "\n", 9)]):
-            before, after = (f"é{n} {prose(len(texts) * 1000 + n, 30)} é{copy}" for n in (copy, 5))
+            before, after = (f"é{n} {prose(len(texts) * 999 + n, 30)} é{copy}" for n in (copy, 5))
             texts.append(f"{before} {form} x{copy} {after}\nAll rights reserved.")
-            expected.append(texts[-1].replace(f"{form} ", "") if copy and words >= 50 else texts[-1])
+            is_repeat = copy and words >= 50
+            expected.append(texts[-1].replace(f"{form} ", "") if is_repeat else texts[-1])
     twice = f"{prose(1, 80)}\n{prose(1, 80)}"
     assert [row["text"] for row in cleaned(spark, [*texts, twice])] == [*expected, twice]
 

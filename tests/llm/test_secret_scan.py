@@ -52,7 +52,8 @@ def random_keys(alphabet: str, length: int, count: int) -> list[str]:
 
 def test_known_shapes_are_found_where_plain_patterns_find_them(spark):
     draw = random.Random(7)
-    parts = [*"=: \"'\n😀é.", "token", "Secret=", "ſecret=", "API_KEY:", "AKIA", "Z9" * 5, "0af3" * 3]
+    parts = [*"=: \"'\n😀é.", "token", "Secret=", "ſecret=", "API_KEY:"]
+    parts += ["AKIA", "Z9" * 5, "0af3" * 3]
     texts = [*ODD_TEXTS, *["".join(draw.choices(parts, k=60)) for _ in range(600)]]
     texts += ["😀 passwd = abcdef0123456789abcdef012, " * 3000] * 2
     for text, found in zip(texts, finds(spark, texts), strict=True):
@@ -61,7 +62,7 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark):
 
 def test_each_test_is_standard_normal_on_random_keys_of_every_encoding(spark):
     keys = [(key,) for alphabet in ENCODINGS for key in random_keys(alphabet, 200, 150)]
-    scores = small_table(spark, keys, "key string").select(randomness_scores(F.col("key")).alias("z"))
+    scores = small_table(spark, keys, "key string").withColumn("z", randomness_scores(F.col("key")))
     by_encoding = np.array(tuples(scores.select("z.*"))).reshape(len(ENCODINGS), -1, 3)
     assert np.abs(by_encoding.mean(axis=1)).max() < 0.3
     assert np.abs(by_encoding.std(axis=1) - 1).max() < 0.25

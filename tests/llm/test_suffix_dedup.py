@@ -78,7 +78,7 @@ def test_a_text_far_beyond_the_memory_budget_is_sorted_within_it():
 )
 def test_exactly_the_repeated_strings_go(spark, width, options):
     draw, common = random.Random(3), prose(0, 30).replace("e", "é")
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "a" * 49, "a" * 49, "a" * 50, "a" * 3000, "ab" * 900, "ba" * 40]
+    texts = [*ODD_TEXTS, "a" * 49] * 2 + ["a" * 50, "a" * 3000, "ab" * 900, "ba" * 40]
     texts += [f"{prose(n, 9)}{common[: draw.randint(30, 90)]}{prose(-n, 4)}" for n in range(1, 99)]
     texts += [edited(prose(500, 900), n % 4, n) for n in range(12)]
     rows = [*zip(draw.sample(range(-99, 99), len(texts)), texts), (None, common), (None, common)]
