@@ -260,12 +260,16 @@ class DeliveryTable:
 
 def _in_minutes(time: Column, minutes: set[int | None]) -> Column:
     """A condition of few ranges that holds in the minutes that start at the given seconds."""
-    starts = sorted(minutes - {None})
+    timed = minutes - {None}
+    starts = sorted(minute for minute in timed if minute >= 0)
     gaps = [(before + 60, after) for before, after in pairwise(starts) if after > before + 60]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _TIME_RANGES - 1]
     bounds = sorted([starts[0], starts[-1] + 60, *sum(widest, ())]) if starts else []
     instants = [F.timestamp_seconds(F.lit(bound)) for bound in bounds]
     ranges = [(time >= start) & (time < end) for start, end in zip(instants[::2], instants[1::2])]
+    if len(starts) < len(timed):
+        # Bounds reach Parquet through an older calendar, which would shift those of 1582.
+        ranges.append(time < F.timestamp_seconds(F.lit(0)))
     return reduce(or_, ranges, time.isNull() if None in minutes else F.lit(False))
 
 
