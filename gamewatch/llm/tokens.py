@@ -1,6 +1,7 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gamewatch.llm.arrays import (
     binary_array,
@@ -26,7 +28,10 @@ _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 # Large slices repeat more of their words, each of which is looked up once.
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 16 << 20
-_TEXTS_PER_CALL = 4096
+_BYTES_PER_CALL = 4096
+
+# Byte-level tokenizers never join a letter with one of these after it.
+_PUNCTUATION = ".,;:!?"
 
 
 def token_pieces(
@@ -43,88 +48,113 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    by_word = _encodes_words_alone(json.loads(tokenizer_json))
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    token_bytes = _token_bytes(json.loads(tokenizer_json))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # Spark runs a task per core already, and each further thread would keep its own cache.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = _Encoder(shared.value, token_bytes)
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
             for rows in text_slices(batch["text"], _SLICE_BYTES):
-                texts = batch["text"][rows].fill_null("")
-                ids, offsets = encoder.by_word(texts) if by_word else encoder.whole(texts)
+                ids, offsets = encoder.encode(batch["text"][rows].fill_null(""))
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, max_tokens)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECE_COLUMNS)
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether cutting a text between a visible character and a space cannot change its ids."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(
-            added["rstrip"] or " " in added["content"] for added in definition["added_tokens"]
-        )
-    )
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes that each id stands for, if a word's ids do not depend on the words around it."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    added = definition["added_tokens"]
+    if (
+        splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or splitter.get("add_prefix_space")
+        or definition.get("normalizer")
+        or model.get("continuing_subword_prefix")
+        or model.get("end_of_word_suffix")
+        or not all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        or any(set(token["content"]) & set(f" {_PUNCTUATION}") for token in added)
+    ):
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.uint16)
 
 
 class _Encoder:
-    """Gives the ids of many texts, end to end, with their offsets."""
+    """Encodes texts; given ``token_bytes`` each distinct word only once, which is much faster."""
 
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray | None) -> None:
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
         self._forget()
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each text in one go."""
-        data, offsets = text_bytes(self._encode(texts))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode each distinct word once, which is several times faster."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their offsets."""
+        if self._token_bytes is None:
+            return self._encode_each(texts)
         data, offsets = text_bytes(texts)
-        # Visible are printable ASCII and the two-byte characters from U+00C0 on.
-        visible = (data > 0x20) & (data < 0x7F)
-        visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+        is_cut[1:-1] = _ends_word(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
+        words = _strings(data, cuts).dictionary_encode()
         ids, ends = text_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The remembered words are looked for among these, which are far fewer to put in a table.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(new))])
         return self._ids.take(places)
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        ids, ends = [], [0]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids += encoding.ids
-                ends.append(len(ids))
-        return _id_lists(np.array(ids, ID_TYPE), np.array(ends))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words strung together where they cannot merge, and part their ids by length."""
+        data, offsets = text_bytes(words)
+        inner = offsets[1:-1]
+        is_cut = ~_ends_word(data)[inner - 1] | (np.diff(offsets[:-1] // _BYTES_PER_CALL) > 0)
+        ids, _ = self._encode_each(_strings(data, np.r_[0, inner[is_cut], len(data)]))
+        return _id_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = [], [0]
+        for text in texts.to_pylist():
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            offsets.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(offsets)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_binary())
 
 
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Whether no token can span the gap after each byte but the last."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # Printable ASCII, and the ends of the two-byte characters from U+00C0 on, are not white space.
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_mark = np.logical_or.reduce([data[1:] == mark for mark in _PUNCTUATION.encode()])
+    return is_visible[:-1] & (data[1:] == 0x20) | is_letter[:-1] & is_mark
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return binary_array(data, offsets).view(pa.large_string())
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, limit: int) -> pa.RecordBatch:
     counts = -(-totals // limit)
     owner, piece = owners_of(counts), ranges(0, counts)
