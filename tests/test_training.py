@@ -234,7 +234,7 @@ def test_a_player_network_scores_with_its_own_scaler_and_threshold(spark, odd_di
 
 
 def test_the_whole_neural_run_equals_its_stages_run_one_by_one(spark, odd_dir, tmp_path):
-    whole_dir, staged = str(tmp_path / "whole"), run_in(tmp_path / "staged")
+    whole_dir, staged = str(tmp_path / "whole"), {"output_dir": str(tmp_path / "staged")}
     whole = deployment.train_deploy_investigate(spark, odd_dir, epochs=3, **run_in(whole_dir))
 
     served = Workspace(spark, whole_dir).registry.served_model(deployment.SERVING_NAME)
@@ -243,7 +243,7 @@ def test_the_whole_neural_run_equals_its_stages_run_one_by_one(spark, odd_dir, t
     expected = [(row["player_id"], row["minute_window"], mse) for row, mse in zip(busiest, errors)]
     assert_same_rows(whole.select("player_id", "minute_window", "mse"), expected)
 
-    network_training.autoencoder_training(spark, odd_dir, epochs=3, **staged)
+    network_training.autoencoder_training(spark, odd_dir, as_of=RUN_TIME, epochs=3, **staged)
     exported = str(tmp_path / "staged" / "models" / "item_autoencoder")
     serving = deployment.deploy_model(spark, odd_dir, model=exported, serving_preset=True, **staged)
     judged = network_scoring.all_player_verdicts(spark, odd_dir, model=serving.first().address)
