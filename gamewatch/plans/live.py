@@ -24,7 +24,7 @@ from gamewatch.stores.enforcement import BlockStore
 from gamewatch.stores.feed import FeedSeriesStore, LiveDetectionStore, ResponseStore
 from gamewatch.stores.incremental import BanListStore, ClusterScoreStore, LivePeakStore
 from gamewatch.streaming.centroids import HALF_LIFE, AdaptiveClusters
-from gamewatch.streaming.sinks import read_appended, start_appending, start_deliveries
+from gamewatch.streaming.sinks import await_end, read_appended, start_appending, start_deliveries
 from gamewatch.streaming.windows import stream_item_stats, stream_verdicts, stream_violations
 
 
@@ -247,7 +247,7 @@ class _LiveOutput:
         self._interval = interval
 
     def append(self, stream: DataFrame) -> DataFrame:
-        start_appending(stream, self.path, self._checkpoint, self._interval).awaitTermination()
+        await_end(start_appending(stream, self.path, self._checkpoint, self._interval))
         return read_appended(stream.sparkSession, self.path, stream.schema)
 
     def deliver(
@@ -256,7 +256,7 @@ class _LiveOutput:
         apply: Callable[[DeliveryId, DataFrame], object],
         mode: str = "append",
     ) -> None:
-        start_deliveries(stream, apply, self._checkpoint, self._interval, mode).awaitTermination()
+        await_end(start_deliveries(stream, apply, self._checkpoint, self._interval, mode))
 
 
 def _timed_events(spark: SparkSession, source: Source) -> DataFrame:

@@ -37,24 +37,27 @@ def build_session(
     builder = SparkSession.builder.appName("gamewatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Partitions that hold a stream's state are never merged, and each costs time per batch.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's executors are threads of its own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session whose executors are threads of this process may leave that unset. A cluster's
-    executors would each write to a disk of their own.
+    Only a local session may leave that unset. A cluster's executors would each use their own disk.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     return _folder_of_this_process()
 

@@ -4,6 +4,7 @@ With an ``interval`` such as ``"10 seconds"`` a stream runs until it is stopped.
 processes what has arrived and ends, and the next start on the same checkpoint carries on.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from threading import Lock
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gamewatch.session import is_single_machine
 from gamewatch.sources.files import Folder
 from gamewatch.sources.literals import small_table
 from gamewatch.sources.manifest import BatchId, DeliveryId
 
+log = logging.getLogger(__name__)
+
 # Streams run with these unless the session says otherwise. Catching up on a backlog passes all of
 # it through the state, which the default store would have to hold on the heap.
 STREAM_DEFAULTS = {
@@ -60,6 +62,14 @@ def start_appending(
         return writer.format("parquet").start(path)
 
 
+def await_end(query: StreamingQuery) -> None:
+    """Wait for a stream to end, and warn if its last micro-batches dropped rows as too late."""
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("dropped %d tallies of events that came after their minute had closed", dropped)
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows that ``start_appending`` has committed at ``path`` so far."""
     if Folder(spark, path).is_empty():
@@ -73,16 +83,8 @@ def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> Iterato
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _starting, ExitStack() as restore:
-        for key, value in _defaults(stream.sparkSession).items():
+        for key, value in STREAM_DEFAULTS.items():
             if conf.get(key, None) is None:
                 conf.set(key, value)
                 restore.callback(conf.unset, key)
         yield stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
-
-
-def _defaults(spark: SparkSession) -> dict[str, str]:
-    if not is_single_machine(spark):
-        return STREAM_DEFAULTS
-    # Partitions that hold state are never merged, and each costs time in every micro-batch.
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": cores}

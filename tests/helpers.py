@@ -153,17 +153,6 @@ def read_report(output_dir: Path, name: str) -> list[dict]:
     return [parse_record(line) for part in parts for line in part.read_bytes().splitlines()]
 
 
-def rows_read_in(spark, job_group: str) -> int:
-    """The rows that the tasks of a recent job group have read, by Spark's task metrics."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    context.listenerBus().waitUntilEmpty(60_000)
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    # Stages that were skipped are the first that Spark forgets.
-    known = [s.stageId for s in map(tracker.getStageInfo, stages) if s and s.numCompletedTasks]
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
-
-
 def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
         df.explain(mode=mode)

@@ -1,14 +1,20 @@
 """What a delivery reads from storage follows its own size, not that of its day."""
 
-from concurrent.futures import ThreadPoolExecutor
+import json
+import multiprocessing
+from collections import Counter
+from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from gamewatch.schema import MESSAGE_SCHEMA
+from gamewatch.session import build_session
 from gamewatch.sources.manifest import BatchId
 from gamewatch.stores.feed import MessageStore
 from gamewatch.stores.incremental import BanListStore, LivePeakStore
-from tests.helpers import event, events_frame, frame, message, rows_read_in, tuples
+from tests.conftest import QUICK_JVM
+from tests.helpers import event, events_frame, frame, message, tuples
 
 BATCHES, PLAYERS = 20, 500
 
@@ -22,28 +28,57 @@ def messages_of(spark, minute: int):
     return frame(spark, rows, MESSAGE_SCHEMA)
 
 
-def test_on_time_batches_read_alike_all_day_and_late_rows_still_count(spark, tmp_path):
-    stores = {
-        "bans": (BanListStore(spark, str(tmp_path / "bans"), threshold=1), events_of),
-        "peaks": (LivePeakStore(spark, str(tmp_path / "peaks")), events_of),
-        "feed": (MessageStore(spark, str(tmp_path / "feed")), messages_of),
+def open_stores(spark, folder: Path) -> dict:
+    return {
+        "bans": BanListStore(spark, str(folder / "bans"), threshold=1),
+        "peaks": LivePeakStore(spark, str(folder / "peaks")),
+        "feed": MessageStore(spark, str(folder / "feed")),
     }
 
-    def run_day(name: str) -> list[int]:
-        (store, batch_of), rows_read = stores[name], []
-        for number, minute in enumerate([*range(BATCHES), 3]):
-            spark.sparkContext.setJobGroup(f"{name} {number}", "one batch")
-            store.apply(BatchId(name, number), batch_of(spark, minute).coalesce(1))
-            rows_read.append(rows_read_in(spark, f"{name} {number}"))
-        return rows_read
 
-    with ThreadPoolExecutor() as pool:
-        days = list(pool.map(run_day, stores))
+def deliver_a_day(folder: Path) -> None:
+    """Give each store a batch per minute and then a late one, in a session with an event log."""
+    settings = {
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with build_session("local[3]", settings) as spark:
+
+        def deliver(name: str, store) -> None:
+            batch_of = messages_of if name == "feed" else events_of
+            for number, minute in enumerate([*range(BATCHES), 3]):
+                spark.sparkContext.setJobGroup(f"{name} {number}", "one batch")
+                store.apply(BatchId(name, number), batch_of(spark, minute).coalesce(1))
+
+        stores = open_stores(spark, folder)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(deliver, stores, stores.values()))
+
+
+def rows_read_by_job_group(event_log: Path) -> Counter:
+    group_of, rows = {}, Counter()
+    with event_log.open() as lines:
+        for entry in map(json.loads, lines):
+            if entry["Event"] == "SparkListenerJobStart":
+                group = entry["Properties"].get("spark.jobGroup.id")
+                group_of |= dict.fromkeys(entry["Stage IDs"], group)
+            elif metrics := entry.get("Task Metrics"):
+                rows[group_of[entry["Stage ID"]]] += metrics["Input Metrics"]["Records Read"]
+    return rows
+
+
+def test_on_time_batches_read_alike_all_day_and_late_rows_still_count(spark, tmp_path):
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as own_process:
+        own_process.submit(deliver_a_day, tmp_path).result()
 
-    for rows_read in days:
+    stores, rows = open_stores(spark, tmp_path), rows_read_by_job_group(*tmp_path.glob("local-*"))
+    for name in stores:
         # The largest figure is that of the one batch that also folds the earlier commits.
-        usual = sorted(rows_read[1:BATCHES])[:-1]
+        usual = sorted(rows[f"{name} {number}"] for number in range(1, BATCHES))[:-1]
         assert usual == pytest.approx([usual[0]] * len(usual), rel=0.1) and usual[0] >= PLAYERS
-    assert set(tuples(stores["bans"][0].read().groupBy("actions_per_minute").count())) == {(2, 500)}
-    assert stores["peaks"][0].read().where("transaction_count = 2").count() == PLAYERS
-    assert stores["feed"][0].events.read().count() == BATCHES * PLAYERS
+    assert tuples(stores["bans"].read().groupBy("actions_per_minute").count()) == [(2, PLAYERS)]
+    assert stores["peaks"].read().where("transaction_count = 2").count() == PLAYERS
+    assert stores["feed"].events.read().count() == BATCHES * PLAYERS

@@ -144,7 +144,7 @@ def test_a_running_scorer_follows_a_moved_serving_name(spark, arrivals, monkeypa
     assert_same_rows(answers.select("request_id", "verdict"), [(1, "NORMAL"), (2, "ANOMALY")])
 
 
-def test_a_minute_is_appended_once_when_it_closes(arrivals):
+def test_a_minute_is_appended_once_when_it_closes(arrivals, caplog):
     def closed_minutes() -> list[tuple]:
         features = arrivals.run(live.stream_item_features)
         return tuples(features.select("minute_window", "transaction_count", "unique_players"))
@@ -157,6 +157,7 @@ def test_a_minute_is_appended_once_when_it_closes(arrivals):
 
     arrivals.add([event(40, "too late"), event(130, "in time"), event(600, "a")])
     assert_same_rows(closed_minutes(), [(at(0), 4, 2), (at(120), 2, 2), (at(180), 1, 1)])
+    assert "dropped 1 tallies" in caplog.text
 
 
 def test_an_event_without_a_player_closes_the_minutes_of_others(arrivals):
