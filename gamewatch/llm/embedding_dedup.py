@@ -66,9 +66,9 @@ def near_duplicate_vectors(
     )
     usable = distinct.dropna(subset="embedding")
 
-    index = vectors.sparkSession.sparkContext.broadcast(
-        _fit_index(usable, threshold, recall, sample_rows, seed)
-    )
+    # Only the arrays are broadcast, since executors need not be able to import their class.
+    fitted = _fit_index(usable, threshold, recall, sample_rows, seed)
+    index = vectors.sparkSession.sparkContext.broadcast(fitted and vars(fitted))
     found = materialize(_search(materialize(_encoded(usable, index)), index, threshold, block_rows))
     linked = leaders(connected_components(found.dropna(subset="root")), distinct)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -121,7 +121,8 @@ def _encoded(vectors: DataFrame, index: Broadcast) -> DataFrame:
     def encode(embeddings: pa.Array) -> pa.Array:
         starts = range(0, len(embeddings), BLOCK_ROWS)
         blocks = [embeddings[start : start + BLOCK_ROWS] for start in starts]
-        return pa.concat_arrays([_encode(block, index.value) for block in blocks])
+        quantizer = ProductQuantizer(**index.value)
+        return pa.concat_arrays([_encode(block, quantizer) for block in blocks])
 
     coded = vectors.withColumn("entry", encode("embedding"))
     return coded.select("id", "copies", "embedding", "entry.*")
@@ -148,7 +149,8 @@ def _search(coded: DataFrame, index: Broadcast, threshold: float, block_rows: in
 
     def search_tile(tile: pa.Table) -> pa.Table:
         members, queries = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
-        left, right = np.hstack(list(_linked_pairs(members, queries, index.value, threshold)))
+        quantizer = ProductQuantizer(**index.value)
+        left, right = np.hstack(list(_linked_pairs(members, queries, quantizer, threshold)))
         ends = members["id"].to_numpy()[left], queries["id"].to_numpy()[right]
         gains = queries["copies"].to_numpy()[right], members["copies"].to_numpy()[left]
         ids, places = np.unique(np.concatenate(ends), return_inverse=True)

@@ -1,9 +1,16 @@
 """The corpus jobs from the command line."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
+import gamewatch
 from gamewatch.llm import __main__ as command_line
+from tests.conftest import QUICK_JVM
 
 
 @pytest.fixture(autouse=True)
@@ -24,3 +31,16 @@ def test_a_job_saves_its_result(small_dir, tmp_path, job, column):
 def test_a_missing_table_is_reported_in_one_line(tmp_path, capsys):
     assert command_line.main(["source_mix", str(tmp_path)]) == 1
     assert "cannot read" in capsys.readouterr().err
+
+
+def test_every_job_runs_on_executors_that_cannot_import_this_package(small_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(gamewatch.__file__).parents[1])!r})
+from gamewatch.llm.__main__ import JOBS, build_session
+spark = build_session("local[2]", {{"spark.driver.extraJavaOptions": {QUICK_JVM!r}}})
+spark.sparkContext.setCheckpointDir("shared")
+assert all(job(spark, {small_dir!r}).collect() for job in JOBS)
+"""
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True, timeout=600)
