@@ -38,7 +38,10 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the third that no model learns from, so that it can test them."""
+    """Whether a document is in the third that no model learns from, so that it can test them.
+
+    This is null for a null id, and no model learns from such a row either.
+    """
     return (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
 
 

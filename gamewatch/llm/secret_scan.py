@@ -63,12 +63,12 @@ _SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each find in ``text``.
+    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``value_start`` of each find.
 
-    Positions count code points from 0, the end excluded; an assignment's span is its value. Finds
-    are ordered by start and then as in ``KINDS``. Those of known shape may overlap each other, and
-    a random token is added unless the find before covers it. Each row is scanned alone, a null
-    text has no finds, and a column named ``secrets`` is replaced.
+    Positions count code points of ``text`` from 0, the end excluded. An assignment starts with its
+    keyword, and any other find with its value. Finds are ordered by start and then as in ``KINDS``.
+    Those of known shape may overlap, and a random token is added unless the find before covers it.
+    Each row is scanned alone, a null text has no finds, and a column ``secrets`` is replaced.
     """
     return docs.withColumn("secrets", _finds(false_discovery_rate))
 
@@ -76,7 +76,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 def redact_secrets(
     docs: DataFrame, false_discovery_rate: float = 0.01, mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """Replace each stretch of ``text`` that ``scan_secrets`` finds by ``mask``.
+    """Replace each value that ``scan_secrets`` finds in ``text`` by ``mask``.
 
     If there is an ``n_chars``, it follows a changed text. All else stays, null texts included.
     """
@@ -101,6 +101,7 @@ def _finds(false_discovery_rate: float) -> Column:
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
+            (span["end"] - F.length(span["value"])).alias("value_start"),
         ),
     )
 
@@ -112,7 +113,7 @@ def _masked(text: Column, secrets: Column, mask: str) -> Column:
         # With starts and ends each sorted, what lies between an end and the next start is clean.
         gaps = F.zip_with(
             F.concat(F.array(F.lit(0)), F.sort_array(secrets["end"])),
-            F.concat(secrets["start"], F.array(F.size(parts) + 1)),
+            F.concat(F.sort_array(secrets["value_start"]), F.array(F.size(parts) + 1)),
             lambda start, end: F.when(
                 (end > start) | (start == 0),
                 F.array_join(F.slice(parts, start + 1, end - start), ""),
@@ -207,23 +208,23 @@ def _discoveries(tokens: Column, rate: float) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int = 0, shortest: int = 1) -> Column:
-    """The spans of ``group``, which ends where its match does, if they are long enough."""
+    """The spans of the matches whose value, the ``group`` at their end, is long enough."""
 
     def locate(whole: Column) -> Column:
         # Spark reports no positions, but they follow from the lengths of matches and gaps.
         gaps = F.slice(F.split(text, pattern), 1, F.size(whole))
         steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(
-            F.regexp_extract_all(text, F.lit(pattern), group) if group else whole,
+            whole,
             let(steps, running_totals),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"),
+            lambda match, end: F.struct(
+                (end - F.length(match)).alias("start"),
                 F.lit(KINDS.index(kind)).alias("rank"),
                 end.alias("end"),
-                value.alias("value"),
+                (F.regexp_extract(match, pattern, group) if group else match).alias("value"),
             ),
         )
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= shortest)
+        long_enough = F.filter(spans, lambda span: F.length(span["value"]) >= shortest)
         return F.when(F.size(whole) > 0, long_enough).otherwise(F.array().cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

@@ -32,7 +32,7 @@ ORDINARY = """
 
 def known_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, shortest) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -42,7 +42,7 @@ def known_spans(text: str | None) -> list[tuple]:
 
 def finds(spark, texts) -> list[list[tuple]]:
     docs = with_clashing_columns(texts_frame(spark, [(None, text) for text in texts]))
-    return [tuples(row["secrets"]) for row in records(scan_secrets(docs))]
+    return [[find[:3] for find in tuples(row["secrets"])] for row in records(scan_secrets(docs))]
 
 
 def random_keys(alphabet: str, length: int, count: int) -> list[str]:
