@@ -8,6 +8,9 @@ from gamewatch.sources.scratch import materialize
 
 LAST_RANK = 2**63 - 1
 
+# The rows carry their texts, so a task takes fewer of them than of narrow ones.
+_COPIES_PER_TASK = 50_000
+
 
 def ranked_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, the ``text`` with null as empty, and a ``rank`` by id with null last."""
@@ -16,8 +19,8 @@ def ranked_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), text.alias("text"), rank.alias("rank"))
 
 
-def distinct_texts(rows: DataFrame, *alike: str) -> DataFrame:
-    """One stored row per ``text``, with the columns ``alike``, which must follow from the text.
+def distinct_texts(rows: DataFrame, *carried: str) -> DataFrame:
+    """One stored row per ``text``, with the greatest value of each ``carried`` column.
 
     Each has an ``id``, the text's ``digest`` and ``bytes``, the number of its ``copies`` and their
     ``first`` rank. Copies are counted before the shuffle, so any number of them costs one row.
@@ -28,7 +31,7 @@ def distinct_texts(rows: DataFrame, *alike: str) -> DataFrame:
         "bytes": F.octet_length("text").cast("long"),
         "id": F.monotonically_increasing_id(),
     }
-    distinct = rows.groupBy("text").agg(*totals, *[F.first(name).alias(name) for name in alike])
+    distinct = rows.groupBy("text").agg(*totals, *[F.max(name).alias(name) for name in carried])
     return materialize(distinct.withColumns(described), compression="zstd")
 
 
@@ -41,7 +44,9 @@ def by_digest(distinct: DataFrame, results: DataFrame) -> DataFrame:
 def for_each_copy(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each row the columns of its text in a stored result of ``by_digest``."""
     digested = rows.withColumn("digest", _digest())
-    joined = salted_join(digested, stored, ["digest"], row_count="copies")
+    joined = salted_join(
+        digested, stored, ["digest"], row_count="copies", rows_per_task=_COPIES_PER_TASK
+    )
     return joined.drop("digest", "copies")
 
 
