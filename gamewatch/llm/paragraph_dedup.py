@@ -135,7 +135,7 @@ def _repeats_by_text(rows: DataFrame, method: _Method) -> DataFrame:
 
 @materialized
 def _colliding_units(texts: DataFrame, method: _Method) -> DataFrame:
-    """The paragraphs and stretches that share a key with another, with those keys."""
+    """The paragraphs and stretches that share a key with another text, with those keys."""
     lines = F.col("bytes") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     collisions = shared_keys(
         texts.select("id", "text"),

@@ -1,8 +1,8 @@
-"""Finding the few hash keys that occur more than once among very many.
+"""Finding the few hash keys that more than one text has, among very many.
 
 Deduplication makes up to one key per word, and nearly all of them are unique. As rows they would
 be many times the size of the corpus, so they are shuffled in compressed bundles, and only those
-that meet an equal key become rows.
+that meet the same key of another text become rows.
 
 Keys are dealt into buckets of bounded size. With more buckets than ``FAN_OUT`` they travel in
 several hops, which keeps bundles large. A key that is frequent within one task is known to be
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gamewatch.llm.arrays import runs, text_slices
+from gamewatch.llm.arrays import offsets_of, runs, text_slices
 from gamewatch.sources.scratch import materialize
 
 RECORDS_PER_BUCKET = 1_000_000
@@ -28,7 +28,7 @@ FAN_OUT = 1024
 # A key with more records than this in one task's buffer is frequent.
 _FREQUENT = 8
 
-# What a record says about its key: nothing alone, shared if any other record has it, or shared.
+# What a record says about its key: nothing alone, shared if another text has it, or shared.
 _PASSIVE, _ACTIVE, _SHARED = range(3)
 
 _BUNDLE_COLUMNS = "lane long, records long, bundle binary"
@@ -52,6 +52,7 @@ def shared_keys(
 ) -> DataFrame:
     """Stored rows of a ``key`` and the DDL ``fields`` for every record whose key is shared.
 
+    One field must be the text's ``id``, since a key that only repeats in one text is not shared.
     Keys are shortened, so about one unique key in 4,000 is reported too; none is ever missed.
     ``texts`` must be stored, so that a task that is run again makes the same bundles.
     """
@@ -79,11 +80,11 @@ def shared_keys(
 
     def keep_shared(lane: pa.Table) -> pa.Table:
         records = _opened(lane, dtype)
-        order = np.argsort(records["key"])
-        starts, sizes = runs(records["key"][order])
-        status = np.maximum.reduceat(records["status"][order], starts)
-        is_shared = (status == _SHARED) | (status == _ACTIVE) & (sizes > 1)
-        shared = records.take(order[np.repeat(is_shared, sizes)])
+        records = records.take(np.argsort(records["key"]))
+        starts, sizes = runs(records["key"])
+        status = np.maximum.reduceat(records["status"], starts)
+        is_met = (status == _ACTIVE) & _in_several_texts(records, starts, sizes)
+        shared = records.compress(np.repeat(is_met | (status == _SHARED), sizes))
         return pa.table({name: shared[name].copy() for name in schema.names})
 
     bundles = texts.mapInArrow(send, _BUNDLE_COLUMNS)
@@ -106,12 +107,18 @@ def _concatenated(parts: list[np.ndarray], dtype: np.dtype) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(dtype)
 
 
+def _in_several_texts(records: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the id changes anywhere within each run of records."""
+    changes = offsets_of(records["id"][1:] != records["id"][:-1])
+    return changes[starts + sizes - 1] > changes[starts]
+
+
 def _bundles(records: np.ndarray, buckets: int, span: int) -> pa.RecordBatch:
     """One bundle for each ``span`` buckets, addressed to any one of their lanes."""
     records = records.take(np.argsort(records["key"]))
     salt = zlib.crc32(records["key"][:64].tobytes())
     starts, sizes = runs(records["key"])
-    is_spare = np.repeat(sizes > _FREQUENT, sizes)
+    is_spare = np.repeat((sizes > _FREQUENT) & _in_several_texts(records, starts, sizes), sizes)
     records["status"][is_spare] = _SHARED
     is_spare[starts] = False
     routed, spare = records.compress(~is_spare), records.compress(is_spare)

@@ -126,13 +126,10 @@ def _passages(texts: DataFrame, min_bytes: int, hot_anchor: int) -> DataFrame:
     uses = F.count("*")
     route = F.when(uses > hot_anchor, None).when(uses > RARE_ANCHOR, F.xxhash64("key"))
     routes = anchors.groupBy("key").agg(
-        route.otherwise(F.xxhash64(F.min("id"))).alias("route"),
-        (F.min("id") < F.max("id")).alias("is_shared"),
-        uses.alias("uses"),
+        route.otherwise(F.xxhash64(F.min("id"))).alias("route"), uses.alias("uses")
     )
     by_text = (
         salted_join(anchors, materialize(routes), ["key"], row_count="uses")
-        .where("is_shared")
         .repartition("id")
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "windows", "route")).alias("anchors"))
