@@ -145,6 +145,7 @@ def _grams(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
         rolled += symbols[length - 1 :] * np.uint32(2 * length - 1)
         rolled *= GOLDEN
         if length in _GRAM_LENGTHS:
+            # Blanks are 0, and every step leaves a hash of 0 as it is.
             has_letter = rolled != 0
             hashes.append(rolled[has_letter])
             hash_owners.append(owners[: len(rolled)][has_letter])
