@@ -108,7 +108,7 @@ def test_a_profile_rounds_halves_away_from_zero_and_comes_busiest_first(spark):
 
 def test_centroids_in_long_form(spark):
     last = cluster_profiles.centroids(spark, MODEL).where("centroid_id = 7")
-    assert_same_rows(last, [(7, "x", 10.0), (7, "y", 0.0)])
+    assert_same_rows(last, [(7, "x", 10.0, 0.0, 1.0, None), (7, "y", 0.0, 0.0, 1.0, None)])
 
 
 def test_the_briefing_is_also_written_as_json_with_its_nulls(spark, odd_dir, tmp_path):
