@@ -132,18 +132,25 @@ def _cheapest_probes(index: DataFrame, sizes: DataFrame) -> DataFrame:
     """
     deleted, wholes, parts = F.col("deleted"), F.col("wholes"), F.col("entries") - F.col("wholes")
     lengths = index.groupBy("key").agg(
-        F.count_if(~deleted).alias("wholes"), F.count("*").alias("entries")
+        F.count("*").alias("entries"),
+        F.count_if(~deleted).alias("wholes"),
+        F.min(F.when(~deleted, F.col("id"))).alias("first_whole"),
+        F.min(F.when(deleted, F.col("id"))).alias("first_part"),
     )
 
     def probe(step: int, of_deleted: bool, cost: Column) -> Column:
         return F.struct(
-            F.lit(step).alias("step"), F.lit(of_deleted).alias("deleted"), cost.alias("cost")
+            F.lit(step).alias("step"),
+            F.lit(of_deleted).alias("deleted"),
+            F.col("first_part" if of_deleted else "first_whole").alias("group"),
+            cost.alias("cost"),
         )
 
     on_offer = F.when(deleted, F.array(probe(2, False, wholes))).otherwise(
         F.array(probe(1, False, wholes - 1), probe(2, True, parts))
     )
-    priced = salted_join(index.where("not guest"), materialize(lengths), ["key"], row_count="entries")
+    at_home = index.where(~F.col("guest"))
+    priced = salted_join(at_home, materialize(lengths), ["key"], row_count="entries")
     in_segment = Window.partitionBy("id", "segment").orderBy("step")
     costliest_first = Window.partitionBy("id").orderBy(F.desc("so_far"), F.desc("step"), "segment")
     return (
@@ -152,16 +159,16 @@ def _cheapest_probes(index: DataFrame, sizes: DataFrame) -> DataFrame:
         .withColumn("so_far", F.sum("cost").over(in_segment))
         .withColumn("place", F.dense_rank().over(costliest_first))
         .where((F.col("place") > F.col("spare")) & (F.col("cost") > 0))
-        .select("key", "deleted", "id")
+        .select("key", "deleted", "group", "id")
     )
 
 
 def _candidate_groups(index: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each list that is read, with its readers, in the ``group`` of its first reader.
+    """Each list that is read, with its readers, in the ``group`` of the first set that it holds.
 
     Near copies share many lists, but so fall into few groups.
     """
-    readers = probes.withColumn("asks", F.lit(True))
-    entries = index.select("key", "deleted", "id", F.lit(False).alias("asks"))
-    groups = probes.groupBy("key", "deleted").agg(F.min("id").alias("group"))
-    return salted_join(readers.union(entries), groups, ["key", "deleted"])
+    read = probes.select("key", "deleted", "group").distinct()
+    entries = salted_join(index.select("key", "deleted", "id"), read, ["key", "deleted"])
+    readers = probes.select("group", "id", F.lit(True).alias("asks"))
+    return readers.union(entries.select("group", "id", F.lit(False)))

@@ -18,7 +18,7 @@ from gamewatch.llm.arrays import owners_of, runs
 from gamewatch.llm.components import LINK_COLUMNS, connected_components, local_stars
 from gamewatch.llm.shingles import HashLists, shingle_sets, words
 from gamewatch.llm.tiles import tiled
-from gamewatch.operators.joins import salted_join
+from gamewatch.operators.joins import narrow_to, salted_join
 from gamewatch.sources.scratch import materialize, materialized
 
 # A block is full with about this many texts or bytes.
@@ -64,6 +64,7 @@ def similar_components(
     totals = F.sum("load").alias("full"), F.count("*").alias("size")
     groups = materialize(members.groupBy("group").agg(*totals).where(F.col("size") > 1))
     all_blocks, most_blocks = groups.agg(F.ceil(F.sum("full")), F.max("full")).first()
+    texts = narrow_to(texts.select("id", "text"), members, ["id"])
     members = salted_join(members, groups, ["group"], row_count="size")
 
     is_large = F.col("full") > 1
@@ -127,7 +128,7 @@ def _links(tiles: DataFrame, batch: Column, texts: DataFrame, similarity: Simila
         return pa.table(list(local_stars(*np.hstack(pairs))), ["id", "root"])
 
     ratio = similarity.ratio
-    filled = tiles.select("id", "tile", batch.alias("batch")).join(texts.select("id", "text"), "id")
+    filled = tiles.select("id", "tile", batch.alias("batch")).join(texts, "id")
     return filled.groupBy("batch").applyInArrow(link, LINK_COLUMNS)
 
 
