@@ -64,8 +64,8 @@ def similar_components(
     totals = F.sum("load").alias("full"), F.count("*").alias("size")
     groups = materialize(members.groupBy("group").agg(*totals).where(F.col("size") > 1))
     all_blocks, most_blocks = groups.agg(F.ceil(F.sum("full")), F.max("full")).first()
+    members = materialize(salted_join(members, groups, ["group"], row_count="size"))
     texts = narrow_to(texts.select("id", "text"), members, ["id"])
-    members = salted_join(members, groups, ["group"], row_count="size")
 
     is_large = F.col("full") > 1
     cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), is_large.cast("int"))))
@@ -84,7 +84,8 @@ def _open_sides(members: DataFrame, components: DataFrame) -> DataFrame:
     """Two comparisons per group that cover each asker against all outside its own component.
 
     One has the askers outside the main component against everyone. The other has the askers in it
-    against the remaining outsiders.
+    against the remaining outsiders. Groups with the same main component mostly repeat each other,
+    so they are merged first.
     """
     members = materialize(
         members.join(components, "id", "left").select(
@@ -100,7 +101,7 @@ def _open_sides(members: DataFrame, components: DataFrame) -> DataFrame:
     asks, inside = F.col("asks"), F.col("root") == F.col("main")
 
     def side(comparison: int, is_left: bool, takes_part: Column) -> Column:
-        group = F.xxhash64("group", F.lit(comparison)).alias("group")
+        group = F.xxhash64("main", F.lit(comparison)).alias("group")
         return F.when(takes_part, F.struct(group, F.lit(is_left).alias("is_left")))
 
     sides = F.array(
@@ -110,7 +111,8 @@ def _open_sides(members: DataFrame, components: DataFrame) -> DataFrame:
         side(1, False, ~asks & ~inside),
     )
     joined = salted_join(members, materialize(mains), ["group"], row_count="size")
-    return materialize(joined.select("id", "load", F.inline(F.array_compact(sides))))
+    merged = joined.groupBy("main", "id", "root", "load").agg(F.max("asks").alias("asks"))
+    return materialize(merged.select("id", "load", F.inline(F.array_compact(sides))))
 
 
 def _links(tiles: DataFrame, batch: Column, texts: DataFrame, similarity: Similarity) -> DataFrame:
