@@ -28,6 +28,7 @@ MAX_DEPTH = (1 << _PREFIX_BITS) - 1
 _CHUNK = 1 << 17
 _BUCKETS = 64
 _SMALLEST_BUCKET = 8192
+_CELLS_PER_CALL = 4096
 
 
 def suffix_array(
@@ -111,12 +112,13 @@ class _Level:
             number_at[some // 2] = start + np.arange(len(some))
 
         def sorted_by_stretch() -> Iterator[np.ndarray]:
-            unordered = (some << _PREFIX_BITS for some in self._chunks(valleys))
-            for tuples, induced in self._induce(unordered, depth=0):
-                at = tuples[induced] >> _PREFIX_BITS
-                yield at[(at > 0) & (self.text[at - 1] > self.text[at])] << _PREFIX_BITS
+            by_symbol = (at[_stable_order(self.text[at])] for at in self._chunks(valleys))
+            for tuples, induced in self._induce((at << _PREFIX_BITS for at in by_symbol), depth=0):
+                at = tuples >> _PREFIX_BITS
+                falls = self.text.take(at - 1) > self.text.take(at)
+                yield tuples.compress(induced & falls & (at > 0))
 
-        names, symbols = zeros(len(valleys), np.int64, self.memory), 0
+        names, symbols = zeros(len(valleys), np.min_scalar_type(len(valleys)), self.memory), 0
         positions = lengths = np.zeros(1, np.int64)
         for tuples in self._reversed(sorted_by_stretch()):
             at = tuples >> _PREFIX_BITS
@@ -132,16 +134,15 @@ class _Level:
 
     def _induce(self, valleys: Iterable[np.ndarray], depth: int) -> Iterator[tuple]:
         """All suffixes, descending, each with whether it is smaller than the next in the text."""
-        larger = (tuples[induced] for tuples, induced in self._sweep(valleys, 1, depth))
+        larger = (some.compress(induced) for some, induced in self._sweep(valleys, 1, depth))
         return self._sweep(self._reversed(larger), -1, depth)
 
     def _sweep(self, seeds: Iterable[np.ndarray], sign: int, depth: int) -> Iterator[tuple]:
         """The seeds merged with all they induce, and which is which; ascending if sign is 1."""
         with closing(BucketQueue(self.memory)) as given, closing(BucketQueue(self.memory)) as queue:
             for tuples in seeds:
-                buckets = self.bucket_of[self.text[tuples >> _PREFIX_BITS]]
-                order = np.argsort(sign * buckets, kind="stable")
-                _push_runs(given, buckets[order], tuples[order])
+                buckets = self.bucket_of.take(self.text.take(tuples >> _PREFIX_BITS))
+                _push_runs(given, buckets, tuples)
             last = len(self.text)
             if sign == 1:
                 queue.push(self.bucket_of[self.text[-1]], np.array([last - 1 << _PREFIX_BITS]))
@@ -176,29 +177,36 @@ class _Level:
         tuples, parents = [np.append(arrived, seeds)], [np.arange(count)]
         induced, first = parents[0] < len(arrived), 0
         while len(at := tuples[-1] >> _PREFIX_BITS):
-            stays = self.bucket_of[self.text[at - 1]] == bucket
-            sources = np.flatnonzero(stays & self._induces(at, induced, sign))
+            sources = np.flatnonzero(self.bucket_of.take(self.text.take(at - 1)) == bucket)
+            sources = sources[self._inducing(at[sources], induced[sources], sign)[0]]
             tuples.append(at[sources] - 1 << _PREFIX_BITS)
             parents.append(first + sources)
-            induced, first = True, first + len(at)
+            induced, first = np.ones(len(sources), bool), first + len(at)
         tuples, parents = np.concatenate(tuples), np.concatenate(parents)
 
         # Those induced here rank between the arrivals and the seeds, in the order of their parents.
-        turns = np.full(len(tuples), len(arrived))
-        turns[:count] = parents[:count] + (parents[:count] >= len(arrived))
-        keys = sign * self.text[tuples >> _PREFIX_BITS].astype(np.int64) * (count + 1) + turns
-        order, ranks = np.argsort(keys), np.empty(len(tuples), np.int64)
-        while not (is_new := np.diff(keys[order], prepend=keys.min() - 1) > 0).all():
-            ranks[order] = np.cumsum(is_new)
-            keys, parents = ranks * (len(ranks) + 1) + ranks[parents], parents[parents]
-            order = order[np.argsort(keys[order], kind="stable")]
-        return tuples[order], turns[order] <= len(arrived)
-
-    def _induces(self, positions: np.ndarray, induced: np.ndarray | bool, sign: int) -> np.ndarray:
-        """Whether the suffix before each one is placed in this sweep."""
-        before, own = self.text[positions - 1], self.text[positions]
+        kinds = np.repeat([0, 2, 1], [len(arrived), len(seeds), len(tuples) - count])
+        keys = self.text.take(tuples >> _PREFIX_BITS).astype(np.int64) * (3 * sign) + kinds
+        order, ranks = _stable_order(keys), np.empty(len(tuples), np.int64)
+        ranks[order] = np.arange(len(order))
+        places = np.flatnonzero(order >= count)
+        own = order[places]
+        starts, ties = runs(keys[own])
+        while len(starts) < len(own):
+            ranks[own] = np.repeat(places[starts], ties)
+            pairs = ranks[own] * len(ranks) + ranks[parents[own]]
+            parents[own] = parents[parents[own]]
+            refined = _stable_order(pairs)
+            own, (starts, ties) = own[refined], runs(pairs[refined])
+        order[places] = own
+        return tuples.take(order), kinds.take(order) < 2
+
+    def _inducing(self, positions: np.ndarray, induced: np.ndarray, sign: int) -> tuple:
+        """Which suffixes place the one before them in this sweep, and that one's symbol."""
+        before, own = self.text.take(positions - 1), self.text.take(positions)
         is_ahead = before > own if sign == 1 else before < own
-        return (is_ahead | (before == own) & induced) & (positions > 0)
+        sources = np.flatnonzero((is_ahead | (before == own) & induced) & (positions > 0))
+        return sources, before.take(sources)
 
     def _predecessors(
         self,
@@ -212,28 +220,28 @@ class _Level:
 
         Two with the same symbol share it and whatever all suffixes between their sources share.
         """
-        sources = np.flatnonzero(self._induces(positions, induced, sign))
-        sources = sources[np.argsort(self.text[positions[sources] - 1], kind="stable")]
-        at = positions[sources] - 1
-        symbols, tuples = self.text[at], at << _PREFIX_BITS
-        if depth and len(alike := np.flatnonzero(symbols[1:] == symbols[:-1])):
-            shared = _range_minima(prefixes, sources[alike] + 1, sources[alike + 1] + 1)
-            tuples[alike + 1] |= np.minimum(shared, depth - 1) + 1
-        return self.bucket_of[symbols], tuples
+        sources, symbols = self._inducing(positions, induced, sign)
+        order = _stable_order(symbols)
+        sources, symbols = sources.take(order), symbols.take(order)
+        tuples = positions.take(sources) - 1 << _PREFIX_BITS
+        if depth and len(sources) > 1:
+            alike = symbols[1:] == symbols[:-1]
+            widths = np.maximum((sources[1:] - sources[:-1]) * alike, 1)
+            shared = _range_minima(prefixes, sources[1:] + 1, widths)
+            tuples[1:] |= (np.minimum(shared, depth - 1) + 1) * alike
+        return self.bucket_of.take(symbols), tuples
 
     def _common_prefix(self, left: np.ndarray, right: np.ndarray, limit) -> np.ndarray:
         """How many symbols two suffixes share, up to ``limit``, by looking at the text."""
         limit = np.minimum(limit, len(self.text) - np.maximum(left, right))
-        shared, rows, ahead = np.zeros(len(left), np.int64), np.flatnonzero(limit > 0), np.arange(4)
+        shared, rows = np.zeros(len(left), np.int64), np.flatnonzero(limit > 0)
         while len(rows):
-            ours = self.text.take((left[rows] + shared[rows])[:, None] + ahead, mode="clip")
-            theirs = self.text.take((right[rows] + shared[rows])[:, None] + ahead, mode="clip")
-            differs = ours != theirs
-            first = differs.argmax(axis=1)
-            goes_on = (first == 0) & ~differs[:, 0]
-            shared[rows] += np.where(goes_on, len(ahead), first)
-            rows = rows[goes_on & (shared[rows] < limit[rows])]
-            ahead = np.arange(min(2 * len(ahead), 16))
+            # Many rows advance by one symbol, and a few by so many that calls stay worthwhile.
+            ahead = np.arange(min(_CELLS_PER_CALL // len(rows) + 1, 64))[:, None] + shared[rows]
+            ours, theirs = (self.text.take(at[rows] + ahead, mode="clip") for at in (left, right))
+            agree = np.logical_and.accumulate(ours == theirs) if len(ahead) > 1 else ours == theirs
+            shared[rows] += agree.sum(axis=0)
+            rows = rows.compress(agree[-1] & (ahead[-1] + 1 < limit[rows]))
         return np.minimum(shared, limit)
 
     def _reversed(self, chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -259,13 +267,21 @@ def _push_runs(
             queue.push(bucket, tuples[start : start + size])
 
 
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of each ``values[start:end]``, from a table of minima over powers of two."""
-    levels = np.frexp(ends - starts)[1].astype(np.int64) - 1
-    table = np.zeros((levels.max() + 1, len(values)), np.uint16)
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of one chunk. Sorting wide keys with their places attached is faster."""
+    if keys.itemsize == 1:
+        return np.argsort(keys, kind="stable")
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
+def _range_minima(values: np.ndarray, ends: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The least of each ``values[end - width : end]``, from minima over powers of two."""
+    levels = np.frexp(widths.astype(np.float32))[1] - 1
+    table = np.empty((levels.max() + 1, len(values)), np.uint16)
     table[0] = values
     for level in range(1, len(table)):
         step = 1 << (level - 1)
         np.minimum(table[level - 1, :-step], table[level - 1, step:], out=table[level, :-step])
-    rows = levels * len(values)
-    return np.minimum(table.take(rows + starts), table.take(rows + ends - (1 << levels)))
+    cells = levels * len(values) + ends
+    return np.minimum(table.take(cells - widths), table.take(cells - (1 << levels)))
