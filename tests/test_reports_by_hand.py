@@ -200,11 +200,12 @@ def test_the_two_models_flag_different_markets(spark, data_dir):
     )
 
 
-def test_a_retried_request_is_reconstructed_once_with_missing_values_as_0(spark, data_dir):
+@pytest.mark.parametrize(("options", "z"), [({}, 0), ({"model": "autoencoder_v2"}, 4)])
+def test_a_retry_is_reconstructed_once_with_missing_values_as_0(spark, data_dir, options, z):
     assert_close(
-        network_scoring.request_reconstruction(spark, data_dir),
+        network_scoring.request_reconstruction(spark, data_dir, **options),
         [
-            (1, "transaction_count", 37.8, 1, 4, 67.8),
+            (1, "transaction_count", 37.8, 1, z, 27.8 + 10 * z),
             (1, "total_quantity", 0, -2.5, 0, 50_000),
             (1, "unique_players", 1, 0, 0, 1),
             (1, "avg_price", 0, -2, 0, 100_000),
