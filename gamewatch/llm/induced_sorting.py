@@ -133,10 +133,18 @@ class _Level:
         return names, symbols
 
     def _induce(self, valleys: Iterable[np.ndarray], depth: int) -> Iterator[tuple]:
-        """All suffixes, descending, each with whether it is smaller than the next in the text."""
+        """All suffixes, descending, each with whether it is smaller than the next in the text.
+
+        Without a ``depth`` no prefixes are kept, and larger suffixes that induce none are left out.
+        """
         larger = (some.compress(induced) for some, induced in self._sweep(valleys, 1, depth))
+        if not depth:
+            larger = (some.compress(self._follows_rise(some >> _PREFIX_BITS)) for some in larger)
         return self._sweep(self._reversed(larger), -1, depth)
 
+    def _follows_rise(self, positions: np.ndarray) -> np.ndarray:
+        return self.text.take(positions - 1) < self.text.take(positions)
+
     def _sweep(self, seeds: Iterable[np.ndarray], sign: int, depth: int) -> Iterator[tuple]:
         """The seeds merged with all they induce, and which is which; ascending if sign is 1."""
         with closing(BucketQueue(self.memory)) as given, closing(BucketQueue(self.memory)) as queue:

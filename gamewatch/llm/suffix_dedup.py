@@ -209,32 +209,33 @@ def _repeated_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The spans of a shard's passages whose windows an earlier document has too."""
     tapes = [Tape(dtype, memory) for dtype in (np.uint8, np.int64, np.int64, np.int64)]
-    data, offsets, ids, ranks = tapes
+    data, offsets, ids, rank_at = tapes
     offsets.append(np.zeros(1))
-    for batch in passages:
+    for batch in (whole[part] for whole in passages for part in arrays.text_slices(whole["text"])):
         some, bounds = arrays.text_bytes(batch["text"])
         offsets.append(data.length + bounds[1:] + np.arange(1, len(bounds)))
         data.append(np.insert(some, bounds[1:], _SEPARATOR))
         ids.append(batch["id"].to_numpy())
-        ranks.append(batch["first"].to_numpy())
-    data, offsets, ids, ranks = (tape.finish() for tape in tapes)
+        # A suffix that starts no whole window ranks last, so that it never is the earliest.
+        ranks = np.column_stack([batch["first"], np.full(len(batch), LAST_RANK)])
+        counts = np.column_stack([np.diff(bounds) - min_bytes + 1, np.full(len(batch), min_bytes)])
+        rank_at.append(np.repeat(ranks.ravel(), counts.ravel()))
+    data, offsets, ids, rank_at = (tape.finish() for tape in tapes)
 
-    # Suffixes that start with the same window form a class; class 0 stands for no window.
+    # Suffixes that start with the same window form a class.
     class_at, earliest = (zeros(len(data) + 1, np.int64, memory) for _ in range(2))
     earliest[:], classes = LAST_RANK, np.zeros(1, np.int64)
     for positions, prefixes in suffix_array(data, min_bytes, memory):
         classes = classes[-1] + np.cumsum(prefixes < min_bytes)
-        owners = np.searchsorted(offsets, positions, side="right") - 1
-        is_window = positions + min_bytes < offsets[owners + 1]
-        class_at[positions[is_window]] = classes[is_window]
-        np.minimum.at(earliest, classes[is_window], ranks[owners[is_window]])
+        class_at[positions] = classes
+        np.minimum.at(earliest, classes, rank_at.take(positions))
 
     for begin in range(0, len(data), arrays.SLICE_BYTES):
-        positions = np.arange(begin, min(begin + arrays.SLICE_BYTES, len(data)))
-        owners = np.searchsorted(offsets, positions, side="right") - 1
-        repeated = positions[earliest[class_at[positions]] < ranks[owners]]
+        part = slice(begin, min(begin + arrays.SLICE_BYTES, len(data)))
+        later = begin + np.flatnonzero(earliest.take(class_at[part]) < rank_at[part])
+        repeated = later[later + min_bytes < offsets[np.searchsorted(offsets, later, side="right")]]
         starts, ends = arrays.merged_spans(repeated, repeated + min_bytes)
-        owners = owners[starts - begin]
+        owners = np.searchsorted(offsets, starts, side="right") - 1
         columns = [ids[owners], starts - offsets[owners], ends - offsets[owners]]
         yield pa.record_batch(columns, ["id", "start", "end"])
 
