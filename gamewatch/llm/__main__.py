@@ -15,6 +15,7 @@ JOBS = (
     jobs.document_fingerprints,
     jobs.similar_documents,
     jobs.similar_embeddings,
+    jobs.embedding_recall,
     jobs.repeated_paragraphs,
     jobs.repeated_strings,
     jobs.source_mix,

@@ -58,12 +58,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    embedding = F.when(_has_direction(F.col("embedding")), F.col("embedding")).alias("embedding")
-    rows = vectors.select(F.col("vec_id").cast("long"), embedding)
-    totals = F.min("vec_id").alias("first"), F.count("*").alias("copies")
-    distinct = materialize(
-        rows.groupBy("embedding").agg(*totals).withColumn("id", F.monotonically_increasing_id())
-    )
+    rows = _checked(vectors)
+    distinct = _distinct(rows, F.min("vec_id").alias("first"))
     usable = distinct.dropna(subset="embedding")
 
     # Only the arrays are broadcast, since executors need not be able to import their class.
@@ -85,8 +81,58 @@ def near_duplicate_vectors(
     )
 
 
-def _has_direction(vector: Column) -> Column:
-    return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
+@materialized
+def measure_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    is_query: Column,
+    threshold: float = 0.9,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Hold what ``near_duplicate_vectors`` has ``found`` against a search without an index.
+
+    The rows whose ``vec_id`` meets ``is_query`` are compared with all rows, block by block, so the
+    cost is the product of the two counts. Returns one row: the queries' ``true_links``, their
+    ``found_links`` and the ratio ``recall``, which is null if there is nothing to find. Odd vectors
+    and repeated rows count as they do in the search.
+    """
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        sides = tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
+        width = len(tile["embedding"][0])
+        asked, stored = (_matrix(side["embedding"].combine_chunks(), width) for side in sides)
+        norms = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(stored, axis=1))
+        is_same = np.equal.outer(*[side["id"].to_numpy() for side in sides])
+        is_linked = is_same | (asked @ stored.T / norms >= threshold)
+        others = is_linked @ sides[1]["copies"].to_numpy() - is_same.sum(axis=1)
+        return pa.table({"true_links": [others @ sides[0]["queries"].to_numpy()]})
+
+    usable = _checked(vectors).dropna(subset="embedding")
+    distinct = _distinct(usable, F.count_if(is_query).alias("queries"))
+    by_length = distinct.select("id", F.size("embedding").alias("group"), "queries")
+    queries = by_length.where(F.col("queries") > 0).withColumn("is_left", F.lit(True))
+    both = queries.union(by_length.withColumn("is_left", F.lit(False))).drop("queries")
+    tiles = tiled(both, F.lit(1 / block_rows)).join(distinct, "id")
+    counts = tiles.groupBy("tile").applyInArrow(count_links, "true_links long")
+
+    reported = found.where(is_query).select(F.col("n_links").alias("found_links"))
+    totals = counts.unionByName(reported, allowMissingColumns=True).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("true_links", "found_links")]
+    )
+    return totals.withColumn("recall", F.try_divide("found_links", "true_links"))
+
+
+def _checked(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding``, which is null unless it has a direction."""
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    embedding = F.when(is_finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
+    return vectors.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
+
+
+def _distinct(rows: DataFrame, aggregate: Column) -> DataFrame:
+    """One stored row per ``embedding``, with an ``id``, its ``copies`` and their ``aggregate``."""
+    distinct = rows.groupBy("embedding").agg(aggregate, F.count("*").alias("copies"))
+    return materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:

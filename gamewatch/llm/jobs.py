@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamewatch.errors import ConfigurationError
-from gamewatch.llm.embedding_dedup import near_duplicate_vectors
+from gamewatch.llm.embedding_dedup import measure_recall, near_duplicate_vectors
 from gamewatch.llm.expressions import total
 from gamewatch.llm.fingerprints import fingerprint
 from gamewatch.llm.jaccard_join import jaccard_components
@@ -27,6 +27,7 @@ from gamewatch.sources.tables import open_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
+MIN_COSINE = 0.9
 
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -131,7 +132,13 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the embeddings that point nearly the same way, and keep the first of each group."""
-    return near_duplicate_vectors(read_corpus(spark, sf_dir, "embeddings"), threshold=0.9)
+    return near_duplicate_vectors(read_corpus(spark, sf_dir, "embeddings"), MIN_COSINE)
+
+
+def embedding_recall(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure what share of the links of every hundredth embedding the index finds."""
+    vectors, found = read_corpus(spark, sf_dir, "embeddings"), similar_embeddings(spark, sf_dir)
+    return measure_recall(vectors, found, F.col("vec_id") % 100 == 0, MIN_COSINE)
 
 
 def repeated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
