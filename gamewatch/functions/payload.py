@@ -22,6 +22,9 @@ ISO_INSTANT = (
 )
 _FULL_INSTANT = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
 
+# The other ISO 8601 dates: a year with its day, or with its week and weekday. The time follows.
+_COUNTED_DATE = r"\A(\d{4})(-?)(?:(\d{3})|W(\d\d)\2([1-7]))(T.*)\z"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -90,12 +93,29 @@ def strict_value(value: Column, data_type: DataType) -> Column:
             is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
             fits = is_number & (F.abs(F.try_variant_get(value, "$", "double")) < math.inf)
         case TimestampType():
-            return _instant(strict_value(value, StringType()))
+            text = strict_value(value, StringType())
+            counted = F.when(text.rlike(_COUNTED_DATE), _instant(_with_calendar_date(text)))
+            return counted.otherwise(_instant(text))
         case _:
             raise ValueError(f"no JSON form is defined for {data_type.simpleString()}")
     return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """``text`` with its ordinal or week date as a calendar date; null if the year lacks the day."""
+    parts = [F.regexp_extract(text, _COUNTED_DATE, group) for group in range(1, 7)]
+    year, dash, *counts, time = parts
+    ordinal, week, weekday = (count.try_cast("int") for count in counts)
+    # The fourth of January always lies in the first week.
+    fourth = F.make_date(year.try_cast("int"), F.lit(1), F.lit(4))
+    by_ordinal = F.date_add(fourth, ordinal - 4)
+    by_week = F.date_add(fourth, 7 * (week - 1) + weekday - 1 - F.weekday(fourth))
+    day = F.when(F.dayofyear(by_ordinal) == ordinal, by_ordinal).when(
+        F.weekofyear(by_week) == week, by_week
+    )
+    return F.concat(F.replace(day.cast("string"), F.lit("-"), dash), time)
+
+
 def _instant(text: Column) -> Column:
     spelled_out = F.regexp_replace(text, ISO_INSTANT, _FULL_INSTANT)
     with_zeros = F.regexp_replace(spelled_out, ":(?=[:.])", ":00")

@@ -9,14 +9,23 @@ PARSED_MESSAGES = r"""(
     documents AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM messages),
     times AS (
         SELECT *, regexp_extract(doc ->> 'event_timestamp',
-            '^(\d{4}-\d\d-\d\d|\d{8})T([01]\d|2[0-3])(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?'
+            '^(\d{4}(?:-\d\d-\d\d|\d{4}|-?\d{3}|-W\d\d-\d|W\d{3}))'
+                || 'T([01]\d|2[0-3])(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d+))?)?)?'
                 || '(Z|[+-]\d\d(?::?\d\d)?)$',
             ['date', 'h', 'm', 's', 'fraction', 'zone']) AS t
         FROM documents),
+    days AS (
+        SELECT *, replace(t.date, '-', '') AS basic,
+            try_strptime(basic, '%Y%j') AS by_ordinal, try_strptime(basic, '%GW%V%u') AS by_week,
+            CASE WHEN strftime(by_ordinal, '%Y%j') = basic THEN strftime(by_ordinal, '%Y%m%d')
+                 WHEN strftime(by_week, '%GW%V%u') = basic THEN strftime(by_week, '%Y%m%d')
+                 WHEN regexp_full_match(basic, '\d{8}') THEN basic
+            END AS ymd
+        FROM times),
     typed AS (
         SELECT *,
             try_cast(format('{}T{}:{:0>2}:{:0>2}.{}0{}',
-                regexp_replace(t.date, '(\d{4})(\d\d)', '\1-\2-'), t.h, t.m, t.s, t.fraction, t.zone
+                regexp_replace(ymd, '(\d{4})(\d\d)', '\1-\2-'), t.h, t.m, t.s, t.fraction, t.zone
             ) AS TIMESTAMPTZ) AS event_timestamp,
             CASE WHEN json_type(doc, 'player_id') = 'VARCHAR'
                  THEN doc ->> 'player_id' END AS player_id,
@@ -31,7 +40,7 @@ PARSED_MESSAGES = r"""(
             CASE WHEN json_type(doc, 'price_per_item') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                       AND isfinite(try_cast(doc ->> 'price_per_item' AS DOUBLE))
                  THEN try_cast(doc ->> 'price_per_item' AS DOUBLE) END AS price_per_item
-        FROM times)
+        FROM days)
     SELECT *,
         CASE WHEN event_timestamp IS NULL AND json_type(doc, 'event_timestamp') <> 'NULL'
                   THEN 'event_timestamp'

@@ -26,6 +26,11 @@ ACCEPTED = {
     '{"event_timestamp": "2025-03-10T02+01"}': {"event_timestamp": at(3600)},
     '{"event_timestamp": "2025-03-10T00:00:00,5Z"}': {"event_timestamp": at(0.5)},
     '{"event_timestamp": "20250310T000102Z"}': {"event_timestamp": at(62)},
+    '{"event_timestamp": "2025-069T00:00:03Z"}': {"event_timestamp": at(3)},
+    '{"event_timestamp": "2024366T0000Z"}': {"event_timestamp": at(-69 * 86_400)},
+    '{"event_timestamp": "2025-W10-7T23:00:04-01:00"}': {"event_timestamp": at(4)},
+    '{"event_timestamp": "2025W011T00Z"}': {"event_timestamp": at(-70 * 86_400)},
+    '{"event_timestamp": "2026-W53-1T00Z"}': {"event_timestamp": at(94 * 7 * 86_400)},
     '{"quantity": 3, "item_id": null, "meta": {"k": 1, "k": 2}}': {"quantity": 3},
     '{"note": 1, "price_per_item": 0.5, "note": [{"quantity": 1}]}': {"price_per_item": 0.5},
 }
@@ -75,6 +80,12 @@ BAD_FIELDS = {
     '{"quantity": true}': "quantity",
     '{"quantity": 2.0, "k": 1, "k": 2}': "quantity",
     '{"event_timestamp": "2025-0310T10:00Z"}': "event_timestamp",
+    '{"event_timestamp": "2025-366T10:00Z"}': "event_timestamp",
+    '{"event_timestamp": "2025-000T10:00Z"}': "event_timestamp",
+    '{"event_timestamp": "2025-W53-1T10:00Z"}': "event_timestamp",
+    '{"event_timestamp": "2025-W11-8T10:00Z"}': "event_timestamp",
+    '{"event_timestamp": "2025-W111T10:00Z"}': "event_timestamp",
+    '{"event_timestamp": "2025-W11-1T10:00"}': "event_timestamp",
     '{"price_per_item": 1e999}': "price_per_item",
     '{"price_per_item": "1.5"}': "price_per_item",
     '{"price_per_item": "x", "player_id": false}': "player_id",
