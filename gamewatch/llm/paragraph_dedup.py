@@ -7,6 +7,10 @@ components, and each component stays only in its earliest document.
 A passage that was pasted into the middle of a paragraph does not make it similar to anything. So
 among every ``min_words`` consecutive words, the half-length stretch with the minimum hash takes
 part as well. A stretch that repeats grows outwards while the words around both copies agree.
+
+The earliest holder of a stretch may have only a part of the passage that later ones share. So each
+window of ``min_words`` words around a shared stretch is also looked up among those of all other
+texts. That finds every verbatim repeat of this length, up to collisions of 64-bit hashes.
 """
 
 import math
@@ -15,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamewatch.llm import arrays
@@ -32,6 +36,7 @@ MAX_HASHES = 64
 _UNIT_COLUMNS = (
     "text_id long, doc long, start int, end int, text string, flanks binary, keys array<long>"
 )
+_WINDOW_COLUMNS = "id long, doc long, start int, key long"
 _RESULT_COLUMNS = (
     "doc_id long, text string, n_words long, removed array<struct<start:int,end:int,kept_in:long>>"
 )
@@ -110,9 +115,12 @@ class _Words:
 
 @materialized
 def _repeats_by_text(rows: DataFrame, method: _Method) -> DataFrame:
-    """Each text's ``repeats``: the units whose component has a member in an earlier document."""
+    """Each text's verbatim ``passages``, and ``repeats``: units whose component starts earlier."""
     texts = distinct_texts(rows)
-    units = _colliding_units(texts, method).withColumn("rank", F.struct("doc", "start", "flanks"))
+    collisions = _collisions(texts, method)
+    passages = _verbatim_passages(texts, collisions, method)
+    units = _colliding_units(texts, collisions, method)
+    units = units.withColumn("rank", F.struct("doc", "start", "flanks"))
 
     distinct = distinct_texts(units, "keys")
     bands = distinct.select("id", F.explode("keys").alias("key"), F.lit(True).alias("asks"))
@@ -130,12 +138,12 @@ def _repeats_by_text(rows: DataFrame, method: _Method) -> DataFrame:
         .groupBy(F.col("text_id").alias("id"))
         .agg(F.collect_list(repeat).alias("repeats"))
     )
-    return by_digest(texts, repeats)
+    return by_digest(texts, repeats.join(passages, "id", "full"))
 
 
 @materialized
-def _colliding_units(texts: DataFrame, method: _Method) -> DataFrame:
-    """The paragraphs and stretches that share a key with another text, with those keys."""
+def _collisions(texts: DataFrame, method: _Method) -> DataFrame:
+    """Each text's ``units``: the places of those that share keys with another text."""
     lines = F.col("bytes") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     collisions = shared_keys(
         texts.select("id", "text"),
@@ -143,7 +151,7 @@ def _colliding_units(texts: DataFrame, method: _Method) -> DataFrame:
         "id long, start int, end int",
         total_of(texts, lines * method.bands + F.ceil(F.col("bytes") / method.min_words)),
     )
-    by_text = (
+    return (
         collisions.repartition("id")
         .groupBy("id", "start", "end")
         .agg(F.collect_list("key").alias("keys"))
@@ -151,12 +159,54 @@ def _colliding_units(texts: DataFrame, method: _Method) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "end", "keys")).alias("units"))
     )
 
+
+@materialized
+def _verbatim_passages(texts: DataFrame, collisions: DataFrame, method: _Method) -> DataFrame:
+    """Each text's ``passages``: the runs of windows that any earlier document has too."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.text_slices(batch["text"]):
+                yield _window_keys(batch[part], method)
+
+    stretches = F.filter("units", lambda unit: unit["end"] - unit["start"] == method.stretch)
+    shared = collisions.select("id", stretches["start"].alias("starts")).where(F.size("starts") > 0)
+    holders = texts.select("id", "first", "text").join(shared, "id")
+    windows = materialize(holders.mapInArrow(hash_windows, _WINDOW_COLUMNS))
+    keepers = materialize(
+        windows.groupBy("key")
+        .agg(F.min("doc").alias("kept_in"), F.count("*").alias("size"))
+        .where("size > 1")
+    )
+
+    run = F.col("start") - F.row_number().over(Window.partitionBy("id").orderBy("start"))
+    passage = F.struct(
+        F.min("start").alias("start"),
+        (F.max("start") + method.min_words).alias("end"),
+        F.min("kept_in").alias("kept_in"),
+    )
+    return (
+        salted_join(windows, keepers, ["key"], row_count="size")
+        .where(F.col("kept_in") < F.col("doc"))
+        .withColumn("run", run)
+        .groupBy("id", "run")
+        .agg(passage.alias("passage"))
+        .groupBy("id")
+        .agg(F.collect_list("passage").alias("passages"))
+    )
+
+
+@materialized
+def _colliding_units(texts: DataFrame, collisions: DataFrame, method: _Method) -> DataFrame:
+    """The paragraphs and stretches that share a key with another text, with those keys."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.text_slices(batch["text"]):
                 yield _cut_units(batch[part], method)
 
-    return texts.select("id", "first", "text").join(by_text, "id").mapInArrow(cut, _UNIT_COLUMNS)
+    holders = texts.select("id", "first", "text").join(collisions, "id")
+    return holders.mapInArrow(cut, _UNIT_COLUMNS)
 
 
 def _unit_keys(batch: pa.RecordBatch, method: _Method) -> Iterator[Records]:
@@ -201,6 +251,29 @@ def _least_stretches(stretches: np.ndarray, owners: np.ndarray, method: _Method)
     return np.flatnonzero(stretches == bars)
 
 
+def _window_keys(batch: pa.RecordBatch, method: _Method) -> pa.RecordBatch:
+    """A hash of every ``min_words`` words of a text that hold one of the stretches at ``starts``.
+
+    Flanks would not do: among thousands of holders, their short hashes agree by chance.
+    """
+    words = _Words(batch["text"])
+    owners, starts = arrays.unnested(batch["starts"])
+    starts = words.offsets[owners] + starts.to_numpy()
+    firsts = np.maximum(starts - method.reach, words.offsets[owners])
+    lasts = np.minimum(starts, words.offsets[owners + 1] - method.min_words)
+    is_window = np.zeros(len(words.starts), bool)
+    is_window[arrays.ranges(firsts, np.maximum(lasts - firsts + 1, 0))] = True
+    windows, owners = np.flatnonzero(is_window), words.owners[is_window]
+    return pa.record_batch(
+        {
+            "id": batch["id"].take(owners),
+            "doc": batch["first"].take(owners),
+            "start": (windows - words.offsets[owners]).astype(np.int32),
+            "key": run_hashes(words.hashes(), method.min_words)[windows].view(np.int64),
+        }
+    )
+
+
 def _cut_units(batch: pa.RecordBatch, method: _Method) -> pa.RecordBatch:
     """Each unit with its text and its ``flanks``: short hashes of the words on either side."""
     words = _Words(batch["text"])
@@ -260,7 +333,7 @@ def _without_repeats(batch: pa.RecordBatch, method: _Method) -> pa.RecordBatch:
 
 
 def _repeated_spans(batch: pa.RecordBatch, lengths: np.ndarray, method: _Method) -> np.ndarray:
-    """The text, first word, end and keeper of each grown repeat, and of each whole later copy."""
+    """The text, first word, end and keeper of each grown repeat, passage and whole later copy."""
     owners, repeats = arrays.unnested(batch["repeats"])
     here, there = (
         arrays.text_bytes(repeats.field(name))[0].view("<u2").reshape(-1, 2, method.reach)
@@ -269,8 +342,12 @@ def _repeated_spans(batch: pa.RecordBatch, lengths: np.ndarray, method: _Method)
     before, after = np.logical_and.accumulate(here == there, axis=2).sum(axis=2).T
     starts = np.maximum(repeats.field("start").to_numpy() - before, 0)
     ends = np.minimum(repeats.field("end").to_numpy() + after, lengths[owners])
+    grown = owners, starts, ends, repeats.field("kept_in").to_numpy()
+
+    holders, passages = arrays.unnested(batch["passages"])
+    verbatim = holders, *(passages.field(name).to_numpy() for name in ("start", "end", "kept_in"))
 
     firsts = batch["first"].to_numpy()
     copies = np.flatnonzero(batch["rank"].to_numpy() > firsts)
     whole = copies, np.zeros_like(copies), lengths[copies], firsts[copies]
-    return np.hstack([(owners, starts, ends, repeats.field("kept_in").to_numpy()), whole])
+    return np.hstack([grown, verbatim, whole])

@@ -1,5 +1,7 @@
 """Removing repeated paragraphs and passages."""
 
+import random
+
 import pytest
 
 from gamewatch.llm import jobs
@@ -50,6 +52,35 @@ def test_pasted_passages_go_and_all_else_stays(spark):
     assert [row["text"] for row in cleaned(spark, [*texts, twice])] == [*expected, twice]
 
 
+def test_a_passage_goes_though_its_earliest_holder_has_a_fragment_or_an_edited_copy(spark):
+    texts, expected = [], []
+    for seed in range(30):
+        words = prose(seed, 55).split()
+        partial = [words[:45], words[10:], [*words[:44], "edited", *words[45:]]][seed % 3]
+        for copy, form in enumerate([partial, words, words, words]):
+            n = len(texts)
+            texts.append(f"{prose(1000 + n, 29)} a{n} {' '.join(form)} z{n} {prose(2000 + n, 29)}")
+            expected.append([(30, 85)] * (copy > 1))
+    rows = cleaned(spark, texts)
+    assert [[(run["start"], run["end"]) for run in row["removed"]] for row in rows] == expected
+
+
+def test_every_window_of_an_earlier_document_goes_among_overlapping_excerpts(spark):
+    draw, words, seen = random.Random(1), prose(1, 400).split(), set()
+    excerpts = [words[at : at + draw.randint(3, 30)] for at in draw.choices(range(400), k=200)]
+    texts = [[f"a{n}"] * (n % 2) + part + [f"z{n}"] * (n % 3) for n, part in enumerate(excerpts)]
+    for text, row in zip(texts, cleaned(spark, map(" ".join, texts), min_words=11), strict=True):
+        windows = {at: tuple(text[at : at + 11]) for at in range(len(text) - 10)}
+        for at in [at for at, window in windows.items() if window in seen]:
+            assert any(run["start"] <= at <= run["end"] - 11 for run in row["removed"])
+        seen.update(windows.values())
+
+
+def test_a_common_passage_that_is_one_word_too_short_stays_everywhere(spark):
+    texts = [f"{prose(n, 20)} a{n} {prose(0, 49)} z{n} {prose(n + 999, 20)}" for n in range(1, 900)]
+    assert [row["text"] for row in cleaned(spark, texts)] == texts
+
+
 def test_copies_of_a_very_long_text_with_repeated_or_null_ids(spark):
     long = prose(1, 60_000)
     rows = [(4, long), (4, long), (None, long), (5, long), (6, f"{long} more"), (7, "la " * 5000)]
