@@ -4,6 +4,8 @@ Every language has a Bloom filter of the n-grams that are typical of it. The fil
 hash functions and lie side by side, one bit per language in each slot, so the AND of an n-gram's
 slots is the mask of all languages that contain it. A text's language is the one whose bit is set
 most often, after taking off the hits that its filter would give by chance.
+
+Eight filters make a plane of bytes, which is sized for the one with the most n-grams.
 """
 
 import sys
@@ -17,19 +19,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamewatch.errors import ModelError
-from gamewatch.llm.arrays import GOLDEN, owners_of, runs, text_slices
+from gamewatch.llm.arrays import GOLDEN, SLICE_BYTES, offsets_of, owners_of, runs, text_slices
 from gamewatch.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-# Together these bound the model, and so what is collected and broadcast, at 32 MB.
 MAX_LANGUAGES = 256
+
+# The default bound of the model, and so of what is collected and broadcast.
+MAX_BYTES = 32 << 20
+
+# Beyond this rate, chance hits drown the true ones of a sentence.
+MAX_FALSE_POSITIVE_RATE = 0.9
+
+# Where there is room, a plane has at least these slots, and so under 5% of false positives.
 SLOT_BITS = 20
+_SLOTS_PER_GRAM = 8
 
 _GRAM_LENGTHS = (2, 3, 4)
 
-# Each of an n-gram's slots is the field of its hash that starts at one of these bits.
-_SLOT_SHIFTS = (44, 24)
+# Each of an n-gram's slots is a field of its 64-bit hash.
+_HASHES = 2
+_MAX_SLOT_BITS = 64 // _HASHES
+
+# A plane is at least one 64-bit word.
+_MIN_SLOT_BITS = 3
 
 # The bits of each byte value, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -40,20 +54,22 @@ class LanguageFilters:
     """Bit ``i % 8`` of ``planes[i // 8]`` is the Bloom filter of ``languages[i]``."""
 
     languages: tuple[str, ...]
-    planes: np.ndarray
+    planes: tuple[np.ndarray, ...]
 
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that its filter holds an n-gram it was never given."""
-        filled = [np.bincount(plane, minlength=256) @ _BITS / len(plane) for plane in self.planes]
-        return np.ravel(filled)[: len(self.languages)] ** len(_SLOT_SHIFTS)
+        filled = [_byte_counts(plane) @ _BITS / len(plane) for plane in self.planes]
+        return np.ravel(filled)[: len(self.languages)] ** _HASHES
 
     def hits(self, grams: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
         """How many n-grams of each text (rows) each language's filter holds (columns)."""
-        last_slot = self.planes.shape[1] - 1
-        slots = [(grams >> shift).view(np.int64) & last_slot for shift in _SLOT_SHIFTS]
+        slots = {
+            size: [(grams >> shift).view(np.int64) & (size - 1) for shift in _slot_shifts(size)]
+            for size in set(map(len, self.planes))
+        }
         counts = []
         for plane in self.planes:
-            masks = np.bitwise_and.reduce([plane[slot] for slot in slots])
+            masks = np.bitwise_and.reduce([plane[slot] for slot in slots[len(plane)]])
             by_mask = np.bincount((owners << 8) + masks, minlength=texts << 8)
             counts.append(by_mask.reshape(texts, 256) @ _BITS)
         return np.hstack(counts)[:, : len(self.languages)]
@@ -61,27 +77,49 @@ class LanguageFilters:
 
 @scratch_scope()
 def fit_language_filters(
-    labelled: DataFrame, min_ratio: float = 0.25, slot_bits: int = SLOT_BITS
+    labelled: DataFrame,
+    min_ratio: float = 0.25,
+    slot_bits: int | None = None,
+    max_bytes: int = MAX_BYTES,
 ) -> LanguageFilters:
     """Learn the filters from every whole ``text`` whose ``lang`` is not null; repeats all count.
 
     A language gets each n-gram that it uses at least ``min_ratio`` times as often as the language
     that uses it most. Otherwise quotations and wrong labels would in time fill every filter.
+
+    The filters are sized for their n-grams within ``max_bytes``, unless ``slot_bits`` fixes their
+    size. One that is too full to tell its language from others raises a ``ModelError``.
     """
-    if not 3 <= slot_bits <= SLOT_BITS:
-        raise ValueError(f"slot_bits must lie between 3 and {SLOT_BITS}")
+    if slot_bits is not None and not _MIN_SLOT_BITS <= slot_bits <= _MAX_SLOT_BITS:
+        raise ValueError(f"slot_bits must lie between {_MIN_SLOT_BITS} and {_MAX_SLOT_BITS}")
     labelled = labelled.select("lang", "text").dropna(subset="lang")
     names = labelled.select("lang").distinct().orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(names) > MAX_LANGUAGES:
         raise ModelError(f"the labels name more than {MAX_LANGUAGES} languages")
     languages = [name for [name] in names]
-    planes = np.zeros((-(-len(languages) // 8), 1 << slot_bits), np.uint8)
-    if languages:
-        number = F.array_position(F.lit(languages), F.col("lang")) - 1
-        counts = materialize(_gram_counts(labelled.select(number.alias("language"), "text")))
-        words = _filter_words(_typical_grams(counts, min_ratio), slot_bits).toArrow()
-        planes.reshape(-1).view("<i8")[words["place"].to_numpy()] = words["bits"].to_numpy()
-    return LanguageFilters(tuple(languages), planes)
+    if not languages:
+        return LanguageFilters((), ())
+    number = F.array_position(F.lit(languages), F.col("lang")) - 1
+    counts = materialize(_gram_counts(labelled.select(number.alias("language"), "text")))
+    grams = materialize(_typical_grams(counts, min_ratio).select("language", "gram"))
+
+    loads = [1] * -(-len(languages) // 8)
+    for language, count in grams.groupBy("language").count().collect():
+        loads[language // 8] = max(loads[language // 8], count)
+    sizes = [1 << slot_bits] * len(loads) if slot_bits else _plane_sizes(loads, max_bytes)
+    if sum(sizes) > max_bytes:
+        raise ValueError(f"the filters take {sum(sizes)} bytes, which is more than max_bytes")
+
+    words, slots = _filter_words(grams, sizes).toArrow(), np.zeros(sum(sizes), np.uint8)
+    slots.view("<i8")[words["place"].to_numpy()] = words["bits"].to_numpy()
+    filters = LanguageFilters(tuple(languages), tuple(np.split(slots, offsets_of(sizes)[1:-1])))
+    rates = filters.false_positive_rates()
+    if rates.max() > MAX_FALSE_POSITIVE_RATE:
+        raise ModelError(
+            f"the filter of {languages[rates.argmax()]!r} is saturated, with {rates.max():.1%} of "
+            f"false positives; raise {'slot_bits' if slot_bits else 'max_bytes'}"
+        )
+    return filters
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -176,13 +214,36 @@ def _typical_grams(counts: DataFrame, min_ratio: float) -> DataFrame:
     return shares.withColumn("is_typical", is_typical).where("is_typical")
 
 
-def _filter_words(grams: DataFrame, slot_bits: int) -> DataFrame:
-    """The ``place`` and the ``bits`` of each word of the planes that is not 0."""
-    slots = [F.shiftright("gram", shift).bitwiseAND((1 << slot_bits) - 1) for shift in _SLOT_SHIFTS]
+def _plane_sizes(loads: list[int], max_bytes: int) -> list[int]:
+    """The slots of planes with up to ``loads`` n-grams per filter; the roomiest shrink first."""
+    wanted = np.ceil(np.log2(np.multiply(loads, _SLOTS_PER_GRAM))).astype(np.int64)
+    sizes = 1 << wanted.clip(SLOT_BITS, _MAX_SLOT_BITS)
+    while sizes.sum() > max_bytes and (can_shrink := sizes > 1 << _MIN_SLOT_BITS).any():
+        sizes[np.argmax(can_shrink * sizes / loads)] //= 2
+    return sizes.tolist()
+
+
+def _slot_shifts(size: int) -> list[int]:
+    """The bits at which the fields of a hash start that choose among ``size`` slots."""
+    return [64 - field * (size.bit_length() - 1) for field in range(1, _HASHES + 1)]
+
+
+def _byte_counts(plane: np.ndarray) -> np.ndarray:
+    """How often each byte value occurs; counted in slices, as NumPy widens them to 64 bits."""
+    starts = range(0, len(plane), SLICE_BYTES)
+    return sum(np.bincount(plane[at : at + SLICE_BYTES], minlength=256) for at in starts)
+
+
+def _filter_words(grams: DataFrame, sizes: list[int]) -> DataFrame:
+    """The ``place`` and the ``bits`` of each word that is not 0, with the planes end to end."""
     language = F.col("language")
-    byte = F.shiftleft(F.shiftright(language, 3), slot_bits) + F.col("slot")
+    plane = F.shiftright(language, 3).cast("int")
+    shifts = [F.lit(list(by_plane))[plane] for by_plane in zip(*map(_slot_shifts, sizes))]
+    fields = [F.call_function("shiftright", F.col("gram"), shift) for shift in shifts]
+    slots = [field.bitwiseAND(F.lit(sizes)[plane] - 1) for field in fields]
+    byte = F.lit(offsets_of(sizes).tolist())[plane] + F.col("slot")
     bits = grams.select(language, F.explode(F.array(*slots)).alias("slot")).select(
-        (byte * 8 + language % 8).cast("int").alias("bit")
+        (byte * 8 + language % 8).alias("bit")
     )
-    in_word = F.expr("shiftleft(1L, bit % 64)")
+    in_word = F.expr("shiftleft(1L, int(bit % 64))")
     return bits.groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(in_word).alias("bits"))

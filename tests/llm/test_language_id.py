@@ -52,6 +52,23 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     assert name == "sparse" and score > 0.5
 
 
+def test_a_language_with_millions_of_grams_gets_a_filter_that_holds_them(spark):
+    rows = [("wide", babble(20, 100_000, letters=5000, seed=seed)) for seed in range(17)]
+    rows += [(f"l{n}", babble(n, 3000)) for n in range(9)]
+    filters = fit_language_filters(labelled(spark, rows))
+    assert filters.false_positive_rates().max() < 0.25
+    assert sum(plane.nbytes for plane in filters.planes) <= 32 << 20
+    found = guesses(spark, filters, [text[:60] for _, text in rows])
+    assert [name for name, _ in found] == [name for name, _ in rows]
+
+
+@pytest.mark.parametrize("limit", [{"slot_bits": 8}, {"max_bytes": 256}])
+def test_a_saturated_filter_is_refused(spark, limit):
+    rows = [("crowded", babble(0, 1500, letters=90)), ("sparse", babble(1, 10))]
+    with pytest.raises(ModelError, match="'crowded' is saturated"):
+        fit_language_filters(labelled(spark, rows), **limit)
+
+
 def test_texts_without_letters_ties_and_empty_tables(spark):
     filters = fit_language_filters(labelled(spark, [("b", "same text"), ("a", "Same text!")]))
     assert guesses(spark, filters, [None, "", "12 ?! 😀", "same", "漢"]) == [
