@@ -2,7 +2,8 @@
 
 Three patterns find the secrets of known shape. Any other long token is read in the smallest
 encoding that has all of its characters and put to three tests of randomness: chi-squared
-uniformity over the alphabet, runs of character classes, and serial correlation.
+uniformity over the alphabet, runs of character classes, and serial correlation. A token that no
+encoding fits, such as a key in a path or behind a prefix, is tested in the parts that one does fit.
 
 Their z-scores form a distance from randomness. For a random key it is about 1.6 at any length,
 while for names, paths and words it grows with the square root of the length. That gives each token
@@ -46,12 +47,12 @@ ENCODINGS = (
     ascii_uppercase + ascii_lowercase + digits + "-_",
 )
 
-# Tokens of 16 or more key characters, except plain numbers and words.
-_KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-_TOKEN = (
-    f"(?<!{_KEY_CHARACTER})(?={_KEY_CHARACTER}{{16}})"
-    f"(?!(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{_KEY_CHARACTER})){_KEY_CHARACTER}++"
-)
+# Runs of 16 or more characters of a class, except plain numbers and words.
+_RUN = "(?<!{0})(?={0}{{16}})(?!(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{0})){0}++"
+_TOKEN = _RUN.format("[A-Za-z0-9+/_-]")
+
+# No encoding has signs of both pairs. Either pair may belong to a key, or neither.
+_PARTS = [_RUN.format(f"[A-Za-z0-9{signs}]") for signs in ("+/", "_-", "")]
 
 # One random token in a thousand lies further from randomness (chi with 3 degrees of freedom).
 _MAX_RANDOM_DISTANCE = 4.03
@@ -68,6 +69,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     Positions count code points of ``text`` from 0, the end excluded. An assignment starts with its
     keyword, and any other find with its value. Finds are ordered by start and then as in ``KINDS``.
     Those of known shape may overlap, and a random token is added unless the find before covers it.
+    Random parts of one token that overlap are one find.
     Each row is scanned alone, a null text has no finds, and a column ``secrets`` is replaced.
     """
     return docs.withColumn("secrets", _finds(false_discovery_rate))
@@ -94,18 +96,55 @@ def redact_secrets(
 def _finds(false_discovery_rate: float) -> Column:
     text = F.coalesce("text", F.lit(""))
     known = F.concat(*[_matches(text, kind, *shape) for kind, shape in KNOWN_SHAPES.items()])
-    random = let(_matches(text, RANDOM, _TOKEN), lambda x: _discoveries(x, false_discovery_rate))
+    known = F.transform(
+        known, lambda x: _find(x["start"], x["rank"], x["end"], x["end"] - F.length(x["value"]))
+    )
+    tokens = F.flatten(F.transform(_matches(text, RANDOM, _TOKEN), _testable_parts))
+    random = let(let(tokens, lambda x: _discoveries(x, false_discovery_rate)), _merged)
     return F.transform(
         let(F.sort_array(F.concat(known, random)), _without_covered),
         lambda span: F.struct(
             F.lit(list(KINDS))[span["rank"]].alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
-            (span["end"] - F.length(span["value"])).alias("value_start"),
+            span["value_start"].alias("value_start"),
         ),
     )
 
 
+def _find(start: Column, rank: Column, end: Column, value_start: Column) -> Column:
+    return F.struct(
+        start.alias("start"), rank.alias("rank"), end.alias("end"), value_start.alias("value_start")
+    )
+
+
+def _testable_parts(token: Column) -> Column:
+    """The span of a token if an encoding fits it, or else those of its distinct ``_PARTS``."""
+    value, offset = token["value"], token["start"]
+
+    def in_text(part: Column) -> Column:
+        moved = part.withField("start", part["start"] + offset)
+        return moved.withField("end", part["end"] + offset)
+
+    parts = F.array_distinct(F.concat(*[_matches(value, RANDOM, pattern) for pattern in _PARTS]))
+    is_mixed = value.rlike("[+/]") & value.rlike("[_-]")
+    return F.when(is_mixed, F.transform(parts, in_text)).otherwise(F.array(token))
+
+
+def _merged(random: Column) -> Column:
+    """One find for each group of random spans that overlap."""
+
+    def between(bounds: Column) -> Column:
+        starts, ends = bounds[0], bounds[1]
+        return F.zip_with(
+            F.filter(starts, lambda start, i: start >= F.coalesce(F.get(ends, i - 1), start)),
+            F.filter(ends, lambda end, i: end <= F.coalesce(F.get(starts, i + 1), end)),
+            lambda start, end: _find(start, F.lit(KINDS.index(RANDOM)), end, start),
+        )
+
+    return let(F.array(F.sort_array(random["start"]), F.sort_array(random["end"])), between)
+
+
 def _masked(text: Column, secrets: Column, mask: str) -> Column:
     """``text`` with each stretch that ``secrets`` cover replaced by ``mask``; null without any."""
 

@@ -76,6 +76,27 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
     assert not any(finds(spark, ORDINARY.split()))
 
 
+def test_keys_in_paths_and_behind_prefixes_are_found_once_and_redacted_whole(spark):
+    places = [
+        ("😀 example.com/user-keys/", ENCODINGS[5], " end"),
+        ("😀 key_", ENCODINGS[6], "/A end"),
+        ("😀 example.com/user-keys/", ENCODINGS[7], "/view end"),
+        ("😀 a/name_of_the_service_account_", ENCODINGS[5], "/settings/of/the/account end"),
+    ]
+    texts = [
+        before + key + after
+        for before, alphabet, after in places
+        for key in random_keys(alphabet, 40, 60)
+    ]
+    found = finds(spark, texts)
+    assert all(len(spans) <= 1 for spans in found)
+    for n, (before, _, _) in enumerate(places):
+        spans = sum(found[60 * n : 60 * (n + 1)], [])
+        assert sum(start <= len(before) <= end - 40 for _, start, end in spans) > 0.95 * 60
+    for n, masked in tuples(redact_secrets(texts_frame(spark, enumerate(texts)))):
+        assert all(masked == f"{texts[n][:s]}[REDACTED]{texts[n][e:]}" for _, s, e in found[n])
+
+
 def test_a_short_key_needs_more_evidence_among_many_tokens_than_a_long_one(spark):
     def share_found(length: int, company: int) -> float:
         keys = random_keys(ENCODINGS[5], length, 40)
