@@ -22,6 +22,9 @@ ISO_INSTANT = (
 )
 _FULL_INSTANT = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${zone}"
 
+# The extended format with seconds, which Spark casts as it stands.
+_CASTABLE_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)\z"
+
 # The other ISO 8601 dates: a year with its day, or with its week and weekday. The time follows.
 _COUNTED_DATE = r"\A(\d{4})(-?)(?:(\d{3})|W(\d\d)\2([1-7]))(T.*)\z"
 
@@ -48,7 +51,8 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
     end_mark = F.xxhash64(text)
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
     elements = F.try_parse_json(wrapped)
-    is_whole = F.try_variant_get(elements, "$[1]", "bigint") == end_mark
+    # Spark parses once for all branches only if the first condition uses the result twice.
+    is_whole = elements.isNotNull() & (F.try_variant_get(elements, "$[1]", "bigint") == end_mark)
     record = f"struct<{', '.join(f'{sql_name(name)}: variant' for name in names)}>"
     return F.when(is_whole, F.try_variant_get(elements, "$[0]", record)).when(
         elements.isNull(), _despite_repeated_keys(text, names, record)
@@ -93,14 +97,24 @@ def strict_value(value: Column, data_type: DataType) -> Column:
             is_number = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
             fits = is_number & (F.abs(F.try_variant_get(value, "$", "double")) < math.inf)
         case TimestampType():
-            text = strict_value(value, StringType())
-            counted = F.when(text.rlike(_COUNTED_DATE), _instant(_with_calendar_date(text)))
-            return counted.otherwise(_instant(text))
+            return iso_instant(strict_value(value, StringType()))
         case _:
             raise ValueError(f"no JSON form is defined for {data_type.simpleString()}")
     return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
 
 
+def iso_instant(text: Column) -> Column:
+    """The instant that ``text`` names in any ISO 8601 form, or null if it names none.
+
+    ``text`` is used many times over, so a costly one should be a column of its own.
+    """
+    return (
+        F.when(text.rlike(_CASTABLE_INSTANT), text.try_cast("timestamp"))
+        .when(text.rlike(_COUNTED_DATE), _instant(_with_calendar_date(text)))
+        .otherwise(_instant(text))
+    )
+
+
 def _with_calendar_date(text: Column) -> Column:
     """``text`` with its ordinal or week date as a calendar date; null if the year lacks the day."""
     parts = [F.regexp_extract(text, _COUNTED_DATE, group) for group in range(1, 7)]

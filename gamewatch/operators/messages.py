@@ -5,8 +5,9 @@ Rows with the same ``message_id`` are redeliveries of one message and equal in e
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from gamewatch.functions.payload import is_blank, is_given, json_fields, strict_value
+from gamewatch.functions.payload import is_blank, is_given, iso_instant, json_fields, strict_value
 from gamewatch.functions.structs import computed_once
 from gamewatch.functions.time import seconds_between, utc_date
 from gamewatch.operators.quantiles import grouped_quantiles
@@ -26,14 +27,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     fields = F.col("_fields")
     values = {f.name: strict_value(fields[f.name], f.dataType) for f in EVENT_SCHEMA}
+    values["event_timestamp"] = iso_instant(F.col("_time"))
     bad_field = F.coalesce(*[F.when(F.isnull(c) & is_given(fields[c]), c) for c in EVENT_COLUMNS])
     unreadable = F.when(is_blank(F.col("payload")), "empty").otherwise("malformed")
     reason = F.when(fields.isNull(), unreadable).when(bad_field.isNotNull(), "bad_field")
     return (
         messages.withColumn("_fields", json_fields(F.col("payload"), EVENT_COLUMNS))
+        .withColumn("_time", strict_value(fields["event_timestamp"], StringType()))
         .select("*", computed_once(values))
         .withColumns({"reason": reason, "field_name": bad_field})
-        .drop("_fields")
+        .drop("_fields", "_time")
     )
 
 

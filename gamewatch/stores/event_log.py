@@ -19,8 +19,10 @@ MAX_DAYS_PER_TASK = 20
 class EventLog:
     """All events in ``table``. They have no id, so it is deliveries that count once, not rows."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DeliveryTable(spark, path, EVENT_SCHEMA, dated_by="event_timestamp")
+    def __init__(self, spark: SparkSession, path: str, sorted_by_time: bool = True) -> None:
+        self.table = DeliveryTable(
+            spark, path, EVENT_SCHEMA, dated_by="event_timestamp", sorted_by_time=sorted_by_time
+        )
 
     def apply(self, delivery_id: DeliveryId, events: DataFrame) -> bool:
         """Append a delivery unchanged. Returns False if it was loaded already.

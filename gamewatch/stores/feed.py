@@ -106,21 +106,29 @@ class FeedSeriesStore:
 
 
 class LiveDetectionStore:
-    """The event ``log`` with the ``features``, ``bans`` and ``players`` that follow from it."""
+    """The event ``log`` with the ``features``, ``bans`` and ``players`` that follow from it.
+
+    Events are tallied once, for the features. Bans and players add up those same tallies.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, model: Autoencoder, threshold: int = BAN_THRESHOLD
     ) -> None:
         self.messages = MessageStore(spark, join_path(path, "messages"))
-        self.log = EventLog(spark, join_path(path, "event_log"))
+        self.log = EventLog(spark, join_path(path, "event_log"), sorted_by_time=False)
         self.features = FeatureStore(spark, join_path(path, "features"))
-        self.bans = BanListStore(spark, join_path(path, "bans"), threshold)
-        self.players = PlayerStatusStore(spark, join_path(path, "players"), model, threshold)
+        tallies = self.features.tallies
+        self.bans = BanListStore(spark, join_path(path, "bans"), threshold, tallies)
+        self.players = PlayerStatusStore(
+            spark, join_path(path, "players"), model, threshold, tallies
+        )
 
     def load(self, delivery_id: DeliveryId, events: DataFrame, from_feed: bool = False) -> None:
         """Add a delivery of events to the log and to all that follows from it."""
-        for store in (self.log, self.bans, self.players, self.features):
-            store.apply(delivery_id, events.withColumn("from_feed", F.lit(from_feed)))
+        self.log.apply(delivery_id, events)
+        self.bans.apply(delivery_id, events)
+        self.players.apply(delivery_id, events, from_feed)
+        self.features.apply(delivery_id, events)
 
     def apply(self, delivery_id: DeliveryId, messages: DataFrame) -> None:
         """Store a delivery of messages and load the events of the new, valid ones."""

@@ -13,6 +13,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gamewatch.models import Autoencoder, ClusterModel
 from gamewatch.operators.clustering import assign_clusters
@@ -49,7 +50,11 @@ _STANDING = (
 
 
 class IncrementalStore(ABC):
-    """A result table under ``path`` that deliveries of events are merged into, each once."""
+    """A result table under ``path`` that deliveries of events are merged into, each once.
+
+    Stores that take each delivery together can share the ``tallies`` of the one with the finest
+    key. Whichever gets a delivery first tallies it, and the others do not read its events.
+    """
 
     tally_columns: str
     """The tallies' DDL: their key, and those of the sums that the results need."""
@@ -66,8 +71,10 @@ class IncrementalStore(ABC):
     deleted_result: str | None = None
     """How a key's rows combine if the newest does not simply win; see ``DeliveryTable``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._tallies = DeliveryTable(
+    def __init__(
+        self, spark: SparkSession, path: str, tallies: DeliveryTable | None = None
+    ) -> None:
+        self.tallies = tallies or DeliveryTable(
             spark, join_path(path, "tallies"), self.tally_columns, dated_by="minute_window"
         )
         self._results = DeliveryTable(
@@ -80,12 +87,14 @@ class IncrementalStore(ABC):
             deleted_if=self.deleted_result,
             dated_by="minute_window" if self.results_by_day else None,
         )
-        self._sums = [name for name in self._tallies.schema.names if name in TALLY_SUMS]
-        self._tally_key = [name for name in self._tallies.schema.names if name not in TALLY_SUMS]
+        needed = StructType.fromDDL(self.tally_columns).names
+        self._sums = [name for name in needed if name in TALLY_SUMS]
+        self._tally_key = [name for name in needed if name not in TALLY_SUMS]
+        self._stored_key = [name for name in self.tallies.schema.names if name not in TALLY_SUMS]
 
     def apply(self, delivery_id: DeliveryId, events: DataFrame) -> bool:
         """Merge a delivery in, or finish merging it. Returns False if it was merged already."""
-        return self._merge(delivery_id, tally(with_minute(events), self._tally_key))
+        return self._merge(delivery_id, self._tally(events))
 
     def read(self) -> DataFrame:
         """The current rows, with a ``merge_status`` that tells what the newest delivery did."""
@@ -96,30 +105,37 @@ class IncrementalStore(ABC):
 
     def compact(self) -> None:
         """Fold the deliveries so far into one, which speeds up reads and later merges."""
-        self._tallies.compact()
+        self.tallies.compact()
         self._results.compact()
 
     @abstractmethod
     def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         """The rows to upsert, with ``merge_status``, given ``_totals`` and the new tallies."""
 
-    def _merge(self, delivery_id: DeliveryId, tallies: DataFrame) -> bool:
+    def _tally(self, events: DataFrame) -> DataFrame:
+        return tally(with_minute(events), self._stored_key)
+
+    def _merge(self, delivery_id: DeliveryId, tallies: DataFrame, **labels: Column) -> bool:
+        """Commit ``tallies`` and what they change. ``labels`` become columns of the totals."""
         if self._results.manifest().has(delivery_id):
             return False
-        self._tallies.commit(delivery_id, tallies)
-        fresh = self._tallies.read_delivery(delivery_id)
-        changes = self._changes(self._totals(delivery_id, fresh), fresh)
+        self.tallies.commit(delivery_id, tallies)
+        fresh = self.tallies.read_delivery(delivery_id)
+        changes = self._changes(self._totals(delivery_id, fresh).withColumns(labels), fresh)
         return self._results.commit(delivery_id, changes)
 
     def _totals(self, delivery_id: DeliveryId, fresh: DataFrame) -> DataFrame:
         """All deliveries' tallies for at least the touched keys; ``added`` is this one's count."""
         count = F.col("transaction_count")
-        if self._tallies.manifest().delivery_count == 1:
-            return fresh.select(*self._tallies.schema.names, count.alias("added"))
-        nearby = self._tallies.read_around(fresh)
+        if self.tallies.manifest().delivery_count == 1:
+            first = fresh.select(*self._tally_key, *self._sums, count.alias("added"))
+            return first if self._tally_key == self._stored_key else self._add_up(first)
+        nearby = self.tallies.read_around(fresh)
         added = F.when(F.col("delivery_id") == str(delivery_id), count).otherwise(0)
-        related = narrow_to(nearby, fresh, self.touched_key).withColumn("added", added)
-        return merge_tallies(related, self._tally_key, [*self._sums, "added"])
+        return self._add_up(narrow_to(nearby, fresh, self.touched_key).withColumn("added", added))
+
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        return merge_tallies(tallies, self._tally_key, [*self._sums, "added"])
 
 
 class FeatureStore(IncrementalStore):
@@ -145,7 +161,7 @@ class PurgedFeatureStore(FeatureStore):
 
         A purge is a delivery of negated tallies, so it too counts once and can be finished later.
         """
-        tallies, count = self._tallies.read().dropna(subset="player_id"), F.col("transaction_count")
+        tallies, count = self.tallies.read().dropna(subset="player_id"), F.col("transaction_count")
         rates = merge_tallies(tallies.where(count > 0), RATE_KEY, ["transaction_count"])
         banned = materialize(rates.where(count > threshold).select("player_id").distinct())
         theirs = join_lookup(tallies, banned, ["player_id"], "left_semi")
@@ -154,7 +170,7 @@ class PurgedFeatureStore(FeatureStore):
 
     def removed_events(self) -> DataFrame:
         """The item-minutes that purges have touched, with the number of ``removed_events``."""
-        withdrawn = self._tallies.read().where(F.col("transaction_count") < 0)
+        withdrawn = self.tallies.read().where(F.col("transaction_count") < 0)
         return withdrawn.groupBy(*ITEM_MINUTE).agg(
             (-F.sum("transaction_count")).alias("removed_events")
         )
@@ -190,8 +206,14 @@ class BanListStore(IncrementalStore):
     touched_key = result_key = RATE_KEY
     result_columns = f"{_RATE_KEY}, {RATE} bigint, previous_actions bigint"
 
-    def __init__(self, spark: SparkSession, path: str, threshold: int = BAN_THRESHOLD) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        threshold: int = BAN_THRESHOLD,
+        tallies: DeliveryTable | None = None,
+    ) -> None:
+        super().__init__(spark, path, tallies)
         self._threshold = threshold
 
     def read(self) -> DataFrame:
@@ -244,9 +266,9 @@ class PlayerPeakStore(LivePeakStore):
 
 
 class PlayerStatusStore(IncrementalStore):
-    """Each known player's counts and judged busiest minute. Events carry ``from_feed``."""
+    """Each known player's counts and judged busiest minute."""
 
-    tally_columns = f"{_RATE_KEY}, from_feed boolean, {_SUMS}"
+    tally_columns = f"{_RATE_KEY}, {_SUMS}"
     touched_key = PLAYER_MINUTE
     result_columns = (
         "player_id string, event_count bigint, feed_events bigint, violations bigint, "
@@ -258,19 +280,34 @@ class PlayerStatusStore(IncrementalStore):
     summed_results = ("event_count", "feed_events", "violations")
 
     def __init__(
-        self, spark: SparkSession, path: str, model: Autoencoder, threshold: int = BAN_THRESHOLD
+        self,
+        spark: SparkSession,
+        path: str,
+        model: Autoencoder,
+        threshold: int = BAN_THRESHOLD,
+        tallies: DeliveryTable | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, tallies)
         self._model, self._threshold = model, threshold
 
+    def apply(self, delivery_id: DeliveryId, events: DataFrame, from_feed: bool = False) -> bool:
+        """Merge a delivery in. The events of one ``from_feed`` also count as ``feed_events``."""
+        return self._merge(delivery_id, self._tally(events), from_feed=F.lit(from_feed))
+
+    def _add_up(self, tallies: DataFrame) -> DataFrame:
+        # One shuffle serves both the rates and the minutes that they add up to.
+        return super()._add_up(tallies.repartition(*PLAYER_MINUTE))
+
     def _changes(self, totals: DataFrame, fresh: DataFrame) -> DataFrame:
         added, rate = F.col("added"), F.col("transaction_count")
-        known = totals.dropna(subset="player_id").withColumns(
-            {"event_count": added, "feed_events": F.when(F.col("from_feed"), added).otherwise(0)}
+        crosses = (rate > self._threshold) & (rate - added <= self._threshold)
+        rates = totals.dropna(subset="player_id").withColumns(
+            {
+                "event_count": added,
+                "feed_events": F.when(F.col("from_feed"), added).otherwise(0),
+                "violations": crosses.cast("long"),
+            }
         )
-        rates = merge_tallies(known, RATE_KEY, [*TALLY_SUMS, "event_count", "feed_events"])
-        crosses = (rate > self._threshold) & (rate - F.col("event_count") <= self._threshold)
-        rates = rates.withColumn("violations", crosses.cast("long"))
         minutes = merge_tallies(rates, PLAYER_MINUTE, [*TALLY_SUMS, *self.summed_results])
         peaks = peak_minutes(
             player_features(minutes.where(F.col("event_count") > 0)),

@@ -38,6 +38,7 @@ from tests.helpers import (
     burst,
     crash_at,
     event,
+    events_frame,
     matrix,
     message,
     random_network,
@@ -112,6 +113,23 @@ def test_live_detection_equals_the_batch_jobs_over_log_and_feed(spark, arrivals,
     assert [row[:4] for row in tuples(store.bans.read())] == [("edge", 1, at(0), 2001)]
 
 
+def test_features_bans_and_players_follow_from_one_table_of_tallies(spark, tmp_path):
+    logged = [event(player=player, place=place) for player in ("a", None) for place in (1, 2)]
+    logged += [event(player="b", place=place) for place in (1, 2, None)]
+    fed = [event(place=3), event(item=2), event(player=None), event(player="b")]
+    store = LiveDetectionStore(spark, str(tmp_path), random_network(), threshold=2)
+    store.load("log", events_frame(spark, logged))
+    store.load("feed", events_frame(spark, fed), from_feed=True)
+
+    counts = ["player_id", "event_count", "feed_events", "violations", "transaction_count"]
+    assert_same_rows(store.players.read().select(counts), [("a", 4, 2, 1, 4), ("b", 4, 1, 1, 4)])
+    bans = store.bans.read().select("player_id", "actions_per_minute", "merge_status")
+    assert_same_rows(bans, [("a", 3, "inserted"), (None, 3, "inserted"), ("b", 4, "updated")])
+    features = item_minute_stats(events_frame(spark, logged + fed))
+    assert_same_rows(store.features.read().drop("merge_status"), features)
+    assert len(list(tmp_path.glob("*/tallies"))) == 1
+
+
 def test_a_late_event_moves_a_block_earlier_and_sets_aside_what_was_allowed(spark, arrivals):
     def blocks_after(*rows: tuple) -> list[tuple]:
         arrivals.add(list(rows))
